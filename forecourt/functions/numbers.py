@@ -5,35 +5,21 @@ from pyspark.sql import functions as F
 
 from forecourt.schemas import PRICE
 
-# The code points with the Unicode property White_Space.
-_WHITE_SPACE_CODES = (
-    *range(0x09, 0x0E),
-    *(0x20, 0x85, 0xA0, 0x1680),
-    *range(0x2000, 0x200B),
-    *(0x2028, 0x2029, 0x202F, 0x205F, 0x3000),
-)
-WHITE_SPACE = "".join(map(chr, _WHITE_SPACE_CODES))
-
+# (?U) makes \s mean Unicode white space, such as the no-break spaces that the feed pads with.
+TRIMMED = r"(?Us)\S(?:.*\S)?"
 NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
-ORDINARY = r"\A(?:-?[0-9]{1,6},[0-9]++)?\z"
 
 
-def number_text(raw: Column) -> Column:
+def number_text(raw: Column | str) -> Column:
     """The text trimmed and with commas read as points; null if it is blank."""
-    trimmed = F.btrim(raw, F.lit(WHITE_SPACE))
-    return F.replace(F.nullif(trimmed, F.lit("")), F.lit(","), F.lit("."))
+    return F.replace(F.regexp_substr(raw, F.lit(TRIMMED)), F.lit(","), F.lit("."))
 
 
 def is_number(text: Column) -> Column:
-    """Whether cleaned text is a number. Stricter than a cast, which takes ``NaN`` and ``1d``."""
+    """Whether ``number_text`` is a number. Stricter than a cast, which takes ``NaN`` and ``1d``."""
     return text.rlike(NUMBER)
 
 
-def is_ordinary(raw: Column) -> Column:
-    """Whether raw text is empty or like ``1,479``. Nearly all is, and needs no further check."""
-    return raw.rlike(ORDINARY)
-
-
 def to_price(text: Column) -> Column:
     """A number's text as a price, rounded half away from zero; null if it is too large.
 
@@ -41,6 +27,4 @@ def to_price(text: Column) -> Column:
     stall the task.
     """
     magnitude = F.abs(text.try_cast("double"))
-    return F.when(magnitude < 1e-4, F.lit(0).cast(PRICE)).when(
-        magnitude < 1e8, text.try_cast(PRICE)
-    )
+    return F.when(magnitude < 1e-4, "0").when(magnitude < 1e8, text).try_cast(PRICE)

@@ -7,31 +7,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.jobs.archive import archive_files
+from forecourt.jobs.delivery import Delivery
 from forecourt.jobs.journal import first_failed_day
-from forecourt.jobs.publish import publish_marts, publish_status
-from forecourt.jobs.replay import load_files
+from forecourt.jobs.publish import publish
+from forecourt.jobs.replay import load_delivery
 from forecourt.sources.store import PriceStore
 
 log = logging.getLogger(__name__)
 
 
-def refresh_day(store: PriceStore, files: DataFrame, day: date) -> bool:
-    """Run the job on the landed files of one day, and say whether it got as far as publishing.
+def refresh(store: PriceStore, files: DataFrame) -> date | None:
+    """Run the job on a day's landed files, or on several missed days' in order.
 
     Files are always archived. A bad file stops the rest, on its own day and on every later one,
-    until it is fetched again and its day is rerun. The last published figures stay meanwhile.
+    until it is fetched again and its day is rerun; the last published figures stay meanwhile.
+    Returns the day at which the job stopped, or None if every day was published.
     """
-    archived = archive_files(store, files.where(F.col("raw_day") == day))
-    failed_day = first_failed_day(store)
-    if failed_day and failed_day < day:
-        log.warning("%s is archived but not loaded: %s still has bad files", day, failed_day)
-        return False
-    if load_files(store, archived).stopped_on:
-        return False
-    store.create_tables()
-    publish_marts(store.spark, str(store.root))
-    publish_status(store, day, as_of=datetime.now(UTC))
-    return True
+    delivery = Delivery.decode(archive_files(store, files))
+    failed_day = first_failed_day(store, besides=delivery.days)
+    for day in delivery.days:
+        if failed_day and failed_day < day:
+            log.warning("%s is archived but not loaded: %s still has bad files", day, failed_day)
+            return day
+        if load_delivery(store, delivery.on(day)).stopped_on:
+            return day
+        publish(store, day, as_of=datetime.now(UTC))
+    return None
 
 
 def outcomes(store: PriceStore) -> DataFrame:

@@ -1,8 +1,9 @@
 """Decoding and validating landed files before any of them is loaded."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,11 +31,12 @@ def unreadable_files(scan: DataFrame) -> DataFrame:
 
 def _count_station_files(scan: DataFrame) -> DataFrame:
     is_record = F.col("pos").isNotNull()
-    return scan.groupBy(*FILE, "problem").agg(
+    files = stations.checked(scan).groupBy(*FILE, "problem")
+    return files.agg(
         F.lit(STATIONS.name).alias("source"),
         F.count_if(is_record).alias("n_items"),
-        F.count_if(is_record & stations.is_bad()).alias("n_bad"),
-        F.sum(stations.count_prices()).alias("items_ok"),
+        F.count_if(is_record & F.col("is_bad")).alias("n_bad"),
+        F.sum("n_prices").alias("items_ok"),
     )
 
 
@@ -72,6 +74,19 @@ def audit_files(files: DataFrame) -> DataFrame:
     return _verdicts(_count_station_files(scan_station_files(files)), workbook_counts)
 
 
+def attempted_files(audit: DataFrame) -> DataFrame:
+    """The files that a load in day order takes in, and the bad ones at which it stops."""
+    stop = audit.where(is_bad_file()).agg(F.min("raw_day")).scalar()
+    is_stopping = is_bad_file() & (F.col("raw_day") == stop)
+    return audit.where(F.coalesce((F.col("raw_day") < stop) | is_stopping, F.lit(True)))
+
+
+class FeedDay(NamedTuple):
+    day: date
+    source: str
+    has_bad_file: bool
+
+
 @dataclass(frozen=True)
 class Delivery:
     """Landed files, decoded once: station records, bulletin statements, and ``audit_files``."""
@@ -79,52 +94,58 @@ class Delivery:
     records: DataFrame
     statements: DataFrame
     audit: DataFrame
-    feeds: Sequence[Feed]
-    first_bad_day: date | None
+    contents: Sequence[FeedDay]
 
     @classmethod
     def decode(cls, files: DataFrame) -> "Delivery":
         scan, (stated, workbook_counts) = side_by_side(
             files.sparkSession,
-            lambda: materialize(scan_station_files(files)),
+            lambda: materialize(stations.checked(scan_station_files(files))),
             lambda: _read_workbooks(files),
         )
         audit = materialize(_verdicts(_count_station_files(scan), workbook_counts))
-        bad_day = F.min(F.when(is_bad_file(), F.col("raw_day")))
-        bad_day_by_feed = dict(audit.groupBy("source").agg(bad_day).collect())
-        return cls(
-            listed_stations(scan),
-            stated,
-            audit,
-            feeds=[feed for feed in FEEDS if feed.name in bad_day_by_feed],
-            first_bad_day=min(filter(None, bad_day_by_feed.values()), default=None),
-        )
+        contents = audit.groupBy("raw_day", "source").agg(F.bool_or(is_bad_file())).collect()
+        return cls(listed_stations(scan), stated, audit, [FeedDay(*row) for row in contents])
 
-    def updates(self, choose_files: Callable[[DataFrame], DataFrame]) -> list[Updates]:
-        """What the chosen files say, for each feed that has files here."""
-        updates = (
-            Updates.from_records(choose_files(self.records)),
-            Updates.from_statements(choose_files(self.statements)),
-        )
-        return [update for update in updates if update.feed in self.feeds]
+    @property
+    def days(self) -> list[date]:
+        return sorted({part.day for part in self.contents})
 
-    def bad_files(self) -> DataFrame:
-        return self.audit.where(is_bad_file())
+    @property
+    def feeds(self) -> list[Feed]:
+        return [feed for feed in FEEDS if any(part.source == feed.name for part in self.contents)]
 
-    def without_bad_files(self, rows: DataFrame) -> DataFrame:
-        if self.first_bad_day is None:
-            return rows
-        return rows.join(self.bad_files(), list(FILE), "left_anti")
+    @property
+    def first_bad_day(self) -> date | None:
+        return min((part.day for part in self.contents if part.has_bad_file), default=None)
+
+    def on(self, *days: date) -> "Delivery":
+        """The files of some days."""
+        is_chosen = F.col("raw_day").isin(*days)
+        tables = (rows.where(is_chosen) for rows in (self.records, self.statements, self.audit))
+        return Delivery(*tables, [part for part in self.contents if part.day in days])
+
+    def before_first_bad_day(self) -> "Delivery":
+        stop = self.first_bad_day
+        return self.on(*(day for day in self.days if day < stop)) if stop else self
 
-    def before_first_bad_day(self, rows: DataFrame) -> DataFrame:
+    def without_bad_files(self) -> "Delivery":
         if self.first_bad_day is None:
-            return rows
-        return rows.where(F.col("raw_day") < self.first_bad_day)
+            return self
+        tables = (
+            rows.join(self.bad_files(), list(FILE), "left_anti")
+            for rows in (self.records, self.statements, self.audit)
+        )
+        return Delivery(*tables, [part._replace(has_bad_file=False) for part in self.contents])
 
-    def stopping_files(self) -> DataFrame:
-        """The bad files of the first day that has any."""
-        return self.bad_files().where(F.col("raw_day") == F.lit(self.first_bad_day))
+    def bad_files(self) -> DataFrame:
+        return self.audit.where(is_bad_file())
 
-    def attempted_files(self) -> DataFrame:
-        """The files that a load in day order takes in, and those at which it stops."""
-        return self.before_first_bad_day(self.audit).unionByName(self.stopping_files())
+    def updates(self) -> list[Updates]:
+        """What the files say, for each feed that has files here."""
+        return [
+            Updates.from_records(self.records)
+            if feed == STATIONS
+            else Updates.from_statements(self.statements)
+            for feed in self.feeds
+        ]

@@ -1,5 +1,6 @@
 """The run journal: one entry for each attempt to load a file. Entries are never changed."""
 
+from collections.abc import Sequence
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
@@ -51,8 +52,8 @@ def file_runs(store: PriceStore) -> DataFrame:
     )
 
 
-def first_failed_day(store: PriceStore) -> date | None:
-    """The first day with a file whose latest run failed."""
-    runs = store.runs.read().where(F.col("file_name").isNotNull()).select(*FILE, "id", "status")
-    unresolved = latest(runs, list(FILE), ["id"]).where(F.col("status") == "failed")
-    return unresolved.agg(F.min("raw_day")).first()[0]
+def first_failed_day(store: PriceStore, besides: Sequence[date] = ()) -> date | None:
+    """The first day with a file whose latest run failed, leaving out the days ``besides``."""
+    runs = store.runs.read().dropna(subset=list(FILE)).where(~F.col("raw_day").isin(*besides))
+    newest = latest(runs.select(*FILE, "id", "status"), list(FILE), ["id"])
+    return newest.where(F.col("status") == "failed").agg(F.min("raw_day")).first()[0]

@@ -199,6 +199,7 @@ def run_steps(steps: Iterator[Step], stop_after: Step | None = None) -> None:
 
 
 def _station_steps(store: PriceStore, records: DataFrame, loaded_at: datetime) -> Iterator[Step]:
+    records = materialize(stations.checked(records))
     quarantine_records(store, records)
     yield Step.REJECTS
     source_ids = register_sources(store, [STATIONS])

@@ -21,12 +21,11 @@ DATE_AND_PRICE_COLUMNS = {
 }
 
 
-def publish_marts(spark: SparkSession, store_root: str) -> None:
+def publish_marts(tables: Tables) -> None:
     """Create or replace the marts as views in this session.
 
     A view holds no data but does hold the list of files, so publish again after each load.
     """
-    tables = Tables(spark, store_root)
     daily, weekly = station_prices(tables), bulletin_prices(tables)
     marts.price_history(daily, weekly).createOrReplaceTempView(HISTORY)
     marts.regional_spread(daily).createOrReplaceTempView(SPREAD)
@@ -48,9 +47,8 @@ def mart_summary(spark: SparkSession) -> DataFrame:
     return spark.sql("UNION ALL".join(summaries))
 
 
-def publish_status(store: PriceStore, day: date, as_of: datetime) -> None:
-    """Write the store's figures as the status of ``day``. Only the newest prices are averaged."""
-    tables = store.tables()
+def status_figures(tables: Tables, day: date, as_of: datetime) -> DataFrame:
+    """The one row of figures to publish for ``day``. Only the newest prices are averaged."""
     days = station_dates(tables).distinct()
     n_days, price_date = days.agg(F.count("*"), F.max("collected_at")).first()
     newest = station_prices(tables).where(F.col("collected_at") == F.lit(price_date))
@@ -67,4 +65,11 @@ def publish_status(store: PriceStore, day: date, as_of: datetime) -> None:
         "n_days": F.lit(n_days),
         "price_date": F.lit(price_date),
     }
-    store.status.replace_partitions(newest.agg(*means).withColumns(figures))
+    return newest.agg(*means).withColumns(figures)
+
+
+def publish(store: PriceStore, day: date, as_of: datetime) -> None:
+    """Refresh the marts on the store as it is now, and write its figures as the day's status."""
+    tables = store.tables()
+    publish_marts(tables)
+    store.status.replace_partitions(status_figures(tables, day, as_of))

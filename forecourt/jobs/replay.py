@@ -5,8 +5,9 @@ from dataclasses import dataclass
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from forecourt.jobs.delivery import Delivery
+from forecourt.jobs.delivery import Delivery, attempted_files
 from forecourt.jobs.journal import journal_runs
 from forecourt.jobs.load import register_sources, run_steps, upsert_steps
 from forecourt.paths import ClusterPath
@@ -24,25 +25,24 @@ class LoadOutcome:
     stopping_files: DataFrame
 
 
-def load_files(store: PriceStore, files: DataFrame) -> LoadOutcome:
+def load_delivery(store: PriceStore, delivery: Delivery) -> LoadOutcome:
     """Load and journal the days before the first one with a bad file, all in one pass.
 
-    Everything is validated before anything is written, so a day loads for both feeds or for
+    A delivery is validated before anything is written, so a day loads for both feeds or for
     neither. The files that stop the load are journalled as failed.
     """
     started_at = datetime.now(UTC)
-    delivery = Delivery.decode(files)
-    if delivery.feeds:
-        source_ids = register_sources(store, delivery.feeds)
-        if not delivery.before_first_bad_day(delivery.audit).isEmpty():
-            updates = delivery.updates(delivery.before_first_bad_day)
-            run_steps(upsert_steps(store, updates, source_ids, started_at))
-        journal_runs(store, delivery.attempted_files(), started_at)
-    if delivery.first_bad_day:
-        log.warning("load stopped at %s; its bad files have failed runs", delivery.first_bad_day)
-    return LoadOutcome(delivery.first_bad_day, delivery.stopping_files())
+    stop = delivery.first_bad_day
+    source_ids = register_sources(store, delivery.feeds)
+    if updates := delivery.before_first_bad_day().updates():
+        run_steps(upsert_steps(store, updates, source_ids, started_at))
+    journal_runs(store, attempted_files(delivery.audit) if stop else delivery.audit, started_at)
+    if stop:
+        log.warning("load stopped at %s; the journal has a failed run for each bad file", stop)
+    return LoadOutcome(stop, delivery.bad_files().where(F.col("raw_day") == F.lit(stop)))
 
 
 def replay_landing(spark: SparkSession, landing: str, store_root: str) -> LoadOutcome:
     """Build or repair the store at ``store_root`` from all day folders under ``landing``."""
-    return load_files(PriceStore(spark, store_root), read_landing(ClusterPath(spark, landing)))
+    delivery = Delivery.decode(read_landing(ClusterPath(spark, landing)))
+    return load_delivery(PriceStore(spark, store_root), delivery)

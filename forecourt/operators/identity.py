@@ -95,10 +95,10 @@ def _successions(lifetimes: DataFrame) -> DataFrame:
         )
         .where(F.col("evidence").isNotNull())
     )
-    order = ["gap_days", distance.asc_nulls_last(), "station_id", "previous_station_id"]
-    nearby_first = [(distance <= SAME_SPOT_M).desc(), *order]
+    is_farther_off = F.coalesce(distance > SAME_SPOT_M, F.lit(False))
+    best_first = [is_farther_off, "gap_days", "distance_m", "station_id", "previous_station_id"]
     for side in ("station_id", "previous_station_id"):
-        links = first_rows(links, [side], nearby_first, 1)
+        links = first_rows(links, [side], best_first, 1)
     return links.drop("place", "gap_days")
 
 

@@ -9,6 +9,10 @@ INSERT, UPDATE, KEEP = "insert", "update", "keep"
 ID_LANES = 4096
 
 
+def _fields(row: str, names: Sequence[str]) -> str:
+    return f"struct({', '.join(f'{row}.{name}' for name in names)})"
+
+
 def merge(
     stored: DataFrame,
     incoming: DataFrame,
@@ -24,24 +28,21 @@ def merge(
     """
     values = [name for name in stored.columns if name not in key]
     changing = [name for name in values if name not in fixed]
-    old, new = F.col("stored"), F.col("incoming")
-
-    def part(side: Column, names: Sequence[str]) -> Column:
-        return F.struct(*(side[name].alias(name) for name in names))
-
-    supersedes = new.isNotNull() & (part(new, changing) != part(old, changing))
+    supersedes = f"new IS NOT NULL AND {_fields('new', changing)} != {_fields('old', changing)}"
     if version:
-        supersedes &= part(new, version) >= part(old, version)
+        supersedes += f" AND {_fields('new', version)} >= {_fields('old', version)}"
+    action = F.when(F.isnull("old"), INSERT).when(F.expr(supersedes), UPDATE).otherwise(KEEP)
 
-    def outcome(name: str) -> Column:
-        is_taken = F.col("action") == INSERT if name in fixed else F.col("action") != KEEP
-        return F.when(is_taken, new[name]).otherwise(old[name]).alias(name)
+    def outcome(name: str) -> str:
+        is_taken = f"action = '{INSERT}'" if name in fixed else f"action != '{KEEP}'"
+        return f"IF({is_taken}, new.{name}, old.{name}) AS {name}"
 
+    packed = f"struct({', '.join(values)})"
     return (
-        stored.select(*key, F.struct(*values).alias("stored"))
-        .join(incoming.select(*key, F.struct(*values).alias("incoming")), list(key), "full")
-        .withColumn("action", F.when(old.isNull(), INSERT).when(supersedes, UPDATE).otherwise(KEEP))
-        .select(*key, *(outcome(name) for name in values), "action")
+        stored.selectExpr(*key, f"{packed} AS old")
+        .join(incoming.selectExpr(*key, f"{packed} AS new"), list(key), "full")
+        .withColumn("action", action)
+        .selectExpr(*key, *(outcome(name) for name in values), "action")
     )
 
 

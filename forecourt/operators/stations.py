@@ -6,12 +6,13 @@ the greatest ``RECORD_KEY`` wins, so neither arrival order nor repeated rows mat
 """
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.labels import product_key, station_title
-from forecourt.functions.numbers import is_number, is_ordinary, number_text, to_price
+from forecourt.functions.numbers import is_number, number_text, to_price
 from forecourt.schemas import FILE, PRICE, STATION_ATTRS
 
 RECORD_KEY = (*FILE, "pos")
@@ -19,47 +20,71 @@ REQUIRED_TEXTS = ("station_id", "brand", "province", "municipality", "address")
 COORDINATES = ("lat", "lon")
 PRICE_FIELDS = {"g95": "price_g95", "g98": "price_g98", "diesel": "price_diesel"}
 FUELS = tuple(PRICE_FIELDS)
+NUMERIC_FIELDS = (*COORDINATES, *PRICE_FIELDS.values())
 
 
-def _coordinate_fault(raw: Column) -> Column:
-    return (
-        F.when(raw.isNull(), "missing")
-        .when(is_ordinary(raw), None)
-        .when(~is_number(number_text(raw)), "not_a_number")
-    )
+@cache
+def _texts() -> dict[str, Column]:
+    return {f"{name}_text": number_text(name) for name in NUMERIC_FIELDS}
 
 
-def _price_fault(raw: Column) -> Column:
-    text = number_text(raw)
-    return (
-        F.when(is_ordinary(raw) | text.isNull(), None)
-        .when(~is_number(text), "not_a_number")
-        .when(to_price(text).isNull(), "too_large")
-    )
+@cache
+def _values() -> dict[str, Column]:
+    return {
+        **{f"{name}_value": F.col(f"{name}_text").try_cast("double") for name in COORDINATES},
+        **{f"{name}_value": to_price(F.col(f"{name}_text")) for name in PRICE_FIELDS.values()},
+    }
 
 
+@cache
 def _faults() -> dict[str, Column]:
     """For each checked field, the reason why it makes a record bad, or null."""
-    return {
-        **{name: F.when(F.col(name).isNull(), "missing") for name in REQUIRED_TEXTS},
-        **{name: _coordinate_fault(F.col(name)) for name in COORDINATES},
-        **{name: _price_fault(F.col(name)) for name in PRICE_FIELDS.values()},
-    }
+    faults = {name: F.when(F.isnull(name), "missing") for name in (*REQUIRED_TEXTS, *COORDINATES)}
+    for name in COORDINATES:
+        faults[name] = faults[name].when(~is_number(F.col(f"{name}_text")), "not_a_number")
+    for name in PRICE_FIELDS.values():
+        text = F.col(f"{name}_text")
+        is_too_large = text.isNotNull() & F.isnull(f"{name}_value")
+        faults[name] = F.when(~is_number(text), "not_a_number").when(is_too_large, "too_large")
+    return faults
+
+
+def _parsed(records: DataFrame) -> DataFrame:
+    return records.withColumns(_texts()).withColumns(_values())
 
 
-def is_bad() -> Column:
-    return F.coalesce(*_faults().values()).isNotNull()
+def checked(records: DataFrame) -> DataFrame:
+    """Add each numeric field's ``_value``, ``is_bad`` and ``n_prices``, unless they are there.
+
+    Every function here takes checked records as well as raw ones, so a job that needs the records
+    more than once can write them out checked and parse them only once.
+    """
+    if "is_bad" in records.columns:
+        return records
+    n_prices = " + ".join(f"nvl2({name}_text, 1, 0)" for name in PRICE_FIELDS.values())
+    verdict = {"is_bad": F.coalesce(*_faults().values()).isNotNull(), "n_prices": F.expr(n_prices)}
+    return _parsed(records).withColumns(verdict).drop(*_texts())
 
 
-def count_prices() -> Column:
-    """The number of non-blank prices in a record."""
-    texts = F.array(*(number_text(F.col(name)) for name in PRICE_FIELDS.values()))
-    return F.size(F.array_compact(texts))
+def _keeping(records: DataFrame, condition: str) -> DataFrame:
+    """The checked records that meet a condition, chosen by a generator and not by a filter.
+
+    Catalyst would copy all the parsing into a filter. That parses every record twice, and makes
+    the generated method so large that the JVM stops compiling it.
+    """
+    kept = F.expr(f"explode(IF({condition}, array(true), NULL))")
+    return checked(records).withColumn("kept", kept).drop("kept")
 
 
 def bad_records(records: DataFrame) -> DataFrame:
     """The bad records, untouched and each once."""
-    return records.where(is_bad()).distinct()
+    return _keeping(records, "is_bad").drop(*_values(), "is_bad", "n_prices").distinct()
+
+
+def good_records(records: DataFrame) -> DataFrame:
+    """The good records with coordinates as doubles and prices as decimals; blanks become null."""
+    numbers = (f"{name}_value AS {name}" for name in NUMERIC_FIELDS)
+    return _keeping(records, "NOT is_bad").selectExpr(*RECORD_KEY, *REQUIRED_TEXTS, *numbers)
 
 
 def field_faults(bad: DataFrame) -> DataFrame:
@@ -68,20 +93,7 @@ def field_faults(bad: DataFrame) -> DataFrame:
         F.struct(F.lit(name).alias("field"), F.col(name).alias("raw_value"), fault.alias("reason"))
         for name, fault in _faults().items()
     ]
-    return bad.select(*RECORD_KEY, F.inline(F.array(*findings))).where(F.col("reason").isNotNull())
-
-
-def good_records(records: DataFrame) -> DataFrame:
-    """The good records with coordinates as doubles and prices as decimals; blanks become null."""
-    numeric = (*COORDINATES, *PRICE_FIELDS.values())
-    return (
-        records.where(~is_bad())
-        .withColumns({name: number_text(F.col(name)) for name in numeric})
-        .withColumns(
-            {name: F.col(name).try_cast("double") for name in COORDINATES}
-            | {name: to_price(F.col(name)) for name in PRICE_FIELDS.values()}
-        )
-    )
+    return _parsed(bad).select(*RECORD_KEY, F.inline(F.array(*findings))).dropna(subset=["reason"])
 
 
 def offers(records: DataFrame) -> DataFrame:

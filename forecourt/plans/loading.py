@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from forecourt.feeds import FEEDS
 from forecourt.functions.money import price_total
 from forecourt.jobs import archive, daily, journal, load, migrate, replay
-from forecourt.jobs.delivery import Delivery
+from forecourt.jobs.delivery import attempted_files, audit_files
 from forecourt.operators import bulletin, prices
 from forecourt.schemas import STATION_ATTRS
-from forecourt.scratch import scratch_folder
+from forecourt.scratch import materialize, scratch_folder
 from forecourt.sources.landing import landed_files, write_landing
 from forecourt.sources.store import PriceStore
 from forecourt.sources.tables import Tables
@@ -52,7 +52,8 @@ def register_sources(spark: SparkSession, folder: str) -> DataFrame:
     counts = files.groupBy(F.col("source").alias("name")).agg(F.count("*").alias("n_files"))
     found = {row.name for row in counts.collect()}
     load.register_sources(store, [feed for feed in FEEDS if feed.name in found])
-    return store.sources.read().join(counts, "name", "left").fillna({"n_files": 0})
+    sources = store.sources.read().join(counts, "name", "left")
+    return sources.select(*store.sources.columns, F.zeroifnull("n_files").alias("n_files"))
 
 
 def partition_price_store(spark: SparkSession, folder: str) -> DataFrame:
@@ -150,9 +151,9 @@ def run_journal(spark: SparkSession, folder: str) -> DataFrame:
     tables = Tables(spark, folder)
     store = _scratch_store(tables, [migrate.import_sources, migrate.import_runs])
     started_at = datetime.now(UTC)
-    delivery = Delivery.decode(landed_files(tables.raw_files))
-    load.register_sources(store, delivery.feeds)
-    journal.journal_runs(store, delivery.attempted_files(), started_at)
+    audit = materialize(audit_files(landed_files(tables.raw_files)))
+    load.register_sources(store, FEEDS)
+    journal.journal_runs(store, attempted_files(audit), started_at)
     return journal.file_runs(store)
 
 
@@ -160,7 +161,5 @@ def daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The outcome and published figures of the daily job, run for each day with landed files."""
     tables = Tables(spark, folder)
     store = _scratch_store(tables, migrate.ALL_TABLES)
-    files = landed_files(tables.raw_files)
-    for (day,) in sorted(files.select("raw_day").distinct().collect()):
-        daily.refresh_day(store, files, day)
+    daily.refresh(store, landed_files(tables.raw_files))
     return daily.outcomes(store)

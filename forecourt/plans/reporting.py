@@ -32,7 +32,7 @@ def country_benchmark(spark: SparkSession, folder: str) -> DataFrame:
 
 def publish_marts(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the three marts as SQL views and summarise what each holds."""
-    publish.publish_marts(spark, folder)
+    publish.publish_marts(Tables(spark, folder))
     return publish.mart_summary(spark)
 
 

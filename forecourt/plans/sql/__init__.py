@@ -36,8 +36,12 @@ def names() -> list[str]:
 
 
 def statement(name: str) -> str:
-    """A plan's statement, complete with the shared subqueries that it needs."""
-    body = _read(f"{name}.sql")
+    """A plan's statement, ready to run."""
+    return with_shared(_read(f"{name}.sql"))
+
+
+def with_shared(body: str) -> str:
+    """A query together with the shared subqueries that it needs."""
     needed = []
     for shared in reversed(SHARED):
         if any(re.search(rf"\b(FROM|JOIN) {shared}\b", text) for text in (body, *needed)):

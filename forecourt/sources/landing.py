@@ -1,6 +1,7 @@
 """Landed files, from a table of fetches or from a landing folder of ``YYYY-MM-DD/<file>``.
 
-Either way the result has ``raw_day``, ``file_name``, ``source`` and ``content``.
+Either way the result has the columns of ``raw_files`` and a ``source``. In a folder, a file's
+modification time stands for both its arrival and its fetch number.
 
 Spark's file sources pass over empty files, but an empty download is a failed delivery that must be
 noticed. Listings therefore come from PyArrow in tasks, which reaches mounted folders, HDFS, S3 and
@@ -15,8 +16,9 @@ from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from forecourt.feeds import FEEDS, source_of
 from forecourt.paths import ClusterPath
@@ -27,7 +29,9 @@ from forecourt.workers import ship_with_tasks
 ship_with_tasks(__name__)
 
 BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-LISTING = pa.schema({"raw_day": pa.date32(), "file_name": pa.string(), "n_bytes": pa.int64()})
+LISTING = pa.schema(
+    {"raw_day": pa.date32(), "file_name": pa.string(), "n_bytes": pa.int64(), "millis": pa.int64()}
+)
 NO_AGE_LIMIT = "36500d"
 
 
@@ -102,10 +106,11 @@ def _list_folders(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
     system, root = _file_system(uri)
     for batch in batches:
         for day in batch.column(0).to_pylist():
+            entries = system.get_file_info(fs.FileSelector(f"{root}/{day}"))
             listing = [
-                {"raw_day": day, "file_name": entry.base_name, "n_bytes": entry.size}
-                for entry in system.get_file_info(fs.FileSelector(f"{root}/{day}"))
-                if entry.is_file
+                dict(zip(LISTING.names, (day, file.base_name, file.size, file.mtime_ns // 10**6)))
+                for file in entries
+                if file.is_file
             ]
             yield pa.RecordBatch.from_pylist(listing, LISTING)
 
@@ -113,14 +118,18 @@ def _list_folders(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
 def list_landing(root: ClusterPath, days: Sequence[date]) -> DataFrame:
     """The feed files in some day folders with their ``n_bytes``. No content is read."""
     folders = root.spark.createDataFrame(pa.table({"raw_day": pa.array(days, pa.date32())}))
-    listed = folders.mapInArrow(partial(_list_folders, root.uri()), f"{ddl(FILE)}, n_bytes bigint")
+    listed = folders.mapInArrow(partial(_list_folders, root.uri()), from_arrow_schema(LISTING))
     return feed_files(listed)
 
 
+def _arrival(modified_millis: Column) -> tuple[Column, Column]:
+    return modified_millis.alias("fetch_id"), F.timestamp_millis(modified_millis).alias("landed_at")
+
+
 def empty_files(root: ClusterPath, days: Sequence[date]) -> DataFrame:
     """The landed files that Spark's file sources do not return."""
     empty = list_landing(root, days).where(F.col("n_bytes") == 0)
-    return empty.select(*FILE, "source", F.lit(b"").alias("content"))
+    return empty.select(*FILE, "source", *_arrival(F.col("millis")), F.lit(b"").alias("content"))
 
 
 def _named_by_path(binary_files: DataFrame) -> DataFrame:
@@ -128,6 +137,7 @@ def _named_by_path(binary_files: DataFrame) -> DataFrame:
     return binary_files.select(
         F.to_date(F.element_at(steps, -2), "yyyy-MM-dd").alias("raw_day"),
         F.element_at(steps, -1).alias("file_name"),
+        *_arrival(F.unix_millis("modificationTime")),
         "content",
     )
 

@@ -59,14 +59,10 @@ class PriceStore:
         self.workbook_counters = self._table("workbook_counters", WORKBOOK_COUNTERS)
         self.orphan_snapshots = self._table("orphan_snapshots", schemas.SNAPSHOTS)
 
-    def create_tables(self) -> None:
-        """Make the four main tables readable, as empty ones where nothing was written yet."""
+    def tables(self) -> Tables:
+        """The four main tables as they are now; one that was never written reads as empty."""
         for table in (self.sources, self.products, self.snapshots, self.runs):
             table.path.make_folder()
-
-    def tables(self) -> Tables:
-        """The four main tables as they are now, ready for any mart, report or analysis."""
-        self.create_tables()
         return Tables(self.spark, self.root)
 
     def _table(self, name: str, columns: schemas.Columns, **layout) -> ParquetTable:

@@ -40,7 +40,7 @@ class Ingest(FileStream):
             rejected = files.drop("source").join(delivery.bad_files(), list(FILE))
             self.store.rejected_files.append_missing(rejected, list(FILE))
         source_ids = register_sources(self.store, delivery.feeds)
-        updates = delivery.updates(delivery.without_bad_files)
+        updates = delivery.without_bad_files().updates()
         run_steps(upsert_steps(self.store, updates, source_ids, started_at))
         unjournalled = delivery.audit.join(done, list(FILE), "left_anti")
         journal_runs(self.store, unjournalled, started_at, batch_id)

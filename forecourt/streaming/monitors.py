@@ -26,12 +26,13 @@ class ArrivalMonitor(DayLogStream):
     result_columns = HOUR | dict.fromkeys(ARRIVAL_COUNTS, "bigint")
 
     def condense(self, batch: DataFrame) -> DataFrame:
-        return batch.groupBy(
+        records = stations.checked(batch).groupBy(
             utc_date("landed_at").alias("landed_on"),
             slot_start("landed_at", timedelta(hours=1)).alias("window_start"),
             *stations.RECORD_KEY,
-            stations.is_bad().alias("is_bad"),
-        ).agg(F.count("*").alias("n_rows"))
+            "is_bad",
+        )
+        return records.agg(F.count("*").alias("n_rows"))
 
     def refresh(self, days: set[date]) -> None:
         hours = (
