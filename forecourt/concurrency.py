@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark.sql import SparkSession
@@ -15,6 +16,7 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
 
     Results come back in order. All actions have ended before the first failure is raised.
     """
+    in_job_group = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, in_job_group(action)) for action in actions]
     return [action.result() for action in running]

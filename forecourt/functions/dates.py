@@ -1,6 +1,7 @@
 """Calendar expressions. Instants are read in UTC whatever the session's time zone is."""
 
-from datetime import timedelta
+from collections.abc import Collection
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,6 +10,12 @@ MICROSECOND = timedelta(microseconds=1)
 DAY = timedelta(days=1)
 
 
+def is_on(column: str, days: Collection[date]) -> Column:
+    """Whether a date is one of some days. As SQL, a long list takes one call to the JVM."""
+    listed = ", ".join(f"DATE '{day.isoformat()}'" for day in sorted(days))
+    return F.expr(f"{column} IN ({listed})") if days else F.lit(False)
+
+
 def month_of(day: Column | str) -> Column:
     return F.trunc(day, "month")
 

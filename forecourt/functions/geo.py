@@ -36,7 +36,8 @@ def arc_of(chord: Column) -> Column:
 
 
 def _length(x: Column, y: Column, z: Column) -> Column:
-    return F.sqrt(x * x + y * y + z * z)
+    """``x * x`` would generate the code for ``x`` twice, too much for the JVM to compile."""
+    return F.sqrt(x**2 + y**2 + z**2)
 
 
 def chord_between(one: Column, other: Column) -> Column:

@@ -11,7 +11,8 @@ BULLETIN_FUEL_NAMES = {"g95": "Euro-super 95", "diesel": "Automotive diesel"}
 
 def look_up(code: Column, values: Mapping[str, object]) -> Column:
     """The value that a small, fixed mapping gives a code; null for any other code."""
-    return F.coalesce(*(F.when(code == key, F.lit(value)) for key, value in values.items()))
+    matches = (F.when(code == key, F.lit(value)) for key, value in values.items())
+    return F.coalesce(*matches, F.lit(None))
 
 
 def product_key(owner: str) -> Column:

@@ -49,4 +49,5 @@ def per_litre(per_1000_litres: Column) -> Column:
     This is the one place that rounds half to even. Three places per litre are whole euros per
     1000 litres, and a double holds every half exactly, so ``rint`` loses nothing.
     """
-    return from_thousandths(F.rint(per_1000_litres).try_cast("decimal(10,0)")).cast(PRICE)
+    whole = F.rint(per_1000_litres)
+    return F.when(F.abs(whole) < 1e10, from_thousandths(whole.cast("bigint")).cast(PRICE))

@@ -5,26 +5,29 @@ from pyspark.sql import functions as F
 
 from forecourt.schemas import PRICE
 
-# (?U) makes \s mean Unicode white space, such as the no-break spaces that the feed pads with.
-TRIMMED = r"(?Us)\S(?:.*\S)?"
-NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+# Stricter than a cast, which takes "NaN" and "1d". (?U) makes \s mean Unicode white space, such as
+# the no-break spaces that the feed pads with.
+PADDED_NUMBER = r"(?U)\A\s*+([+-]?(?:[0-9]++[.,]?[0-9]*+|[.,][0-9]++)(?:[eE][+-]?[0-9]++)?)\s*+\z"
 
 
 def number_text(raw: Column | str) -> Column:
-    """The text trimmed and with commas read as points; null if it is blank."""
-    return F.replace(F.regexp_substr(raw, F.lit(TRIMMED)), F.lit(","), F.lit("."))
+    """The number in a text, trimmed and with its comma read as a point; null if it is not one."""
+    number = F.nullif(F.regexp_extract(raw, PADDED_NUMBER, 1), F.lit(""))
+    return F.replace(number, F.lit(","), F.lit("."))
 
 
-def is_number(text: Column) -> Column:
-    """Whether ``number_text`` is a number. Stricter than a cast, which takes ``NaN`` and ``1d``."""
-    return text.rlike(NUMBER)
+def has_content(raw: Column) -> Column:
+    """Whether a text holds anything but white space."""
+    return (raw != "") & raw.rlike(r"(?U)\S")
 
 
 def to_price(text: Column) -> Column:
     """A number's text as a price, rounded half away from zero; null if it is too large.
 
-    The magnitude is looked at first because rescaling a decimal such as ``1e-999999999`` would
-    stall the task.
+    With an exponent the magnitude is looked at first, because rescaling a decimal such as
+    ``1e-999999999`` would stall the task.
     """
-    magnitude = F.abs(text.try_cast("double"))
-    return F.when(magnitude < 1e-4, "0").when(magnitude < 1e8, text).try_cast(PRICE)
+    magnitude = F.abs(text.cast("double"))
+    is_plain = ~text.contains("e") & ~text.contains("E")
+    moderate = F.when(is_plain, text).when(magnitude < 1e-4, "0").when(magnitude < 1e8, text)
+    return moderate.try_cast(PRICE)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from forecourt.concurrency import side_by_side
 from forecourt.feeds import BULLETIN, FEEDS, STATIONS, Feed
+from forecourt.functions.dates import is_on
 from forecourt.jobs.load import Updates
 from forecourt.operators import bulletin, stations
 from forecourt.schemas import FILE
@@ -121,7 +122,7 @@ class Delivery:
 
     def on(self, *days: date) -> "Delivery":
         """The files of some days."""
-        is_chosen = F.col("raw_day").isin(*days)
+        is_chosen = is_on("raw_day", days)
         tables = (rows.where(is_chosen) for rows in (self.records, self.statements, self.audit))
         return Delivery(*tables, [part for part in self.contents if part.day in days])
 

@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.feeds import FEEDS
+from forecourt.functions.dates import is_on
 from forecourt.functions.labels import look_up
 from forecourt.jobs.delivery import is_bad_file
+from forecourt.jobs.load import SourceIds
 from forecourt.operators.groups import latest
 from forecourt.operators.merge import greatest_id, rising_ids
 from forecourt.operators.prices import with_source_name
@@ -17,21 +19,23 @@ from forecourt.sources.store import PriceStore
 
 
 def journal_runs(
-    store: PriceStore, audited: DataFrame, started_at: datetime, batch_id: int | None = None
+    store: PriceStore,
+    audited: DataFrame,
+    source_ids: SourceIds,
+    started_at: datetime,
+    batch_id: int | None = None,
 ) -> None:
     """Append a run that finishes now for each audited file; a bad file's run has failed.
 
     Counters count what a file offers, not what it changes. Ids rise by day, feed and file name.
     """
-    one_row_per_feed = store.sources.read().select(
-        F.col("id").alias("source_id"), F.col("name").alias("source")
-    )
     counters = {
         name: F.when(is_bad_file(), 0).otherwise(F.col(name))
         for name in ("items_ok", "items_failed")
     }
-    runs = audited.join(F.broadcast(one_row_per_feed), "source").withColumns(
+    runs = audited.withColumns(
         {
+            "source_id": look_up(F.col("source"), source_ids),
             "started_at": F.lit(started_at),
             "finished_at": F.lit(datetime.now(UTC)),
             "status": F.when(is_bad_file(), "failed").otherwise("ok"),
@@ -54,6 +58,6 @@ def file_runs(store: PriceStore) -> DataFrame:
 
 def first_failed_day(store: PriceStore, besides: Sequence[date] = ()) -> date | None:
     """The first day with a file whose latest run failed, leaving out the days ``besides``."""
-    runs = store.runs.read().dropna(subset=list(FILE)).where(~F.col("raw_day").isin(*besides))
+    runs = store.runs.read().dropna(subset=list(FILE)).where(~is_on("raw_day", besides))
     newest = latest(runs.select(*FILE, "id", "status"), list(FILE), ["id"])
     return newest.where(F.col("status") == "failed").agg(F.min("raw_day")).first()[0]

@@ -11,16 +11,17 @@ from dataclasses import dataclass
 from datetime import date, datetime
 from enum import Enum
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.feeds import BULLETIN, STATIONS, Feed
-from forecourt.functions.dates import month_of
+from forecourt.functions.dates import is_on, month_of
 from forecourt.operators import bulletin, stations
 from forecourt.operators.merge import KEEP, UPDATE, fill_ids, greatest_id, merge
 from forecourt.schemas import FILE
-from forecourt.scratch import materialize
+from forecourt.scratch import job_scratch, materialize
 from forecourt.sources.parquet_table import NULL_PARTITION
 from forecourt.sources.store import PriceStore
 
@@ -32,6 +33,8 @@ EPOCH_DAY_NO = date(1970, 1, 1).toordinal()
 DAY_BITS = date.max.toordinal().bit_length()
 
 SourceIds = Mapping[str, int]
+# Distinct dates by source id. The calendar keeps this short at any data size.
+SourceDates = Mapping[int, Sequence[date]]
 
 
 class Step(Enum):
@@ -138,16 +141,30 @@ def _snapshot_id() -> Column:
     return F.bitwise_not(F.shiftleft("product_id", DAY_BITS).bitwiseOR(day_no))
 
 
+def _dates_by_source(rows: DataFrame, column: str) -> SourceDates:
+    return dict(rows.groupBy("source_id").agg(F.collect_set(column)).collect())
+
+
+def _is_among(column: str, dates: SourceDates) -> Column:
+    per_source = ((F.col("source_id") == key) & is_on(column, days) for key, days in dates.items())
+    return reduce(or_, per_source, F.lit(False))
+
+
+def _stored_months(store: PriceStore, dates: SourceDates) -> DataFrame:
+    """The stored snapshots of the months in which some sources' dates lie."""
+    return store.snapshots.read_partitions(
+        {f"source_id={key}/month={day.replace(day=1)}" for key in dates for day in dates[key]}
+    )
+
+
 def _snapshot_changes(
     store: PriceStore, updates: Sequence[Updates], source_ids: SourceIds
 ) -> DataFrame:
     """The snapshots to insert or update. Only stored rows of the incoming dates are shuffled."""
     month = month_of("collected_at")
-    dates = _stacked({update.feed: update.dates for update in updates}, source_ids)
-    one_row_per_date = dates.distinct().withColumn("month", month)
-    stored = store.snapshots.read_partitions(store.snapshots.partitions_of(one_row_per_date)).join(
-        F.broadcast(one_row_per_date), ["source_id", "collected_at"], "left_semi"
-    )
+    dated = _stacked({update.feed: update.dates for update in updates}, source_ids)
+    dates = _dates_by_source(dated, "collected_at")
+    stored = _stored_months(store, dates).where(_is_among("collected_at", dates))
     product_ids = _products_of(store, updates, source_ids).select(
         *PRODUCT_KEY, F.col("id").alias("product_id")
     )
@@ -164,20 +181,16 @@ def _snapshot_steps(
     store: PriceStore, updates: Sequence[Updates], source_ids: SourceIds
 ) -> Iterator[Step]:
     """Rewrite only the months in which a stored price changes; an ordinary new day is appended."""
-    table = store.snapshots
-    table.recover()
+    store.snapshots.recover()
     changes = _snapshot_changes(store, updates, source_ids)
-    months = changes.groupBy(*table.partition_by).agg(F.bool_or(F.col("action") == UPDATE).alias("any"))
-    has_corrections = dict(months.select(table.partition(), "any").collect())
-    corrected = [partition for partition, has_any in has_corrections.items() if has_any]
-    is_corrected = table.partition().isin(corrected)
+    corrected = _dates_by_source(changes.where(F.col("action") == UPDATE), "month")
+    in_corrected_month = _is_among("month", corrected)
     if corrected:
-        replacing = changes.where(is_corrected).drop("action")
-        kept = table.read_partitions(corrected).join(replacing, SNAPSHOT_KEY, "left_anti")
-        table.rewrite_partitions(kept.unionByName(replacing))
+        replacing = changes.where(in_corrected_month).drop("action")
+        kept = _stored_months(store, corrected).join(replacing, SNAPSHOT_KEY, "left_anti")
+        store.snapshots.rewrite_partitions(kept.unionByName(replacing))
     yield Step.CORRECTED_PRICES
-    if not all(has_corrections.values()):
-        table.append(changes.where(~is_corrected))
+    store.snapshots.append(changes.where(~in_corrected_month))
     yield Step.NEW_PRICES
 
 
@@ -216,14 +229,16 @@ def load_station_records(
     store: PriceStore, records: DataFrame, loaded_at: datetime, stop_after: Step | None = None
 ) -> None:
     """Quarantine the bad station records and load the others' products and daily prices."""
-    run_steps(_station_steps(store, records, loaded_at), stop_after)
+    with job_scratch(store.spark):
+        run_steps(_station_steps(store, records, loaded_at), stop_after)
 
 
 def load_bulletin_cells(store: PriceStore, cells: DataFrame, loaded_at: datetime) -> None:
     """Load workbooks' products and weekly prices, and record each one's accepted and skipped keys."""
-    stated = materialize(bulletin.statements(cells))
-    source_ids = register_sources(store, [BULLETIN])
-    run_steps(upsert_steps(store, [Updates.from_statements(stated)], source_ids, loaded_at))
-    workbooks = cells.select(*FILE).distinct()
-    counters = workbooks.join(bulletin.workbook_counters(stated), list(FILE), "left").fillna(0)
-    store.workbook_counters.append_missing(counters, list(store.workbook_counters.columns))
+    with job_scratch(store.spark):
+        stated = materialize(bulletin.statements(cells))
+        source_ids = register_sources(store, [BULLETIN])
+        run_steps(upsert_steps(store, [Updates.from_statements(stated)], source_ids, loaded_at))
+        workbooks = cells.select(*FILE).distinct()
+        counters = workbooks.join(bulletin.workbook_counters(stated), list(FILE), "left").fillna(0)
+        store.workbook_counters.append_missing(counters, list(store.workbook_counters.columns))

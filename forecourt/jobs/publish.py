@@ -49,8 +49,8 @@ def mart_summary(spark: SparkSession) -> DataFrame:
 
 def status_figures(tables: Tables, day: date, as_of: datetime) -> DataFrame:
     """The one row of figures to publish for ``day``. Only the newest prices are averaged."""
-    days = station_dates(tables).distinct()
-    n_days, price_date = days.agg(F.count("*"), F.max("collected_at")).first()
+    days = [day for (day,) in station_dates(tables).distinct().collect()]
+    price_date = max(days, default=None)
     newest = station_prices(tables).where(F.col("collected_at") == F.lit(price_date))
     means = (
         mean_price(F.when(F.col("category") == fuel, F.col("price_eur"))).alias(fuel)
@@ -62,7 +62,7 @@ def status_figures(tables: Tables, day: date, as_of: datetime) -> DataFrame:
         "healthy": health.is_healthy(tables, as_of),
         "n_stations": health.station_count(tables),
         "n_points": health.price_point_count(tables),
-        "n_days": F.lit(n_days),
+        "n_days": F.lit(len(days)),
         "price_date": F.lit(price_date),
     }
     return newest.agg(*means).withColumns(figures)

@@ -36,7 +36,8 @@ def load_delivery(store: PriceStore, delivery: Delivery) -> LoadOutcome:
     source_ids = register_sources(store, delivery.feeds)
     if updates := delivery.before_first_bad_day().updates():
         run_steps(upsert_steps(store, updates, source_ids, started_at))
-    journal_runs(store, attempted_files(delivery.audit) if stop else delivery.audit, started_at)
+    attempted = attempted_files(delivery.audit) if stop else delivery.audit
+    journal_runs(store, attempted, source_ids, started_at)
     if stop:
         log.warning("load stopped at %s; the journal has a failed run for each bad file", stop)
     return LoadOutcome(stop, delivery.bad_files().where(F.col("raw_day") == F.lit(stop)))

@@ -23,12 +23,8 @@ FIRST_WEEK_ROW = 3
 SERIES_WEEK = ("country", "category", "week")
 
 
-def price_cells(cells: DataFrame) -> DataFrame:
-    """One row per number that lies in a price column and a week row, as a price per litre.
-
-    The sheet decides whether a price includes tax, whatever its header says. Joining on single
-    columns and rows spreads even one very large workbook over the cluster.
-    """
+def _melted(cells: DataFrame) -> DataFrame:
+    """Joining on single columns and rows spreads even one very large workbook over the cluster."""
     sheet = [*FILE, "price_kind"]
     cells = cells.where(F.col("sheet").isin(*SHEET_KINDS)).withColumn(
         "price_kind", look_up(F.col("sheet"), SHEET_KINDS)
@@ -51,14 +47,22 @@ def price_cells(cells: DataFrame) -> DataFrame:
         .join(columns.distinct(), [*sheet, "col_no"])
         .join(weeks.distinct(), [*sheet, "row_no"])
         .select(*sheet, "row_no", "col_no", *SERIES_WEEK, "price_per_litre")
-        .distinct()
     )
 
 
+def price_cells(cells: DataFrame) -> DataFrame:
+    """One row per number that lies in a price column and a week row, as a price per litre.
+
+    The sheet decides whether a price includes tax, whatever its header says.
+    """
+    return _melted(cells).distinct()
+
+
 def statements(cells: DataFrame) -> DataFrame:
     """Both prices side by side per workbook, country, fuel and week; either may be null.
 
-    Where a workbook lists a week or a header twice, its last cell counts.
+    Where a workbook lists a week or a header twice, its last cell counts. ``n_cells`` is the
+    number of input rows behind a statement.
     """
 
     def last_cell(kind: str) -> Column:
@@ -66,7 +70,7 @@ def statements(cells: DataFrame) -> DataFrame:
         return F.max_by("price_per_litre", F.when(F.col("price_kind") == kind, place))
 
     return (
-        price_cells(cells)
+        _melted(cells)
         .groupBy(*FILE, *SERIES_WEEK)
         .agg(
             last_cell("with_tax").alias("price_eur"),

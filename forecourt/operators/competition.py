@@ -1,7 +1,4 @@
-"""Local competition: which stations share a market, and how their prices stand and move."""
-
-from decimal import Decimal
-from functools import reduce
+"""Local competition: which stations share a market, and how their prices stand in it."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,13 +6,10 @@ from pyspark.sql import functions as F
 from forecourt.functions import geo
 from forecourt.functions.money import rounded_mean
 from forecourt.operators.graphs import connected_components
-from forecourt.operators.groups import attach, first_rows
+from forecourt.operators.groups import attach
 from forecourt.operators.proximity import CROWD, neighbourhoods, with_site
-from forecourt.operators.series import overnight_changes
 from forecourt.scratch import materialize
 
-CUT = ["product_id", "cut_date"]
-
 
 def local_markets(stations: DataFrame, radius_m: float = 2_000, crowd: int = CROWD) -> DataFrame:
     """Each station's market: all stations joined to it by a chain of close neighbours.
@@ -69,59 +63,3 @@ def local_price_gap(
         .withColumn("gap_eur", own - F.col("rival_mean"))
     )
     return attach(priced, standings, offer).drop("site", "point")
-
-
-def _next_wave(wave: DataFrame, members: DataFrame, watchers: DataFrame) -> DataFrame:
-    """The cuts that follow a cut in ``wave``, each with the least origin that reaches it.
-
-    A cut may not follow its own product, so the best two of a block and day are all that matter.
-    """
-    offered = wave.join(members, "site").select(
-        "block",
-        F.date_add("cut_date", 1).alias("cut_date"),
-        F.col("product_id").alias("leader_id"),
-        "origin_product_id",
-    )
-    leaders = first_rows(offered, ["block", "cut_date"], ["origin_product_id", "leader_id"], 2)
-    return (
-        attach(watchers, leaders, ["block", "cut_date"])
-        .where(F.col("product_id") != F.col("leader_id"))
-        .groupBy(*CUT, "site", "cut_eur")
-        .agg(F.min("origin_product_id").alias("origin_product_id"))
-    )
-
-
-def price_cut_cascades(
-    prices: DataFrame,
-    fuel: str = "diesel",
-    min_cut: Decimal = Decimal("0.020"),
-    radius_m: float = 5_000,
-    crowd: int = CROWD,
-) -> DataFrame:
-    """Every overnight price cut, traced back through neighbours' cuts on the days before.
-
-    Wave k holds the cuts at the end of a chain of k steps, so waves only shrink. A cut's depth is
-    its last wave, and as each step takes one day, its earliest origin lies that many days back.
-    """
-    changes = overnight_changes(prices.where(F.col("category") == fuel))
-    cuts = materialize(
-        with_site(changes.where(F.col("change_eur") <= -min_cut))
-        .withColumns({"cut_date": F.col("collected_at"), "cut_eur": -F.col("change_eur")})
-        .select(*CUT, "site", "cut_eur", "point")
-    )
-    near = neighbourhoods(cuts, radius_m, crowd)
-    members = materialize(near.members)
-    watchers = materialize(cuts.drop("point").join(near.reach, "site"))
-    waves = [cuts.drop("point").withColumn("origin_product_id", F.col("product_id"))]
-    while not waves[-1].isEmpty():
-        waves.append(materialize(_next_wave(waves[-1], members, watchers)))
-    depths = (wave.withColumn("depth", F.lit(depth)) for depth, wave in enumerate(waves))
-    return (
-        reduce(DataFrame.unionByName, depths)
-        .groupBy(*CUT, "cut_eur")
-        .agg(
-            F.max("depth").alias("depth"),
-            F.date_sub("cut_date", F.max("depth")).alias("origin_date"),
-            F.max_by("origin_product_id", "depth").alias("origin_product_id"),
-        )
-    )

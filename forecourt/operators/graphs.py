@@ -26,6 +26,15 @@ GOLDEN_SECTION = 0.618034
 TOLERANCE = 1e-11
 
 
+def by_tile(rows: DataFrame, pass_no: int) -> DataFrame:
+    """Rows with ``x``, ``y`` and ``z`` partitioned by map tile; Spark splits an overfull one.
+
+    The tiles move between passes, so that no border stays in place.
+    """
+    tile = geo.cell_of(F.struct(*geo.AXES), TILE_M, shift=pass_no * GOLDEN_SECTION * TILE_M)
+    return rows.withColumn("tile", tile).hint("rebalance", "tile").drop("tile")
+
+
 def _numbered(edges: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Both ends of the edges as indexes into an array of node names."""
     indexes, names = pd.factorize(np.concatenate([edges["src"], edges["dst"]]))
@@ -95,15 +104,13 @@ def steady_inflow(edges: DataFrame) -> DataFrame:
     """What each ``node`` receives when every node is worth its ``base`` plus its ``inflow``.
 
     An edge hands ``share`` of the worth of ``src`` to ``dst``, and has the ``base`` and ``point``
-    of ``src``. Shares are positive and lose something on every cycle. Edges are partitioned by
-    map tile, and the tiles move between passes so that no border stays in place.
+    of ``src``. Shares are positive and lose something on every cycle.
     """
     state = edges.select(
         "src", "dst", "share", "base", "point.*", F.lit(0.0).alias("carried")
     ).withColumn("pending", F.col("base"))
     for pass_no in count():
-        tile = geo.cell_of(F.struct(*geo.AXES), TILE_M, shift=pass_no * GOLDEN_SECTION * TILE_M)
-        tiled = state.withColumn("tile", tile).hint("rebalance", "tile").drop("tile")
+        tiled = by_tile(state, pass_no)
         state = materialize(tiled.mapInPandas(_carry, tiled.schema))
         inflow = state.groupBy(F.col("dst").alias("node")).agg(
             F.sum(F.col("share") * F.col("carried")).alias("inflow")

@@ -7,7 +7,12 @@ Stations in a sparse block are linked directly. In a crowded block, score flows
 node per move instead, which takes two edges per station and move, and none per pair of stations.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections import defaultdict
+from functools import reduce
+from operator import or_
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from forecourt.operators.graphs import steady_inflow
@@ -15,9 +20,12 @@ from forecourt.operators.groups import attach
 from forecourt.operators.proximity import CROWD, neighbourhoods, with_site
 from forecourt.operators.series import overnight_changes
 from forecourt.scratch import materialize
+from forecourt.workers import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 DAMPING = 0.85
-HISTORIES_PER_TASK = 512
+STATIONS_PER_SLICE = 16_384
 
 
 def _nodes(products: DataFrame, prices: DataFrame, fuel: str) -> DataFrame:
@@ -65,29 +73,37 @@ def _relayed_links(followers: DataFrame, leaders: DataFrame) -> tuple[DataFrame,
     return links.join(own, ["src", "dst"], "left").fillna({"own_weight": 0}), onward
 
 
+def _count_followers(leaders: pd.DataFrame, followers: pd.DataFrame) -> pd.DataFrame:
+    """With one bit per follower, a leader's followers are the union of its moves' bit sets."""
+    echoing = defaultdict(int)
+    for position, echoes in enumerate(followers["echoes"]):
+        for move in echoes.tolist():
+            echoing[move] |= 1 << position
+    unions = (reduce(or_, (echoing[move] for move in moves.tolist())) for moves in leaders["moves"])
+    return leaders[["dst"]].assign(n_followers=[union.bit_count() for union in unions])
+
+
 def _followers_in_crowds(followers: DataFrame, leaders: DataFrame, links: DataFrame) -> DataFrame:
-    """Follower counts for the leaders in crowded blocks, less themselves.
+    """Partial follower counts for the leaders in crowded blocks, less themselves.
 
-    A follower counts once however many moves it shares, so this cannot be summed over relays. The
-    distinct histories are checked against each other in slices, and only the counts are shuffled.
+    A follower counts once however many moves it shares, so this cannot be summed over relays. Both
+    sides of a block are cut into slices, and a task counts one slice against another.
     """
-    n_slices = F.ceil(F.col("block_size") / HISTORIES_PER_TASK)
-    echoes = (
-        followers.groupBy("block", "block_size", "echoes")
-        .count()
-        .withColumn("slice", F.explode(F.sequence(F.lit(0), n_slices - 1)))
-    )
+    n_slices = F.ceil(F.col("block_size") / STATIONS_PER_SLICE)
+
+    def sliced(side: DataFrame, node: str, history: str, own: str, other: str) -> GroupedData:
+        own_slice = F.pmod(F.xxhash64(node), n_slices).alias(own)
+        every_slice = F.explode(F.sequence(F.lit(0), n_slices - 1)).alias(other)
+        rows = side.select("block", node, history, own_slice, every_slice)
+        return rows.groupBy("block", "leader_slice", "follower_slice")
+
     counts = (
-        leaders.select("block", "moves", F.pmod(F.xxhash64("moves"), n_slices).alias("slice"))
-        .distinct()
-        .repartition(leaders.sparkSession.sparkContext.defaultParallelism, "block", "slice")
-        .join(echoes, ["block", "slice"])
-        .where(F.arrays_overlap("echoes", "moves"))
-        .groupBy("block", "moves")
-        .agg(F.sum("count").alias("n_followers"))
+        sliced(leaders, "dst", "moves", "leader_slice", "follower_slice")
+        .cogroup(sliced(followers, "src", "echoes", "follower_slice", "leader_slice"))
+        .applyInPandas(_count_followers, "dst string, n_followers bigint")
     )
     themselves = links.where(F.col("own_weight") > 0).select("src", F.lit(-1)).distinct()
-    return leaders.join(counts, ["block", "moves"]).select("dst", "n_followers").union(themselves)
+    return counts.union(themselves)
 
 
 def _scores(nodes: DataFrame, links: DataFrame, onward: DataFrame | None) -> DataFrame:

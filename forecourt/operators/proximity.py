@@ -49,6 +49,8 @@ class _Grid:
         self.has_crowds = not self.cells.where("is_crowded").isEmpty()
 
     def first_probes(self, seekers: DataFrame) -> DataFrame:
+        """Seekers are spread over all cores, as their size says little about the work ahead."""
+        seekers = seekers.repartition(seekers.sparkSession.sparkContext.defaultParallelism)
         return seekers.withColumn("parent", F.explode(geo.cells_around(F.col("point"), self.size)))
 
     def sightings(self, probes: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.labels import product_key, station_title
-from forecourt.functions.numbers import is_number, number_text, to_price
+from forecourt.functions.numbers import has_content, number_text, to_price
 from forecourt.schemas import FILE, PRICE, STATION_ATTRS
 
 RECORD_KEY = (*FILE, "pos")
@@ -39,13 +39,14 @@ def _values() -> dict[str, Column]:
 @cache
 def _faults() -> dict[str, Column]:
     """For each checked field, the reason why it makes a record bad, or null."""
-    faults = {name: F.when(F.isnull(name), "missing") for name in (*REQUIRED_TEXTS, *COORDINATES)}
-    for name in COORDINATES:
-        faults[name] = faults[name].when(~is_number(F.col(f"{name}_text")), "not_a_number")
-    for name in PRICE_FIELDS.values():
-        text = F.col(f"{name}_text")
-        is_too_large = text.isNotNull() & F.isnull(f"{name}_value")
-        faults[name] = F.when(~is_number(text), "not_a_number").when(is_too_large, "too_large")
+    faults = {name: F.when(F.isnull(name), "missing") for name in REQUIRED_TEXTS}
+    for name in NUMERIC_FIELDS:
+        has_number = F.isnotnull(f"{name}_text")
+        fault = F.when(~has_number & has_content(F.col(name)), "not_a_number")
+        if name in COORDINATES:
+            faults[name] = fault.when(F.isnull(name), "missing")
+        else:
+            faults[name] = fault.when(has_number & F.isnull(f"{name}_value"), "too_large")
     return faults
 
 

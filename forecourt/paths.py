@@ -42,6 +42,11 @@ class ClusterPath:
         status = self._file_system.getFileStatus(self._path)
         return status.getLen() if status.isFile() else None
 
+    def row_group_count(self) -> int:
+        """The number of row groups in a single Parquet file, from its footer."""
+        reader = getattr(self.spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        return reader.readFooter(self._file_system.getConf(), self._path).getBlocks().size()
+
     def folder_names(self) -> list[str]:
         """The folders directly inside this one, in order of name."""
         entries = self._file_system.listStatus(self._path)

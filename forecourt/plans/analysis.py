@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.operators import (
     brands,
+    cascades,
     competition,
     countries,
     leadership,
@@ -138,7 +139,7 @@ def local_markets(spark: SparkSession, folder: str) -> DataFrame:
 
 def price_cut_cascades(spark: SparkSession, folder: str) -> DataFrame:
     """How diesel price cuts spread from neighbour to neighbour on successive days."""
-    return competition.price_cut_cascades(station_prices(Tables(spark, folder)))
+    return cascades.price_cut_cascades(station_prices(Tables(spark, folder)))
 
 
 def price_leadership(spark: SparkSession, folder: str) -> DataFrame:

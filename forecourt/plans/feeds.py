@@ -22,6 +22,10 @@ def _landed_files(spark: SparkSession, folder: str) -> DataFrame:
     return landing.landed_files(Tables(spark, folder).raw_files)
 
 
+def _statements(spark: SparkSession, folder: str) -> DataFrame:
+    return bulletin.statements(Tables(spark, folder).bulletin_cells)
+
+
 def _listing_unreadable_files(scan: DataFrame) -> DataFrame:
     """Decode once, write the unreadable files to a side table, and return the decoded scan."""
     scan = materialize(scan)
@@ -86,17 +90,17 @@ def bulletin_melt(spark: SparkSession, folder: str) -> DataFrame:
 
 def tax_kind_pivot(spark: SparkSession, folder: str) -> DataFrame:
     """What each workbook says per country, fuel and week, with both prices side by side."""
-    return bulletin.statements(Tables(spark, folder).bulletin_cells)
+    return _statements(spark, folder).drop("n_cells")
 
 
 def load_counters(spark: SparkSession, folder: str) -> DataFrame:
     """How many weekly prices a load accepts from each workbook, and how many it skips."""
-    return bulletin.workbook_counters(tax_kind_pivot(spark, folder))
+    return bulletin.workbook_counters(_statements(spark, folder)).drop("n_items")
 
 
 def bulletin_revisions(spark: SparkSession, folder: str) -> DataFrame:
     """The past weekly prices that a later workbook revised."""
-    return bulletin.revisions(tax_kind_pivot(spark, folder))
+    return bulletin.revisions(_statements(spark, folder))
 
 
 def station_attribute_history(spark: SparkSession, folder: str) -> DataFrame:

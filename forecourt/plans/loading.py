@@ -152,8 +152,8 @@ def run_journal(spark: SparkSession, folder: str) -> DataFrame:
     store = _scratch_store(tables, [migrate.import_sources, migrate.import_runs])
     started_at = datetime.now(UTC)
     audit = materialize(audit_files(landed_files(tables.raw_files)))
-    load.register_sources(store, FEEDS)
-    journal.journal_runs(store, attempted_files(audit), started_at)
+    source_ids = load.register_sources(store, FEEDS)
+    journal.journal_runs(store, attempted_files(audit), source_ids, started_at)
     return journal.file_runs(store)
 
 

@@ -1,4 +1,4 @@
-SELECT raw_day, file_name, sum(n_cells)::BIGINT AS n_items,
+SELECT raw_day, file_name,
        count(price_eur) AS items_ok, count(*) - count(price_eur) AS items_failed
 FROM statements
 GROUP BY ALL

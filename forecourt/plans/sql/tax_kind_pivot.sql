@@ -1 +1 @@
-SELECT * FROM statements
+SELECT * EXCLUDE (n_cells) FROM statements

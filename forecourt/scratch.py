@@ -1,13 +1,18 @@
 """Intermediate results, kept on shared storage so that they survive the loss of an executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.paths import ClusterPath
+from forecourt.paths import ClusterPath, OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_job_folder: ContextVar[OwnFolder | None] = ContextVar("job_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> ClusterPath:
     """The folder that the cluster names for checkpoints.
@@ -25,13 +30,25 @@ def shared_folder(spark: SparkSession) -> ClusterPath:
     return ClusterPath(spark, context.getCheckpointDir())
 
 
-def scratch_folder(spark: SparkSession, label: str) -> ClusterPath:
+def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
     """A new, empty folder on shared storage that lasts until the application ends."""
     folder = shared_folder(spark).new_subfolder(f"forecourt-{label}")
     folder.remove_at_exit()
     return folder
 
 
+@contextmanager
+def job_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove what the block materializes when it ends, so a long-lived application stays lean."""
+    folder = shared_folder(spark).new_subfolder("forecourt-job")
+    token = _job_folder.set(folder)
+    try:
+        yield
+    finally:
+        _job_folder.reset(token)
+        folder.remove()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table and read it back.
 
@@ -39,6 +56,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     size, so that it broadcasts the result only if it really is small.
     """
     spark = rows.sparkSession
-    path = str(scratch_folder(spark, "rows"))
+    job_folder = _job_folder.get()
+    path = str(job_folder.new_subfolder("rows") if job_folder else scratch_folder(spark, "rows"))
     rows.write.mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

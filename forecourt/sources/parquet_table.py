@@ -99,7 +99,8 @@ class ParquetTable:
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Gather each partition's rows. Rebalancing splits the large ones over many tasks."""
         typed = (f"CAST({name} AS {dtype}) AS {name}" for name, dtype in self.columns.items())
-        return rows.selectExpr(*typed).hint("rebalance", *self.partition_by)
+        rows = rows.selectExpr(*typed)
+        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         if mode == "overwrite" and not self.partition_by:

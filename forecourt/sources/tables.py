@@ -1,5 +1,6 @@
 """Reading a folder of input tables."""
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,7 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from forecourt import schemas
 from forecourt.paths import ClusterPath
 
-SMALL_FILE_BYTES = 64 * 1024**2
+SMALLEST_SPLIT_BYTES = 4 * 1024**2
+FEW_SPLITS = 2
+
+
+def _hardly_splits(path: ClusterPath) -> bool:
+    """Whether a table is one file that is too small, or has too few row groups, to be shared out."""
+    size = path.file_size()
+    if size is None:
+        return False
+    return size <= FEW_SPLITS * SMALLEST_SPLIT_BYTES or path.row_group_count() <= FEW_SPLITS
 
 
 class Tables:
@@ -38,7 +48,7 @@ class Tables:
 
     @cached_property
     def station_records(self) -> DataFrame:
-        return self._read("station_records", schemas.STATION_RECORDS, spread_by="station_id")
+        return self._read("station_records", schemas.STATION_RECORDS, ["station_id", "raw_day"])
 
     @cached_property
     def bulletin_cells(self) -> DataFrame:
@@ -46,21 +56,17 @@ class Tables:
 
     @cached_property
     def raw_files(self) -> DataFrame:
-        return self._read("raw_files", schemas.RAW_FILES, spread_by="fetch_id")
+        return self._read("raw_files", schemas.RAW_FILES, ["fetch_id"])
 
     @cached_property
     def bulletin_pages(self) -> DataFrame:
-        return self._read("bulletin_pages", schemas.BULLETIN_PAGES, spread_by="page_id")
-
-    def _read(self, name: str, columns: schemas.Columns, spread_by: str | None = None) -> DataFrame:
-        """Open a table, spreading it over the cores if it is costly to parse and one small file.
+        return self._read("bulletin_pages", schemas.BULLETIN_PAGES, ["page_id"])
 
-        Such a file is scanned by a single task. Anything larger is split by the scan itself and
-        is not shuffled here.
-        """
+    def _read(self, name: str, columns: schemas.Columns, spread_by: Sequence[str] = ()) -> DataFrame:
+        """Open a table, and spread it if it is costly to parse and its scan would leave cores idle."""
         path = self.folder / f"{name}.parquet"
         rows = self.spark.read.schema(schemas.ddl(columns)).parquet(str(path))
-        size = path.file_size() if spread_by else None
-        if size is not None and size < SMALL_FILE_BYTES:
-            return rows.repartition(self.spark.sparkContext.defaultParallelism, spread_by)
+        cores = self.spark.sparkContext.defaultParallelism
+        if spread_by and _hardly_splits(path):
+            return rows.repartition(cores, *spread_by)
         return rows

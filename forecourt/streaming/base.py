@@ -1,7 +1,8 @@
 """What the streaming jobs share: saved progress, and batches that are safe to repeat."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 from datetime import date
 from typing import ClassVar
 
@@ -9,12 +10,34 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from forecourt.functions.dates import month_of
+from forecourt.functions.dates import is_on, month_of
 from forecourt.paths import ClusterPath
 from forecourt.schemas import STATION_RECORDS, Columns, ddl
 from forecourt.sources.landing import NO_AGE_LIMIT
 from forecourt.sources.parquet_table import ParquetTable
 
+TASK_COUNT_SETTINGS = (
+    "spark.sql.shuffle.partitions",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism",
+)
+
+
+@contextmanager
+def _sized_to_the_cluster(spark: SparkSession) -> Iterator[None]:
+    """Use one task per core for state and for listing files, where the session does not say.
+
+    Adaptive execution sizes neither. A stream copies the settings when it starts, so they are put
+    back straight afterwards.
+    """
+    unset = [key for key in TASK_COUNT_SETTINGS if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
 
 class FileStream(ABC):
     """A job that reads each new file under ``inbox`` once, and keeps its state under ``folder``.
@@ -45,7 +68,8 @@ class FileStream(ABC):
             .option("checkpointLocation", str(self.folder / "progress"))
             .foreachBatch(self.write_batch)
         )
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        with _sized_to_the_cluster(self.spark):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> None:
         """Process everything that has arrived since the last run, then stop."""
@@ -109,7 +133,7 @@ class DayLogStream(TableStream):
             self.refresh(days)
 
     def is_on(self, days: Collection[date]) -> Column:
-        return F.col(self.day_column).isin(sorted(days))
+        return is_on(self.day_column, days)
 
     def logged_on(self, days: Collection[date]) -> DataFrame:
         return self.log.read_partitions(self._months(days)).where(self.is_on(days))

@@ -9,6 +9,7 @@ from forecourt.jobs.delivery import Delivery
 from forecourt.jobs.journal import journal_runs
 from forecourt.jobs.load import register_sources, run_steps, upsert_steps
 from forecourt.schemas import FILE
+from forecourt.scratch import job_scratch
 from forecourt.sources.landing import empty_files, landing_days, stream_landing
 from forecourt.sources.store import PriceStore
 from forecourt.streaming.base import FileStream
@@ -28,6 +29,10 @@ class Ingest(FileStream):
         return stream_landing(self.inbox)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        with job_scratch(self.spark):
+            self._load(batch, batch_id)
+
+    def _load(self, batch: DataFrame, batch_id: int) -> None:
         """The journal is written last, so a file that has a run from this stream is done with."""
         started_at = datetime.now(UTC)
         done = self.store.runs.read().where(F.col("batch_id").isNotNull()).select(*FILE)
@@ -43,4 +48,4 @@ class Ingest(FileStream):
         updates = delivery.without_bad_files().updates()
         run_steps(upsert_steps(self.store, updates, source_ids, started_at))
         unjournalled = delivery.audit.join(done, list(FILE), "left_anti")
-        journal_runs(self.store, unjournalled, started_at, batch_id)
+        journal_runs(self.store, unjournalled, source_ids, started_at, batch_id)

@@ -48,7 +48,7 @@ def test_prices_are_trimmed_and_rounded_half_away_from_zero(apply):
 def test_only_plain_numbers_are_numbers(apply):
     accepted = ["1", "1,", ",5", "+1.5", "1E+3", " 1,5\n"]
     refused = ["n/a", "NaN", "Infinity", "1d", "0x1", "1_0", "1.234,5", "1, 5", ",", "1e", "١"]
-    verdicts = apply(lambda raw: numbers.is_number(numbers.number_text(raw)), accepted + refused)
+    verdicts = apply(lambda raw: numbers.number_text(raw).isNotNull(), accepted + refused)
     assert verdicts == [True] * len(accepted) + [False] * len(refused)
 
 

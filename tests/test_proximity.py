@@ -10,7 +10,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from forecourt.operators import competition, leadership, prices, proximity
+from forecourt.operators import cascades, competition, leadership, prices, proximity
 from forecourt.operators.graphs import connected_components
 from forecourt.plans import analysis
 from forecourt.sources.tables import Tables
@@ -18,10 +18,7 @@ from tests.support.compare import assert_matches_sql, assert_same_rows, rows, sq
 from tests.support.rows import day, snapshot, station_product, write_tables
 
 CROWD = 12
-MANY_PARTITIONS = {
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64m",
-}
+MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 @pytest.fixture(scope="module")
@@ -60,10 +57,23 @@ def test_local_markets(city):
 
 
 def test_price_cut_cascades(city):
-    result = competition.price_cut_cascades(prices.station_prices(city), crowd=CROWD)
+    result = cascades.price_cut_cascades(prices.station_prices(city), crowd=CROWD)
     assert_matches_sql(result, "price_cut_cascades", city.folder)
 
 
+def test_a_cascade_is_followed_for_a_year_across_partitions(spark, set_conf, tables_of):
+    set_conf(MANY_PARTITIONS)
+    steps = range(365)
+    tables = tables_of(
+        products=[station_product(i, str(i), lat=30 + 0.04 * i, lon=1.0) for i in steps],
+        price_snapshots=[
+            snapshot(i, day(i + later), price) for i in steps for later, price in enumerate("21")
+        ],
+    )
+    result = analysis.price_cut_cascades(spark, str(tables.folder))
+    assert sorted(rows(result, "product_id", "depth", "origin_product_id")) == [(i, i, 0) for i in steps]
+
+
 def test_a_dense_crowd_is_not_paired_up(spark):
     spots = spark.range(20_000).selectExpr("40 + id % 200 / 1e5 AS lat", "id DIV 200 / 1e5 AS lon")
     near = proximity.neighbourhoods(proximity.with_site(spots), 5_000)
