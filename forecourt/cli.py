@@ -92,7 +92,9 @@ def _sql(spark: SparkSession, args: Arguments) -> None:
 
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a named query on a store or on another folder of tables."""
-    _hand_over(plans()[args.name](spark, args.folder), args)
+    plan = plans()[args.name]
+    clock = {"as_of": datetime.now(UTC)} if "as_of" in inspect.signature(plan).parameters else {}
+    _hand_over(plan(spark, args.folder, **clock), args)
 
 
 def _parser() -> argparse.ArgumentParser:

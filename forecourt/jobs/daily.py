@@ -11,6 +11,7 @@ from forecourt.jobs.delivery import Delivery
 from forecourt.jobs.journal import first_failed_day
 from forecourt.jobs.publish import publish
 from forecourt.jobs.replay import load_delivery
+from forecourt.scratch import job_scratch
 from forecourt.sources.store import PriceStore
 
 log = logging.getLogger(__name__)
@@ -23,15 +24,16 @@ def refresh(store: PriceStore, files: DataFrame) -> date | None:
     until it is fetched again and its day is rerun; the last published figures stay meanwhile.
     Returns the day at which the job stopped, or None if every day was published.
     """
-    delivery = Delivery.decode(archive_files(store, files))
-    failed_day = first_failed_day(store, besides=delivery.days)
-    for day in delivery.days:
-        if failed_day and failed_day < day:
-            log.warning("%s is archived but not loaded: %s still has bad files", day, failed_day)
-            return day
-        if load_delivery(store, delivery.on(day)).stopped_on:
-            return day
-        publish(store, day, as_of=datetime.now(UTC))
+    with job_scratch(store.spark):
+        delivery = Delivery.decode(archive_files(store, files))
+        failed_day = first_failed_day(store, besides=delivery.days)
+        for day in delivery.days:
+            if failed_day and failed_day < day:
+                log.warning("%s is archived but not loaded: %s has bad files", day, failed_day)
+                return day
+            if load_delivery(store, delivery.on(day)).stopped_on:
+                return day
+            publish(store, day, as_of=datetime.now(UTC))
     return None
 
 

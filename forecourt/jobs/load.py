@@ -62,12 +62,14 @@ class Updates:
     @classmethod
     def from_records(cls, records: DataFrame) -> "Updates":
         dates = records.select(F.col("raw_day").alias("collected_at"))
-        return cls(STATIONS, stations.product_updates(records), stations.price_updates(records), dates)
+        products, prices = stations.product_updates(records), stations.price_updates(records)
+        return cls(STATIONS, products, prices, dates)
 
     @classmethod
     def from_statements(cls, stated: DataFrame) -> "Updates":
         dates = stated.select(F.col("week").alias("collected_at"))
-        return cls(BULLETIN, bulletin.product_updates(stated), bulletin.price_updates(stated), dates)
+        products, prices = bulletin.product_updates(stated), bulletin.price_updates(stated)
+        return cls(BULLETIN, products, prices, dates)
 
 
 def _stacked(parts: Mapping[Feed, DataFrame], source_ids: SourceIds) -> DataFrame:
@@ -234,7 +236,7 @@ def load_station_records(
 
 
 def load_bulletin_cells(store: PriceStore, cells: DataFrame, loaded_at: datetime) -> None:
-    """Load workbooks' products and weekly prices, and record each one's accepted and skipped keys."""
+    """Load products and weekly prices, and record each workbook's accepted and skipped keys."""
     with job_scratch(store.spark):
         stated = materialize(bulletin.statements(cells))
         source_ids = register_sources(store, [BULLETIN])

@@ -36,7 +36,8 @@ def import_products(store: PriceStore, tables: Tables) -> None:
 
 
 def import_runs(store: PriceStore, tables: Tables) -> None:
-    store.runs.append_missing(_from_no_file(tables.runs).withColumn("batch_id", F.lit(None)), ["id"])
+    runs = _from_no_file(tables.runs).withColumn("batch_id", F.lit(None))
+    store.runs.append_missing(runs, ["id"])
 
 
 def import_snapshots(store: PriceStore, tables: Tables) -> None:

@@ -112,7 +112,9 @@ def _solve_iteratively(cells: DataFrame) -> DataFrame:
     return state.select(*PROVINCE, "effect")
 
 
-def adjusted_prices(newest_prices: DataFrame, direct_provinces: int = DIRECT_PROVINCES) -> DataFrame:
+def adjusted_prices(
+    newest_prices: DataFrame, direct_provinces: int = DIRECT_PROVINCES
+) -> DataFrame:
     """Each brand's price level net of its provinces, and each province's net of its brands."""
     cells = materialize(_cells(newest_prices))
     n_cells, n_provinces = cells.agg(F.count("*"), F.count_distinct("province")).first()
@@ -123,9 +125,10 @@ def adjusted_prices(newest_prices: DataFrame, direct_provinces: int = DIRECT_PRO
     n_prices, effect = F.sum("n"), F.col("effect")
     brand_effect = F.sum(F.col("excess") - F.col("n") * effect) / (n_prices + 1)
     own_effect = F.when(F.col("dimension") == "brand", brand_effect).otherwise(F.max(effect))
+    figures = ["category", "mean", "n", "excess", "effect"]
     return (
         attach(cells, effects, PROVINCE)
-        .unpivot(["category", "mean", "n", "excess", "effect"], ["brand", "province"], "dimension", "name")
+        .unpivot(figures, ["brand", "province"], "dimension", "name")
         .groupBy("category", "dimension", "name")
         .agg(n_prices.alias("n_prices"), (F.max("mean") + own_effect).alias("adjusted_price"))
     )

@@ -25,7 +25,9 @@ LARGEST_RESIDUAL = 0.35
 FALLBACK_PRICE = 1.5
 
 
-def _with_fair_price(rows: DataFrame, medians: DataFrame, effects: Mapping[str, DataFrame]) -> DataFrame:
+def _with_fair_price(
+    rows: DataFrame, medians: DataFrame, effects: Mapping[str, DataFrame]
+) -> DataFrame:
     """Add the ``fair_price`` that the model of each row's ``fold`` gives it."""
     one_row_per_fold_and_fuel = F.broadcast(medians)
     rows = rows.join(one_row_per_fold_and_fuel, ["fold", "category"], "left")
@@ -51,7 +53,9 @@ def fair_prices(newest_prices: DataFrame) -> Backtest:
     )
     other_folds = F.array_remove(F.lit(list(range(FOLDS))), F.col("fold"))
     train = priced.withColumn("fold", F.explode(other_folds))
-    medians = materialize(train.groupBy("fold", "category").agg(F.median("price_eur").alias("median")))
+    # Spark's exact median keeps a count per distinct price, not the prices themselves.
+    median = F.median("price_eur").alias("median")
+    medians = materialize(train.groupBy("fold", "category").agg(median))
     residual = F.col("price_eur") - F.col("fair_price")
     effects = {}
     for factor in FITTING_ORDER:

@@ -66,8 +66,9 @@ def _examples(prices: DataFrame) -> DataFrame:
         return F.last(F.when(repriced, F.col(name)), ignorenulls=True).over(so_far)
 
     recent = [F.coalesce(F.lag("price_eur", back).over(days), "price_eur") for back in range(3)]
+    usual_margin = F.avg("margin").over(days.rowsBetween(-USUAL_DAYS, 0))
     evening = F.struct(
-        (F.avg("margin").over(days.rowsBetween(-USUAL_DAYS, 0)) - F.col("margin")).alias("shortfall"),
+        (usual_margin - F.col("margin")).alias("shortfall"),
         (F.col("market_level") - at_last_repricing("market_level")).alias("market_drift"),
         F.datediff("collected_at", at_last_repricing("collected_at")).alias("days_held"),
         F.sort_array(F.array(*recent))[1].alias("median_price"),

@@ -29,7 +29,8 @@ def forecast_country_prices(bulletin_prices: DataFrame) -> Backtest:
     }
     examples = materialize(
         bulletin_prices.where(F.col("price_eur") > 0)
-        .select("product_id", "country", "category", "week", F.col("price_eur").alias("actual_price"))
+        .withColumnRenamed("price_eur", "actual_price")
+        .select("product_id", "country", "category", "week", "actual_price")
         .withColumn("previous_price", F.lag("actual_price").over(weeks))
         .withColumn("step", F.when(is_next_week, step))
         .withColumn("common_step", F.avg("step").over(Window.partitionBy("category", "week")))

@@ -97,7 +97,8 @@ def price_cut_cascades(
     )
     near = neighbourhoods(cuts, radius_m, crowd)
     for name, blocks in (("own_blocks", near.members), ("watched_blocks", near.reach)):
-        cuts = attach(cuts, blocks.groupBy("site").agg(F.collect_list("block").alias(name)), ["site"])
+        per_site = blocks.groupBy("site").agg(F.collect_list("block").alias(name))
+        cuts = attach(cuts, per_site, ["site"])
     traced = _with_origins(cuts.select(*CUT, "cut_eur", "own_blocks", "watched_blocks", "point.*"))
     return traced.select(
         "product_id",

@@ -90,7 +90,8 @@ def match_chains(records: DataFrame, min_stations: int = 3, min_share: float = 0
         .drop("all_words")
     )
     candidates = _matches(texts, _chains(texts, min_stations, min_share))
-    best = first_rows(candidates, ["brand"], ["rule_no", F.desc("chain_n_stations"), "chain_brand"], 1)
+    surest_first = ["rule_no", F.desc("chain_n_stations"), "chain_brand"]
+    best = first_rows(candidates, ["brand"], surest_first, 1)
     matched = best.select("brand", F.col("chain_brand").alias("chain"), "matched_by")
     return (
         texts.select("brand", "n_stations")

@@ -41,7 +41,7 @@ def _numbered(edges: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return indexes[: len(edges)], indexes[len(edges) :], names
 
 
-def _contract(pass_no: int, frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _find_roots(pass_no: int, frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Give each node of a partition the root of its component there, in a new random order."""
     if not (parts := list(frames)):
         return
@@ -67,7 +67,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for pass_no in count():
         both_ways = edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)")
         contracted = both_ways.hint("rebalance", "src").mapInPandas(
-            partial(_contract, pass_no), "node string, root string"
+            partial(_find_roots, pass_no), "node string, root string"
         )
         roots = materialize(contracted)
         passes.append(roots.groupBy("node").agg(F.min("root").alias("component")))

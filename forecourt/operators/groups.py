@@ -28,7 +28,9 @@ def first_rows(
     return rows.withColumn("place", place).where(F.col("place") <= count)
 
 
-def attach(rows: DataFrame, summary: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+def attach(
+    rows: DataFrame, summary: DataFrame, key: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """Join each row to the summary of its group; null is a key value like any other.
 
     Use this instead of a window over a group of unbounded size. The null-safe keys give both

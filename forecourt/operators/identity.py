@@ -110,7 +110,8 @@ def resolve_sites(records: DataFrame, products: DataFrame) -> DataFrame:
     """
     lifetimes = materialize(_lifetimes(records, products))
     links = materialize(_successions(lifetimes))
-    chains = connected_components(links.select("station_id", "previous_station_id").toDF("src", "dst"))
+    edges = links.select("station_id", "previous_station_id").toDF("src", "dst")
+    chains = connected_components(edges)
     stations = lifetimes.groupBy("station_id").agg(
         F.min("day").alias("first_day"), F.max("day").alias("last_day")
     )

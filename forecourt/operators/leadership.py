@@ -115,7 +115,10 @@ def _scores(nodes: DataFrame, links: DataFrame, onward: DataFrame | None) -> Dat
     """
     totals = (
         links.groupBy("src")
-        .agg(F.sum(F.col("weight") - F.col("own_weight")).alias("total"), F.sum("own_weight").alias("own"))
+        .agg(
+            F.sum(F.col("weight") - F.col("own_weight")).alias("total"),
+            F.sum("own_weight").alias("own"),
+        )
         .where(F.col("total") > 0)
         .withColumn("divisor", F.col("total") + DAMPING * F.col("own"))
     )
@@ -124,7 +127,7 @@ def _scores(nodes: DataFrame, links: DataFrame, onward: DataFrame | None) -> Dat
         "src", "dst", "point", share.alias("share"), F.lit(1.0).alias("base")
     )
     inflow = steady_inflow(edges if onward is None else edges.unionByName(onward))
-    kept = totals.select(F.col("src").alias("node"), (F.col("total") / F.col("divisor")).alias("kept"))
+    kept = totals.selectExpr("src AS node", "total / divisor AS kept")
     scores = materialize(
         nodes.join(inflow, "node", "left")
         .join(kept, "node", "left")
@@ -155,16 +158,15 @@ def price_leadership(
     sparse_leaders = leaders.join(sizes.where(~is_crowded), "block").drop("point")
     links = materialize(_direct_links(followers, sparse_leaders))
     following, onward = links.select("dst", F.lit(1).alias("n_followers")), None
-    if not sizes.where(is_crowded).isEmpty():
-        crowds = [
-            materialize(side.join(sizes.where(is_crowded), "block")) for side in (followers, leaders)
-        ]
+    crowded_blocks = sizes.where(is_crowded)
+    if not crowded_blocks.isEmpty():
+        crowds = [materialize(side.join(crowded_blocks, "block")) for side in (followers, leaders)]
         relayed, onward = _relayed_links(*crowds)
         relayed = materialize(relayed)
         links = links.unionByName(relayed)
         following = following.union(_followers_in_crowds(*crowds, relayed))
 
-    counts = following.groupBy(F.col("dst").alias("node")).agg(F.sum("n_followers").alias("n_followers"))
+    counts = following.groupBy("dst").sum("n_followers").toDF("node", "n_followers")
     return (
         _scores(nodes, links, onward)
         .join(counts, "node", "left")

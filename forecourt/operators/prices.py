@@ -87,8 +87,8 @@ def bulletin_prices(tables: Tables) -> DataFrame:
 
 def labelled_prices(tables: Tables) -> DataFrame:
     """The prices of all sources under their natural keys, free of any one store's ids."""
-    products = with_source_name(tables.products, tables.sources).withColumnRenamed("id", "product_id")
-    return tables.snapshots.join(products, "product_id").select(
+    products = tables.products.withColumnRenamed("id", "product_id")
+    return tables.snapshots.join(with_source_name(products, tables.sources), "product_id").select(
         "source", "external_id", "collected_at", "title", "price_eur", "price_pre_tax_eur"
     )
 

@@ -73,7 +73,8 @@ class _Grid:
 
 
 def _deeper_probes(sightings: DataFrame, *columns: str) -> DataFrame:
-    return materialize(sightings.where("is_crowded").select(*columns, F.col("cell").alias("parent")))
+    crowded = sightings.where("is_crowded")
+    return materialize(crowded.select(*columns, F.col("cell").alias("parent")))
 
 
 @dataclass(frozen=True)
@@ -135,13 +136,14 @@ def _promising(grid: _Grid, probes: DataFrame, count: int) -> DataFrame:
     """
     own_brand = grid.points.groupBy("cell", F.col("competitor_brand").alias("brand")).count()
     n_rivals = F.col("n_points") - F.coalesce("count", F.lit(0))
-    enough_within = F.min(F.when(n_rivals >= count, F.col("farthest") + 1))
+    seeker = Window.partitionBy("site", "brand")
+    enough_within = F.min(F.when(n_rivals >= count, F.col("farthest") + 1)).over(seeker)
     return (
         grid.sightings(probes)
         .where(F.col("nearest") <= F.col("limit"))
         .join(own_brand, ["cell", "brand"], "left")
         .where(n_rivals > 0)
-        .withColumn("limit", F.least("limit", enough_within.over(Window.partitionBy("site", "brand"))))
+        .withColumn("limit", F.least("limit", enough_within))
         .where(F.col("nearest") <= F.col("limit"))
     )
 
@@ -161,7 +163,8 @@ def nearest_competitors(
     sited = materialize(with_site(stations).select("station_id", "brand", "site", "point"))
     limit = geo.chord_of(radius_m + 0.5)
     grid = _Grid(materialize(_possible_rivals(sited, count + 1)), 2 * limit, crowd)
-    probes = grid.first_probes(sited.drop("station_id").distinct()).withColumn("limit", F.lit(limit))
+    seekers = sited.drop("station_id").distinct()
+    probes = grid.first_probes(seekers).withColumn("limit", F.lit(limit))
     ranking = ["distance_m", "competitor_id"]
     found = []
     while True:

@@ -97,7 +97,7 @@ def province_extremes(newest_prices: DataFrame, fuel: str = "g95", count: int =
 
 
 def last_observation(snapshots: DataFrame, products: DataFrame, sources: DataFrame) -> DataFrame:
-    """Where each series ends: its last price, and its last known pre-tax price, with their dates."""
+    """Each series' last price and last known pre-tax price, with their dates."""
     pre_tax_date = F.when(F.col("price_pre_tax_eur").isNotNull(), F.col("collected_at"))
     ends = snapshots.groupBy("product_id").agg(
         F.max("collected_at").alias("last_date"),

@@ -35,7 +35,8 @@ def station_counts(sketches: DataFrame) -> DataFrame:
 
 def price_quantiles(prices: DataFrame, rank_error: float = 0.002) -> DataFrame:
     """Monthly price quantiles per brand and fuel, each within ``rank_error`` of its true rank."""
-    estimates = F.percentile_approx("price_eur", list(QUANTILES.values()), math.ceil(1 / rank_error))
+    accuracy = math.ceil(1 / rank_error)
+    estimates = F.percentile_approx("price_eur", list(QUANTILES.values()), accuracy)
     return (
         prices.groupBy("brand", "category", month_of("collected_at").alias("month"))
         .agg(F.count("*").alias("n_prices"), estimates.alias("estimates"))

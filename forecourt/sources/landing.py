@@ -98,7 +98,8 @@ def write_landing(files: DataFrame, root: ClusterPath) -> None:
     task does no harm.
     """
     root.make_folder()
-    written = files.select(*FILE, "content").mapInArrow(partial(_write_files, root.uri()), ddl(FILE))
+    write = partial(_write_files, root.uri())
+    written = files.select(*FILE, "content").mapInArrow(write, ddl(FILE))
     written.write.format("noop").mode("append").save()
 
 

@@ -86,7 +86,8 @@ class ParquetTable:
                 self._publish(staging / name)
 
     def _publish(self, staged: ClusterPath) -> None:
-        self._write(self.path.spark.read.schema(ddl(self.columns)).parquet(str(staged)), "overwrite")
+        rows = self.path.spark.read.schema(ddl(self.columns)).parquet(str(staged))
+        self._write(rows, "overwrite")
         (staged / PENDING).rename(staged / PUBLISHED)
 
     def _read_folders(self, folders: Iterable[ClusterPath]) -> DataFrame:

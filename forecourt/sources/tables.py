@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forecourt import schemas
 from forecourt.paths import ClusterPath
+from forecourt.schemas import Columns
 
 SMALLEST_SPLIT_BYTES = 4 * 1024**2
 FEW_SPLITS = 2
 
 
 def _hardly_splits(path: ClusterPath) -> bool:
-    """Whether a table is one file that is too small, or has too few row groups, to be shared out."""
+    """Whether a table is one file with too few bytes or row groups to be shared out."""
     size = path.file_size()
     if size is None:
         return False
@@ -62,8 +63,8 @@ class Tables:
     def bulletin_pages(self) -> DataFrame:
         return self._read("bulletin_pages", schemas.BULLETIN_PAGES, ["page_id"])
 
-    def _read(self, name: str, columns: schemas.Columns, spread_by: Sequence[str] = ()) -> DataFrame:
-        """Open a table, and spread it if it is costly to parse and its scan would leave cores idle."""
+    def _read(self, name: str, columns: Columns, spread_by: Sequence[str] = ()) -> DataFrame:
+        """Open a table. One that is costly to parse is spread if its scan leaves cores idle."""
         path = self.folder / f"{name}.parquet"
         rows = self.spark.read.schema(schemas.ddl(columns)).parquet(str(path))
         cores = self.spark.sparkContext.defaultParallelism

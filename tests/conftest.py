@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -25,6 +26,14 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(scope="module")
+def pool():
+    """On small inputs a plan mostly waits for Spark's scheduling, so several run at once."""
+    executor = ThreadPoolExecutor(4)
+    yield executor
+    executor.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def set_conf(spark):
     """Change session settings for one test."""

@@ -1,7 +1,6 @@
 """Made-up tables full of what goes wrong: nulls, repeats, ties, gaps, orphans and hot keys."""
 
 from datetime import date, timedelta
-from decimal import Decimal
 from random import Random
 
 from tests.support import rows
@@ -10,6 +9,7 @@ from tests.support.rows import NOON, TAXED, UNTAXED, WEEK, day
 BRANDS = ["ALFA"] * 5 + ["alfa ", "BETA", "Ñandú", "", None]
 PROVINCES = ["NORTE"] * 4 + ["SUR", "Sur", "", None]
 PRICES = ["1.500"] * 3 + ["1.501", "1.479", "1.455", "1.430", "1.545", "0", "-1.250", "15.010"]
+PRE_TAX_PRICES = [None, "0.9", "2"]
 PRICE_TEXTS = ["1,500", "1,545", "1,455", "1,501", ""] * 5 + [
     *("1,4785", "-1,4785", "1.5", "\t1,5\xa0", " ", None, "0", "+,5", "15e-1", "9999999,999"),
     *("9999999,9995", "1e9", "NaN", "1_5", "1.612,9", "١,٥"),
@@ -44,7 +44,7 @@ def _stored_tables(pick: Random) -> dict[str, list[dict]]:
         for fuel in ("g95", "diesel"):
             products.append(rows.country_product(len(products) + 1, country, fuel))
             snapshots += [
-                rows.snapshot(len(products), on, pick.choice(PRICES), pick.choice([None, "0.9", "2"]))
+                rows.snapshot(len(products), on, pick.choice(PRICES), pick.choice(PRE_TAX_PRICES))
                 for on in weeks
                 if pick.random() < 0.85
             ]

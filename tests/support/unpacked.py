@@ -16,6 +16,8 @@ from forecourt.sources.station_files import FEED_FIELDS
 from tests.support.compare import sql_rows
 from tests.support.rows import NOON, TAXED, UNTAXED, read_table, write_tables
 
+CELL = re.compile(r'<c r="(\D+)(\d+)" ([^>/]*)>(.*?)</c>', re.S)
+
 
 def _stations(content: bytes) -> list[dict]:
     document = json.loads(gzip.decompress(content).decode("utf-8-sig"))
@@ -35,7 +37,7 @@ def _cells(content: bytes) -> list[dict]:
     cells = []
     for sheet in (TAXED, UNTAXED):
         xml = parts[targets[link_ids[sheet]].removeprefix("/xl/")]
-        for letters, row, kind, inner in re.findall(r'<c r="(\D+)(\d+)" ([^>/]*)>(.*?)</c>', xml, re.S):
+        for letters, row, kind, inner in CELL.findall(xml):
             inner = strings[int(inner[3:-4])] if kind == 't="s"' else inner
             text = html.unescape(re.sub("<.*?>", "", inner))
             if kind in ('s="1"', 's="2"'):

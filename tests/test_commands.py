@@ -51,7 +51,8 @@ def test_a_bad_file_stops_the_daily_job_until_it_is_fetched_again(spark, store,
 
     land(landing, day(1), bulletin(1542), WORKBOOK_FILE)
     assert run_days(1, 2) == 0
-    assert sorted(rows(store.status.read(), "n_points", "healthy")) == [(n, True) for n in (13, 27, 28)]
+    published = sorted(rows(store.status.read(), "n_points", "healthy"))
+    assert published == [(13, True), (27, True), (28, True)]
     assert journal(store) == [
         (DAY, "fuel_es", "ok", 13, 0),
         (day(1), "eu_bulletin", "failed", 0, 0),
@@ -87,7 +88,8 @@ def test_ingest_survives_late_files_bad_files_and_a_repeated_batch(store, landin
         (day(7), "NEW — Villa (g95)", Decimal("1.5")),
     ]
     assert [run[2] for run in journal(store)] == ["ok", "ok", "ok", "failed", "failed", "ok"]
-    assert sorted(rows(store.rejected_files.read(), "verdict")) == [("bad_records",), ("unreadable",)]
+    quarantined = sorted(rows(store.rejected_files.read(), "verdict"))
+    assert quarantined == [("bad_records",), ("unreadable",)]
 
 
 def test_an_imported_store_answers_like_its_export(spark, store, awkward, tmp_path, capsys):

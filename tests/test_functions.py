@@ -56,7 +56,8 @@ def test_only_plain_numbers_are_numbers(apply):
 @given(st.lists(st.integers(-(10**7), 10**7).map(lambda n: n / 20), min_size=50, max_size=200))
 def test_prices_per_litre_round_half_to_even(apply, amounts):
     amounts = [1542.5, 1543.5, *amounts]
-    expected = [(Decimal(str(a)) / 1000).quantize(money.THOUSANDTH, ROUND_HALF_EVEN) for a in amounts]
+    exact = [Decimal(str(amount)) / 1000 for amount in amounts]
+    expected = [price.quantize(money.THOUSANDTH, ROUND_HALF_EVEN) for price in exact]
     assert apply(money.per_litre, amounts) == expected
 
 

@@ -7,7 +7,8 @@ PAGE = "https://site.example:8443/weekly/prices_en?issue=3"
 ROOT = "https://site.example:8443"
 DECOYS = (
     '<!-- <a href="/Prices_History"> --><script>"<a href=/Prices_History>"</script>'
-    '<style>/* <a href="/Prices_History"> */</style><link href="/Prices_History"><![if odd]><![odd]>'
+    '<style>/* <a href="/Prices_History"> */</style><link href="/Prices_History">'
+    "<![if odd]><![odd]>"
     '<a title="Prices_History" href="/prices_history">Prices_History</a><a name="top"><a href>'
 )
 CASES = {

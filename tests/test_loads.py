@@ -59,7 +59,8 @@ def test_a_late_older_file_does_not_undo_a_newer_one(store, tables_of):
     newer = [record("1", brand="NEW", file_name="fuel_es_b.json.gz", price_g95="1,600")]
     older = [record("1", brand="OLD", price_g95="1,400", price_diesel="1,300")]
     for records, loaded_at in ((newer, NOON), (older, NOON + timedelta(days=1))):
-        load.load_station_records(store, tables_of(station_records=records).station_records, loaded_at)
+        tables = tables_of(station_records=records)
+        load.load_station_records(store, tables.station_records, loaded_at)
 
     assert stored_prices(store)["1:g95", DAY][0] == Decimal("1.600")
     assert_same_rows(
@@ -141,7 +142,7 @@ def test_sources_are_registered_for_the_feeds_that_have_files(spark, awkward):
 
 
 def test_importing_twice_loses_and_doubles_nothing(store, tables_of):
-    snapshots = [build.snapshot(product_id, DAY, "1.5", is_available=False) for product_id in (1, 2, 3)]
+    snapshots = [build.snapshot(key, DAY, "1.5", is_available=False) for key in (1, 2, 3)]
     products = [build.station_product(1, "1"), build.product(2, 99, "2", "g95", {})]
     tables = tables_of(products=products, price_snapshots=snapshots)
     for _ in range(2):
@@ -153,7 +154,8 @@ def test_importing_twice_loses_and_doubles_nothing(store, tables_of):
 
 def assert_ids_are_kept_or_unused(products, folder, source_id):
     ids = dict(rows(products, "external_id", "id"))
-    stored = dict(sql_rows(folder, f"SELECT external_id, id FROM products WHERE source_id = {source_id}"))
+    of_source = f"SELECT external_id, id FROM products WHERE source_id = {source_id}"
+    stored = dict(sql_rows(folder, of_source))
     in_use = sql_rows(folder, "SELECT id FROM products")
     new_ids = [product_id for key, product_id in ids.items() if key not in stored]
     assert stored.items() <= ids.items()

@@ -11,7 +11,8 @@ def stations_named(sizes: dict) -> list[dict]:
 
 
 def test_spellings_map_to_the_most_used_one(tables_of):
-    records = stations_named({"ÑANDÚ": 2, "Ñandú": 2, " nan-du.": 1, "NANDUS": 1, "": 3, "-": 1, None: 1})
+    sizes = {"ÑANDÚ": 2, "Ñandú": 2, " nan-du.": 1, "NANDUS": 1, "": 3, "-": 1, None: 1}
+    records = stations_named(sizes)
     tables = tables_of(station_records=[*records, *records[2:4], record(None, 99, brand="Ñandú")])
     assert_same_rows(
         rows(brands.spelling_groups(tables.station_records)),
@@ -38,10 +39,9 @@ def test_variants_join_their_chain_and_independents_stay_apart(tables_of):
         "VALCARSA": ("VALCARSA ENERGÍA", "shortened"),
         "PETROMAN": ("PETROMAN", "spelling"),
         "QX": ("QX", "spelling"),
-    } | dict.fromkeys(
-        ["QXA", "COOP. PETROMIN", "ENERGÍA", "LA VEGA S.L.", "COOP. LA VEGA", "LA VEGA", "S.A.", ""],
-        (None, "independent"),
-    )
+    }
+    independents = ["QXA", "COOP. PETROMIN", "ENERGÍA", "LA VEGA S.L.", "COOP. LA VEGA", "LA VEGA"]
+    expected |= dict.fromkeys([*independents, "S.A.", ""], (None, "independent"))
     sizes = {"PETROMÓN": 30, "PETROMAN": 20, "VALCARSA ENERGÍA": 9, "QX": 5, "PETROMN": 4, "": 6}
     records = tables_of(station_records=stations_named(dict.fromkeys(expected, 1) | sizes))
     matched = rows(chains.match_chains(records.station_records), "brand", "chain", "matched_by")

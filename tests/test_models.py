@@ -48,7 +48,8 @@ def test_next_day_models_beat_their_baseline_without_the_future(tables, sample,
     history, newest = prices.station_prices(tables), prices.newest_station_day(tables)
     backtest = model(history, newest)
     key = ["product_id", "price_date"]
-    assert_same_rows(rows(backtest.predictions, *key), [r[:2] for r in sql_rows(sample, LAST_TWO_WEEKS)])
+    expected_keys = [row[:2] for row in sql_rows(sample, LAST_TWO_WEEKS)]
+    assert_same_rows(rows(backtest.predictions, *key), expected_keys)
     assert error_ratio(backtest) < 0.95
 
     (first_day,) = min(rows(backtest.predictions, "price_date"))
@@ -63,7 +64,8 @@ def test_next_day_models_beat_their_baseline_without_the_future(tables, sample,
 
 def test_reported_forecast_error_is_the_capped_squared_error(spark, awkward):
     tables = Tables(spark, awkward)
-    backtest = next_day.forecast_prices(prices.station_prices(tables), prices.newest_station_day(tables))
+    newest = prices.newest_station_day(tables)
+    backtest = next_day.forecast_prices(prices.station_prices(tables), newest)
     forecasts = rows(backtest.predictions)
     assert_same_rows([row[:4] for row in forecasts], sql_rows(awkward, LAST_TWO_WEEKS))
     errors = [min(abs(float(actual) - forecast), 0.05) ** 2 for *_, actual, forecast in forecasts]

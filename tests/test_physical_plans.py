@@ -42,7 +42,7 @@ def test_no_python_and_no_cross_join(spark, small_sample, explain, set_conf, nam
 
 
 @pytest.mark.parametrize("name", ["price_changes", "rolling_price_stats", "filled_daily_prices"])
-def test_windows_reuse_the_shuffle_of_the_product_join(spark, small_sample, explain, set_conf, name):
+def test_windows_reuse_the_joins_shuffle(spark, small_sample, explain, set_conf, name):
     set_conf(NO_BROADCASTS)
     assert shuffle_keys(explain(plans()[name](spark, small_sample))) == ["product_id"] * 2
 
@@ -73,8 +73,8 @@ def test_a_hot_group_is_split_when_its_summary_is_attached(spark, explain, set_c
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     }
     set_conf(NO_BROADCASTS | small_partitions)
-    skewed = spark.range(0, 50_000, numPartitions=8).selectExpr("id", "IF(id % 9 = 0, id, 0) AS key")
-    skewed.write.parquet(str(tmp_path / "rows"))
+    ids = spark.range(0, 50_000, numPartitions=8)
+    ids.selectExpr("id", "IF(id % 9 = 0, id, 0) AS key").write.parquet(str(tmp_path / "rows"))
     skewed = spark.read.parquet(str(tmp_path / "rows"))
     joined = groups.attach(skewed, skewed.groupBy("key").count(), ["key"])
     assert joined.toArrow().num_rows == 50_000

@@ -71,7 +71,8 @@ def test_a_cascade_is_followed_for_a_year_across_partitions(spark, set_conf, tab
         ],
     )
     result = analysis.price_cut_cascades(spark, str(tables.folder))
-    assert sorted(rows(result, "product_id", "depth", "origin_product_id")) == [(i, i, 0) for i in steps]
+    traced = rows(result, "product_id", "depth", "origin_product_id")
+    assert sorted(traced) == [(i, i, 0) for i in steps]
 
 
 def test_a_dense_crowd_is_not_paired_up(spark):

@@ -103,12 +103,13 @@ def test_less_common_cells(files_of):
 
 def test_damaged_workbooks_give_no_rows_and_are_listed(files_of):
     whole = workbook_file(SHEETS)
+    unclosed = {TAXED: "<row><c><v>1</v></c></row>", UNTAXED: "<row>"}
     contents = {
         "empty": b"",
         "cut": whole[:-30],
         "other_sheet_corrupt": workbook_file(SHEETS, False).replace(b"ignored", b"IGNORED"),
         "one_sheet": workbook_file({TAXED: SHEETS[TAXED]}),
-        "unclosed_row": payloads.workbook_of_xml({TAXED: "<row><c><v>1</v></c></row>", UNTAXED: "<row>"}),
+        "unclosed_row": payloads.workbook_of_xml(unclosed),
     }
     scan = scan_workbooks(files_of("eu_bulletin_history_%s.xlsx", contents))
     assert rows(filled_cells(scan)) == []
@@ -117,7 +118,8 @@ def test_damaged_workbooks_give_no_rows_and_are_listed(files_of):
 
 def test_a_landing_folder_round_trips_with_empty_files(spark, files_of, tmp_path):
     contents = {"a b%20ñ": station_file(RECORDS), "[x]": station_file([]), "empty": b""}
-    files, root = files_of("fuel_es_%s.json.gz", contents), ClusterPath(spark, str(tmp_path / "a b"))
+    files = files_of("fuel_es_%s.json.gz", contents)
+    root = ClusterPath(spark, str(tmp_path / "a b"))
     landing.write_landing(files, root)
     land(tmp_path / "a b", DAY, b"stray", "fuel_es.json.gz.tmp")
 
@@ -144,7 +146,7 @@ def test_a_file_name_cannot_leave_its_day_folder(spark, tables_of, tmp_path):
 
 def test_a_refetch_replaces_only_its_own_file(store, tables_of):
     first = [fetch(1, b"a"), fetch(5, b"b", "fuel_es_2.json.gz"), fetch(3, b"c", WORKBOOK_FILE)]
-    second = [fetch(6, b""), fetch(2, b"older", "fuel_es_2.json.gz"), fetch(7, b"d", raw_day=day(1))]
+    second = [fetch(6, b""), fetch(2, b"old", "fuel_es_2.json.gz"), fetch(7, b"d", raw_day=day(1))]
     for fetches in (first, second, first):
         archive_files(store, landing.landed_files(tables_of(raw_files=fetches).raw_files))
     assert sorted(rows(store.archive.read(), "content")) == [(b"",), (b"b",), (b"c",), (b"d",)]

@@ -64,7 +64,9 @@ def test_headline_figures(spark, loaded):
 def test_few_provinces_appear_at_both_ends(spark, loaded):
     names = ["ARABA/ÁLAVA", "ALBACETE", "MADRID"]
     assert rows(reporting.province_extremes(spark, loaded), "side", "place", "name") == [
-        (side, place, name) for side in ("cheapest", "dearest") for place, name in enumerate(names, 1)
+        (side, place, name)
+        for side in ("cheapest", "dearest")
+        for place, name in enumerate(names, 1)
     ]
 
 

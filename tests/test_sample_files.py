@@ -11,7 +11,8 @@ FILE_COUNTS = """
            count(number) FILTER (field LIKE 'price%'), 0
     FROM checked_fields GROUP BY ALL
     UNION ALL
-    SELECT raw_day, file_name, sum(n_cells)::BIGINT, 0, count(price_eur), count(*) - count(price_eur)
+    SELECT raw_day, file_name, sum(n_cells)::BIGINT, 0,
+           count(price_eur), count(*) - count(price_eur)
     FROM statements GROUP BY ALL
 """
 LOADED_PRICES = """
@@ -27,9 +28,11 @@ LOADED_PRICES = """
     FROM current_statements
 """
 STATUS = """
-    SELECT (SELECT count(*) FROM (SELECT station_id FROM stations UNION SELECT station_id FROM offers)),
+    SELECT (SELECT count(*)
+            FROM (SELECT station_id FROM stations UNION SELECT station_id FROM offers)),
            (SELECT count(*) FROM price_snapshots)
-               + (SELECT count(*) FROM loaded_station_prices) - (SELECT count(*) FROM station_prices)
+               + (SELECT count(*) FROM loaded_station_prices)
+               - (SELECT count(*) FROM station_prices)
                + (SELECT count(*) FROM current_statements
                   ANTI JOIN bulletin_prices USING (country, category, week)),
            (SELECT count(DISTINCT collected_at) FROM loaded_station_prices),
@@ -69,13 +72,22 @@ def first_bad_day(bad_files):
     return min(bad_files)[0]
 
 
+@pytest.fixture(scope="module")
+def loaded_rows(spark, sample, pool):
+    """The rows that each of the three long loads returns; they are started together."""
+    loads = (loading.daily_refresh, loading.replay_landing_zone, streams.incremental_ingest)
+    running = {plan: pool.submit(plan, spark, sample) for plan in loads}
+    return lambda plan: rows(running[plan].result())
+
+
 @pytest.mark.parametrize(
     ("plan", "table"),
     [(feeds.station_feed_scan, "station_records"), (feeds.workbook_scan, "bulletin_cells")],
 )
 def test_scans(spark, sample, all_rows, plan, table):
     scan = plan(spark, sample)
-    assert_same_rows(rows(scan), sql_rows(all_rows, f"SELECT {', '.join(scan.columns)} FROM {table}"))
+    expected = sql_rows(all_rows, f"SELECT {', '.join(scan.columns)} FROM {table}")
+    assert_same_rows(rows(scan), expected)
 
 
 def test_landed_file_audit(spark, sample, unpacked, counts, bad_files):
@@ -100,19 +112,18 @@ def test_run_journal(spark, sample, unpacked, counts, bad_files, first_bad_day):
     assert [(min(runs),)] > sql_rows(sample, "SELECT max(id) FROM runs")
 
 
-def test_replay_landing_zone(spark, sample, unpacked, first_bad_day, tmp_path):
-    loaded = unpacked.write(tmp_path, {file for file in unpacked.sources if file[0] < first_bad_day})
-    result = loading.replay_landing_zone(spark, sample)
-    assert_same_rows(rows(result), sql_rows(loaded, LOADED_PRICES))
+def test_replay_landing_zone(loaded_rows, unpacked, first_bad_day, tmp_path):
+    early = {file for file in unpacked.sources if file[0] < first_bad_day}
+    loaded = unpacked.write(tmp_path, early)
+    assert_same_rows(loaded_rows(loading.replay_landing_zone), sql_rows(loaded, LOADED_PRICES))
 
 
-def test_incremental_ingest(spark, sample, unpacked, bad_files, tmp_path):
+def test_incremental_ingest(loaded_rows, unpacked, bad_files, tmp_path):
     loaded = unpacked.write(tmp_path, set(unpacked.sources) - bad_files)
-    result = streams.incremental_ingest(spark, sample)
-    assert_same_rows(rows(result), sql_rows(loaded, LOADED_PRICES))
+    assert_same_rows(loaded_rows(streams.incremental_ingest), sql_rows(loaded, LOADED_PRICES))
 
 
-def test_daily_refresh(spark, sample, unpacked, first_bad_day, tmp_path):
+def test_daily_refresh(loaded_rows, unpacked, first_bad_day, tmp_path):
     def outcome(day):
         if day >= first_bad_day:
             return day, "stopped", *[None] * 7
@@ -121,4 +132,4 @@ def test_daily_refresh(spark, sample, unpacked, first_bad_day, tmp_path):
         return day, "published", *sql_rows(loaded, STATUS)[0]
 
     expected = [outcome(day) for day in {day for day, _ in unpacked.sources}]
-    assert_same_rows(rows(loading.daily_refresh(spark, sample)), expected)
+    assert_same_rows(loaded_rows(loading.daily_refresh), expected)

@@ -15,8 +15,7 @@ def long_tail(tmp_path_factory):
     """Far more stations and brands than the sketches can hold exactly."""
     common = {0: "", 1: "ALFA", 2: "ALFA", 3: "ALFA"}
     records = [
-        record(str(number), number, day(number % 3 * 20), brand=common.get(number % 100, str(number)))
-        for number in range(60_000)
+        record(str(i), i, day(i % 3 * 20), brand=common.get(i % 100, str(i))) for i in range(60_000)
     ]
     return write_tables(tmp_path_factory.mktemp("long_tail"), station_records=records)
 
@@ -30,13 +29,17 @@ def test_station_counts(spark, request, dataset):
         GROUP BY CUBE (province, month)
     """
     estimates = {row[:2]: row[2] for row in rows(feeds.approx_station_counts(spark, folder))}
-    assert estimates == pytest.approx({row[:2]: row[2] for row in sql_rows(folder, exact)}, rel=0.03)
+    counts = {row[:2]: row[2] for row in sql_rows(folder, exact)}
+    assert estimates == pytest.approx(counts, rel=0.03)
 
 
 @pytest.mark.parametrize("dataset", ["awkward", "long_tail"])
 def test_frequent_brands(spark, request, dataset):
     folder = request.getfixturevalue(dataset)
-    listed = "SELECT date_trunc('month', raw_day)::DATE, brand FROM station_records WHERE brand NOTNULL"
+    listed = """
+        SELECT date_trunc('month', raw_day)::DATE, brand
+        FROM station_records WHERE brand IS NOT NULL
+    """
     exact = Counter(sql_rows(folder, listed))
     totals = Counter(month for month, _ in exact.elements())
     estimates = {row[:2]: row[2] for row in rows(feeds.approx_frequent_brands(spark, folder))}

@@ -3,12 +3,28 @@
 import pytest
 
 from forecourt.cli import plans
-from forecourt.plans import sql
+from forecourt.plans import loading, sql, streams
 from tests.support.compare import assert_matches_sql
 
+PLANS = plans()
+WRITING = (loading.__name__, streams.__name__)
+CASES = [(name, "awkward") for name in sql.names()] + [
+    (name, "small_sample") for name in sql.names() if PLANS[name].__module__ not in WRITING
+]
 
-@pytest.mark.parametrize("dataset", ["awkward", "small_sample"])
-@pytest.mark.parametrize("name", sql.names())
-def test_plan_matches_its_sql(spark, request, name, dataset):
-    folder = request.getfixturevalue(dataset)
-    assert_matches_sql(plans()[name](spark, folder), name, folder)
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, pool):
+    """All selected cases, started at once. Each has its own session for the sake of its views."""
+
+    def compare(name, folder):
+        assert_matches_sql(PLANS[name](spark.newSession(), folder), name, folder)
+
+    selected = (item for item in request.session.items if item.module is request.module)
+    cases = [item.callspec.params["case"] for item in selected]
+    return {case: pool.submit(compare, case[0], request.getfixturevalue(case[1])) for case in cases}
+
+
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_plan_matches_its_sql(comparisons, case):
+    comparisons[case].result()

@@ -14,7 +14,8 @@ from tests.support.compare import rows
 @pytest.fixture
 def table(spark, tmp_path):
     columns = {"value": "bigint", "part": "bigint"}
-    table = ParquetTable(ClusterPath(spark, str(tmp_path / "table")), columns, partition_by=["part"])
+    path = ClusterPath(spark, str(tmp_path / "table"))
+    table = ParquetTable(path, columns, partition_by=["part"])
     table.append(spark.createDataFrame([(1, 1), (2, 2), (3, None)], "value long, part long"))
     return table
 
