@@ -5,7 +5,6 @@ searches can use plain cubes and boxes, with no special cases at the poles or th
 """
 
 import math
-from itertools import product
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -36,7 +35,6 @@ def arc_of(chord: Column) -> Column:
 
 
 def _length(x: Column, y: Column, z: Column) -> Column:
-    """``x * x`` would generate the code for ``x`` twice, too much for the JVM to compile."""
     return F.sqrt(x**2 + y**2 + z**2)
 
 
@@ -65,6 +63,10 @@ def cell_of(point: Column, size: float, shift: float = 0.0) -> Column:
 
 def cells_around(point: Column, size: float) -> Column:
     """The eight cubes that together hold everything within ``size / 2`` of a point."""
-    corner = [F.floor(point[axis] / size - 0.5) for axis in AXES]
-    choices = product(*((index, index + 1) for index in corner))
-    return F.array(*(_cell_name(size, list(indexes)) for indexes in choices))
+    lowest = [F.floor(point[axis] / size - 0.5) for axis in AXES]
+
+    def cube(number: Column) -> Column:
+        indexes = [index + F.getbit(number, F.lit(bit)) for bit, index in enumerate(lowest)]
+        return _cell_name(size, indexes)
+
+    return F.transform(F.sequence(F.lit(0), F.lit(7)), cube)

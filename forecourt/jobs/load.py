@@ -13,6 +13,7 @@ from enum import Enum
 from functools import reduce
 from operator import or_
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -96,14 +97,12 @@ def register_sources(store: PriceStore, feeds: Sequence[Feed]) -> SourceIds:
     if not missing:
         return source_ids
     in_use = [table.read().select("source_id") for table in (store.products, store.runs)]
-    one_row = store.spark.range(1, numPartitions=1)
-    last_id = one_row.select(greatest_id(stored.select("id"), *in_use)).first()[0]
+    last_id = store.spark.range(1).select(greatest_id(stored.select("id"), *in_use)).collect()[0][0]
     new = [
         {"id": source_id, "name": feed.name, "kind": feed.kind, "base_url": feed.base_url}
         for source_id, feed in enumerate(missing, last_id + 1)
     ]
-    rows = (F.struct(*(F.lit(value).alias(name) for name, value in row.items())) for row in new)
-    store.sources.append(one_row.select(F.inline(F.array(*rows))))
+    store.sources.append(store.spark.createDataFrame(pa.Table.from_pylist(new)))
     return source_ids | {row["name"]: row["id"] for row in new}
 
 
@@ -182,7 +181,7 @@ def _snapshot_changes(
 def _snapshot_steps(
     store: PriceStore, updates: Sequence[Updates], source_ids: SourceIds
 ) -> Iterator[Step]:
-    """Rewrite only the months in which a stored price changes; an ordinary new day is appended."""
+    """Rewrite only the months in which a stored row is superseded; a new day is just appended."""
     store.snapshots.recover()
     changes = _snapshot_changes(store, updates, source_ids)
     corrected = _dates_by_source(changes.where(F.col("action") == UPDATE), "month")

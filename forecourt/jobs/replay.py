@@ -38,9 +38,11 @@ def load_delivery(store: PriceStore, delivery: Delivery) -> LoadOutcome:
         run_steps(upsert_steps(store, updates, source_ids, started_at))
     attempted = attempted_files(delivery.audit) if stop else delivery.audit
     journal_runs(store, attempted, source_ids, started_at)
+    stopping = delivery.bad_files().where(F.col("raw_day") == F.lit(stop))
     if stop:
-        log.warning("load stopped at %s; the journal has a failed run for each bad file", stop)
-    return LoadOutcome(stop, delivery.bad_files().where(F.col("raw_day") == F.lit(stop)))
+        n_files, first = stopping.agg(F.count("*"), F.min("file_name")).first()
+        log.warning("load stopped at %s by %d bad files, the first being %s", stop, n_files, first)
+    return LoadOutcome(stop, stopping)
 
 
 def replay_landing(spark: SparkSession, landing: str, store_root: str) -> LoadOutcome:

@@ -123,7 +123,10 @@ def price_updates(stated: DataFrame) -> DataFrame:
 
 
 def revisions(stated: DataFrame) -> DataFrame:
-    """The statements that differ from the previous workbook's for the same week."""
+    """The statements that differ from the previous workbook's for the same week.
+
+    The window sees one row per workbook, after repeated cells have been combined.
+    """
     workbooks = Window.partitionBy(*SERIES_WEEK).orderBy(*FILE)
     prices = F.struct("price_eur", "price_pre_tax_eur")
     return (

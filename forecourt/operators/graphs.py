@@ -81,7 +81,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             break
     labels = passes.pop()
     for earlier in reversed(passes):
-        merged = earlier.join(labels.toDF("component", "merged"), "component", "left")
+        merged = attach(earlier, labels.toDF("component", "merged"), ["component"], "left")
         labels = merged.select("node", F.coalesce("merged", "component").alias("component"))
     return labels
 

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from forecourt.functions import geo
 from forecourt.functions.dates import utc_date
+from forecourt.functions.numbers import number_text
 from forecourt.functions.text import spelling_key
 from forecourt.operators.graphs import connected_components
 from forecourt.operators.groups import attach, first_rows
-from forecourt.operators.stations import good_records
+from forecourt.operators.stations import COORDINATES
 from forecourt.scratch import materialize
 
 PLACE = ("province", "municipality", "address", "lat", "lon")
@@ -22,10 +23,20 @@ SAME_SPOT_M = 30.0
 MAX_ADDRESS_CHANGE = 0.25
 
 
+def _feed_sightings(records: DataFrame) -> DataFrame:
+    """The first and last ``day`` of each station at each place. A bad price does not hide one."""
+    places = records.dropna(subset=["station_id", *PLACE]).groupBy("station_id", *PLACE)
+    return (
+        places.agg(F.array(F.min("raw_day"), F.max("raw_day")).alias("days"))
+        .withColumns({name: number_text(name).cast("double") for name in COORDINATES})
+        .select("station_id", F.explode("days").alias("day"), *PLACE)
+    )
+
+
 def _lifetimes(records: DataFrame, products: DataFrame) -> DataFrame:
     """Two rows per station id: where and when it was ``first`` and ``last`` seen."""
-    sightings = good_records(records).select("station_id", F.col("raw_day").alias("day"), *PLACE)
-    sightings = sightings.union(products.select("station_id", utc_date("first_seen_at"), *PLACE))
+    stored = products.select("station_id", utc_date("first_seen_at").alias("day"), *PLACE)
+    sightings = _feed_sightings(records).unionByName(stored)
     sighting = F.struct("day", *PLACE)
     town = F.concat_ws("/", spelling_key("province"), spelling_key("municipality"))
     return (

@@ -134,14 +134,13 @@ def _promising(grid: _Grid, probes: DataFrame, count: int) -> DataFrame:
 
     A cell with that many of them limits the search to its far corner, plus a metre for ties.
     """
-    own_brand = grid.points.groupBy("cell", F.col("competitor_brand").alias("brand")).count()
+    branded = grid.points.select("cell", F.col("competitor_brand").alias("brand")).dropna()
+    in_range = grid.sightings(probes).where(F.col("nearest") <= F.col("limit"))
     n_rivals = F.col("n_points") - F.coalesce("count", F.lit(0))
     seeker = Window.partitionBy("site", "brand")
     enough_within = F.min(F.when(n_rivals >= count, F.col("farthest") + 1)).over(seeker)
     return (
-        grid.sightings(probes)
-        .where(F.col("nearest") <= F.col("limit"))
-        .join(own_brand, ["cell", "brand"], "left")
+        attach(in_range, branded.groupBy("cell", "brand").count(), ["cell", "brand"], "left")
         .where(n_rivals > 0)
         .withColumn("limit", F.least("limit", enough_within))
         .where(F.col("nearest") <= F.col("limit"))

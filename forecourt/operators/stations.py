@@ -99,12 +99,11 @@ def field_faults(bad: DataFrame) -> DataFrame:
 
 def offers(records: DataFrame) -> DataFrame:
     """Every offer, beaten or not: one row per good record and fuel that it prices."""
-    good = good_records(records).withColumnsRenamed(
-        {name: fuel for fuel, name in PRICE_FIELDS.items()}
-    )
+    as_fuels = {name: fuel for fuel, name in PRICE_FIELDS.items()}
+    good = good_records(records).distinct().withColumnsRenamed(as_fuels)
     described = [*RECORD_KEY, "station_id", *STATION_ATTRS]
     priced = good.unpivot(described, list(FUELS), "category", "price_eur")
-    return priced.where(F.col("price_eur").isNotNull()).distinct()
+    return priced.where(F.col("price_eur").isNotNull())
 
 
 def _winning_offers(

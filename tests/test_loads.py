@@ -6,11 +6,13 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from forecourt.feeds import FEEDS
 from forecourt.jobs import load, migrate
 from forecourt.operators import prices
 from forecourt.operators.constraints import constraint_audit
+from forecourt.operators.merge import fill_ids, rising_ids
 from forecourt.plans import loading
 from forecourt.sources.store import PriceStore
 from tests.support import rows as build
@@ -152,6 +154,16 @@ def test_importing_twice_loses_and_doubles_nothing(store, tables_of):
     assert_same_rows(rows(store.orphan_snapshots.read()), expected[1:])
 
 
+def test_new_ids_are_distinct_and_ordered_across_partitions(spark, set_conf):
+    set_conf({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    keyed = spark.range(20_000).selectExpr("id AS key", "IF(id < 50, id, NULL) AS id")
+    filled = dict(rows(fill_ids(keyed, ["key"], after=F.lit(49)), "key", "id"))
+    assert len(set(filled.values())) == 20_000 and all(filled[key] == key for key in range(50))
+
+    rising = [new_id for _, new_id in sorted(rows(rising_ids(keyed, ["key"], after=F.lit(49))))]
+    assert rising[0] == 50 and rising == sorted(set(rising))
+
+
 def assert_ids_are_kept_or_unused(products, folder, source_id):
     ids = dict(rows(products, "external_id", "id"))
     of_source = f"SELECT external_id, id FROM products WHERE source_id = {source_id}"

@@ -5,8 +5,9 @@ from unittest import mock
 
 import pytest
 
+from forecourt.concurrency import side_by_side
 from forecourt.paths import ClusterPath
-from forecourt.scratch import materialize, shared_folder
+from forecourt.scratch import job_scratch, materialize, shared_folder
 from forecourt.sources.parquet_table import ParquetTable
 from tests.support.compare import rows
 
@@ -54,6 +55,15 @@ def test_intermediate_tables_go_to_the_configured_folder(spark):
     assert files and all(file.startswith(configured.as_uri()) for file in files)
 
 
+def test_a_job_removes_its_own_intermediate_tables_and_no_others(spark):
+    earlier = materialize(spark.range(3))
+    before = shared_folder(spark).folder_names()
+    with job_scratch(spark):
+        side_by_side(spark, lambda: materialize(earlier))
+    assert shared_folder(spark).folder_names() == before
+    assert earlier.count() == 3
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_without_a_shared_folder_is_refused(master):
     session = mock.Mock()
