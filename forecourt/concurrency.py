@@ -1,4 +1,4 @@
-"""Submitting independent Spark actions side by side."""
+"""Keeping all cores busy: task counts, and independent actions side by side."""
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -10,6 +10,18 @@ from pyspark.util import inheritable_thread_target
 
 T = TypeVar("T")
 
+FEWEST_CLUSTER_TASKS = 200
+
+
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def task_count(spark: SparkSession) -> int:
+    """One task per core, with a floor for a cluster whose executors have yet to be allocated."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_local(spark) else max(cores, FEWEST_CLUSTER_TASKS)
+
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run the actions at once, so that one's last tasks do not leave the other cores idle.

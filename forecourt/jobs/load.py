@@ -44,7 +44,7 @@ class Step(Enum):
     REJECTS = "quarantined bad records"
     SOURCES = "registered sources"
     PRODUCTS = "upserted products"
-    CORRECTED_PRICES = "rewrote the months with corrected prices"
+    CORRECTED_PRICES = "rewrote any months with corrected prices"
     NEW_PRICES = "appended the remaining new prices"
 
 

@@ -25,6 +25,8 @@ from forecourt.workers import ship_with_tasks
 ship_with_tasks(__name__)
 
 DAMPING = 0.85
+# About the number of moves per station, from which relays take fewer edges than direct links.
+MOST_DIRECT_LINKS = 32
 STATIONS_PER_SLICE = 16_384
 
 
@@ -154,7 +156,7 @@ def price_leadership(
     followers = movers.select(F.col("node").alias("src"), "site", "point", echoes)
     followers = followers.join(near.reach, "site")
 
-    is_crowded = F.col("block_size") > crowd
+    is_crowded = F.col("block_size") > MOST_DIRECT_LINKS
     sparse_leaders = leaders.join(sizes.where(~is_crowded), "block").drop("point")
     links = materialize(_direct_links(followers, sparse_leaders))
     following, onward = links.select("dst", F.lit(1).alias("n_followers")), None

@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from forecourt.concurrency import task_count
 from forecourt.functions import geo
 from forecourt.operators.groups import attach, first_rows
 from forecourt.scratch import materialize
@@ -34,8 +35,12 @@ class _Grid:
 
     def __init__(self, points: DataFrame, size: float, crowd: int):
         self.size, self.crowd = size, crowd
+        self.is_refined = "parent" in points.columns
         self.points = points.withColumn("cell", geo.cell_of(F.col("target"), size))
-        if "parent" not in points.columns:
+        if self.is_refined:
+            # A probe meets many more cells of a refined grid, so each may hold fewer points.
+            crowd //= SPLIT
+        else:
             self.points = self.points.withColumn("parent", F.col("cell"))
         low, high = (
             F.struct(*(bound(f"target.{axis}").alias(axis) for axis in geo.AXES))
@@ -49,12 +54,14 @@ class _Grid:
         self.has_crowds = not self.cells.where("is_crowded").isEmpty()
 
     def first_probes(self, seekers: DataFrame) -> DataFrame:
-        """Seekers are spread over all cores, as their size says little about the work ahead."""
-        seekers = seekers.repartition(seekers.sparkSession.sparkContext.defaultParallelism)
         return seekers.withColumn("parent", F.explode(geo.cells_around(F.col("point"), self.size)))
 
     def sightings(self, probes: DataFrame) -> DataFrame:
-        """Each probe with the cells in its parent, and bounds on the distance to their points."""
+        """Each probe with the cells in its parent, and bounds on the distance to their points.
+
+        Probes are spread over all cores, as their size says little about the work ahead.
+        """
+        probes = probes.repartition(task_count(probes.sparkSession))
         box = (F.col("point"), F.col("low"), F.col("high"))
         return probes.join(self.cells, "parent").withColumns(
             {"nearest": geo.nearest_in_box(*box), "farthest": geo.farthest_in_box(*box)}
@@ -97,20 +104,24 @@ def neighbourhoods(sited: DataFrame, radius_m: float, crowd: int = CROWD) -> Nei
     grid = _Grid(sites.toDF("member", "target"), 2 * limit, crowd)
     probes = grid.first_probes(sites)
     reach, members = [], [sites.select("site", F.col("site").alias("block"))]
+    is_inside = F.col("farthest") <= limit
+    # Sparse country is simplest taken site by site. Within a crowd, every cell may be a block.
+    is_block = is_inside & F.col("is_crowded")
     while True:
         sightings = grid.sightings(probes).where(F.col("nearest") <= limit)
-        singles = grid.compare_uncrowded(sightings).where(F.col("chord") <= limit)
+        singles = grid.compare_uncrowded(sightings.where(~is_block)).where(F.col("chord") <= limit)
         reach.append(singles.select("site", F.col("member").alias("block")))
+        if grid.has_crowds or grid.is_refined:
+            blocks = sightings.where(is_block).select("site", "cell")
+            reach.append(blocks)
+            taken = grid.points.join(blocks.select("cell").distinct(), "cell", "left_semi")
+            members.append(taken.select("member", "cell"))
         if not grid.has_crowds:
             break
-        whole = sightings.where(F.col("is_crowded") & (F.col("farthest") <= limit))
-        reach.append(whole.select("site", "cell"))
-        taken = grid.points.join(whole.select("cell").distinct(), "cell", "left_semi")
-        members.append(taken.select("member", "cell"))
-        probes = _deeper_probes(sightings.where(F.col("farthest") > limit), "site", "point")
+        probes = _deeper_probes(sightings.where(~is_inside), "site", "point")
         if probes.isEmpty():
             break
-        grid = grid.split(probes)
+        grid, is_block = grid.split(probes), is_inside
     return Neighbourhoods(reduce(DataFrame.union, reach), reduce(DataFrame.union, members))
 
 

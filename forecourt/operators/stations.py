@@ -107,7 +107,7 @@ def offers(records: DataFrame) -> DataFrame:
 
 
 def _winning_offers(
-    records: DataFrame, key: Sequence[str], order: Sequence[Column | str], carry: Sequence[str]
+    records: DataFrame, key: Sequence[str], order: Sequence[str], carry: Sequence[str]
 ) -> DataFrame:
     """Per ``key`` and fuel, the offer with the greatest ``order`` and its record's ``carry``.
 
@@ -115,13 +115,14 @@ def _winning_offers(
     and shuffled once and not once per fuel. This also works as a streaming aggregation.
     """
 
-    def winner(price: Column) -> Column:
-        return F.max(F.when(price.isNotNull(), F.struct(*order, price.alias("price_eur"), *carry)))
+    def winner(price: str) -> Column:
+        offer = ", ".join([*order, f"{price} AS price_eur", *carry])
+        return F.expr(f"max(IF({price} IS NULL, NULL, struct({offer})))")
 
     return (
         good_records(records)
         .groupBy(*key)
-        .agg(*(winner(F.col(name)).alias(fuel) for fuel, name in PRICE_FIELDS.items()))
+        .agg(*(winner(name).alias(fuel) for fuel, name in PRICE_FIELDS.items()))
         .unpivot(list(key), list(FUELS), "category", "offer")
         .where(F.col("offer").isNotNull())
         .select(*key, "category", "offer.*")
@@ -140,7 +141,7 @@ def newest_offers(records: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
 
 def first_offers(records: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Each station and fuel's price on the first day it was offered."""
-    order = [(-F.unix_date("raw_day")).alias("earliness"), *RECORD_KEY]
+    order = ["-unix_date(raw_day) AS earliness", *RECORD_KEY]
     return _winning_offers(records, ["station_id"], order, carry).drop("earliness")
 
 

@@ -6,6 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt import schemas
+from forecourt.concurrency import task_count
 from forecourt.paths import ClusterPath
 from forecourt.schemas import Columns
 
@@ -67,7 +68,6 @@ class Tables:
         """Open a table. One that is costly to parse is spread if its scan leaves cores idle."""
         path = self.folder / f"{name}.parquet"
         rows = self.spark.read.schema(schemas.ddl(columns)).parquet(str(path))
-        cores = self.spark.sparkContext.defaultParallelism
         if spread_by and _hardly_splits(path):
-            return rows.repartition(cores, *spread_by)
+            return rows.repartition(task_count(self.spark), *spread_by)
         return rows

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from forecourt.concurrency import task_count
 from forecourt.functions.dates import is_on, month_of
 from forecourt.paths import ClusterPath
 from forecourt.schemas import STATION_RECORDS, Columns, ddl
@@ -31,7 +32,7 @@ def _sized_to_the_cluster(spark: SparkSession) -> Iterator[None]:
     """
     unset = [key for key in TASK_COUNT_SETTINGS if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, spark.sparkContext.defaultParallelism)
+        spark.conf.set(key, task_count(spark))
     try:
         yield
     finally:

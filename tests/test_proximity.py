@@ -17,7 +17,7 @@ from forecourt.sources.tables import Tables
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows, sql_rows
 from tests.support.rows import day, snapshot, station_product, write_tables
 
-CROWD = 12
+CROWD = 24
 MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
