@@ -66,10 +66,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     passes = []
     for pass_no in count():
         both_ways = edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)")
-        contracted = both_ways.hint("rebalance", "src").mapInPandas(
-            partial(_find_roots, pass_no), "node string, root string"
-        )
-        roots = materialize(contracted)
+        parts = both_ways.hint("rebalance", "src")
+        find_roots = partial(_find_roots, pass_no)
+        roots = materialize(parts.mapInPandas(find_roots, "node string, root string"))
         passes.append(roots.groupBy("node").agg(F.min("root").alias("component")))
         edges = (
             roots.join(passes[-1], "node")

@@ -2,7 +2,7 @@
 
 Rows at the same coordinates become one *site*. Sites are binned into grid cells, and a search
 *probes* the cells around it. Only a cell with few points is compared point by point. A crowded
-one is judged by its bounding box: skipped, taken whole, or split into finer cells and probed again.
+one goes by its bounding box: it is skipped, taken whole, or split into finer cells to be probed.
 """
 
 from dataclasses import dataclass

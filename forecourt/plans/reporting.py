@@ -10,7 +10,7 @@ from forecourt.operators import constraints, health, marts, reports
 from forecourt.operators.prices import bulletin_prices, newest_station_prices, station_prices
 from forecourt.sources.tables import Tables
 
-# A fixed moment keeps these plans repeatable. Pass the present one to judge a live store.
+# A fixed moment keeps these plans repeatable. Pass the present one to assess a live store.
 AS_OF = datetime(2026, 1, 2, tzinfo=UTC)
 
 

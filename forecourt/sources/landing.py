@@ -148,7 +148,10 @@ def read_landing(root: ClusterPath, days: Sequence[date] | None = None) -> DataF
 
     Each feed has a scan of its own, so a filter on ``source`` opens only that feed's files.
     """
-    days = [day for day in landing_days(root) if days is None or day in days]
+    present = landing_days(root)
+    if missing := set(days or ()) - set(present):
+        raise FileNotFoundError(f"{root} has no folder for {min(missing)}")
+    days = present if days is None else sorted(set(days))
     folders = [str(root / day.isoformat()) for day in days]
     parts = [empty_files(root, days)]
     for feed in FEEDS if folders else ():

@@ -1,7 +1,13 @@
-"""Link discovery on made-up pages."""
+"""Link discovery, on made-up pages and on the sample."""
 
+import html
+import re
+from urllib.parse import urljoin
+
+from forecourt.plans import feeds
 from forecourt.sources.pages import history_links
 from tests.support.compare import rows
+from tests.support.rows import read_table
 
 PAGE = "https://site.example:8443/weekly/prices_en?issue=3"
 ROOT = "https://site.example:8443"
@@ -33,3 +39,17 @@ def test_first_matching_link_is_resolved_against_the_site_root(tables_of):
     pages = [{"page_id": i, "url": PAGE, "html": html} for i, html in enumerate(CASES)]
     links = history_links(tables_of(bulletin_pages=pages).bulletin_pages)
     assert sorted(rows(links)) == list(enumerate(CASES.values()))
+
+
+def link_by_regex(page: dict) -> str | None:
+    visible = re.sub(r"(?is)<!--.*?-->|<(script|style)\b.*?</\1>", "", page["html"] or "")
+    anchor = r"""(?is)<a(?=\s)(?:[^>"']|"[^"]*"|'[^']*')*?\shref\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)"""
+    hrefs = (html.unescape(href.strip("\"'")) for href in re.findall(anchor, visible))
+    root = urljoin(page["url"], "/")
+    return next((urljoin(root, href) for href in hrefs if "Prices_History" in href), None)
+
+
+def test_sample_pages_agree_with_a_regular_expression(spark, sample):
+    pages = read_table(sample, "bulletin_pages")
+    expected = {page["page_id"]: link_by_regex(page) for page in pages}
+    assert dict(rows(feeds.link_discovery(spark, sample))) == expected

@@ -138,6 +138,12 @@ def test_a_folder_that_is_not_a_day_is_refused(spark, tmp_path, name):
         landing.landing_inventory(ClusterPath(spark, str(tmp_path)))
 
 
+def test_asking_for_a_day_without_a_folder_is_an_error(spark, tmp_path):
+    land(tmp_path, DAY, b"")
+    with pytest.raises(FileNotFoundError, match=str(day(1))):
+        landing.read_landing(ClusterPath(spark, str(tmp_path)), [DAY, day(1)])
+
+
 def test_a_file_name_cannot_leave_its_day_folder(spark, tables_of, tmp_path):
     files = tables_of(raw_files=[fetch(1, b"x", "../escaped")]).raw_files
     with pytest.raises(Exception, match="not a plain file name"):
