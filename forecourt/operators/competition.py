@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions import geo
 from forecourt.functions.money import rounded_mean
-from forecourt.operators.graphs import connected_components
+from forecourt.operators.components import connected_components
 from forecourt.operators.groups import attach
 from forecourt.operators.proximity import CROWD, neighbourhoods, with_site
 from forecourt.scratch import materialize

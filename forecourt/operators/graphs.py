@@ -6,7 +6,6 @@ results across partitions. Every pass is written to shared storage.
 """
 
 from collections.abc import Iterator
-from functools import partial
 from itertools import count
 
 import numpy as np
@@ -41,50 +40,6 @@ def _numbered(edges: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return indexes[: len(edges)], indexes[len(edges) :], names
 
 
-def _find_roots(pass_no: int, frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Give each node of a partition the root of its component there, in a new random order."""
-    if not (parts := list(frames)):
-        return
-    src, dst, names = _numbered(pd.concat(parts))
-    order = np.argsort(pd.util.hash_array(names, hash_key=f"{pass_no:016d}"))
-    rank = np.argsort(order)
-    src, dst, names = rank[src], rank[dst], names[order]
-    root = np.arange(len(names))
-    while (root[src] != root[dst]).any():
-        np.minimum.at(root, np.maximum(root[src], root[dst]), np.minimum(root[src], root[dst]))
-        while (root != root[root]).any():
-            root = root[root]
-    yield pd.DataFrame({"node": names, "root": names[root]})
-
-
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Each ``node`` of the undirected text edges ``src``-``dst`` with a name for its ``component``.
-
-    A node that got different roots in different partitions links those roots in the next pass.
-    Roots are drawn at random, so even a long chain shrinks by a constant factor per pass.
-    """
-    passes = []
-    for pass_no in count():
-        both_ways = edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)")
-        parts = both_ways.hint("rebalance", "src")
-        find_roots = partial(_find_roots, pass_no)
-        roots = materialize(parts.mapInPandas(find_roots, "node string, root string"))
-        passes.append(roots.groupBy("node").agg(F.min("root").alias("component")))
-        edges = (
-            roots.join(passes[-1], "node")
-            .where(F.col("root") != F.col("component"))
-            .select(F.col("root").alias("src"), F.col("component").alias("dst"))
-            .distinct()
-        )
-        if edges.isEmpty():
-            break
-    labels = passes.pop()
-    for earlier in reversed(passes):
-        merged = attach(earlier, labels.toDF("component", "merged"), ["component"], "left")
-        labels = merged.select("node", F.coalesce("merged", "component").alias("component"))
-    return labels
-
-
 def _carry(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Pass values along a partition's edges until none of them has anything left to carry."""
     if not (parts := list(frames)):

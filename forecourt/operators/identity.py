@@ -12,7 +12,7 @@ from forecourt.functions import geo
 from forecourt.functions.dates import utc_date
 from forecourt.functions.numbers import number_text
 from forecourt.functions.text import spelling_key
-from forecourt.operators.graphs import connected_components
+from forecourt.operators.components import connected_components
 from forecourt.operators.groups import attach, first_rows
 from forecourt.operators.stations import COORDINATES
 from forecourt.scratch import materialize

@@ -1,7 +1,7 @@
 """Intermediate results, kept on shared storage so that they survive the loss of an executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -50,14 +50,41 @@ def job_scratch(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+def _table_folder(spark: SparkSession) -> OwnFolder:
+    job_folder = _job_folder.get()
+    return job_folder.new_subfolder("rows") if job_folder else scratch_folder(spark, "rows")
+
+
+def _written(rows: DataFrame, folder: OwnFolder) -> DataFrame:
+    rows.write.mode("append").parquet(str(folder))
+    return rows.sparkSession.read.schema(rows.schema).parquet(str(folder))
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table and read it back.
 
     This cuts the lineage, lets several consumers share the work, and gives the planner a measured
     size, so that it broadcasts the result only if it really is small.
     """
-    spark = rows.sparkSession
-    job_folder = _job_folder.get()
-    path = str(job_folder.new_subfolder("rows") if job_folder else scratch_folder(spark, "rows"))
-    rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, _table_folder(rows.sparkSession))
+
+
+def materialize_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``build`` returns, and remove the tables that it made on the way."""
+    folder = _table_folder(spark)
+    with job_scratch(spark):
+        return _written(build(), folder)
+
+
+class LoopState:
+    """The state of an iteration on shared storage. Only the newest version is kept."""
+
+    def __init__(self, rows: DataFrame):
+        self._folder = _table_folder(rows.sparkSession)
+        self.rows = _written(rows, self._folder)
+
+    def advance(self, rows: DataFrame) -> None:
+        """Replace the state by ``rows``, which may be derived from it."""
+        outdated, self._folder = self._folder, _table_folder(rows.sparkSession)
+        self.rows = _written(rows, self._folder)
+        outdated.remove()

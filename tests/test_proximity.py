@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from forecourt.operators import cascades, competition, leadership, prices, proximity
-from forecourt.operators.graphs import connected_components
+from forecourt.operators.components import connected_components
 from forecourt.plans import analysis
 from forecourt.sources.tables import Tables
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows, sql_rows
