@@ -7,7 +7,6 @@ which say declaratively where the turns are. Supporting another dataset means ad
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -46,6 +45,7 @@ class Turn:
     texts: tuple[str, ...]
     role: str | None = None
     role_field: str | None = None
+    only_with_text: bool = False
 
     def paths(self) -> list[str]:
         return [*self.texts, self.role_field] if self.role_field else [*self.texts]
@@ -56,7 +56,8 @@ class Turn:
 
         role = _field(record, self.role_field) if self.role_field else F.lit(self.role)
         text = F.concat_ws("\n\n", *map(filled, self.texts))
-        return F.array(F.struct(role.alias("role"), text.alias("text")))
+        turns = F.array(F.struct(role.alias("role"), text.alias("text")))
+        return F.filter(turns, lambda turn: turn["text"] != "") if self.only_with_text else turns
 
 
 @dataclass(frozen=True)
@@ -78,7 +79,7 @@ class Each:
 
 @dataclass(frozen=True)
 class Layout:
-    """Where a kind of record keeps its turns. A turn of only ``optional`` fields may be absent."""
+    """Where a kind of record keeps its turns. It need not have the ``optional`` fields."""
 
     name: str
     parts: tuple[Turn | Each, ...]
@@ -93,16 +94,12 @@ class Layout:
         return [self.paths() - set(gone) for n in counts for gone in combinations(self.optional, n)]
 
     def read(self, record: Column) -> Column:
-        def present(part: Turn | Each) -> Column:
-            if set(part.paths()) <= set(self.optional):
-                return F.filter(part.read(record), lambda turn: turn["text"] != "")
-            return part.read(record)
-
-        return F.concat(*map(present, self.parts))
+        return F.concat(*(part.read(record) for part in self.parts))
 
 
 def _with_system(name: str, *parts: Turn | Each, optional: tuple[str, ...] = ()) -> Layout:
-    return Layout(name, (Turn(("system",), "system"), *parts), ("system", *optional))
+    system = Turn(("system",), "system", only_with_text=True)
+    return Layout(name, (system, *parts), ("system", *optional))
 
 
 def _exchange(name: str, asked: tuple[str, ...], answered: str) -> Layout:
@@ -178,11 +175,8 @@ def recognize(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFr
     """
     parsed = unused_name("parsed")
     record = F.col(parsed)
-    turns = reduce(
-        lambda rest, layout: F.when(F.col("layout") == layout.name, layout.read(record)).otherwise(rest),
-        reversed(layouts),
-        F.array().cast("array<struct<role: string, text: string>>"),
-    )
+    mapped = (F.when(F.col("layout") == layout.name, layout.read(record)) for layout in layouts)
+    turns = F.coalesce(*mapped, F.array().cast("array<struct<role: string, text: string>>"))
     roles = F.create_map(*(F.lit(name) for pair in ROLE_NAMES.items() for name in pair))
 
     def canonical(turn: Column) -> Column:

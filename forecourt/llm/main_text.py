@@ -267,16 +267,28 @@ def _continues(sibling: _Node, best: _Node) -> bool:
     return sibling.tag in HEADINGS or sibling.chars >= FULL_PARAGRAPH
 
 
+def _link_lists(nodes: list[_Node]) -> set[_Node]:
+    """The elements that are mostly links, once the link lists inside them are set aside."""
+    lists, surplus = set(), defaultdict(float)
+    for node in reversed(nodes):
+        if node.text:
+            surplus[node] = node.link_chars - MOST_LINK_TEXT * node.chars
+        if surplus[node] > 0 and (node.tag in GROUPS or node.tag in CONTAINERS):
+            lists.add(node)
+        else:
+            surplus[node.parent] += surplus[node]
+    return lists
+
+
 def main_text(html: str) -> str:
     """The blocks of a page's article, one per line."""
     nodes = _content(_Tree(html).nodes)
     blocks = [node for node in nodes if node.text]
     if not blocks or (best := _best_container(blocks)).score == 0:
         return ""
-    kept = {best}
+    kept, link_lists = {best}, _link_lists(nodes)
     for node in nodes[1:]:
-        is_link_list = node.tag in GROUPS | CONTAINERS and node.link_density > MOST_LINK_TEXT
-        if node.parent in kept and not is_link_list:
+        if node.parent in kept and node not in link_lists:
             kept.add(node)
         elif node.parent is best.parent and _continues(node, best):
             kept.add(node)

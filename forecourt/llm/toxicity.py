@@ -40,14 +40,18 @@ SECOND_PERSON = """
 """
 # Signs that stand in for letters, and the letters that they stand for.
 LOOKALIKES, LETTERS = b"013457@$!", b"oieastasi"
-# A word in capitals, a run of marks, a sign inside a word, and a word that is spelt out.
-PATTERNS = (
-    r"\b[A-Z]{3,}\b",
-    r"[!?]{2,}",
-    r"[A-Za-z][013457@$!*#]+[A-Za-z]",
-    r"\b(?:[A-Za-z][ ._*-]){3,}[A-Za-z]\b",
-)
-CHARACTER_KINDS = (string.ascii_uppercase.encode(), b"!", b"?", string.punctuation.encode())
+PATTERNS = {
+    "shouted": r"\b[A-Z]{3,}\b",
+    "mark_runs": r"[!?]{2,}",
+    "masked": r"[A-Za-z][013457@$!*#]+[A-Za-z]",
+    "spelt_out": r"\b(?:[A-Za-z][ ._*-]){3,}[A-Za-z]\b",
+}
+CHARACTER_KINDS = {
+    "capitals": string.ascii_uppercase.encode(),
+    "exclamations": b"!",
+    "questions": b"?",
+    "punctuation": string.punctuation.encode(),
+}
 
 NEAR_WORDS = 5
 STRONG_WEIGHT = 0.5
@@ -82,8 +86,8 @@ def _disguised_insults(words: Words, suspects: np.ndarray, plain: np.ndarray) ->
     return np.maximum(counts - plain, 0)
 
 
-def toxicity_features(texts: pa.Array, lexicon: Lexicon) -> np.ndarray:
-    """A row of features for each text."""
+def toxicity_features(texts: pa.Array, lexicon: Lexicon) -> dict[str, np.ndarray]:
+    """Each feature's value for each text. A rate is a count per word."""
     texts = texts.fill_null("")
     words = split_terms(texts)
     total = partial(arrays.row_sums, bounds=words.bounds)
@@ -94,14 +98,27 @@ def toxicity_features(texts: pa.Array, lexicon: Lexicon) -> np.ndarray:
     insult, you = _listed(INSULTS, terms[:, 0]), _listed(SECOND_PERSON, terms[:, 0])
     strong = insult | (weight >= STRONG_WEIGHT)
     nearness = _second_person_nearness(words, strong, you)
-    shouted, marks, masked, spelt = (pc.count_substring_regex(texts, p).to_numpy() for p in PATTERNS)
-    disguised = _disguised_insults(words, np.flatnonzero(masked), total(insult))
-
-    lexical = [total(insult) + disguised, total(strong) + disguised, total(weight), total(weight > 0)]
-    addressed = [total(you), total(nearness >= 1 / NEAR_WORDS)]
-    written = [shouted, marks, masked, spelt, disguised, *map(words.mark_counts, CHARACTER_KINDS)]
-    rates = [count / np.maximum(words.counts, 1) for count in lexical + addressed + written]
-    return np.column_stack([*lexical, most(weight), most(nearness), *rates, words.counts])
+    style = {name: words.mark_counts(kind) for name, kind in CHARACTER_KINDS.items()}
+    style |= {name: pc.count_substring_regex(texts, p).to_numpy() for name, p in PATTERNS.items()}
+    style |= {
+        "disguised": _disguised_insults(words, np.flatnonzero(style["masked"]), total(insult)),
+        "second_person": total(you),
+        "addressed": total(nearness >= 1 / NEAR_WORDS),
+    }
+    lexical = {
+        "insults": total(insult) + style["disguised"],
+        "strong_terms": total(strong) + style["disguised"],
+        "term_weight": total(weight),
+        "terms": total(weight > 0),
+    }
+    length = np.maximum(words.counts, 1)
+    rates = {f"{name}_rate": count / length for name, count in (lexical | style).items()}
+    peaks = {"strongest_term": most(weight), "nearest_address": most(nearness)}
+    return lexical | peaks | rates | {"words": words.counts}
+
+
+def _feature_rows(texts: pa.Array, lexicon: Lexicon) -> np.ndarray:
+    return np.column_stack(list(toxicity_features(texts, lexicon).values()))
 
 
 @dataclass(frozen=True)
@@ -111,7 +128,7 @@ class ToxicityModel:
     calibration: Isotonic
 
     def _scores(self, texts: pa.Array) -> pa.Array:
-        features = toxicity_features(texts, self.lexicon)
+        features = _feature_rows(texts, self.lexicon)
         margins = sum(trees.margins(features) for trees in self.ensembles) / len(self.ensembles)
         return pa.array(self.calibration(margins))
 
@@ -138,7 +155,7 @@ def _sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
 
 def _out_of_fold_features(lexicons: list[Lexicon], texts: pa.Array, folds: pa.Array) -> pa.Array:
     folds = folds.to_numpy()
-    parts = [toxicity_features(texts.filter(folds == n), one) for n, one in enumerate(lexicons)]
+    parts = [_feature_rows(texts.filter(folds == n), one) for n, one in enumerate(lexicons)]
     rows = np.concatenate(parts)[np.argsort(np.argsort(folds, kind="stable"))]
     return arrays.list_array(rows.ravel(), np.arange(len(rows) + 1) * rows.shape[1])
 
