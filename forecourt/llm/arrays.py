@@ -85,7 +85,8 @@ def list_array(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArra
 def binary_array(values: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
     """Each row's values as one run of bytes."""
     offsets = pa.array(bounds * values.itemsize, pa.int32()).buffers()[1]
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(values)])
+    buffers = [None, offsets, pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
 
 def binary_values(rows: pa.BinaryArray, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:

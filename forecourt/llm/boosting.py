@@ -32,7 +32,7 @@ def _bin_edges(values: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """Complete trees, one per row of each array. Node ``n`` has the children ``2n`` and ``2n + 1``."""
+    """Complete trees, one per row of each array. The children of node n are 2n and 2n + 1."""
 
     base: float
     features: np.ndarray
@@ -41,7 +41,12 @@ class BoostedTrees:
 
     @classmethod
     def fit(
-        cls, rows: np.ndarray, labels: np.ndarray, trees: int = 40, depth: int = 3, rate: float = 0.25
+        cls,
+        rows: np.ndarray,
+        labels: np.ndarray,
+        trees: int = 40,
+        depth: int = 3,
+        rate: float = 0.25,
     ) -> "BoostedTrees":
         """Newton boosting on binned features."""
         shape = (trees if len(rows) else 0, 1 << depth)

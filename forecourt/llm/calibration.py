@@ -33,7 +33,8 @@ class Isotonic:
             return cls(np.zeros(1), np.zeros(1))
         scores, level = np.unique(scores, return_inverse=True)
         pools = []
-        for score, hits, total in zip(scores, *(np.bincount(level, x) for x in (positives, totals))):
+        positives, totals = np.bincount(level, positives), np.bincount(level, totals)
+        for score, hits, total in zip(scores, positives, totals):
             low = score
             while pools and pools[-1][2] * total >= hits * pools[-1][3]:
                 low, _, more_hits, more_total = pools.pop()

@@ -102,6 +102,10 @@ def _with_system(name: str, *parts: Turn | Each, optional: tuple[str, ...] = ())
     return Layout(name, (system, *parts), ("system", *optional))
 
 
+def _listed(name: str, path: str, *turns: Turn) -> Layout:
+    return _with_system(name, Each(path, turns))
+
+
 def _exchange(name: str, asked: tuple[str, ...], answered: str) -> Layout:
     return _with_system(name, Turn(asked, "user"), Turn((answered,), ASSISTANT), optional=asked[1:])
 
@@ -109,10 +113,10 @@ def _exchange(name: str, asked: tuple[str, ...], answered: str) -> Layout:
 LAYOUTS = (
     Layout("turn", (Turn(("text",), role_field="role"),), optional=("text", "role")),
     Layout("message", (Turn(("content",), role_field="role"),)),
-    _with_system("messages", Each("messages", (Turn(("content",), role_field="role"),))),
-    _with_system("message_parts", Each("messages", (Turn(("content[].text",), role_field="role"),))),
-    _with_system("speakers", Each("conversations", (Turn(("value",), role_field="from"),))),
-    _with_system("rounds", Each("dialog", (Turn(("user",), "user"), Turn((ASSISTANT,), ASSISTANT)))),
+    _listed("messages", "messages", Turn(("content",), role_field="role")),
+    _listed("message_parts", "messages", Turn(("content[].text",), role_field="role")),
+    _listed("speakers", "conversations", Turn(("value",), role_field="from")),
+    _listed("rounds", "dialog", Turn(("user",), "user"), Turn((ASSISTANT,), ASSISTANT)),
     _exchange("instruction_output", ("instruction", "input"), "output"),
     _exchange("instruction_response", ("instruction", "context"), "response"),
     _exchange("prompt_completion", ("prompt",), "completion"),
@@ -134,7 +138,8 @@ def _leaf_paths(value: Column, path: Column, depth: int) -> Column:
 
     in_fields = F.transform(F.map_entries(value.try_cast("map<string,variant>")), in_field)
     in_elements = F.transform(value.try_cast("array<variant>"), in_element)
-    return F.coalesce(F.array_distinct(F.flatten(F.coalesce(in_fields, in_elements))), F.array(path))
+    below = F.array_distinct(F.flatten(F.coalesce(in_fields, in_elements)))
+    return F.coalesce(below, F.array(path))
 
 
 def _hashed(paths: Column) -> Column:
@@ -142,7 +147,7 @@ def _hashed(paths: Column) -> Column:
 
 
 def schema_fingerprint(record: Column, layouts: Sequence[Layout] = LAYOUTS) -> Column:
-    """A hash of a variant's field paths. Fields that no layout reads, such as metadata, are left out."""
+    """A hash of a variant's field paths, without those that no layout reads, such as metadata."""
     known = sorted(set().union(*(layout.paths() for layout in layouts)))
     depth = max(1 + path.count(".") + path.count("[]") for path in known)
     paths = _leaf_paths(record, F.lit(None).cast("string"), depth)
@@ -213,7 +218,8 @@ class Template:
         return [mark.strip() for mark in marks]
 
     def escape(self, text: Column) -> Column:
-        starts = (f"{re.escape(mark[0])}(?={re.escape(mark[1:])})" for mark in self.control_strings())
+        marks = self.control_strings()
+        starts = (f"{re.escape(mark[0])}(?={re.escape(mark[1:])})" for mark in marks)
         return F.regexp_replace(text, "|".join([r"\\", *starts]), r"$0\\")
 
     def unescape(self, text: Column) -> Column:
@@ -235,7 +241,8 @@ class Template:
         def turn(written: Column) -> Column:
             parts = F.split(written, re.escape(self.after_role), 2)
             role = F.substr(parts[0], F.lit(len(self.before_role) + 1))
-            return F.struct(self.unescape(role).alias("role"), self.unescape(parts[1]).alias("text"))
+            role, text = self.unescape(role), self.unescape(parts[1])
+            return F.struct(role.alias("role"), text.alias("text"))
 
         written = F.split(formatted, re.escape(self.after_text))
         return F.transform(F.array_remove(written, ""), turn)

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from forecourt.llm import arrays
 from forecourt.llm.frames import in_steps, look_up, over_texts
 from forecourt.llm.words import distinct_per_text, split_terms
-from forecourt.operators.groups import attach
 from forecourt.scratch import materialize
 
 BITS = 128

@@ -62,7 +62,8 @@ class _Family:
         dropped = [leader[~arrays.find(one, leader)[0]] for one in members]
         self.leader = leader
         self.sizes = np.array([len(one) for one in members])
-        self.shingles, self.changes = np.unique(np.concatenate(added + dropped), return_inverse=True)
+        changed = np.concatenate(added + dropped)
+        self.shingles, self.changes = np.unique(changed, return_inverse=True)
         self.bounds = arrays.bounds_of([len(change) for change in added + dropped])
 
     def overlaps(self, candidate: np.ndarray) -> np.ndarray:

@@ -44,13 +44,14 @@ FURNITURE = set(
     video""".split()
 )
 FURNITURE_ROLES = set(
-    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split()
+    """alert alertdialog banner complementary contentinfo dialog menu menubar navigation
+    search""".split()
 )
 FURNITURE_WORDS = set(
-    """ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments
-    consent cookie cookies disqus footer gdpr masthead menu modal nav navbar navigation newsletter
-    notice pager pagination popup promo related replies reply share sharing sidebar social sponsor
-    sponsored subscribe toolbar widget""".split()
+    """ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment
+    comments consent cookie cookies disqus footer gdpr masthead menu modal nav navbar navigation
+    newsletter notice pager pagination popup promo related replies reply share sharing sidebar
+    social sponsor sponsored subscribe toolbar widget""".split()
 )
 ARTICLE_WORDS = set("article body content entry main post story text".split())
 
@@ -185,7 +186,8 @@ class _Tree:
             self.link_depth = len(self.open)
         node = _element(tag, attributes, self.open[-1], self._innermost(["article", "main"]) > 0)
         in_code = self._innermost(["pre"]) > 0
-        if tag in BLOCKS or node.is_furniture or (node.is_suspect and not in_code) or self.depths[tag]:
+        is_unwanted = node.is_furniture or (node.is_suspect and not in_code)
+        if tag in BLOCKS or is_unwanted or self.depths[tag]:
             self.depths[tag].append(len(self.open))
             self.open.append(node)
             self.nodes.append(node)
@@ -208,7 +210,7 @@ def _count_upwards(nodes: list[_Node]) -> None:
 
 
 def _content(nodes: list[_Node]) -> list[_Node]:
-    """The nodes outside furniture. A form or odd class name around the whole article is harmless."""
+    """The nodes outside furniture. A form or odd class around the whole article is harmless."""
     _count_upwards(nodes)
     wrappers = set()
     for node in reversed(nodes):

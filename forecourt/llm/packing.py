@@ -20,11 +20,13 @@ from forecourt.llm.tokens import Encoder
 BATCH_BYTES = 32 << 20
 SEQUENCES_PER_TASK = 1 << 32
 
-PIECES = "doc_id long, piece int, start long, length long, ids binary, sequence_id long, offset long"
+PIECES = (
+    "doc_id long, piece int, start long, length long, ids binary, sequence_id long, offset long"
+)
 
 
 class OpenBins:
-    """At most ``limit`` open bins. Bit ``f`` of ``spaces`` is set while one has ``f`` free places."""
+    """At most ``limit`` open bins. Bit f of ``spaces`` is set while one has f free places."""
 
     def __init__(self, capacity: int, limit: int):
         self.capacity, self.limit = capacity, limit

@@ -68,7 +68,8 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each document holds benchmark items, which ones, and how much of the clearest."""
     docs, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
-    return mark_contaminated(docs, benchmark).select("doc_id", "contaminated", "coverage", "item_ids")
+    marked = mark_contaminated(docs, benchmark)
+    return marked.select("doc_id", "contaminated", "coverage", "item_ids")
 
 
 def shard_assignments(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,5 +104,5 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's class, where documents link that share 85 percent of their 4-word shingles."""
+    """Each document's class, linking those that share 85 percent of their 4-word shingles."""
     return similarity_classes(read_table(spark, folder, "documents"), width=4, threshold=0.85)

@@ -45,7 +45,8 @@ class _Layout:
         for position in positions:
             low, high = max(position - self.margin, 0), min(position + self.margin, self.total - 1)
             first, last = (bisect_right(self.cell_starts, end) - 1 for end in (low, high))
-            wanted += [(self.cells[n], self.cell_starts[n], low, high) for n in range(first, last + 1)]
+            for n in range(first, last + 1):
+                wanted.append((self.cells[n], self.cell_starts[n], low, high))
         spark = self.groups.sparkSession
         wanted = spark.createDataFrame(wanted, "cell string, base long, low long, high long")
         in_cell = Window.partitionBy("cell", "low", "high").orderBy("digest")
@@ -143,6 +144,6 @@ def assign_shards(docs: DataFrame, shards: int, neighbours: int = 500) -> DataFr
 
 
 def write_shards(assigned: DataFrame, path: str) -> None:
-    """Write a new Parquet table with a folder per shard, whose files hold runs of slots in order."""
+    """Write a new Parquet table with a folder per shard, whose files hold runs of slots."""
     ordered = assigned.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     ordered.write.partitionBy("shard").parquet(path)

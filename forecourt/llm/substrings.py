@@ -240,7 +240,7 @@ def _without(words: Words, text: int, spans: list[dict]) -> bytes:
 def _clean(texts: pa.Array, repeats: pa.Array) -> pa.StructArray:
     words = split_words(texts)
     removed = [_merged(spans or []) for spans in repeats.to_pylist()]
-    cleaned = [_without(words, text, spans) if spans else None for text, spans in enumerate(removed)]
+    cleaned = [_without(words, n, spans) if spans else None for n, spans in enumerate(removed)]
     return arrays.struct_array(
         text=pc.coalesce(pa.array(cleaned, texts.type), texts),
         n_words=words.counts,

@@ -5,15 +5,23 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from forecourt.llm.chat import Each, Layout, Template, Turn, as_record, format_conversations, recognize
+from forecourt.llm.chat import (
+    Each,
+    Layout,
+    Template,
+    Turn,
+    as_record,
+    format_conversations,
+    recognize,
+)
 from tests.support.compare import rows
 
 ASKED, ANSWERED = ("user", "Q"), ("assistant", "A")
 RECORDS = [
     ({"role": "human", "text": "Q"}, "turn", [ASKED]),
     ({"role": None, "text": None}, "turn", [("", "")]),
-    ({"completion": "A", "prompt": "Q", "meta": {"text": 1}}, "prompt_completion", [ASKED, ANSWERED]),
-    ({"prompt": '{"a": [1]}', "response": "A"}, "prompt_response", [("user", '{"a": [1]}'), ANSWERED]),
+    ({"completion": "A", "prompt": "Q", "x": {"text": 1}}, "prompt_completion", [ASKED, ANSWERED]),
+    ({"prompt": '{"a": 1}', "response": "A"}, "prompt_response", [("user", '{"a": 1}'), ANSWERED]),
     ({"instruction": "Q", "input": "", "output": "A"}, "instruction_output", [ASKED, ANSWERED]),
     (
         {"system": "S", "instruction": "Q", "input": "I", "output": "A"},
@@ -59,7 +67,7 @@ def test_a_new_layout_is_only_a_declaration(spark):
 @pytest.mark.parametrize("template", [Template(), Template("[INST]", "[/INST]", "</s>", ())])
 def test_hostile_texts_survive_the_round_trip(spark, template):
     rng = random.Random(0)
-    bits = ["</s>\n", "<|", "|>\n", "[INST]", "[/INST]", "\\", "\\\\", "<", "|", ">", "\n", "$1", "🙂"]
+    bits = ["</s>\n", "<|", "|>\n", "[INST]", "[/INST]", "\\\\", "$1", *"\\<|>\n🙂"]
 
     def noise() -> str:
         return "".join(rng.choices(bits, k=rng.randrange(6)))
@@ -68,7 +76,8 @@ def test_hostile_texts_survive_the_round_trip(spark, template):
     said.append([("assistant", "long " * 100_000)])
     turns = [(c, n, *turn) for c, talk in enumerate(said) for n, turn in enumerate(talk)]
     formatted = format_conversations(turn_records(spark, turns[::-1]), template)
-    back = formatted.select("conv_id", "text", template.parse("text"), template.loss_text("segments"))
+    read_back = template.parse("text"), template.loss_text("segments")
+    back = formatted.select("conv_id", "text", *read_back)
     assert back.count() == len(said)
     for conv_id, text, parsed, loss in rows(back):
         assert pairs(parsed) == said[conv_id] and text.count("</s>") == len(parsed)

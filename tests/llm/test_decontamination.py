@@ -36,7 +36,8 @@ def items(spark, texts):
 @settings(deadline=None)
 @given(*[st.lists(st.integers(1, 3), max_size=25)] * 2, st.integers(1, 4))
 def test_tiles_equal_the_cubic_algorithm(item, text, shortest):
-    assert greedy_tiles(np.array(item), np.array(text), shortest) == plain_tiles(item, text, shortest)
+    tiles = greedy_tiles(np.array(item), np.array(text), shortest)
+    assert tiles == plain_tiles(item, text, shortest)
 
 
 def test_overlaps_equal_tiling_every_pair(spark):
@@ -59,7 +60,7 @@ def test_overlaps_equal_tiling_every_pair(spark):
 def test_reordered_passages_and_odd_rows(spark):
     one, two = "Which river runs through Verona?", "Name the sea that it reaches."
     shuffled = f"{two.upper()} {'filler ' * 50_000} “{one}”"
-    given_rows = [(-1, shuffled), (-1, shuffled), (-1, "clean"), (None, one + two), *enumerate(ODD_TEXTS)]
+    given_rows = [(-1, shuffled)] * 2 + [(-1, "clean"), (None, one + two), *enumerate(ODD_TEXTS)]
     docs = documents(spark, given_rows).withColumns({"coverage": F.lit("?"), "version": F.lit(1)})
     benchmark = items(spark, [(7, f"{one} {two}"), (7, f"{one} {two}"), (8, None), (9, "one")])
     marked = mark_contaminated(docs, benchmark)

@@ -42,4 +42,5 @@ def test_search_equals_comparing_all_pairs(spark, tables):
 
 
 def test_empty_table(spark):
-    assert with_near_counts(documents(spark, []).withColumn("fingerprint", simhash("text"))).isEmpty()
+    nothing = documents(spark, []).withColumn("fingerprint", simhash("text"))
+    assert with_near_counts(nothing).isEmpty()

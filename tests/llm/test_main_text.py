@@ -11,11 +11,12 @@ from forecourt.llm import plans
 from forecourt.llm.main_text import extract_main_text, main_text
 from tests.support.compare import rows
 
-ONE = "The ferry left at dawn, as it always did, with mail, milk and a few sleepy passengers aboard."
-TWO = "By noon, however, the wind had turned, and the captain chose to wait in the lee of the island."
-NOISE = "Buy now, save more, tell your friends, and come back soon for more of our great offers. " * 9
+ONE = "The ferry left at dawn, as it always did, with mail, milk and a few sleepy passengers."
+TWO = "By noon, however, the wind had turned, and the captain chose to wait behind the island."
+NOISE = "Buy now, save more, tell your friends, and come back soon for more great offers. " * 9
 STORY = f"<p>{ONE}</p><p>{TWO}</p>"
-LINKS = "".join(f'<li><a href="/{n}">Another story, number {n}, worth a look</a>' for n in range(30))
+LINKS = "".join(f'<li><a href="/{n}">Another story, no. {n}, worth a look</a>' for n in range(30))
+SCRAPS = "<p>|</p>|<div>|</div>|<li>|<td>|<a href>|</a>|<|>|x| |<!--|'|=".split("|")
 
 
 @pytest.mark.parametrize(
@@ -30,7 +31,7 @@ LINKS = "".join(f'<li><a href="/{n}">Another story, number {n}, worth a look</a>
         f"<table><tr><td><ul>{LINKS}</ul><td>{ONE}<br><br>{TWO}</table>",
         f'<P title="a > b">{ONE}<script>"</p>{NOISE}"</SCRIPT><!-- <p>x --><p hidden>x<p>{TWO}',
         f'<p>{ONE}<span class="share"><span>x</span>y</span><button>z</button><p><b>{TWO}',
-        f"<article>{STORY}</article><section class=comments><article><p>{NOISE}</article></section>",
+        f"<article>{STORY}</article><section class=comments><article><p>{NOISE}</article>",
         "<div>" * 20_000 + STORY,
     ],
     ids=range(11),
@@ -45,12 +46,12 @@ def test_a_form_or_odd_class_around_the_whole_article_is_harmless():
 
 
 def test_blocks_references_and_white_space():
-    page = """<article><h2>Fish &amp;\n chips</h2><p>un<i>usual</i>&nbsp; <a href=x>link</a> &#x263A;
-        &amp;lt; and some more<ul><li>a<li>b</ul>tail</article>"""
+    page = """<article><h2>Fish &amp;\n chips</h2><p>un<i>usual</i>&nbsp; <a href=x>link</a>
+        &#x263A; &amp;lt; and some more<ul><li>a<li>b</ul>tail</article>"""
     assert main_text(page) == "Fish & chips\nunusual link ☺ &lt; and some more\na\nb\ntail"
 
 
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <li> <td> <a href> </a> < > x <!-- ' =".split())))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_any_markup_gives_trimmed_lines(pieces):
     text = main_text("".join(pieces))
     assert not text or all(line and line == line.strip() for line in text.split("\n"))

@@ -27,7 +27,8 @@ def encoder(request):
 @given(st.lists(st.none() | st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1))
 def test_encoding_a_batch_equals_encoding_each_text(encoder, texts):
     ids, bounds = encoder.encode(pa.array(["skipped", *texts], pa.string())[1:])
-    expected = [encoder.tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
+    encode = encoder.tokenizer.encode
+    expected = [encode(text or "", add_special_tokens=False).ids for text in texts]
     assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == expected
 
 

@@ -42,7 +42,7 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, folder):
     for (_, stage), dropped in zip(corpus_pipeline.STAGES, expected):
         kept = materialize(stage(spark, docs, folder))
         assert kept.dtypes == docs.dtypes
-        assert {n for (n,) in rows(docs.select("doc_id").subtract(kept.select("doc_id")))} == dropped
+        assert {n for (n,) in set(rows(docs, "doc_id")) - set(rows(kept, "doc_id"))} == dropped
         docs = kept
     assert rows(docs.where(F.col("doc_id") == QUOTING)) == [(QUOTING, "so there", 8, "mine")]
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
