@@ -41,7 +41,7 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     rows = docs.select("doc_id", "text", F.struct(docs.drop("text")["*"]).alias("others"))
     cleaned = remove_repeats(rows, window=50).where("n_removed = 0 OR n_removed < n_words")
     if "n_chars" in docs.columns:
-        n_chars = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("others.n_chars"))
+        n_chars = F.expr("IF(n_removed > 0, length(text), others.n_chars)")
         cleaned = cleaned.withColumn("others", F.col("others").withField("n_chars", n_chars))
     return cleaned.select(
         *(F.col("text") if c == "text" else F.col("others")[c].alias(c) for c in docs.columns)
