@@ -187,6 +187,8 @@ def fit_quality(
         widths = np.array([round(spread or 0, 6) or 1.0 for spread in spreads.first()]) * bandwidth
         features = FourierFeatures.draw(widths, waves, seed)
         gram, moments = _normal_equations(examples, features)
-        inverse = np.linalg.inv(gram + ridge * np.eye(len(gram)))
+        # Not by LU: OpenBLAS can deadlock in it once the process has forked to start the JVM.
+        strengths, axes = np.linalg.eigh(gram)
+        inverse = (axes / (strengths + ridge)) @ axes.T
         weights = inverse @ moments
         return QualityModel(features, weights, _calibration(examples, features, inverse, weights))
