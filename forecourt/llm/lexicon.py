@@ -1,8 +1,9 @@
 """Learning which words and word stems mark a label, in any language.
 
-Terms that are clearly more common in positive documents become candidates. A noisy-or model then
-shares out each positive document among its candidates, so that an innocent word which merely keeps
-bad company ends up with no weight.
+Terms that are clearly more common in positive documents are weighed in two ways. *Purity* is a
+lower bound on the share of a term's documents that are positive. *Blame* comes from a noisy-or
+model that shares out each positive document among its terms, so that an innocent word which merely
+keeps bad company gets none.
 """
 
 from collections.abc import Iterator
@@ -27,7 +28,7 @@ UNSEEN_NEGATIVES = 1.0
 CHANCE_CREDIT = 0.5
 # The share of positive documents that no term is expected to explain.
 LEAK = 0.05
-LEAST_WEIGHT = 0.02
+CONFIDENCE_Z = 2.0
 TOLERANCE = 1e-3
 COUNTING_BYTES = 8 << 20
 
@@ -39,16 +40,19 @@ def term_hashes(words: Words) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Sorted term hashes, each with the chance that it alone makes a document positive."""
+    """Sorted term hashes with their weights, from 0 to 1."""
 
     terms: np.ndarray
-    weights: np.ndarray
+    purity: np.ndarray
+    blame: np.ndarray
 
-    def weigh(self, terms: np.ndarray) -> np.ndarray:
-        weights = np.zeros(terms.shape)
+    def weigh(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The purity and the blame of each word: the greater of those of its ``term_hashes``."""
+        purity, blame = np.zeros((2, len(terms)))
         where, at = arrays.find_few(self.terms, terms.ravel())
-        weights.flat[where] = self.weights[at]
-        return weights
+        np.maximum.at(purity, where // 2, self.purity[at])
+        np.maximum.at(blame, where // 2, self.blame[at])
+        return purity, blame
 
 
 def _distinct_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -92,16 +96,24 @@ def _occurrences(candidates: np.ndarray, texts: pa.Array) -> pa.ListArray:
     return arrays.list_array(at.astype(np.int32), np.searchsorted(where, bounds))
 
 
-def _noisy_or(
+def _purity(positives: np.ndarray, total: np.ndarray) -> np.ndarray:
+    """The lower end of Wilson's interval."""
+    z = CONFIDENCE_Z
+    margin = z * np.sqrt(positives * (total - positives) / total + z**2 / 4)
+    return (positives + z**2 / 2 - margin) / (total + z**2)
+
+
+def _weighed(
     candidates: np.ndarray, term: np.ndarray, doc: np.ndarray, labels: np.ndarray, used: np.ndarray
 ) -> Lexicon:
-    """Fit by expectation maximization, from the pairs of a term and a used document that has it."""
+    """Learn from the pairs of a term and a used document, the blame by expectation maximization."""
     base_rate = (labels[used].sum() + 0.5) / (used.sum() + 1)
     total = np.bincount(term, used[doc], len(candidates))
     positive = (used & (labels == 1))[doc]
     positives = np.bincount(term, positive, len(candidates))
     term, doc = term[positive], doc[positive]
-    weights = _stands_out(positives, total, base_rate) * positives / (total + UNSEEN_NEGATIVES)
+    kept = _stands_out(positives, total, base_rate)
+    weights = kept * positives / (total + UNSEEN_NEGATIVES)
     change = np.inf
     while change > TOLERANCE:
         unexplained = np.exp(np.bincount(doc, np.log1p(-weights[term]), len(labels)))
@@ -109,7 +121,7 @@ def _noisy_or(
         credit = np.bincount(term, weights[term] / chance[doc], len(candidates))
         fitted = np.maximum(credit - CHANCE_CREDIT, 0) / (total + UNSEEN_NEGATIVES)
         weights, change = fitted, np.abs(fitted - weights).max(initial=0)
-    return Lexicon(candidates[weights >= LEAST_WEIGHT], weights[weights >= LEAST_WEIGHT].round(6))
+    return Lexicon(candidates[kept], _purity(positives[kept], total[kept]), weights[kept].round(6))
 
 
 def learn_lexicons(examples: DataFrame, size: int) -> tuple[Lexicon, list[Lexicon]]:
@@ -125,6 +137,6 @@ def learn_lexicons(examples: DataFrame, size: int) -> tuple[Lexicon, list[Lexico
     term, doc = terms.flatten().to_numpy(), terms.value_parent_indices().to_numpy()
     labels, folds = rows["label"].to_numpy(), rows["fold"].to_numpy()
     lexicons = [
-        _noisy_or(candidates, term, doc, labels, folds != left_out) for left_out in range(FOLDS + 1)
+        _weighed(candidates, term, doc, labels, folds != left_out) for left_out in range(FOLDS + 1)
     ]
     return lexicons.pop(), lexicons

@@ -54,7 +54,7 @@ CHARACTER_KINDS = {
 }
 
 NEAR_WORDS = 5
-STRONG_WEIGHT = 0.5
+STRONG_PURITY = 0.5
 
 
 def _listed(word_list: str, hashes: np.ndarray) -> np.ndarray:
@@ -94,9 +94,9 @@ def toxicity_features(texts: pa.Array, lexicon: Lexicon) -> dict[str, np.ndarray
     most = partial(arrays.row_maxima, bounds=words.bounds)
 
     terms = term_hashes(words)
-    weight = np.maximum(*lexicon.weigh(terms).T)
+    purity, blame = lexicon.weigh(terms)
     insult, you = _listed(INSULTS, terms[:, 0]), _listed(SECOND_PERSON, terms[:, 0])
-    strong = insult | (weight >= STRONG_WEIGHT)
+    strong = insult | (purity >= STRONG_PURITY)
     nearness = _second_person_nearness(words, strong, you)
     style = {name: words.mark_counts(kind) for name, kind in CHARACTER_KINDS.items()}
     style |= {name: pc.count_substring_regex(texts, p).to_numpy() for name, p in PATTERNS.items()}
@@ -108,12 +108,12 @@ def toxicity_features(texts: pa.Array, lexicon: Lexicon) -> dict[str, np.ndarray
     lexical = {
         "insults": total(insult) + style["disguised"],
         "strong_terms": total(strong) + style["disguised"],
-        "term_weight": total(weight),
-        "terms": total(weight > 0),
+        "purity": total(np.square(np.square(purity))),
+        "blame": total(blame),
     }
     length = np.maximum(words.counts, 1)
     rates = {f"{name}_rate": count / length for name, count in (lexical | style).items()}
-    peaks = {"strongest_term": most(weight), "nearest_address": most(nearness)}
+    peaks = {"purest": most(purity), "most_blamed": most(blame), "nearest_address": most(nearness)}
     return lexical | peaks | rates | {"words": words.counts}
 
 

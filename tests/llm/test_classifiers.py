@@ -60,7 +60,7 @@ def test_partition_sums_give_the_dense_ridge_solution(spark):
 
 def test_toxicity_features_see_address_shouting_and_disguise():
     texts = ["thank you", "Idiot.", "you utter idiot", "what an 1d10t", "GO AWAY!!", "j e r k"]
-    features = toxicity_features(pa.array(texts), Lexicon(np.zeros(0, np.int64), np.zeros(0)))
+    features = toxicity_features(pa.array(texts), Lexicon(*np.zeros((3, 0), np.int64)))
     assert features["insults"].tolist() == [0, 1, 1, 1, 0, 0]
     assert features["nearest_address"].tolist() == [0, 0, 0.5, 0, 0, 0]
     for name, text in (("disguised", 3), ("shouted", 4), ("mark_runs", 4), ("spelt_out", 5)):
