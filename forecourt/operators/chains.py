@@ -17,13 +17,17 @@ GENERIC_WORDS = (
 MIN_NAME_LENGTH = 5
 LONG_NAME_LENGTH = 12
 VARIANT_RATIO = 3
+MOST_TYPOS = 2
+# From this length, one of a spelling's first pieces is sure to survive its typos.
+PIECE = 8
+PIECED_LENGTH = PIECE * (MOST_TYPOS + 1)
 
 
 def _rules() -> dict[str, Column]:
     """The ways in which a text can mean a chain, the surest first."""
     name, chain = F.col("name"), F.col("chain_name")
     is_distinctive = F.least(F.length(name), F.length(chain)) >= MIN_NAME_LENGTH
-    typos = F.levenshtein("spelling", "chain_spelling", threshold=2)
+    typos = F.levenshtein("spelling", "chain_spelling", threshold=MOST_TYPOS)
     same_letters = F.sort_array(F.split(name, "")) == F.sort_array(F.split(chain, ""))
     allows_two_typos = (F.length(chain) >= LONG_NAME_LENGTH) | same_letters
     return {
@@ -35,33 +39,77 @@ def _rules() -> dict[str, Column]:
     }
 
 
+def _keys(kind: str, values: Column, applies: Column | None = None) -> Column:
+    keys = F.transform(values, lambda value: F.xxhash64(F.lit(kind), value))
+    return keys if applies is None else F.when(applies, keys).otherwise(F.array())
+
+
+def _with_deletions(texts: Column) -> Column:
+    """Some texts, and each of them less any one character."""
+
+    def shortened(text: Column) -> Column:
+        places = F.sequence(F.lit(1), F.length(text) + 1)
+        return F.transform(places, lambda place: F.overlay(text, F.lit(""), place, F.lit(1)))
+
+    return F.array_distinct(F.flatten(F.transform(texts, shortened)))
+
+
+def _typo_keys(slack: int) -> Column:
+    """Keys of which a chain (no slack) shares one with every text within its typos.
+
+    Short spellings meet in what is left after deletions, and long ones in an intact piece.
+    """
+    length, variants = F.length("spelling"), F.array("spelling")
+    for _ in range(MOST_TYPOS):
+        variants = _with_deletions(variants)
+    keys = [_keys("variant", variants, length < PIECED_LENGTH + slack)]
+    for start in range(0, PIECED_LENGTH, PIECE):
+        shifted = range(max(start - slack, 0), start + slack + 1)
+        pieces = F.array(*(F.substring("spelling", at + 1, PIECE) for at in shifted))
+        keys.append(_keys(f"piece {start}", pieces, length >= PIECED_LENGTH - slack))
+    return F.concat(*keys)
+
+
+def _text_keys() -> Column:
+    counts = F.sequence(F.lit(0), F.size("words"))
+    openings = F.transform(counts, lambda count: F.slice("words", 1, count))
+    name = _keys("name", F.array("name"))
+    return F.concat(_typo_keys(MOST_TYPOS), name, _keys("words", openings))
+
+
+def _chain_keys() -> Column:
+    lengths = F.sequence(F.least(F.lit(MIN_NAME_LENGTH), F.length("name")), F.length("name"))
+    shortenings = F.transform(lengths, lambda length: F.left("name", length))
+    return F.concat(_typo_keys(0), _keys("name", shortenings), _keys("words", F.array("words")))
+
+
 def _matches(texts: DataFrame, chains: DataFrame) -> DataFrame:
-    """Each text with the chains that it can mean. They must share their first two letters."""
-    chains = chains.select("initials", *(F.col(c).alias(f"chain_{c}") for c in chains.columns))
+    """Each text with the chains that it can mean.
+
+    Every rule implies that the two share a key, so an equi-join finds them all.
+    """
+    text_keys = texts.select("brand", F.explode(_text_keys()).alias("key"))
+    chain_keys = chains.select("brand", F.explode(_chain_keys())).toDF("chain_brand", "key")
+    pairs = text_keys.join(chain_keys, "key").drop("key").distinct()
     rules = _rules()
     rule = F.coalesce(*(F.when(holds, name) for name, holds in rules.items()))
     return (
-        texts.join(F.broadcast(chains), "initials")
+        pairs.join(texts, "brand")
+        .join(chains.toDF(*(f"chain_{name}" for name in chains.columns)), "chain_brand")
         .withColumn("matched_by", rule)
         .where(F.col("matched_by").isNotNull())
         .withColumn("rule_no", F.array_position(F.lit(list(rules)), F.col("matched_by")))
     )
 
 
-def _chains(texts: DataFrame, min_stations: int, min_share: float) -> DataFrame:
-    """The frequent spellings that are not variants of a much more frequent one.
-
-    There are at most ``1 / min_share`` of them, which is why they may be broadcast.
-    """
-    usual = F.min_by(
-        F.struct("brand", "words", "name", "initials"), F.struct(-F.col("n_stations"), "brand")
-    )
-    floor = F.greatest(texts.agg(F.sum("n_stations")).scalar() * min_share, F.lit(min_stations))
+def _chains(texts: DataFrame, min_stations: int) -> DataFrame:
+    """The frequent spellings that are not variants of a much more frequent one."""
+    usual = F.min_by(F.struct("brand", "words", "name"), F.struct(-F.col("n_stations"), "brand"))
     frequent = materialize(
         texts.where(F.col("name") != "")
         .groupBy("spelling")
         .agg(F.sum("n_stations").alias("n_stations"), usual.alias("usual"))
-        .where(F.col("n_stations") >= floor)
+        .where(F.col("n_stations") >= min_stations)
         .select("spelling", "n_stations", "usual.*")
     )
     size, chain_size = F.col("n_stations"), F.col("chain_n_stations")
@@ -73,11 +121,11 @@ def _chains(texts: DataFrame, min_stations: int, min_share: float) -> DataFrame:
     return frequent.join(variants, "spelling", "left_anti")
 
 
-def match_chains(records: DataFrame, min_stations: int = 3, min_share: float = 0.002) -> DataFrame:
+def match_chains(records: DataFrame, min_stations: int = 5) -> DataFrame:
     """One row per brand text with its ``chain`` and the rule that it was ``matched_by``.
 
-    Chains are learnt from the feed: a spelling is one if it has ``min_stations`` stations and
-    ``min_share`` of all listings. Any text that means none of them is independent, with a null
+    Chains are learnt from the feed: a spelling is one if it has ``min_stations`` stations, however
+    large the rest of the feed is. Any text that means none of them is independent, with a null
     chain; independents are never merged with each other, however alike their names.
     """
     texts = materialize(
@@ -86,10 +134,9 @@ def match_chains(records: DataFrame, min_stations: int = 3, min_share: float = 0
         .withColumn("spelling", F.array_join("all_words", ""))
         .withColumn("words", F.filter("all_words", lambda word: ~word.isin(*GENERIC_WORDS)))
         .withColumn("name", F.array_join("words", ""))
-        .withColumn("initials", F.substring("name", 1, 2))
         .drop("all_words")
     )
-    candidates = _matches(texts, _chains(texts, min_stations, min_share))
+    candidates = _matches(texts.where("name != ''"), _chains(texts, min_stations))
     surest_first = ["rule_no", F.desc("chain_n_stations"), "chain_brand"]
     best = first_rows(candidates, ["brand"], surest_first, 1)
     matched = best.select("brand", F.col("chain_brand").alias("chain"), "matched_by")

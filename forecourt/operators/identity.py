@@ -3,8 +3,14 @@
 A re-registered site often changes its brand, respells its address and moves by a few metres, while
 a competitor across the road can be just as close. What tells them apart is the address, and that a
 successor appears only after its predecessor was last listed.
+
+Stations that open, or close, on the same day at the same place are a *cohort*. Evidence is tested
+between cohorts, and stations are paired off only afterwards, so a crowd is never paired one by one.
 """
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,19 +19,20 @@ from forecourt.functions.dates import utc_date
 from forecourt.functions.numbers import number_text
 from forecourt.functions.text import spelling_key
 from forecourt.operators.components import connected_components
-from forecourt.operators.groups import attach, first_rows
+from forecourt.operators.groups import attach
 from forecourt.operators.stations import COORDINATES
-from forecourt.scratch import materialize
+from forecourt.scratch import LoopState, materialize
 
 PLACE = ("province", "municipality", "address", "lat", "lon")
+SIDES = ("old", "new")
 SAME_ADDRESS_M = 250.0
 SAME_SPOT_M = 30.0
 MAX_ADDRESS_CHANGE = 0.25
 
 
 def _feed_sightings(records: DataFrame) -> DataFrame:
-    """The first and last ``day`` of each station at each place. A bad price does not hide one."""
-    places = records.dropna(subset=["station_id", *PLACE]).groupBy("station_id", *PLACE)
+    """The first and last ``day`` of each station at each place. A bad field does not hide one."""
+    places = records.dropna(subset=["station_id"]).groupBy("station_id", *PLACE)
     return (
         places.agg(F.array(F.min("raw_day"), F.max("raw_day")).alias("days"))
         .withColumns({name: number_text(name).cast("double") for name in COORDINATES})
@@ -34,83 +41,122 @@ def _feed_sightings(records: DataFrame) -> DataFrame:
 
 
 def _lifetimes(records: DataFrame, products: DataFrame) -> DataFrame:
-    """Two rows per station id: where and when it was ``first`` and ``last`` seen."""
+    """Two rows per station id: where and when it was ``first`` and ``last`` seen.
+
+    A part of the place that was missing then is taken from the nearest sighting that has it.
+    """
     stored = products.select("station_id", utc_date("first_seen_at").alias("day"), *PLACE)
     sightings = _feed_sightings(records).unionByName(stored)
-    sighting = F.struct("day", *PLACE)
+    sightings = sightings.withColumn("point", F.when(geo.is_located(), geo.position()))
+
+    def seen(pick: Callable[[Column], Column]) -> Column:
+        parts = (
+            pick(F.when(F.col(name).isNotNull(), F.struct("day", name)))[name].alias(name)
+            for name in ("province", "municipality", "address", "point")
+        )
+        return F.struct(pick(F.col("day")).alias("day"), *parts)
+
     town = F.concat_ws("/", spelling_key("province"), spelling_key("municipality"))
+    street = F.nvl(spelling_key("address"), F.lit(""))
+    cohort = F.struct("day", town.alias("town"), street.alias("street"), "point")
     return (
         sightings.groupBy("station_id")
-        .agg(F.min(sighting).alias("first"), F.max(sighting).alias("last"))
+        .agg(seen(F.min).alias("first"), seen(F.max).alias("last"))
         .unpivot("station_id", ["first", "last"], "end", "sighting")
         .select("station_id", "end", "sighting.*")
-        .select(
-            "station_id",
-            "end",
-            "day",
-            town.alias("town"),
-            spelling_key("address").alias("street"),
-            F.when(geo.is_located(), geo.position()).alias("point"),
-        )
+        .select("station_id", "end", "day", cohort.alias("cohort"))
+        .withColumn("cohort_id", F.md5(F.to_json(F.struct("end", "cohort"))))
     )
 
 
-def _by_place(ends: DataFrame, cells: Column) -> DataFrame:
-    """Each station under its normalised address and under some grid cells."""
-    address = F.when(F.col("street") != "", F.concat_ws("/", "town", "street"))
-    spots = F.when(F.col("point").isNotNull(), cells).otherwise(F.array())
+def _by_place(ends: DataFrame, cells: Column, side: str) -> DataFrame:
+    """Each cohort under its normalised address and under some grid cells."""
+    cohort = F.col("cohort")
+    address = F.when(cohort.street != "", F.concat_ws("/", cohort.town, cohort.street))
+    spots = F.when(cohort.point.isNotNull(), cells).otherwise(F.array())
     place = F.explode(F.array_compact(F.array_append(spots, address))).alias("place_key")
-    return ends.select(place, "day", F.struct(*ends.drop("end").columns).alias("station"))
+    cohorts = ends.groupBy("cohort_id", "cohort").count()
+    described = cohort.withField("id", F.col("cohort_id")).withField("size", F.col("count"))
+    return cohorts.select(place, described.alias(side))
 
 
 def _handovers(lifetimes: DataFrame) -> DataFrame:
-    """Each ``new`` station with the ``old`` one that left its address or spot most recently.
+    """Every ``old`` cohort with each later ``new`` one for which there is ``evidence``."""
+    point, size = F.col("cohort.point"), 2 * SAME_SPOT_M
+    opened = _by_place(lifetimes.where("end = 'first'"), geo.cells_around(point, size), "new")
+    closed = _by_place(lifetimes.where("end = 'last'"), F.array(geo.cell_of(point, size)), "old")
+    # Stations that outlast every opening at their place, as most do, cannot be predecessors.
+    last_opening = opened.groupBy("place_key").agg(F.max("new.day").alias("last_opening"))
+    closed = attach(closed, last_opening, ["place_key"]).where("old.day < last_opening")
 
-    This is an as-of join on one row per place and day, so stations that share a place are never
-    paired with each other one by one.
-    """
-    point, size = F.col("point"), 2 * SAME_SPOT_M
-    opened = _by_place(lifetimes.where("end = 'first'"), geo.cells_around(point, size))
-    closed = _by_place(lifetimes.where("end = 'last'"), F.array(geo.cell_of(point, size)))
-    earlier_days = (
-        Window.partitionBy("place_key").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    vacated = (
-        closed.unionByName(opened.drop("station"), allowMissingColumns=True)
-        .groupBy("place_key", "day")
-        .agg(F.min("station").alias("station"))
-        .select("place_key", "day", F.last("station", True).over(earlier_days).alias("old"))
-        .where(F.col("old").isNotNull())
-    )
-    return attach(opened.withColumnRenamed("station", "new"), vacated, ["place_key", "day"])
-
-
-def _successions(lifetimes: DataFrame) -> DataFrame:
-    """The handovers that are plausible, with at most one successor and predecessor per station."""
     old, new, distance = F.col("old"), F.col("new"), F.col("distance_m")
     same_address = (old.town == new.town) & (old.street == new.street) & (new.street != "")
     longer_street = F.greatest(F.length(old.street), F.length(new.street))
-    similar_address = F.levenshtein(old.street, new.street) <= MAX_ADDRESS_CHANGE * longer_street
+    respelling = F.levenshtein(old.street, new.street)
+    similar_address = respelling <= MAX_ADDRESS_CHANGE * longer_street
     evidence = F.when(
         same_address & (distance.isNull() | (distance <= SAME_ADDRESS_M)), "same_address"
     ).when((distance <= SAME_SPOT_M) & similar_address, "same_spot")
-    links = (
-        _handovers(lifetimes)
+    doubt = F.struct(
+        F.nvl(distance > SAME_SPOT_M, F.lit(False)),
+        F.datediff(new.day, old.day),
+        respelling,
+        F.nvl(distance, F.lit(SAME_SPOT_M)),
+        F.concat(old.id, new.id),
+    )
+    return (
+        opened.join(closed, "place_key")
+        .where(old.day < new.day)
         .withColumn("distance_m", F.round(geo.chord_between(old.point, new.point), 1))
         .select(
-            new.station_id.alias("station_id"),
-            old.station_id.alias("previous_station_id"),
+            *(F.col(f"{side}.id").alias(f"{side}_id") for side in SIDES),
+            *(F.col(f"{side}.size").alias(f"{side}_left") for side in SIDES),
             evidence.alias("evidence"),
             "distance_m",
-            F.datediff(new.day, old.day).alias("gap_days"),
+            doubt.alias("doubt"),
         )
         .where(F.col("evidence").isNotNull())
+        .distinct()
     )
-    is_farther_off = F.coalesce(distance > SAME_SPOT_M, F.lit(False))
-    best_first = [is_farther_off, "gap_days", "distance_m", "station_id", "previous_station_id"]
-    for side in ("station_id", "previous_station_id"):
-        links = first_rows(links, [side], best_first, 1)
-    return links.drop("place", "gap_days")
+
+
+def _accepted(handovers: DataFrame) -> DataFrame:
+    """Match cohorts greedily, the surest first: ``n`` of the stations that both have ``left``.
+
+    A round accepts the handovers that are the best of both their cohorts. Whoever loses its first
+    choice takes part in the next round with its second.
+    """
+    rounds, loop = [], LoopState()
+    while True:
+        handovers, figures = loop.advance(handovers, open=F.count("*"))
+        best = handovers
+        for side in SIDES:
+            surest = handovers.groupBy(f"{side}_id").agg(F.min("doubt").alias("doubt"))
+            best = best.join(surest, "doubt", "left_semi")
+        rounds.append(materialize(best.withColumn("n", F.least("old_left", "new_left"))))
+        if figures["open"] == rounds[-1].count():
+            return reduce(DataFrame.unionByName, rounds)
+        for side in SIDES:
+            handovers = (
+                handovers.join(rounds[-1].select(f"{side}_id", "n"), f"{side}_id", "left")
+                .withColumn(f"{side}_left", F.col(f"{side}_left") - F.zeroifnull("n"))
+                .where(F.col(f"{side}_left") > 0)
+                .drop("n")
+            )
+
+
+def _successions(lifetimes: DataFrame) -> DataFrame:
+    """The links between stations, with at most one successor and predecessor for each."""
+    links = _accepted(_handovers(lifetimes))
+    involved = links.select(F.explode(F.array("old_id", "new_id")).alias("cohort_id"))
+    turn = F.row_number().over(Window.partitionBy("cohort_id").orderBy("station_id"))
+    stations = lifetimes.join(involved, "cohort_id", "semi").select("cohort_id", turn, "station_id")
+    links = links.withColumn("pair", F.explode(F.sequence(F.lit(0), F.col("n") - 1)))
+    for side, name in zip(SIDES, ("previous_station_id", "station_id")):
+        links = links.withColumn(f"{side}_turn", F.col(f"{side}_left") - F.col("pair"))
+        key = [f"{side}_id", f"{side}_turn"]
+        links = links.join(stations.toDF(*key, name), key)
+    return links.select("station_id", "previous_station_id", "evidence", "distance_m")
 
 
 def resolve_sites(records: DataFrame, products: DataFrame) -> DataFrame:

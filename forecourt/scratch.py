@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from forecourt.concurrency import is_local
 from forecourt.paths import ClusterPath, OwnFolder
@@ -79,12 +79,14 @@ def materialize_result(spark: SparkSession, build: Callable[[], DataFrame]) -> D
 class LoopState:
     """The state of an iteration on shared storage. Only the newest version is kept."""
 
-    def __init__(self, rows: DataFrame):
-        self._folder = _table_folder(rows.sparkSession)
-        self.rows = _written(rows, self._folder)
+    def __init__(self) -> None:
+        self._folder: OwnFolder | None = None
 
-    def advance(self, rows: DataFrame) -> None:
-        """Replace the state by ``rows``, which may be derived from it."""
+    def advance(self, rows: DataFrame, **figures: Column) -> tuple[DataFrame, dict]:
+        """Materialize the next version, which may derive from the last, and aggregate it."""
         outdated, self._folder = self._folder, _table_folder(rows.sparkSession)
-        self.rows = _written(rows, self._folder)
-        outdated.remove()
+        rows = _written(rows, self._folder)
+        if outdated:
+            outdated.remove()
+        named = (figure.alias(name) for name, figure in figures.items())
+        return rows, rows.agg(*named).first().asDict()

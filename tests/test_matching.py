@@ -4,6 +4,8 @@ from forecourt.operators import brands, chains, identity, prices
 from tests.support.compare import assert_same_rows, rows
 from tests.support.rows import day, record, station_product
 
+LONG_CHAIN = "COMBUSTIBLES HERMANOS VALDERRAMA"
+
 
 def stations_named(sizes: dict) -> list[dict]:
     names = [brand for brand, size in sizes.items() for _ in range(size)]
@@ -34,6 +36,11 @@ def test_variants_join_their_chain_and_independents_stay_apart(tables_of):
         "E.S. PETROMÓN S.A.": ("PETROMÓN", "generic_words"),
         "PETROMN": ("PETROMÓN", "misspelt"),
         "PETORMÓN": ("PETROMÓN", "misspelt"),
+        "PTEROMON": ("PETROMÓN", "misspelt"),
+        "ETROMON": ("PETROMÓN", "misspelt"),
+        "NETROMOP": ("PETROMÓN", "misspelt"),
+        LONG_CHAIN: (LONG_CHAIN, "spelling"),
+        "OMBUSTIBLES ERMANOS VALDERRAMA": (LONG_CHAIN, "misspelt"),
         "PETROMÓN LAS VEGAS": ("PETROMÓN", "suffixed"),
         "VALCARSA ENERGÍA": ("VALCARSA ENERGÍA", "spelling"),
         "VALCARSA": ("VALCARSA ENERGÍA", "shortened"),
@@ -43,11 +50,18 @@ def test_variants_join_their_chain_and_independents_stay_apart(tables_of):
     independents = ["QXA", "COOP. PETROMIN", "ENERGÍA", "LA VEGA S.L.", "COOP. LA VEGA", "LA VEGA"]
     expected |= dict.fromkeys([*independents, "S.A.", ""], (None, "independent"))
     sizes = {"PETROMÓN": 30, "PETROMAN": 20, "VALCARSA ENERGÍA": 9, "QX": 5, "PETROMN": 4, "": 6}
+    sizes[LONG_CHAIN] = 7
     records = tables_of(station_records=stations_named(dict.fromkeys(expected, 1) | sizes))
     matched = rows(chains.match_chains(records.station_records), "brand", "chain", "matched_by")
     assert {brand: (chain, rule) for brand, chain, rule in matched} == expected
 
 
+def test_a_small_chain_survives_beside_a_huge_one(tables_of):
+    sizes = {"VALCARSA": 20, "VALCARSA S.A.": 1, "PETROMON": 12_000}
+    records = tables_of(station_records=stations_named(sizes)).station_records
+    assert dict(rows(chains.match_chains(records), "brand", "chain"))["VALCARSA S.A."] == "VALCARSA"
+
+
 def test_a_site_is_followed_through_its_station_ids(tables_of):
     listings = {
         "first": (0, 9, "Calle Río 5", "40,00002"),
@@ -78,3 +92,29 @@ def test_a_site_is_followed_through_its_station_ids(tables_of):
             *((alone, alone, None, None) for alone in list(listings)[4:]),
         ],
     )
+
+
+def test_twins_neighbours_and_stations_without_a_position(tables_of):
+    listings = {
+        "north": (0, 9, "AUTOVÍA KM 3", "41,000"),
+        "south": (0, 9, "AUTOVÍA KM 3", "41,001"),
+        "north again": (10, 20, "AUTOVÍA KM 3", "41,000"),
+        "south again": (10, 20, "AUTOVÍA KM 3", None),
+        "a": (0, 9, "PLAZA MAYOR", "43"),
+        "b": (0, 9, "PLAZA MAYOR", "43"),
+        "a again": (10, 20, "PLAZA MAYOR", "43"),
+        "b again": (10, 20, "PLAZA MAYOR", "43"),
+        "corner": (0, 8, "CALLE RÍO 5", "42"),
+        "neighbour": (0, 9, "AVENIDA DEL SOL", "42"),
+        "corner again": (10, 20, "CALE RÍO 5", "42"),
+        "nowhere": (0, 20, None, None),
+    }
+    records = [
+        record(station_id, pos, day(offset), address=address, lat=lat)
+        for pos, (station_id, (*offsets, address, lat)) in enumerate(listings.items())
+        for offset in offsets
+    ]
+    tables = tables_of(station_records=records)
+    sites = identity.resolve_sites(tables.station_records, prices.station_products(tables))
+    expected = {station_id: station_id.removesuffix(" again") for station_id in listings}
+    assert dict(rows(sites, "station_id", "site_id")) == expected
