@@ -5,80 +5,50 @@ the cuts that it follows. Each step of a chain takes one day, so the earliest or
 of the longest chain, and depth is simply the days since then.
 
 A cut may not follow its own product, so of a block's cuts on one day the best two are all that
-matter, however many there are.
+matter, however many there are. In each pass, the cuts that changed offer their origins one step on,
+and every cut jumps to its origin's origin, which halves what is left of a long chain.
 """
 
-from collections import defaultdict
-from collections.abc import Iterator
 from decimal import Decimal
-from itertools import count
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.operators.graphs import by_tile
 from forecourt.operators.groups import attach, first_rows
-from forecourt.operators.proximity import CROWD, neighbourhoods, with_site
+from forecourt.operators.proximity import CROWD, Neighbourhoods, neighbourhoods, with_site
 from forecourt.operators.series import overnight_changes
-from forecourt.scratch import materialize
-from forecourt.workers import ship_with_tasks
+from forecourt.scratch import LoopState, materialize, materialize_result
 
-ship_with_tasks(__name__)
+BLOCK_DAY = ["block", "day"]
 
-CUT = ["product_id", "day"]
-ORIGIN = ["origin_day", "origin_product_id"]
 
+def _origins(cuts: DataFrame, near: Neighbourhoods) -> DataFrame:
+    """The ``origin`` of each ``cut``. Both are a day and a product."""
+    next_day = (F.col("cut.day") + 1).alias("day")
+    offering = materialize(cuts.join(near.members, "site").select("cut", "block", next_day))
+    watching = cuts.join(near.reach, "site").select("cut", "block", "cut.day")
+    watching = materialize(watching.join(offering.select(*BLOCK_DAY).distinct(), BLOCK_DAY))
 
-def _trace_within_partition(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Follow a partition's chains to their ends in one sweep over its cuts, which come by day."""
-    today, yesterdays_best, todays_best = None, {}, {}
-    for frame in frames:
-        origins = []
-        for cut in frame.itertuples():
-            if cut.day != today:
-                yesterdays_best = todays_best if cut.day - 1 == today else {}
-                today, todays_best = cut.day, defaultdict(list)
-            origin = (cut.origin_day, cut.origin_product_id)
-            for block in cut.watched_blocks:
-                for offered, leader_id in yesterdays_best.get(block, ()):
-                    if leader_id != cut.product_id:
-                        origin = min(origin, offered)
-            for block in cut.own_blocks:
-                todays_best[block] = sorted([*todays_best[block], (origin, cut.product_id)])[:2]
-            origins.append(origin)
-        yield frame.assign(**dict(zip(ORIGIN, zip(*origins))))
-
-
-def _lesser_origins(cuts: DataFrame) -> DataFrame:
-    """The cuts that one more step, from any partition, would give a ``lesser`` origin."""
-    offered = cuts.select(
-        F.explode("own_blocks").alias("block"),
-        (F.col("day") + 1).alias("day"),
-        F.col("product_id").alias("leader_id"),
-        F.struct(*ORIGIN).alias("offered"),
-    )
-    best = first_rows(offered, ["block", "day"], ["offered", "leader_id"], 2)
-    watchers = cuts.select(*CUT, *ORIGIN, F.explode("watched_blocks").alias("block"))
-    return (
-        attach(watchers, best, ["block", "day"])
-        .where((F.col("product_id") != F.col("leader_id")) & (F.col("offered") < F.struct(*ORIGIN)))
-        .groupBy(*CUT)
-        .agg(F.min("offered").alias("lesser"))
-    )
-
-
-def _with_origins(cuts: DataFrame) -> DataFrame:
-    """Passes are needed only for chains that cross partitions, not one for each step."""
-    cuts = cuts.withColumns({"origin_day": F.col("day"), "origin_product_id": F.col("product_id")})
-    for pass_no in count():
-        in_order = by_tile(cuts, pass_no).sortWithinPartitions("day")
-        cuts = materialize(in_order.mapInPandas(_trace_within_partition, in_order.schema))
-        lesser = materialize(_lesser_origins(cuts))
-        if lesser.isEmpty():
-            return cuts
-        origins = {name: F.coalesce(f"lesser.{name}", name) for name in ORIGIN}
-        cuts = cuts.join(lesser, CUT, "left").withColumns(origins).drop("lesser")
+    state = cuts.select("cut", F.col("cut").alias("origin"), F.lit(True).alias("has_changed"))
+    loop, figures = LoopState(), {"changes": True}
+    while figures["changes"]:
+        changed = state.where("has_changed").select("cut", F.col("origin").alias("offered"))
+        offers = changed.join(offering, "cut").withColumnRenamed("cut", "leader")
+        best = first_rows(offers, BLOCK_DAY, ["offered", "leader"], 2)
+        steps = attach(watching, best, BLOCK_DAY).where("cut.product_id != leader.product_id")
+        jumps = state.join(changed.withColumnRenamed("cut", "origin"), "origin")
+        news = steps.select("cut", "offered").union(jumps.select("cut", "offered"))
+        # On a tie the standing origin wins, as false sorts first.
+        least = F.min(F.struct("origin", "has_changed")).alias("least")
+        state, figures = loop.advance(
+            state.withColumn("has_changed", F.lit(False))
+            .union(news.withColumn("has_changed", F.lit(True)))
+            .groupBy("cut")
+            .agg(least)
+            .select("cut", "least.*"),
+            changes=F.bool_or("has_changed"),
+        )
+    return state
 
 
 def price_cut_cascades(
@@ -90,21 +60,18 @@ def price_cut_cascades(
 ) -> DataFrame:
     """Every overnight price cut of a located product, with its depth and origin."""
     changes = overnight_changes(prices.where(F.col("category") == fuel))
-    cuts = materialize(
-        with_site(changes.where(F.col("change_eur") <= -min_cut))
-        .withColumns({"day": F.unix_date("collected_at"), "cut_eur": -F.col("change_eur")})
-        .select(*CUT, "cut_eur", "site", "point")
-    )
-    near = neighbourhoods(cuts, radius_m, crowd)
-    for name, blocks in (("own_blocks", near.members), ("watched_blocks", near.reach)):
-        per_site = blocks.groupBy("site").agg(F.collect_list("block").alias(name))
-        cuts = attach(cuts, per_site, ["site"])
-    traced = _with_origins(cuts.select(*CUT, "cut_eur", "own_blocks", "watched_blocks", "point.*"))
-    return traced.select(
-        "product_id",
-        F.date_from_unix_date("day").alias("cut_date"),
-        "cut_eur",
-        (F.col("day") - F.col("origin_day")).alias("depth"),
-        F.date_from_unix_date("origin_day").alias("origin_date"),
-        "origin_product_id",
-    )
+    cut = F.struct(F.unix_date("collected_at").alias("day"), "product_id").alias("cut")
+
+    def traced() -> DataFrame:
+        sited = with_site(changes.where(F.col("change_eur") <= -min_cut))
+        cuts = materialize(sited.select(cut, "change_eur", "site", "point"))
+        return cuts.join(_origins(cuts, neighbourhoods(cuts, radius_m, crowd)), "cut").select(
+            "cut.product_id",
+            F.date_from_unix_date("cut.day").alias("cut_date"),
+            (-F.col("change_eur")).alias("cut_eur"),
+            (F.col("cut.day") - F.col("origin.day")).alias("depth"),
+            F.date_from_unix_date("origin.day").alias("origin_date"),
+            F.col("origin.product_id").alias("origin_product_id"),
+        )
+
+    return materialize_result(prices.sparkSession, traced)

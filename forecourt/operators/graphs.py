@@ -1,79 +1,111 @@
-"""Fixed points on graphs of nearby stations.
+"""The steady flow through a graph, by joins and aggregates on the node vector alone.
 
-Moving one hop per Spark job would take hundreds of jobs. Here Spark cuts the edges into partitions
-of bounded size, each task takes its own edges as far as they go, and a shuffle then carries the
-results across partitions. Every pass is written to shared storage.
+Edges are numbered and written once. A cycle sends what is still pending several hops along them in
+one Spark job, and then settles the mix of those hops that leaves the least pending (restarted
+GMRES). That takes a fraction of the hops that plain repetition would.
 """
 
-from collections.abc import Iterator
+import logging
 from itertools import count
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions import geo
-from forecourt.operators.groups import attach
-from forecourt.scratch import materialize
-from forecourt.workers import ship_with_tasks
+from forecourt.scratch import LoopState, materialize, materialize_result
 
-ship_with_tasks(__name__)
+log = logging.getLogger(__name__)
 
-TILE_M = 400_000.0
-GOLDEN_SECTION = 0.618034
-TOLERANCE = 1e-11
+HOPS = 8
+TOLERANCE = 1e-10
+LEAST_PROGRESS = 0.5
 
 
-def by_tile(rows: DataFrame, pass_no: int) -> DataFrame:
-    """Rows with ``x``, ``y`` and ``z`` partitioned by map tile; Spark splits an overfull one.
+def _hops(state: DataFrame, edges: DataFrame) -> DataFrame:
+    """``hop0`` is what is pending at each node, and ``hop<n>`` what reaches it in n more hops.
 
-    The tiles move between passes, so that no border stays in place.
+    An edge without a share leads from each node to itself and carries its columns along.
     """
-    tile = geo.cell_of(F.struct(*geo.AXES), TILE_M, shift=pass_no * GOLDEN_SECTION * TILE_M)
-    return rows.withColumn("tile", tile).hint("rebalance", "tile").drop("tile")
+    state = state.selectExpr("id", "settled", "pending AS hop0")
+    for hop in range(HOPS):
+        kept = (f"sum(IF(share IS NULL, {name}, 0)) AS {name}" for name in state.columns[1:])
+        arriving = f"sum(nvl(share, 0) * hop{hop}) AS hop{hop + 1}"
+        state = (
+            edges.join(state.withColumnRenamed("id", "src"), "src")
+            .groupBy(F.col("dst").alias("id"))
+            .agg(*map(F.expr, [*kept, arriving]))
+        )
+    return state
+
+
+def _drop(hop: int) -> str:
+    """By how much the pending amount falls if what arrives in this hop is settled."""
+    return f"(hop{hop} - hop{hop + 1})"
+
+
+def _mixed(weights: np.ndarray, terms: list[str]) -> str:
+    weighted = zip(weights.tolist(), terms)
+    return " + ".join(f"double('{weight!r}') * {term}" for weight, term in weighted)
+
+
+def _products() -> Column:
+    """The upper triangle of the inner products among the drops and the pending amount."""
+    terms = [*map(_drop, range(HOPS)), "hop0"]
+    sums = (f"sum({terms[a]} * {terms[b]})" for a, b in zip(*np.triu_indices(len(terms))))
+    return F.expr(f"array({', '.join(sums)})")
 
 
-def _numbered(edges: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Both ends of the edges as indexes into an array of node names."""
-    indexes, names = pd.factorize(np.concatenate([edges["src"], edges["dst"]]))
-    return indexes[: len(edges)], indexes[len(edges) :], names
+def _best_mix(upper: list[float]) -> np.ndarray:
+    products = np.zeros((HOPS + 1, HOPS + 1))
+    products[np.triu_indices(HOPS + 1)] = upper
+    products += np.triu(products, 1).T
+    scale = np.sqrt(np.diag(products)[:-1]).clip(np.finfo(float).tiny ** 0.25)
+    drops = products[:-1, :-1] / np.outer(scale, scale)
+    return np.linalg.lstsq(drops, products[:-1, -1] / scale, rcond=1e-14)[0] / scale
 
 
-def _carry(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Pass values along a partition's edges until none of them has anything left to carry."""
-    if not (parts := list(frames)):
-        return
-    edges = pd.concat(parts, ignore_index=True)
-    src, dst, names = _numbered(edges)
-    share, carried = edges["share"].to_numpy(), edges["carried"].to_numpy().copy()
-    pending = edges["pending"].to_numpy()
-    while (np.abs(pending) > TOLERANCE / 100 * carried).any():
-        carried += pending
-        pending = np.bincount(dst, share * pending, len(names))[src]
-    yield edges.assign(carried=carried, pending=pending)
+def _after(hops: DataFrame, weights: np.ndarray) -> DataFrame:
+    return hops.selectExpr(
+        "id",
+        f"settled + {_mixed(weights, [f'hop{hop}' for hop in range(HOPS)])} AS settled",
+        f"hop0 - ({_mixed(weights, [_drop(hop) for hop in range(HOPS)])}) AS pending",
+    )
+
+
+def _settle(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Each node's worth as ``settled``. Where the best mix stalls, all hops are settled in full."""
+    state = nodes.selectExpr("id", "0D AS settled", "base AS pending")
+    loop, least = LoopState(), np.inf
+    for cycles in count(1):
+        hops, figures = loop.advance(_hops(state, edges), products=_products())
+        state = _after(hops, _best_mix([value or 0.0 for value in figures["products"]]))
+        relative = F.expr("max(abs(pending) / greatest(abs(settled), 1))")
+        worst, squares = state.agg(relative, F.sum(F.col("pending") ** 2)).first()
+        if (worst or 0) <= TOLERANCE:
+            log.info("the flow converged after %d hops", cycles * HOPS)
+            return state
+        if squares <= LEAST_PROGRESS * least:
+            least = squares
+        else:
+            state = _after(hops, np.ones(HOPS))
+
+
+def _inflow(edges: DataFrame) -> DataFrame:
+    ends = edges.selectExpr("stack(2, src, base, dst, 0D) AS (node, base)")
+    nodes = ends.groupBy("node").agg(F.max("base").alias("base"))
+    nodes = materialize(nodes.withColumn("id", F.monotonically_increasing_id()))
+    for end in ("src", "dst"):
+        ids = nodes.select(F.col("node").alias(end), "id")
+        edges = edges.join(ids, end).withColumn(end, F.col("id")).drop("id")
+    loops = nodes.selectExpr("id", "id", "double(NULL)")
+    worth = _settle(nodes, materialize(edges.select("src", "dst", "share").union(loops)))
+    return nodes.join(worth, "id").selectExpr("node", "settled + pending - base AS inflow")
 
 
 def steady_inflow(edges: DataFrame) -> DataFrame:
     """What each ``node`` receives when every node is worth its ``base`` plus its ``inflow``.
 
-    An edge hands ``share`` of the worth of ``src`` to ``dst``, and has the ``base`` and ``point``
-    of ``src``. Shares are positive and lose something on every cycle.
+    An edge hands ``share`` of the worth of ``src`` to ``dst``, and has the ``base`` of ``src``.
+    Shares are positive and lose something on every cycle.
     """
-    state = edges.select(
-        "src", "dst", "share", "base", "point.*", F.lit(0.0).alias("carried")
-    ).withColumn("pending", F.col("base"))
-    for pass_no in count():
-        tiled = by_tile(state, pass_no)
-        state = materialize(tiled.mapInPandas(_carry, tiled.schema))
-        inflow = state.groupBy(F.col("dst").alias("node")).agg(
-            F.sum(F.col("share") * F.col("carried")).alias("inflow")
-        )
-        worth = F.col("base") + F.coalesce("inflow", F.lit(0.0))
-        state = (
-            attach(state, inflow.withColumnRenamed("node", "src"), ["src"], "left")
-            .withColumn("pending", worth - F.col("carried"))
-            .drop("inflow")
-        )
-        if state.where(F.col("pending") > TOLERANCE * F.col("carried")).isEmpty():
-            return inflow
+    return materialize_result(edges.sparkSession, lambda: _inflow(edges))

@@ -11,6 +11,7 @@ from collections import defaultdict
 from functools import reduce
 from operator import or_
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ ship_with_tasks(__name__)
 DAMPING = 0.85
 # About the number of moves per station, from which relays take fewer edges than direct links.
 MOST_DIRECT_LINKS = 32
-STATIONS_PER_SLICE = 16_384
+HISTORIES_PER_SLICE = 16_384
 
 
 def _nodes(products: DataFrame, prices: DataFrame, fuel: str) -> DataFrame:
@@ -49,7 +50,7 @@ def _direct_links(followers: DataFrame, leaders: DataFrame) -> DataFrame:
     return (
         followers.join(leaders, "block")
         .where((F.col("src") != F.col("dst")) & F.arrays_overlap("echoes", "moves"))
-        .select("src", "dst", "point", weight.alias("weight"), F.lit(0).alias("own_weight"))
+        .select("src", "dst", weight.alias("weight"), F.lit(0).alias("own_weight"))
     )
 
 
@@ -62,50 +63,67 @@ def _relayed_links(followers: DataFrame, leaders: DataFrame) -> tuple[DataFrame,
 
     A follower may be one of a relay's own leaders; ``own_weight`` marks that part of the weight.
     """
-    served = leaders.select(_relay("moves").alias("src"), "dst", "point")
+    served = leaders.select(_relay("moves").alias("src"), "dst")
     sizes = served.groupBy("src").agg(F.count("*").alias("weight"))
     onward = attach(served, sizes, ["src"]).select(
-        "src", "dst", "point", (1 / F.col("weight")).alias("share"), F.lit(0.0).alias("base")
+        "src", "dst", (1 / F.col("weight")).alias("share"), F.lit(0.0).alias("base")
     )
     own = served.select(
         F.col("dst").alias("src"), F.col("src").alias("dst"), F.lit(1).alias("own_weight")
     )
-    links = followers.select("src", _relay("echoes").alias("dst"), "point")
+    links = followers.select("src", _relay("echoes").alias("dst"))
     links = attach(links, sizes.withColumnRenamed("src", "dst"), ["dst"])
     return links.join(own, ["src", "dst"], "left").fillna({"own_weight": 0}), onward
 
 
+def _bit_set(flags: np.ndarray) -> int:
+    return int.from_bytes(np.packbits(flags > 0, bitorder="little"), "little")
+
+
 def _count_followers(leaders: pd.DataFrame, followers: pd.DataFrame) -> pd.DataFrame:
-    """With one bit per follower, a leader's followers are the union of its moves' bit sets."""
+    """With one bit per history, a leader's followers are the union of its moves' bit sets.
+
+    The histories' numbers of stations are added up one binary digit at a time.
+    """
     echoing = defaultdict(int)
     for position, echoes in enumerate(followers["echoes"]):
         for move in echoes.tolist():
             echoing[move] |= 1 << position
+    stations = followers["count"].to_numpy(np.int64)
+    digits = [_bit_set(stations >> n & 1) for n in range(int(stations.max(initial=0)).bit_length())]
     unions = (reduce(or_, (echoing[move] for move in moves.tolist())) for moves in leaders["moves"])
-    return leaders[["dst"]].assign(n_followers=[union.bit_count() for union in unions])
+    counts = [
+        sum((union & bits).bit_count() << n for n, bits in enumerate(digits)) for union in unions
+    ]
+    return leaders[["block", "moves"]].assign(n_followers=counts)
 
 
 def _followers_in_crowds(followers: DataFrame, leaders: DataFrame, links: DataFrame) -> DataFrame:
     """Partial follower counts for the leaders in crowded blocks, less themselves.
 
-    A follower counts once however many moves it shares, so this cannot be summed over relays. Both
-    sides of a block are cut into slices, and a task counts one slice against another.
+    A follower counts once however many moves it shares, so this cannot be summed over relays.
+    Stations with equal histories are taken together. A block's distinct histories are cut into
+    slices on both sides, and a task counts one slice against another.
     """
-    n_slices = F.ceil(F.col("block_size") / STATIONS_PER_SLICE)
-
-    def sliced(side: DataFrame, node: str, history: str, own: str, other: str) -> GroupedData:
-        own_slice = F.pmod(F.xxhash64(node), n_slices).alias(own)
-        every_slice = F.explode(F.sequence(F.lit(0), n_slices - 1)).alias(other)
-        rows = side.select("block", node, history, own_slice, every_slice)
+    led = leaders.groupBy("block", "moves").count()
+    slices = led.groupBy("block").agg(F.ceil(F.count("*") / HISTORIES_PER_SLICE).alias("slices"))
+
+    def sliced(histories: DataFrame, history: str, own: str, other: str) -> GroupedData:
+        own_slice = F.pmod(F.xxhash64(history), "slices").alias(own)
+        every_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias(other)
+        block = F.col("block").alias("block")
+        rows = attach(histories, slices, ["block"])
+        rows = rows.select(block, history, "count", own_slice, every_slice)
         return rows.groupBy("block", "leader_slice", "follower_slice")
 
+    echoed = followers.groupBy("block", "echoes").count()
     counts = (
-        sliced(leaders, "dst", "moves", "leader_slice", "follower_slice")
-        .cogroup(sliced(followers, "src", "echoes", "follower_slice", "leader_slice"))
-        .applyInPandas(_count_followers, "dst string, n_followers bigint")
+        sliced(led, "moves", "leader_slice", "follower_slice")
+        .cogroup(sliced(echoed, "echoes", "follower_slice", "leader_slice"))
+        .applyInPandas(_count_followers, "block string, moves array<int>, n_followers bigint")
     )
     themselves = links.where(F.col("own_weight") > 0).select("src", F.lit(-1)).distinct()
-    return counts.union(themselves)
+    return leaders.join(counts, ["block", "moves"]).select("dst", "n_followers").union(themselves)
 
 
 def _scores(nodes: DataFrame, links: DataFrame, onward: DataFrame | None) -> DataFrame:
@@ -126,7 +144,7 @@ def _scores(nodes: DataFrame, links: DataFrame, onward: DataFrame | None) -> Dat
     )
     share = DAMPING * F.col("weight") / F.col("divisor")
     edges = links.join(totals, "src").select(
-        "src", "dst", "point", share.alias("share"), F.lit(1.0).alias("base")
+        "src", "dst", share.alias("share"), F.lit(1.0).alias("base")
     )
     inflow = steady_inflow(edges if onward is None else edges.unionByName(onward))
     kept = totals.selectExpr("src AS node", "total / divisor AS kept")
@@ -153,11 +171,11 @@ def price_leadership(
     leaders = movers.join(near.members, "site").withColumnRenamed("node", "dst")
     sizes = materialize(leaders.groupBy("block").agg(F.count("*").alias("block_size")))
     echoes = F.transform("moves", lambda move: move - 2).alias("echoes")
-    followers = movers.select(F.col("node").alias("src"), "site", "point", echoes)
+    followers = movers.select(F.col("node").alias("src"), "site", echoes)
     followers = followers.join(near.reach, "site")
 
     is_crowded = F.col("block_size") > MOST_DIRECT_LINKS
-    sparse_leaders = leaders.join(sizes.where(~is_crowded), "block").drop("point")
+    sparse_leaders = leaders.join(sizes.where(~is_crowded), "block")
     links = materialize(_direct_links(followers, sparse_leaders))
     following, onward = links.select("dst", F.lit(1).alias("n_followers")), None
     crowded_blocks = sizes.where(is_crowded)
