@@ -2,25 +2,23 @@
 
 Given the province effects, a brand's effect is just its leftover sum divided by its count plus 1.
 Substituting that leaves one linear system in the provinces alone, so the long tail of brands never
-enters a solver. A system of few provinces is summed up by Spark and solved directly. A larger one
-is solved by conjugate gradients, with every vector kept as a table.
+enters a solver. That system is solved by conjugate gradients, with every vector kept as a table.
 """
 
-import numpy as np
-import pandas as pd
+import logging
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.operators.groups import attach
-from forecourt.scratch import materialize
-from forecourt.workers import ship_with_tasks
+from forecourt.scratch import LoopState, materialize
 
-ship_with_tasks(__name__)
+log = logging.getLogger(__name__)
 
 BRAND, PROVINCE = ["category", "brand"], ["category", "province"]
-DIRECT_PROVINCES = 500
-CELLS_PER_TASK = 20_000
-TOLERANCE = 1e-13
+# The largest residual of any province's equation, in euros per price.
+TOLERANCE = 1e-12
 
 
 def _cells(newest_prices: DataFrame) -> DataFrame:
@@ -50,78 +48,55 @@ def _net_of_brands(cells: DataFrame, amount: Column) -> DataFrame:
     return absorbed.groupBy(*PROVINCE).agg(net.alias("net"), F.sum("n").alias("n_prices"))
 
 
-def _system_part(cells: pd.DataFrame) -> pd.DataFrame:
-    """Some brands' share of the province system; a null ``other`` marks the right-hand side."""
-    counts, excess = (
-        cells.pivot(index="brand", columns="province", values=name).fillna(0.0)
-        for name in ("n", "excess")
-    )
-    absorbed = counts.div(counts.sum(axis=1) + 1, axis=0).T
-    matrix = np.diag(counts.sum()) - absorbed @ counts
-    right = excess.sum() - absorbed @ excess.sum(axis=1)
-    entries = matrix.rename_axis(columns="other").stack()
-    part = pd.concat([side.rename("value").reset_index() for side in (entries, right)])
-    return part.assign(category=cells["category"].iloc[0])
-
-
-def _solve_system(system: pd.DataFrame) -> pd.DataFrame:
-    is_right = system["other"].isna()
-    right = system[is_right]
-    matrix = system[~is_right].pivot(index="province", columns="other", values="value")
-    matrix = matrix.reindex(index=right["province"], columns=right["province"]).fillna(0.0)
-    effects = np.linalg.solve(matrix + np.eye(len(right)), right["value"])
-    return right[PROVINCE].assign(effect=effects)
+def _with_pull(cells: DataFrame, state: DataFrame) -> DataFrame:
+    """Add the ``guess`` that each province's residual suggests, and the system's ``pull`` on it."""
+    state = state.withColumn("guess", F.col("residual") / (F.col("n_prices") + 1))
+    guessed = attach(cells, state.select(*PROVINCE, "guess"), PROVINCE)
+    pulled = _net_of_brands(guessed, F.col("n") * F.col("guess")).drop("n_prices")
+    return state.join(pulled, PROVINCE).withColumn("pull", F.expr("net + guess")).drop("net")
 
 
-def _solve_directly(cells: DataFrame, n_cells: int) -> DataFrame:
-    bucket = F.pmod(F.xxhash64("brand"), F.lit(n_cells // CELLS_PER_TASK + 1))
+def _stepped(state: DataFrame) -> DataFrame:
+    """One step for each fuel, in the form of Chronopoulos and Gear, which needs just one sum."""
+    one_row_per_fuel = state.groupBy("category").agg(
+        F.expr("sum(residual * guess) AS new_error"), F.expr("sum(pull * guess) AS stiffness")
+    )
     return (
-        cells.select(*BRAND, "province", "n", "excess", bucket.alias("bucket"))
-        .groupBy("category", "bucket")
-        .applyInPandas(_system_part, "category string, province string, other string, value double")
-        .groupBy(*PROVINCE, "other")
-        .agg(F.sum("value").alias("value"))
-        .groupBy("category")
-        .applyInPandas(_solve_system, "category string, province string, effect double")
+        state.join(F.broadcast(one_row_per_fuel), "category")
+        .withColumn("turn", F.expr("zeroifnull(try_divide(new_error, error))"))
+        .withColumn("bend", F.expr("stiffness - zeroifnull(try_divide(turn * new_error, step))"))
+        .selectExpr(
+            *PROVINCE,
+            "n_prices",
+            "effect",
+            "residual",
+            "new_error AS error",
+            "zeroifnull(try_divide(new_error, bend)) AS step",
+            "guess + turn * direction AS direction",
+            "pull + turn * image AS image",
+        )
+        .withColumn("effect", F.expr("effect + step * direction"))
+        .withColumn("residual", F.expr("residual - step * image"))
     )
 
 
-def _solve_iteratively(cells: DataFrame) -> DataFrame:
-    """Conjugate gradients on all fuels at once, preconditioned by the provinces' sizes."""
-    effect, residual, direction = F.col("effect"), F.col("residual"), F.col("direction")
-    scaled = residual / (F.col("n_prices") + 1)
-
-    def total(rows: DataFrame, value: Column) -> float:
-        return rows.agg(F.sum(value)).first()[0]
-
-    state = materialize(_net_of_brands(cells, F.col("excess"))).withColumnRenamed("net", "residual")
-    state = state.withColumns({"effect": F.lit(0.0), "direction": scaled})
-    error = total(state, residual * scaled)
-    goal = error * TOLERANCE**2
-    while error > goal:
-        steered = attach(cells, state.select(*PROVINCE, "direction"), PROVINCE)
-        pushed = _net_of_brands(steered, F.col("n") * direction).drop("n_prices")
-        state = materialize(state.join(pushed, PROVINCE))
-        image = F.col("net") + direction
-        step = error / total(state, direction * image)
-        state = state.withColumns(
-            {"effect": effect + step * direction, "residual": residual - step * image}
-        ).drop("net")
-        previous_error, error = error, total(state, residual * scaled)
-        state = state.withColumn("direction", scaled + error / previous_error * direction)
-    return state.select(*PROVINCE, "effect")
-
-
-def adjusted_prices(
-    newest_prices: DataFrame, direct_provinces: int = DIRECT_PROVINCES
-) -> DataFrame:
+def _province_effects(cells: DataFrame) -> DataFrame:
+    """Conjugate gradients to tolerance, preconditioned by the provinces' sizes."""
+    zeros = dict.fromkeys(["effect", "direction", "image", "error", "step"], F.lit(0.0))
+    state = _net_of_brands(cells, F.col("excess")).withColumnRenamed("net", "residual")
+    state, loop = state.withColumns(zeros), LoopState()
+    for steps in count():
+        state, figures = loop.advance(_with_pull(cells, state), worst=F.max(F.abs("guess")))
+        if (figures["worst"] or 0) <= TOLERANCE:
+            log.info("the price levels converged after %d steps", steps)
+            return state.select(*PROVINCE, "effect")
+        state = _stepped(state)
+
+
+def adjusted_prices(newest_prices: DataFrame) -> DataFrame:
     """Each brand's price level net of its provinces, and each province's net of its brands."""
     cells = materialize(_cells(newest_prices))
-    n_cells, n_provinces = cells.agg(F.count("*"), F.count_distinct("province")).first()
-    if n_provinces <= direct_provinces:
-        effects = materialize(_solve_directly(cells, n_cells))
-    else:
-        effects = _solve_iteratively(cells)
+    effects = _province_effects(cells)
     n_prices, effect = F.sum("n"), F.col("effect")
     brand_effect = F.sum(F.col("excess") - F.col("n") * effect) / (n_prices + 1)
     own_effect = F.when(F.col("dimension") == "brand", brand_effect).otherwise(F.max(effect))

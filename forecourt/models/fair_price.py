@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.text import spelling_key
 from forecourt.models.fitting import Backtest, clipped
+from forecourt.operators.groups import attach
 from forecourt.scratch import materialize
 
 FOLDS = 8
@@ -40,14 +41,16 @@ def _with_fair_price(
 
 def fair_prices(newest_prices: DataFrame) -> Backtest:
     """A fair price for each of one day's prices above 0, against each fuel's mean."""
+    positive = materialize(newest_prices.where(F.col("price_eur") > 0))
+    spellings = positive.select("brand").distinct().withColumn("spelling", spelling_key("brand"))
     priced = materialize(
-        newest_prices.where(F.col("price_eur") > 0).select(
+        attach(positive, spellings, ["brand"]).select(
             "product_id",
             "category",
             "price_eur",
             F.pmod(F.xxhash64("station_id"), F.lit(FOLDS)).cast("int").alias("fold"),
             F.nvl("province", F.lit("")).alias("province"),
-            F.nvl(spelling_key("brand"), F.lit("")).alias("brand"),
+            F.nvl("spelling", F.lit("")).alias("brand"),
             F.concat_ws("/", "province", "municipality").alias("town"),
         )
     )

@@ -1,5 +1,6 @@
 """Fitting MLlib models on named columns, and scoring them against a baseline."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -9,7 +10,11 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 RIDGE = 1e-6
+# MLlib insists on a limit. With this one, only the tolerance ends a fit.
+NO_ITERATION_LIMIT = 2**31 - 1
 
 
 @dataclass(frozen=True)
@@ -50,6 +55,7 @@ def _fit(estimator, train: DataFrame, features: Sequence[Column], label: Column)
         array_to_vector(F.array(*values)).alias("features"), label.cast("double").alias("label")
     )
     model = estimator.fit(examples)
+    log.info("%s converged after %d iterations", estimator, model.summary.totalIterations)
     terms = (float(weight) * value for weight, value in zip(model.coefficients.toArray(), values))
     return sum(terms, F.lit(model.intercept))
 
@@ -61,5 +67,7 @@ def fit_linear(train: DataFrame, features: Sequence[Column], label: Column) -> C
 
 def fit_logistic(train: DataFrame, features: Sequence[Column], label: Column) -> Column:
     """The probability that the boolean ``label`` is true."""
-    estimator = LogisticRegression(regParam=RIDGE, maxIter=30, tol=1e-4, family="binomial")
+    estimator = LogisticRegression(
+        regParam=RIDGE, maxIter=NO_ITERATION_LIMIT, tol=1e-4, family="binomial"
+    )
     return 1 / (1 + F.exp(-_fit(estimator, train, features, label)))

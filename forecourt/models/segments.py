@@ -1,13 +1,18 @@
 """Grouping stations by how often they reprice, by how much, and at what level."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.models.fitting import NO_ITERATION_LIMIT
 from forecourt.operators.series import with_previous
 from forecourt.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 TRAITS = ("change_rate", "mean_step", "mean_price")
 NO_SPREAD = 1e-12
 
@@ -42,8 +47,10 @@ def assign_segments(traits: DataFrame, n_segments: int = 4, seed: int = 1) -> Da
     if not scaled:
         return traits.withColumn("segment", F.lit(0))
     points = traits.withColumn("features", array_to_vector(F.array(*scaled)))
-    k_means = KMeans(k=n_segments, seed=seed, maxIter=60, tol=0.005, predictionCol="segment")
-    return k_means.fit(points).transform(points).drop("features")
+    k_means = KMeans(k=n_segments, seed=seed, maxIter=NO_ITERATION_LIMIT, tol=0.005)
+    model = k_means.setPredictionCol("segment").fit(points)
+    log.info("k-means converged after %d iterations", model.summary.numIter)
+    return model.transform(points).drop("features")
 
 
 def segment_centres(segmented: DataFrame) -> DataFrame:

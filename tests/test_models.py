@@ -151,13 +151,11 @@ def solved_adjusted_prices(folder) -> list[tuple]:
     return expected
 
 
-@pytest.mark.parametrize(
-    ("dataset", "direct_provinces"), [("sample", 500), ("awkward", 500), ("awkward", 0)]
-)
-def test_adjusted_prices_minimise_the_ridge_loss(spark, request, dataset, direct_provinces):
+@pytest.mark.parametrize("dataset", ["sample", "awkward"])
+def test_adjusted_prices_minimise_the_ridge_loss(spark, request, dataset):
     folder = request.getfixturevalue(dataset)
     newest = prices.newest_station_prices(Tables(spark, folder))
-    result = adjusted_prices.adjusted_prices(newest, direct_provinces)
+    result = adjusted_prices.adjusted_prices(newest)
     assert_same_rows(rows(result), solved_adjusted_prices(folder))
 
 
