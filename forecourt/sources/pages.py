@@ -1,6 +1,8 @@
 """Finding the link to the history workbook, whose address changes with every issue."""
 
 import re
+from html import unescape
+from html.entities import html5
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -17,6 +19,23 @@ HISTORY_MARKER = "Prices_History"
 URL_PARTS = re.compile(
     r"(?P<scheme>[A-Za-z][A-Za-z0-9+.-]*:)?(?P<site>//[^/?#]*)?(?P<path>[^?#]*)(?P<rest>.*)", re.S
 )
+ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+REFERENCE = re.compile(r"(?ai)&(?:#\d+;?|#x[\da-f]+;?|(?P<name>[a-z\d]+;?))(?=(?P<next>=?))")
+
+
+def _decoded(reference: re.Match) -> str:
+    """In an attribute, a name without ``;`` is no character reference if ``=`` or more follows."""
+    name = reference["name"]
+    is_text = name and (name not in html5 or (name[-1] != ";" and reference["next"] == "="))
+    return reference[0] if is_text else unescape(reference[0])
+
+
+def _first_href(start_tag: str) -> str | None:
+    """The parser's own attributes would turn ``&region=`` into a sign, and keep the last href."""
+    for name, *value in ATTRIBUTE.findall(start_tag, len("<a"), len(start_tag) - 1):
+        if name.lower() == "href":
+            return REFERENCE.sub(_decoded, "".join(value))
+    return None
 
 
 class _LinkFound(Exception):
@@ -29,7 +48,7 @@ class _LinkFinder(HTMLParser):
         self.marker = marker
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        href = dict(attrs).get("href") if tag == "a" else None
+        href = _first_href(self.get_starttag_text()) if tag == "a" else None
         if href and self.marker in href:
             raise _LinkFound(href.strip(" \t\n\f\r"))
 

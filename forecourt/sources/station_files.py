@@ -6,6 +6,7 @@ Spark cannot unzip a binary column, so that step runs in Python. The JSON is par
 import gzip
 import zlib
 from collections.abc import Iterator
+from uuid import uuid4
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -33,7 +34,8 @@ FEED_FIELDS = {
 }
 
 STATION = f"struct<{ddl(dict.fromkeys(FEED_FIELDS.values(), 'string'))}>"
-ENVELOPE = f"document struct<{STATION_LIST}: array<{STATION}>>, closed boolean, malformed string"
+DOCUMENT = f"struct<{STATION_LIST}: array<{STATION}>, end_mark: string>"
+ENVELOPE = f"parts array<{DOCUMENT}>, malformed string"
 STRICT_JSON = {
     "columnNameOfCorruptRecord": "malformed",
     "allowSingleQuotes": "false",
@@ -75,11 +77,13 @@ def scan_station_files(files: DataFrame) -> DataFrame:
         .select(*FILE, "content")
         .mapInArrow(_unzip, f"{ddl(FILE)}, text string, problem string")
     )
-    # Spark stops reading after the first JSON value. Inside an envelope, the closing field is
-    # reached only if the document is whole and nothing trails it.
-    envelope = F.concat(F.lit('{"document":'), "text", F.lit(',"closed":true}'))
-    stations = F.col("envelope.document")[STATION_LIST]
-    is_whole = F.col("envelope.closed").isNotNull() & F.col("envelope.malformed").isNull()
+    # Spark stops reading after the first JSON value. So the text goes into a list, followed by a
+    # mark that no file can know: that comes second only if the text is one whole document.
+    mark = uuid4().hex
+    envelope = F.concat(F.lit('{"parts":['), "text", F.lit(f',{{"end_mark":"{mark}"}}]}}'))
+    document, closing = (F.get("envelope.parts", index) for index in (0, 1))
+    stations = document[STATION_LIST]
+    is_whole = closing["end_mark"].eqNullSafe(mark) & F.col("envelope.malformed").isNull()
     problem = F.coalesce(
         "problem",
         F.when(~is_whole, "not a whole JSON document"),

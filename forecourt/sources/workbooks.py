@@ -11,6 +11,7 @@ import re
 import zlib
 from collections.abc import Iterator, Sequence
 from datetime import date
+from itertools import chain, islice
 from xml.etree import ElementTree
 from zipfile import BadZipFile, ZipFile
 
@@ -42,6 +43,7 @@ DAMAGE = (
     ValueError,
     zlib.error,
 )
+BATCH_CELLS = 10_000
 SCANNED = pa.schema(
     {
         "raw_day": pa.date32(),
@@ -141,6 +143,12 @@ class _Workbook:
         return {"date_value": date.fromordinal(day)} if 1 <= day <= date.max.toordinal() else None
 
 
+def _in_batches(rows: Iterator[dict]) -> list[pa.RecordBatch]:
+    """A workbook is held back until it has been read to its end, so it is held in compact form."""
+    chunks = iter(lambda: list(islice(rows, BATCH_CELLS)), [])
+    return [pa.RecordBatch.from_pylist(chunk, SCANNED) for chunk in chunks]
+
+
 def scan_workbooks(files: DataFrame, sheets: Sequence[str] = tuple(SHEET_KINDS)) -> DataFrame:
     """One row per non-empty cell in the named sheets of the landed workbooks.
 
@@ -154,12 +162,12 @@ def scan_workbooks(files: DataFrame, sheets: Sequence[str] = tuple(SHEET_KINDS))
                 file = {"raw_day": day.as_py(), "file_name": name.as_py()}
                 try:
                     workbook = _Workbook(content.as_py())
-                    cells = [file | cell for sheet in sheets for cell in workbook.cells(sheet)]
-                    scanned = pa.RecordBatch.from_pylist([file, *cells], SCANNED)
+                    cells = (file | cell for sheet in sheets for cell in workbook.cells(sheet))
+                    scanned = _in_batches(chain([file], cells))
                 except DAMAGE as error:
                     problem = {"problem": f"not a readable workbook: {error}"}
-                    scanned = pa.RecordBatch.from_pylist([file | problem], SCANNED)
-                yield scanned
+                    scanned = _in_batches(iter([file | problem]))
+                yield from scanned
 
     workbooks = files.where(F.col("source") == BULLETIN.name).select(*FILE, "content")
     return workbooks.mapInArrow(unpack, f"{ddl(FILE | CELL)}, problem string")

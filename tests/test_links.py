@@ -28,6 +28,9 @@ CASES = {
     '<a href="HTTPS://cdn.example/../Prices_History?">': "HTTPS://cdn.example/../Prices_History?",
     f'{DECOYS}<a href="/1/Prices_History"><a href="/2/Prices_History">': f"{ROOT}/1/Prices_History",
     "<p>filler" * 50_000 + '<a href="/end/Prices_History">': f"{ROOT}/end/Prices_History",
+    '<a href="/Prices_History?a&region=eu&copy=2">': f"{ROOT}/Prices_History?a&region=eu&copy=2",
+    '<a href="/Prices_History?&copy/&amp;lt;">': f"{ROOT}/Prices_History?©/&lt;",
+    '<a href="/1/Prices_History" href="/2/Prices_History">': f"{ROOT}/1/Prices_History",
     DECOYS: None,
     '<!-- never closed <a href="/Prices_History">': None,
     "": None,

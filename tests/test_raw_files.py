@@ -55,6 +55,9 @@ def test_damaged_station_files_give_no_rows_and_are_listed(files_of):
         "last_brace_missing": text[:-1],
         "trailing_text": text + b" oops",
         "trailing_brace": text + b"}",
+        "trailing_key": text + b',"x":1',
+        "trailing_element": text + b",{}",
+        "closes_the_envelope": text + b',{"end_mark":"x"}]}',
         "two_documents": text + text,
         "single_quotes": b"{'ListaEESSPrecio': []}",
         "not_utf8": text.replace(b"Villa", b"\xff"),
