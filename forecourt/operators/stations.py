@@ -8,12 +8,14 @@ the greatest ``RECORD_KEY`` wins, so neither arrival order nor repeated rows mat
 from collections.abc import Sequence
 from functools import cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from forecourt.functions.dates import utc_date
 from forecourt.functions.labels import product_key, station_title
+from forecourt.functions.money import rounded_mean
 from forecourt.functions.numbers import has_content, number_text, to_price
-from forecourt.schemas import FILE, PRICE, STATION_ATTRS
+from forecourt.schemas import FILE, PRICE, PRICE_DIFFERENCE, STATION_ATTRS, STATION_RECORDS
 
 RECORD_KEY = (*FILE, "pos")
 REQUIRED_TEXTS = ("station_id", "brand", "province", "municipality", "address")
@@ -82,10 +84,11 @@ def bad_records(records: DataFrame) -> DataFrame:
     return _keeping(records, "is_bad").drop(*_values(), "is_bad", "n_prices").distinct()
 
 
-def good_records(records: DataFrame) -> DataFrame:
+def good_records(records: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """The good records with coordinates as doubles and prices as decimals; blanks become null."""
     numbers = (f"{name}_value AS {name}" for name in NUMERIC_FIELDS)
-    return _keeping(records, "NOT is_bad").selectExpr(*RECORD_KEY, *REQUIRED_TEXTS, *numbers)
+    good = _keeping(records, "NOT is_bad")
+    return good.selectExpr(*RECORD_KEY, *REQUIRED_TEXTS, *numbers, *carry)
 
 
 def field_faults(bad: DataFrame) -> DataFrame:
@@ -120,7 +123,7 @@ def _winning_offers(
         return F.expr(f"max(IF({price} IS NULL, NULL, struct({offer})))")
 
     return (
-        good_records(records)
+        good_records(records, [name for name in key if name not in STATION_RECORDS])
         .groupBy(*key)
         .agg(*(winner(name).alias(fuel) for fuel, name in PRICE_FIELDS.items()))
         .unpivot(list(key), list(FUELS), "category", "offer")
@@ -193,3 +196,31 @@ def load_preview(records: DataFrame, station_prices: DataFrame) -> DataFrame:
             F.count_if(F.col("offered").isNull()).alias("n_kept"),
         )
     )
+
+
+def price_vintages(records: DataFrame) -> DataFrame:
+    """Each day's mean price per fuel as it stood on every date on which offers for it arrived.
+
+    An arrival is reduced to what it adds to the day's count and total, and those are summed up over
+    time, so no station's price is repeated for each later date. Both windows span only dates.
+    """
+    arrivals = records.withColumn("known_on", utc_date("landed_at"))
+    key = ["station_id", "raw_day", "known_on"]
+    best = _winning_offers(arrivals, key, order=["file_name", "pos"], carry=())
+    station = Window.partitionBy("station_id", "raw_day", "category").orderBy("known_on")
+    market = Window.partitionBy("category", "raw_day").orderBy("known_on")
+    standing = F.max(F.struct("file_name", "pos", "price_eur")).over(station)["price_eur"]
+    revision = F.col("avg_price_eur") - F.lag("avg_price_eur").over(market)
+    return (
+        best.withColumn("price", standing)
+        .withColumn("replaced", F.lag("price").over(station))
+        .groupBy("category", "raw_day", "known_on")
+        .agg(
+            F.count_if(F.col("replaced").isNull()).alias("joined"),
+            F.sum(F.col("price") - F.zeroifnull("replaced")).alias("added"),
+        )
+        .withColumn("n_stations", F.sum("joined").over(market))
+        .withColumn("avg_price_eur", rounded_mean(F.sum("added").over(market), F.col("n_stations")))
+        .withColumn("revision_eur", revision.cast(PRICE_DIFFERENCE))
+        .drop("joined", "added")
+    )

@@ -7,6 +7,7 @@ from forecourt.operators import (
     cascades,
     competition,
     countries,
+    entries,
     leadership,
     proximity,
     regions,
@@ -146,3 +147,8 @@ def price_leadership(spark: SparkSession, folder: str) -> DataFrame:
     """Which stations lead diesel prices, by how their neighbours copy their moves."""
     tables = Tables(spark, folder)
     return leadership.price_leadership(station_products(tables), station_prices(tables))
+
+
+def entry_exit_price_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """How prices within 5 km move against the market when a station starts or stops a fuel."""
+    return entries.entry_exit_effects(station_prices(Tables(spark, folder)))

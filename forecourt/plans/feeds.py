@@ -83,6 +83,11 @@ def load_preview(spark: SparkSession, folder: str) -> DataFrame:
     return stations.load_preview(tables.station_records, station_prices(tables))
 
 
+def price_vintages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day's mean station price as it was known on later days, and how far it was revised."""
+    return stations.price_vintages(Tables(spark, folder).station_records)
+
+
 def bulletin_melt(spark: SparkSession, folder: str) -> DataFrame:
     """The wide sheets as long per-litre price records, each traceable to its cell."""
     return bulletin.price_cells(Tables(spark, folder).bulletin_cells)
