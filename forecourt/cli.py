@@ -79,7 +79,7 @@ def _import(spark: SparkSession, args: Arguments) -> None:
 
 
 def _publish(spark: SparkSession, args: Arguments) -> None:
-    """Write the store's current figures as today's status."""
+    """Put the store's marts in the catalog, and write its figures as today's status."""
     now = datetime.now(UTC)
     publish.publish(PriceStore(spark, args.store), now.date(), now)
 

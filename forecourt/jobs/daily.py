@@ -26,10 +26,11 @@ def refresh(store: PriceStore, files: DataFrame) -> date | None:
     """
     with job_scratch(store.spark):
         delivery = Delivery.decode(archive_files(store, files))
+        store.runs.recover()
         failed_day = first_failed_day(store, besides=delivery.days)
         for day in delivery.days:
             if failed_day and failed_day < day:
-                log.warning("%s is archived but not loaded: %s has bad files", day, failed_day)
+                log.warning("%s is archived but not loaded: %s has failed", day, failed_day)
                 return day
             if load_delivery(store, delivery.on(day)).stopped_on:
                 return day

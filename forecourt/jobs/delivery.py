@@ -15,6 +15,7 @@ from forecourt.jobs.load import Updates
 from forecourt.operators import bulletin, stations
 from forecourt.schemas import FILE
 from forecourt.scratch import materialize
+from forecourt.sources.fetches import named_by_fetch, with_fetch_ids
 from forecourt.sources.station_files import listed_stations, scan_station_files
 from forecourt.sources.workbooks import filled_cells, scan_workbooks
 
@@ -66,11 +67,13 @@ def _verdicts(station_counts: DataFrame, workbook_counts: DataFrame) -> DataFram
             "items_failed",
             "problem",
         )
+        .transform(with_fetch_ids)
     )
 
 
 def audit_files(files: DataFrame) -> DataFrame:
     """One row per landed file: its verdict, what it holds, and what a load would count."""
+    files = named_by_fetch(files)
     _, workbook_counts = _read_workbooks(files)
     return _verdicts(_count_station_files(scan_station_files(files)), workbook_counts)
 
@@ -90,7 +93,10 @@ class FeedDay(NamedTuple):
 
 @dataclass(frozen=True)
 class Delivery:
-    """Landed files, decoded once: station records, bulletin statements, and ``audit_files``."""
+    """Landed files, decoded once: station records, bulletin statements, and ``audit_files``.
+
+    Each fetch counts as a file of its own; records and statements are ``named_by_fetch``.
+    """
 
     records: DataFrame
     statements: DataFrame
@@ -99,6 +105,7 @@ class Delivery:
 
     @classmethod
     def decode(cls, files: DataFrame) -> "Delivery":
+        files = named_by_fetch(files)
         scan, (stated, workbook_counts) = side_by_side(
             files.sparkSession,
             lambda: materialize(stations.checked(scan_station_files(files))),
@@ -133,11 +140,10 @@ class Delivery:
     def without_bad_files(self) -> "Delivery":
         if self.first_bad_day is None:
             return self
-        tables = (
-            rows.join(self.bad_files(), list(FILE), "left_anti")
-            for rows in (self.records, self.statements, self.audit)
-        )
-        return Delivery(*tables, [part._replace(has_bad_file=False) for part in self.contents])
+        bad = named_by_fetch(self.bad_files())
+        decoded = (rows.join(bad, list(FILE), "anti") for rows in (self.records, self.statements))
+        contents = [part._replace(has_bad_file=False) for part in self.contents]
+        return Delivery(*decoded, self.audit.where(~is_bad_file()), contents)
 
     def bad_files(self) -> DataFrame:
         return self.audit.where(is_bad_file())

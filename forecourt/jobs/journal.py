@@ -1,9 +1,14 @@
-"""The run journal: one entry for each attempt to load a file. Entries are never changed."""
+"""The run journal: one entry for each attempt to load a file.
 
-from collections.abc import Sequence
+A run is written as ``running`` before its load writes anything, and is closed afterwards as ``ok``
+or ``failed``. One that stays open belongs to a load that was killed.
+"""
+
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import UTC, date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.feeds import FEEDS
@@ -12,40 +17,59 @@ from forecourt.functions.labels import look_up
 from forecourt.jobs.delivery import is_bad_file
 from forecourt.jobs.load import SourceIds
 from forecourt.operators.groups import latest
-from forecourt.operators.merge import greatest_id, rising_ids
+from forecourt.operators.merge import rising_ids
 from forecourt.operators.prices import with_source_name
 from forecourt.schemas import FILE
+from forecourt.scratch import materialize
 from forecourt.sources.store import PriceStore
 
+COUNTERS = ("items_ok", "items_failed")
 
-def journal_runs(
-    store: PriceStore,
-    audited: DataFrame,
-    source_ids: SourceIds,
-    started_at: datetime,
-    batch_id: int | None = None,
-) -> None:
-    """Append a run that finishes now for each audited file; a bad file's run has failed.
 
-    Counters count what a file offers, not what it changes. Ids rise by day, feed and file name.
-    """
-    counters = {
-        name: F.when(is_bad_file(), 0).otherwise(F.col(name))
-        for name in ("items_ok", "items_failed")
-    }
-    runs = audited.withColumns(
+def day_partitions(days: Iterable[date]) -> list[str]:
+    return [f"raw_day={day}" for day in days]
+
+
+def new_runs(
+    store: PriceStore, audited: DataFrame, source_ids: SourceIds, batch_id: int | None = None
+) -> DataFrame:
+    """A run that starts now for each audited file. Ids rise by day, feed and file name."""
+    feed_order = look_up(F.col("source"), {feed.name: place for place, feed in enumerate(FEEDS)})
+    order = ["raw_day", feed_order, "file_name", "fetch_id"]
+    runs = materialize(rising_ids(audited, order, after=F.lit(-1)))
+    store.runs.recover()
+    first_id = store.runs.reserve_ids(runs.agg(F.zeroifnull(F.max("id") + 1)).first()[0])
+    return runs.withColumns(
         {
+            "id": F.col("id") + first_id,
             "source_id": look_up(F.col("source"), source_ids),
-            "started_at": F.lit(started_at),
-            "finished_at": F.lit(datetime.now(UTC)),
-            "status": F.when(is_bad_file(), "failed").otherwise("ok"),
-            "batch_id": F.lit(batch_id),
-            **counters,
+            "started_at": F.lit(datetime.now(UTC)),
+            "batch_id": F.lit(batch_id).cast("bigint"),
         }
     )
-    feed_order = look_up(F.col("source"), {feed.name: place for place, feed in enumerate(FEEDS)})
-    last_id = greatest_id(store.runs.read().select("id"))
-    store.runs.append(rising_ids(runs, ["raw_day", feed_order, "file_name"], after=last_id))
+
+
+def _in_state(runs: DataFrame, status: Column, finished_at: datetime | None) -> DataFrame:
+    """Counters count what a file offers, not what it changes, and are 0 unless it was loaded."""
+    runs = runs.withColumns({"status": status, "finished_at": F.lit(finished_at).cast("timestamp")})
+    is_ok = F.col("status") == "ok"
+    return runs.withColumns({name: F.when(is_ok, F.col(name)).otherwise(0) for name in COUNTERS})
+
+
+@contextmanager
+def journalled(store: PriceStore, runs: DataFrame) -> Iterator[None]:
+    """Keep the runs open while the block loads their files. A bad file's run fails in any case.
+
+    If the block raises, all of them are closed as failed and the error is passed on.
+    """
+    days = store.runs.partitions_of(runs)
+    store.runs.upsert(_in_state(runs, F.lit("running"), None), ["id"], days)
+    status = F.lit("failed")
+    try:
+        yield
+        status = F.when(is_bad_file(), "failed").otherwise("ok")
+    finally:
+        store.runs.upsert(_in_state(runs, status, datetime.now(UTC)), ["id"], days)
 
 
 def file_runs(store: PriceStore) -> DataFrame:
@@ -57,7 +81,11 @@ def file_runs(store: PriceStore) -> DataFrame:
 
 
 def first_failed_day(store: PriceStore, besides: Sequence[date] = ()) -> date | None:
-    """The first day with a file whose latest run failed, leaving out the days ``besides``."""
-    runs = store.runs.read().dropna(subset=list(FILE)).where(~is_on("raw_day", besides))
-    newest = latest(runs.select(*FILE, "id", "status"), list(FILE), ["id"])
-    return newest.where(F.col("status") == "failed").agg(F.min("raw_day")).first()[0]
+    """The first day with a file whose latest run did not end well, other than the days ``besides``.
+
+    A file that a stream has set aside holds nothing up, so streams' runs do not count.
+    """
+    runs = store.runs.read().dropna(subset=list(FILE)).where("batch_id IS NULL")
+    runs = runs.where(~is_on("raw_day", besides)).select(*FILE, "id", "status")
+    unfinished = latest(runs, list(FILE), ["id"]).where(F.col("status") != "ok")
+    return unfinished.agg(F.min("raw_day")).first()[0]

@@ -8,34 +8,29 @@ running a finished one again changes nothing.
 import logging
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import datetime
 from enum import Enum
-from functools import reduce
-from operator import or_
+from functools import partial, reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.feeds import BULLETIN, STATIONS, Feed
-from forecourt.functions.dates import is_on, month_of
 from forecourt.operators import bulletin, stations
-from forecourt.operators.merge import KEEP, UPDATE, fill_ids, greatest_id, merge
-from forecourt.schemas import FILE
+from forecourt.operators.merge import INSERT, UPDATE, changes, fill_ids, greatest_id, task_row
+from forecourt.schemas import FETCH, FILE
 from forecourt.scratch import job_scratch, materialize
+from forecourt.sources.fetches import with_fetch_ids
 from forecourt.sources.parquet_table import NULL_PARTITION
-from forecourt.sources.store import PriceStore
+from forecourt.sources.store import PriceStore, filed_products, filed_snapshots
 
 log = logging.getLogger(__name__)
 
 PRODUCT_KEY = ["source_id", "external_id"]
 SNAPSHOT_KEY = ["product_id", "collected_at"]
-EPOCH_DAY_NO = date(1970, 1, 1).toordinal()
-DAY_BITS = date.max.toordinal().bit_length()
 
 SourceIds = Mapping[str, int]
-# Distinct dates by source id. The calendar keeps this short at any data size.
-SourceDates = Mapping[int, Sequence[date]]
 
 
 class Step(Enum):
@@ -44,7 +39,7 @@ class Step(Enum):
     REJECTS = "quarantined bad records"
     SOURCES = "registered sources"
     PRODUCTS = "upserted products"
-    CORRECTED_PRICES = "rewrote any months with corrected prices"
+    CORRECTED_PRICES = "rewrote any partitions with corrected prices"
     NEW_PRICES = "appended the remaining new prices"
 
 
@@ -62,13 +57,13 @@ class Updates:
 
     @classmethod
     def from_records(cls, records: DataFrame) -> "Updates":
-        dates = records.select(F.col("raw_day").alias("collected_at"))
+        dates = records.select("file_name", F.col("raw_day").alias("collected_at"))
         products, prices = stations.product_updates(records), stations.price_updates(records)
         return cls(STATIONS, products, prices, dates)
 
     @classmethod
     def from_statements(cls, stated: DataFrame) -> "Updates":
-        dates = stated.select(F.col("week").alias("collected_at"))
+        dates = stated.select("file_name", F.col("week").alias("collected_at"))
         products, prices = bulletin.product_updates(stated), bulletin.price_updates(stated)
         return cls(BULLETIN, products, prices, dates)
 
@@ -78,7 +73,7 @@ def _stacked(parts: Mapping[Feed, DataFrame], source_ids: SourceIds) -> DataFram
         rows.withColumn("source_id", F.lit(source_ids[feed.name]).cast("bigint"))
         for feed, rows in parts.items()
     )
-    return reduce(DataFrame.unionByName, tagged)
+    return with_fetch_ids(reduce(DataFrame.unionByName, tagged))
 
 
 def _products_of(store: PriceStore, updates: Sequence[Updates], source_ids: SourceIds) -> DataFrame:
@@ -111,87 +106,69 @@ def upsert_products(
 ) -> None:
     """Add new products and overwrite title and attributes of known ones.
 
-    New ids also avoid those that orphaned snapshots point to, or a new product would adopt them.
+    Only the buckets in which something changes are rewritten, and only new products are numbered.
+    Their ids also avoid those that orphaned snapshots point to, or a new product would adopt them.
     """
     store.products.recover()
     incoming = _stacked({update.feed: update.products for update in updates}, source_ids)
-    incoming = incoming.withColumns(
-        {"id": F.lit(None), "url": F.lit(None), "first_seen_at": F.lit(loaded_at)}
-    )
-    merged = merge(
-        _products_of(store, updates, source_ids),
-        incoming,
-        PRODUCT_KEY,
-        version=list(FILE),
-        fixed=["id", "category", "url", "first_seen_at"],
-    )
-    last_id = greatest_id(
-        store.products.read().select("id"),
-        store.snapshots.read_partitions([f"source_id={NULL_PARTITION}"]).select("product_id"),
-        store.orphan_snapshots.read().select("product_id"),
-    )
-    store.products.rewrite_partitions(fill_ids(merged, PRODUCT_KEY, after=last_id))
-
-
-def _snapshot_id() -> Column:
-    """Product and date packed into one number, so that no load scans for the greatest id.
-
-    It is negative to stay apart from imported ids, which come from a sequence.
-    """
-    day_no = F.unix_date("collected_at") + EPOCH_DAY_NO
-    return F.bitwise_not(F.shiftleft("product_id", DAY_BITS).bitwiseOR(day_no))
-
-
-def _dates_by_source(rows: DataFrame, column: str) -> SourceDates:
-    return dict(rows.groupBy("source_id").agg(F.collect_set(column)).collect())
-
-
-def _is_among(column: str, dates: SourceDates) -> Column:
-    per_source = ((F.col("source_id") == key) & is_on(column, days) for key, days in dates.items())
-    return reduce(or_, per_source, F.lit(False))
-
-
-def _stored_months(store: PriceStore, dates: SourceDates) -> DataFrame:
-    """The stored snapshots of the months in which some sources' dates lie."""
-    return store.snapshots.read_partitions(
-        {f"source_id={key}/month={day.replace(day=1)}" for key in dates for day in dates[key]}
+    incoming = materialize(filed_products(incoming))
+    defaults = {"id": F.lit(None), "url": F.lit(None), "first_seen_at": F.lit(loaded_at)}
+    changed = materialize(
+        changes(
+            store.products.read_partitions(store.products.partitions_of(incoming)),
+            incoming.withColumns(defaults),
+            PRODUCT_KEY,
+            version=list(FETCH),
+            fixed=["id", "category", "url", "first_seen_at"],
+        )
     )
+    if touched := store.products.partitions_of(changed):
+        last_id = greatest_id(
+            store.products.read().select("id"),
+            store.snapshots.read_partitions([f"source_id={NULL_PARTITION}"]).select("product_id"),
+            store.orphan_snapshots.read().select("product_id"),
+        )
+        is_new = F.col("action") == INSERT
+        numbered = fill_ids(changed.where(is_new), PRODUCT_KEY, after=last_id)
+        store.products.upsert(changed.where(~is_new).unionByName(numbered), PRODUCT_KEY, touched)
 
 
 def _snapshot_changes(
     store: PriceStore, updates: Sequence[Updates], source_ids: SourceIds
 ) -> DataFrame:
-    """The snapshots to insert or update. Only stored rows of the incoming dates are shuffled."""
-    month = month_of("collected_at")
-    dated = _stacked({update.feed: update.dates for update in updates}, source_ids)
-    dates = _dates_by_source(dated, "collected_at")
-    stored = _stored_months(store, dates).where(_is_among("collected_at", dates))
+    """The snapshots to insert or update. Only the partitions of the incoming dates are read."""
+    filed = partial(filed_snapshots, station_source_id=F.lit(source_ids.get(STATIONS.name)))
+    dated = filed(_stacked({update.feed: update.dates for update in updates}, source_ids))
+    stored = store.snapshots.read_partitions(store.snapshots.partitions_of(dated))
     product_ids = _products_of(store, updates, source_ids).select(
         *PRODUCT_KEY, F.col("id").alias("product_id")
     )
     incoming = (
-        _stacked({update.feed: update.prices for update in updates}, source_ids)
+        filed(_stacked({update.feed: update.prices for update in updates}, source_ids))
         .join(product_ids, PRODUCT_KEY)
-        .withColumns({"id": _snapshot_id(), "is_available": F.lit(True), "month": month})
+        .withColumns({"id": F.lit(None), "is_available": F.lit(True)})
     )
-    merged = merge(stored, incoming, SNAPSHOT_KEY, version=list(FILE), fixed=["id", "is_available"])
-    return materialize(merged.where(F.col("action") != KEEP))
+    changed = changes(stored, incoming, SNAPSHOT_KEY, list(FETCH), fixed=["id", "is_available"])
+    return materialize(changed.withColumn("place", task_row()))
 
 
 def _snapshot_steps(
     store: PriceStore, updates: Sequence[Updates], source_ids: SourceIds
 ) -> Iterator[Step]:
-    """Rewrite only the months in which a stored row is superseded; a new day is just appended."""
-    store.snapshots.recover()
-    changes = _snapshot_changes(store, updates, source_ids)
-    corrected = _dates_by_source(changes.where(F.col("action") == UPDATE), "month")
-    in_corrected_month = _is_among("month", corrected)
-    if corrected:
-        replacing = changes.where(in_corrected_month).drop("action")
-        kept = _stored_months(store, corrected).join(replacing, SNAPSHOT_KEY, "left_anti")
-        store.snapshots.rewrite_partitions(kept.unionByName(replacing))
+    """Rewrite only the partitions in which a stored row is superseded, and append the rest."""
+    snapshots = store.snapshots
+    snapshots.recover()
+    changed = _snapshot_changes(store, updates, source_ids)
+    corrected, tasks, rows = changed.agg(
+        F.collect_set(F.when(F.col("action") == UPDATE, snapshots.partition())),
+        *(F.zeroifnull(F.max(f"place.{name}") + 1) for name in ("task", "row")),
+    ).first()
+    new_id = snapshots.reserve_ids(tasks * rows) + F.col("place.row") * tasks + F.col("place.task")
+    changed = changed.withColumn("id", F.coalesce("id", new_id))
+    is_corrected = snapshots.partition().isin(corrected)
+    snapshots.upsert(changed.where(is_corrected), SNAPSHOT_KEY, corrected)
     yield Step.CORRECTED_PRICES
-    store.snapshots.append(changes.where(~in_corrected_month))
+    snapshots.append(changed.where(~is_corrected))
     yield Step.NEW_PRICES
 
 

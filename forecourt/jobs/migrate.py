@@ -8,23 +8,23 @@ from pyspark.sql import functions as F
 
 from forecourt import schemas
 from forecourt.concurrency import side_by_side
-from forecourt.functions.dates import month_of
-from forecourt.operators.prices import with_source_name
-from forecourt.sources.store import PriceStore
+from forecourt.feeds import STATIONS
+from forecourt.operators.prices import source_id_of, with_source_name
+from forecourt.sources.store import PriceStore, filed_products, filed_snapshots
 from forecourt.sources.tables import Tables
 
 Import = Callable[[PriceStore, Tables], None]
 
 
 def _from_no_file(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({name: F.lit(None).cast(dtype) for name, dtype in schemas.FILE.items()})
+    return rows.withColumns(dict.fromkeys(schemas.FETCH, F.lit(None)))
 
 
-def _placed(snapshots: DataFrame, products: DataFrame, how: str) -> DataFrame:
-    """Snapshots with the source and month that they are filed under."""
+def _placed(tables: Tables, products: DataFrame, how: str) -> DataFrame:
+    """Snapshots with the source and dates that they are filed under."""
     owners = products.select(F.col("id").alias("product_id"), "source_id")
-    placed = snapshots.select(*schemas.SNAPSHOTS).join(owners, "product_id", how)
-    return _from_no_file(placed).withColumn("month", month_of("collected_at"))
+    owned = tables.snapshots.select(*schemas.SNAPSHOTS).join(owners, "product_id", how)
+    return filed_snapshots(_from_no_file(owned), source_id_of(tables, STATIONS))
 
 
 def import_sources(store: PriceStore, tables: Tables) -> None:
@@ -32,7 +32,7 @@ def import_sources(store: PriceStore, tables: Tables) -> None:
 
 
 def import_products(store: PriceStore, tables: Tables) -> None:
-    store.products.replace_partitions(_from_no_file(tables.products))
+    store.products.replace_partitions(filed_products(_from_no_file(tables.products)))
 
 
 def import_runs(store: PriceStore, tables: Tables) -> None:
@@ -42,7 +42,7 @@ def import_runs(store: PriceStore, tables: Tables) -> None:
 
 def import_snapshots(store: PriceStore, tables: Tables) -> None:
     """Divide the snapshots by source and month. Those without a product go under a null source."""
-    store.snapshots.replace_partitions(_placed(tables.snapshots, tables.products, "left"))
+    store.snapshots.replace_partitions(_placed(tables, tables.products, "left"))
 
 
 def import_matched_snapshots(store: PriceStore, tables: Tables) -> None:
@@ -52,7 +52,7 @@ def import_matched_snapshots(store: PriceStore, tables: Tables) -> None:
     orphans = tables.snapshots.join(known, "product_id", "left_anti")
     side_by_side(
         store.spark,
-        lambda: store.snapshots.replace_partitions(_placed(tables.snapshots, products, "inner")),
+        lambda: store.snapshots.replace_partitions(_placed(tables, products, "inner")),
         lambda: store.orphan_snapshots.append_missing(orphans, ["id"]),
     )
 

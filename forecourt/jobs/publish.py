@@ -6,14 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.money import mean_price
+from forecourt.jobs.catalog import BENCHMARK, HISTORY, SPREAD, serve_marts
 from forecourt.operators import health, marts
-from forecourt.operators.prices import bulletin_prices, station_dates, station_prices
+from forecourt.operators.prices import (
+    bulletin_prices,
+    station_days,
+    station_prices,
+    station_prices_on,
+)
 from forecourt.operators.stations import FUELS
 from forecourt.schemas import PRICE_TOTAL
 from forecourt.sources.store import PriceStore
 from forecourt.sources.tables import Tables
 
-HISTORY, SPREAD, BENCHMARK = "mart_price_history", "mart_regional_spread", "mart_spain_vs_eu"
 DATE_AND_PRICE_COLUMNS = {
     HISTORY: ("price_date", "price_eur"),
     SPREAD: ("price_date", "avg_price_eur"),
@@ -24,7 +29,8 @@ DATE_AND_PRICE_COLUMNS = {
 def publish_marts(tables: Tables) -> None:
     """Create or replace the marts as views in this session.
 
-    A view holds no data but does hold the list of files, so publish again after each load.
+    This suits any folder of tables. Such a view holds the list of files, so it does not see later
+    loads; ``catalog.serve_marts`` publishes a store's marts for good.
     """
     daily, weekly = station_prices(tables), bulletin_prices(tables)
     marts.price_history(daily, weekly).createOrReplaceTempView(HISTORY)
@@ -32,14 +38,15 @@ def publish_marts(tables: Tables) -> None:
     marts.country_benchmark(weekly).createOrReplaceTempView(BENCHMARK)
 
 
-def mart_summary(spark: SparkSession) -> DataFrame:
+def mart_summary(spark: SparkSession, database: str | None = None) -> DataFrame:
     """Rows, date range and a price checksum per published mart and fuel, queried by name."""
+    prefix = f"{database}." if database else ""
     summaries = (
         f"""
         SELECT '{mart}' AS mart, category, count(*) AS n_rows,
                min({day}) AS first_date, max({day}) AS last_date,
                CAST(sum({price}) AS {PRICE_TOTAL}) AS price_sum
-        FROM {mart}
+        FROM {prefix}{mart}
         GROUP BY category
         """
         for mart, (day, price) in DATE_AND_PRICE_COLUMNS.items()
@@ -49,9 +56,9 @@ def mart_summary(spark: SparkSession) -> DataFrame:
 
 def status_figures(tables: Tables, day: date, as_of: datetime) -> DataFrame:
     """The one row of figures to publish for ``day``. Only the newest prices are averaged."""
-    days = [day for (day,) in station_dates(tables).distinct().collect()]
+    days = station_days(tables)
     price_date = max(days, default=None)
-    newest = station_prices(tables).where(F.col("collected_at") == F.lit(price_date))
+    newest = station_prices_on(tables, price_date)
     means = (
         mean_price(F.when(F.col("category") == fuel, F.col("price_eur"))).alias(fuel)
         for fuel in FUELS
@@ -69,7 +76,6 @@ def status_figures(tables: Tables, day: date, as_of: datetime) -> DataFrame:
 
 
 def publish(store: PriceStore, day: date, as_of: datetime) -> None:
-    """Refresh the marts on the store as it is now, and write its figures as the day's status."""
-    tables = store.tables()
-    publish_marts(tables)
-    store.status.replace_partitions(status_figures(tables, day, as_of))
+    """Serve the store's marts from the catalog, and write its figures as the day's status."""
+    serve_marts(store.spark, str(store.root))
+    store.status.replace_partitions(status_figures(store.tables(), day, as_of))

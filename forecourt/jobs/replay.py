@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.jobs.delivery import Delivery, attempted_files
-from forecourt.jobs.journal import journal_runs
+from forecourt.jobs.journal import journalled, new_runs
 from forecourt.jobs.load import register_sources, run_steps, upsert_steps
 from forecourt.paths import ClusterPath
+from forecourt.scratch import job_scratch
 from forecourt.sources.landing import read_landing
 from forecourt.sources.store import PriceStore
 
@@ -29,15 +30,14 @@ def load_delivery(store: PriceStore, delivery: Delivery) -> LoadOutcome:
     """Load and journal the days before the first one with a bad file, all in one pass.
 
     A delivery is validated before anything is written, so a day loads for both feeds or for
-    neither. The files that stop the load are journalled as failed.
+    neither. The files that stop the load are journalled as failed, and so are all if a write fails.
     """
-    started_at = datetime.now(UTC)
     stop = delivery.first_bad_day
-    source_ids = register_sources(store, delivery.feeds)
-    if updates := delivery.before_first_bad_day().updates():
-        run_steps(upsert_steps(store, updates, source_ids, started_at))
     attempted = attempted_files(delivery.audit) if stop else delivery.audit
-    journal_runs(store, attempted, source_ids, started_at)
+    source_ids = register_sources(store, delivery.feeds)
+    with job_scratch(store.spark), journalled(store, new_runs(store, attempted, source_ids)):
+        if updates := delivery.before_first_bad_day().updates():
+            run_steps(upsert_steps(store, updates, source_ids, datetime.now(UTC)))
     stopping = delivery.bad_files().where(F.col("raw_day") == F.lit(stop))
     if stop:
         n_files, first = stopping.agg(F.count("*"), F.min("file_name")).first()

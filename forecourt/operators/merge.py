@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 INSERT, UPDATE, KEEP = "insert", "update", "keep"
 ID_LANES = 4096
+ROW_BITS = 33
 
 
 def _fields(row: str, names: Sequence[str]) -> str:
@@ -46,6 +47,17 @@ def merge(
     )
 
 
+def changes(
+    stored: DataFrame,
+    incoming: DataFrame,
+    key: Sequence[str],
+    version: Sequence[str] = (),
+    fixed: Sequence[str] = (),
+) -> DataFrame:
+    """Only the rows that ``merge`` would insert or update."""
+    return merge(stored, incoming, key, version, fixed).where(F.col("action") != KEEP)
+
+
 def fill_ids(rows: DataFrame, key: Sequence[str], after: Column) -> DataFrame:
     """Give each row with a null ``id`` a distinct one greater than ``after``.
 
@@ -69,6 +81,12 @@ def rising_ids(rows: DataFrame, order: Sequence[Column | str], after: Column) ->
     return rows.orderBy(*order).withColumn("id", after + 1 + F.monotonically_increasing_id())
 
 
+def task_row() -> Column:
+    """A row's ``task`` and its ``row`` number there. They are stable once they are written out."""
+    row = F.monotonically_increasing_id() % (1 << ROW_BITS)
+    return F.struct(F.spark_partition_id().alias("task"), row.alias("row"))
+
+
 def greatest_id(*ids: DataFrame) -> Column:
     """The greatest value in several one-column tables, and at least 0."""
     stacked = ids[0].toDF("id")

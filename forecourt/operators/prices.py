@@ -4,9 +4,10 @@ Prices carry their product's current attributes, so a rebrand moves a station's
 the new brand. Snapshots without a product, and products without a source, drop out.
 """
 
+from collections.abc import Iterator
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt import schemas
@@ -24,9 +25,12 @@ def with_source_name(rows: DataFrame, sources: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(one_row_per_feed), "source_id")
 
 
+def source_id_of(tables: Tables, feed: Feed) -> Column:
+    return tables.sources.where(F.col("name") == feed.name).select("id").scalar()
+
+
 def _of_feed(rows: DataFrame, tables: Tables, feed: Feed) -> DataFrame:
-    source_id = tables.sources.where(F.col("name") == feed.name).select("id").scalar()
-    return rows.where(F.col("source_id") == source_id)
+    return rows.where(F.col("source_id") == source_id_of(tables, feed))
 
 
 def _products(tables: Tables, feed: Feed, attrs: schemas.Columns) -> DataFrame:
@@ -38,15 +42,22 @@ def _products(tables: Tables, feed: Feed, attrs: schemas.Columns) -> DataFrame:
     )
 
 
-def _is_divided_by_source(tables: Tables) -> bool:
-    return "source_id" in tables.snapshots.columns
+def _is_store(tables: Tables) -> bool:
+    """Whether the snapshots are divided by source, month and period, as a store's are."""
+    return "period" in tables.snapshots.columns
 
 
-def _snapshots(tables: Tables, feed: Feed) -> DataFrame:
-    """The snapshots, from the feed's partitions alone where they are divided by source."""
+def _snapshots(tables: Tables, feed: Feed, day: date | None = None) -> DataFrame:
+    """The snapshots, or one day's. Of a store, only the partitions that can hold them are read."""
     snapshots = tables.snapshots
-    if _is_divided_by_source(tables):
+    if day:
+        snapshots = snapshots.where(F.col("collected_at") == day)
+    if _is_store(tables):
         snapshots = _of_feed(snapshots, tables, feed)
+        if day:
+            month = day.replace(day=1)
+            period = day if feed == STATIONS else month
+            snapshots = snapshots.where((F.col("month") == month) & (F.col("period") == period))
     return snapshots.select(*schemas.SNAPSHOTS).drop("id")
 
 
@@ -95,17 +106,35 @@ def labelled_prices(tables: Tables) -> DataFrame:
 
 def station_dates(tables: Tables) -> DataFrame:
     """``collected_at`` of every station price. Snapshots divided by source need no join for it."""
-    if _is_divided_by_source(tables):
+    if _is_store(tables):
         return _snapshots(tables, STATIONS).select("collected_at")
     return station_prices(tables).select("collected_at")
 
 
+def _stored_station_days(tables: Tables) -> Iterator[date]:
+    """A store's station days, newest first, from the names of its partitions alone."""
+    for (source_id,) in tables.sources.where(F.col("name") == STATIONS.name).select("id").collect():
+        source = tables.path("price_snapshots") / f"source_id={source_id}"
+        for month in reversed(source.folder_names()):
+            for period in reversed((source / month).folder_names()):
+                yield date.fromisoformat(period.removeprefix("period="))
+
+
+def station_days(tables: Tables) -> list[date]:
+    """The dates with a station price. A store answers without reading any snapshot."""
+    if _is_store(tables):
+        return list(_stored_station_days(tables))
+    return [day for (day,) in station_dates(tables).distinct().collect()]
+
+
 def newest_station_day(tables: Tables) -> date | None:
     """The newest date with a station price, or None if there is none.
 
-    It is nearly always among the last dates of the table, so those are tried first and the whole
-    history is joined only when the station feed has fallen silent.
+    A store answers from its newest month's folder. In a plain export the date is nearly always
+    among the last, so the whole history is joined only if the station feed has fallen silent.
     """
+    if _is_store(tables):
+        return next(_stored_station_days(tables), None)
     dates = station_dates(tables)
     recent = tables.snapshots.agg(F.date_sub(F.max("collected_at"), RECENT_DAYS)).scalar()
     for candidates in (dates.where(F.col("collected_at") >= recent), dates):
@@ -114,6 +143,12 @@ def newest_station_day(tables: Tables) -> date | None:
     return None
 
 
+def station_prices_on(tables: Tables, day: date | None) -> DataFrame:
+    """The station prices of one day; none if there is no such day."""
+    prices = _snapshots(tables, STATIONS, day).join(station_products(tables), "product_id")
+    return prices if day else prices.limit(0)
+
+
 def newest_station_prices(tables: Tables) -> DataFrame:
     """The station prices of the newest collected day, taken over all fuels."""
-    return station_prices(tables).where(F.col("collected_at") == F.lit(newest_station_day(tables)))
+    return station_prices_on(tables, newest_station_day(tables))

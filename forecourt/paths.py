@@ -34,22 +34,16 @@ class ClusterPath:
         """The absolute address, with the scheme of the default file system if it had none."""
         return self._file_system.makeQualified(self._path).toUri().toASCIIString()
 
+    def qualified(self) -> str:
+        """The same address as Spark's readers take it, without escapes."""
+        return self._file_system.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
-    def file_size(self) -> int | None:
-        """The size in bytes of a single file; None for a folder."""
-        status = self._file_system.getFileStatus(self._path)
-        return status.getLen() if status.isFile() else None
-
-    def row_group_count(self) -> int:
-        """The number of row groups in a single Parquet file, from its footer."""
-        reader = getattr(self.spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
-        return reader.readFooter(self._file_system.getConf(), self._path).getBlocks().size()
-
     def folder_names(self) -> list[str]:
-        """The folders directly inside this one, in order of name."""
-        entries = self._file_system.listStatus(self._path)
+        """The folders directly inside this one, in order of name; none if it does not exist."""
+        entries = self._file_system.listStatus(self._path) if self.exists() else []
         return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
     def make_folder(self) -> None:
@@ -59,6 +53,7 @@ class ClusterPath:
         self._file_system.createNewFile(self._path)
 
     def rename(self, target: "ClusterPath") -> None:
+        self._file_system.mkdirs(target._path.getParent())
         if not self._file_system.rename(self._path, target._path):
             raise OSError(f"could not rename {self} to {target}")
 

@@ -2,19 +2,21 @@
 
 import logging
 from collections.abc import Sequence
+from contextlib import suppress
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.feeds import FEEDS
 from forecourt.functions.money import price_total
-from forecourt.jobs import archive, daily, journal, load, migrate, replay
-from forecourt.jobs.delivery import attempted_files, audit_files
-from forecourt.operators import bulletin, prices
+from forecourt.jobs import archive, catalog, daily, journal, load, migrate, publish, replay
+from forecourt.jobs.delivery import Delivery, attempted_files, audit_files
+from forecourt.operators import bulletin, health, prices
 from forecourt.schemas import STATION_ATTRS
 from forecourt.scratch import materialize, scratch_folder
 from forecourt.sources.landing import landed_files, write_landing
+from forecourt.sources.parquet_table import ParquetTable
 from forecourt.sources.store import PriceStore
 from forecourt.sources.tables import Tables
 
@@ -150,13 +152,74 @@ def run_journal(spark: SparkSession, folder: str) -> DataFrame:
     """The runs that loading the landed files adds to the journal, failed ones included."""
     tables = Tables(spark, folder)
     store = _scratch_store(tables, [migrate.import_sources, migrate.import_runs])
-    started_at = datetime.now(UTC)
     audit = materialize(audit_files(landed_files(tables.raw_files)))
     source_ids = load.register_sources(store, FEEDS)
-    journal.journal_runs(store, attempted_files(audit), source_ids, started_at)
+    with journal.journalled(store, journal.new_runs(store, attempted_files(audit), source_ids)):
+        log.info("this rehearsal journals the files without storing their prices")
     return journal.file_runs(store)
 
 
+class _UnwritableTable(ParquetTable):
+    def append(self, rows: DataFrame) -> None:
+        raise _DrillError(f"the write to {self.path} was made to fail")
+
+
+class _DrillError(OSError):
+    """A storage failure that a rehearsal brings about."""
+
+
+def journal_load_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """A drill: the runs and the health flag after a load whose last day fails, and after a retry.
+
+    The days before the first bad file are loaded. In attempt 1, storage fails under the last day's
+    snapshots; attempt 2 loads that day again.
+    """
+    tables = Tables(spark, folder)
+    store = _scratch_store(tables, migrate.ALL_TABLES)
+    delivery = Delivery.decode(landed_files(tables.raw_files)).before_first_bad_day()
+    earlier, last = delivery.on(*delivery.days[:-1]), delivery.on(*delivery.days[-1:])
+
+    def standing() -> Row:
+        flag = health.is_healthy(store.tables(), datetime.now(UTC)).alias("healthy")
+        return store.runs.read().agg(F.max("id").alias("last_id")).select("last_id", flag).first()
+
+    failing = PriceStore(spark, store.root)
+    failing.snapshots = _UnwritableTable(**vars(store.snapshots))
+    replay.load_delivery(store, earlier)
+    with suppress(_DrillError):
+        replay.load_delivery(failing, last)
+    failed = standing()
+    replay.load_delivery(store, last)
+    is_first = F.col("run_id") <= F.lit(failed.last_id)
+    return journal.file_runs(store).select(
+        F.when(is_first, 1).otherwise(2).alias("attempt"),
+        "*",
+        F.when(is_first, failed.healthy).otherwise(standing().healthy).alias("healthy"),
+    )
+
+
+def serve_catalog_marts(spark: SparkSession, folder: str) -> DataFrame:
+    """What other sessions see in the catalog's marts, before and after both feeds are loaded.
+
+    The marts are published once, in a database of their own.
+    """
+    tables = Tables(spark, folder)
+    store = _scratch_store(tables, migrate.PRICE_TABLES)
+    database = store.root.name.replace("-", "_")
+    spark.sql(f"CREATE DATABASE {database} LOCATION {(store.root / 'marts').qualified()!r}")
+    catalog.serve_marts(spark.newSession(), str(store.root), database)
+
+    def seen_by_a_new_session(stage: str) -> DataFrame:
+        summary = publish.mart_summary(spark.newSession(), database)
+        written = materialize(summary.select(F.lit(stage).alias("stage"), "*"))
+        return spark.read.parquet(*written.inputFiles())
+
+    published = seen_by_a_new_session("published")
+    load.load_station_records(store, tables.station_records, LOADED_AT)
+    load.load_bulletin_cells(store, tables.bulletin_cells, LOADED_AT)
+    return published.union(seen_by_a_new_session("loaded"))
+
+
 def daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The outcome and published figures of the daily job, run for each day with landed files."""
     tables = Tables(spark, folder)

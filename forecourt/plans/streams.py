@@ -8,7 +8,7 @@ from forecourt.scratch import scratch_folder
 from forecourt.sources.landing import landed_files
 from forecourt.sources.tables import Tables
 from forecourt.streaming.backfill import backfill, backfill_files
-from forecourt.streaming.ingest import Ingest
+from forecourt.streaming.ingest import FetchIngest, Ingest
 from forecourt.streaming.monitors import ArrivalMonitor, LoadSessions
 from forecourt.streaming.prices import (
     DailyAverages,
@@ -31,6 +31,12 @@ def incremental_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return labelled_prices(ingest.store.tables())
 
 
+def stream_refetched_files(spark: SparkSession, folder: str) -> DataFrame:
+    """All prices of a store fed every fetch, even of a name seen before, with the winning fetch."""
+    stream = FetchIngest(spark, *_inbox_and_state(spark))
+    return backfill(stream, Tables(spark, folder).raw_files)
+
+
 def stream_daily_average(spark: SparkSession, folder: str) -> DataFrame:
     """Each province's daily mean prices, kept current through corrections and late files."""
     stream = DailyAverages(spark, *_inbox_and_state(spark))

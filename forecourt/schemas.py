@@ -11,6 +11,8 @@ SHARE = "decimal(14,3)"
 
 # A landed file is named by its day folder and file name; the greater pair is the newer file.
 FILE = {"raw_day": "date", "file_name": "string"}
+# One download of a file. Of two under one name, that with the greater id is the newer.
+FETCH = FILE | {"fetch_id": "bigint"}
 
 SOURCES = {"id": "bigint", "name": "string", "kind": "string", "base_url": "string"}
 

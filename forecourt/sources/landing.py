@@ -5,7 +5,8 @@ modification time stands for both its arrival and its fetch number.
 
 Spark's file sources pass over empty files, but an empty download is a failed delivery that must be
 noticed. Listings therefore come from PyArrow in tasks, which reaches mounted folders, HDFS, S3 and
-GCS; contents are read by Spark itself.
+GCS. Contents are read by Spark itself, but for names with a colon, which Hadoop cannot open. When
+files are laid out, ``:`` is therefore written as ``%3A``, and ``%`` as ``%25``.
 """
 
 import re
@@ -22,7 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from forecourt.feeds import FEEDS, source_of
 from forecourt.paths import ClusterPath
-from forecourt.schemas import FILE, ddl
+from forecourt.schemas import FILE, RAW_FILES, ddl
 from forecourt.scratch import materialize
 from forecourt.workers import ship_with_tasks
 
@@ -30,8 +31,9 @@ ship_with_tasks(__name__)
 
 BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 LISTING = pa.schema(
-    {"raw_day": pa.date32(), "file_name": pa.string(), "n_bytes": pa.int64(), "millis": pa.int64()}
+    {"raw_day": pa.date32(), "on_disk": pa.string(), "n_bytes": pa.int64(), "millis": pa.int64()}
 )
+LANDED = (*RAW_FILES, "source")
 NO_AGE_LIMIT = "36500d"
 
 
@@ -87,7 +89,8 @@ def _write_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
             unfinished = f"{folder}/.{uuid4().hex}.part"
             with system.open_output_stream(unfinished, compression=None) as stream:
                 stream.write(content.as_buffer())
-            system.move(unfinished, f"{folder}/{name.as_py()}")
+            escaped = name.as_py().replace("%", "%25").replace(":", "%3A")
+            system.move(unfinished, f"{folder}/{escaped}")
         yield batch.select([0, 1])
 
 
@@ -116,31 +119,49 @@ def _list_folders(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
             yield pa.RecordBatch.from_pylist(listing, LISTING)
 
 
+def _described(files: DataFrame) -> DataFrame:
+    """Add what follows from a file's name ``on_disk`` and its modification time in ``millis``."""
+    name = F.expr("replace(replace(on_disk, '%3A', ':'), '%25', '%')")
+    arrival = {"fetch_id": F.col("millis"), "landed_at": F.timestamp_millis("millis")}
+    return files.withColumns({"file_name": name, **arrival})
+
+
 def list_landing(root: ClusterPath, days: Sequence[date]) -> DataFrame:
     """The feed files in some day folders with their ``n_bytes``. No content is read."""
     folders = root.spark.createDataFrame(pa.table({"raw_day": pa.array(days, pa.date32())}))
     listed = folders.mapInArrow(partial(_list_folders, root.uri()), from_arrow_schema(LISTING))
-    return feed_files(listed)
+    return feed_files(_described(listed))
+
+
+def _read_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    system, root = _file_system(uri)
+    for batch in batches:
+        for row, file in enumerate(batch.to_pylist()):
+            with system.open_input_file(f"{root}/{file['raw_day']}/{file['on_disk']}") as opened:
+                yield batch.slice(row, 1).append_column("content", pa.array([opened.read()]))
 
 
-def _arrival(modified_millis: Column) -> tuple[Column, Column]:
-    return modified_millis.alias("fetch_id"), F.timestamp_millis(modified_millis).alias("landed_at")
+def read_listed(root: ClusterPath, listed: DataFrame) -> DataFrame:
+    """The landed files for some rows of ``list_landing``."""
+    names = listed.select("raw_day", "on_disk", "millis", "source")
+    schema = f"{names.schema.toDDL()}, content binary"
+    return _described(names.mapInArrow(partial(_read_files, root.uri()), schema)).select(*LANDED)
 
 
-def empty_files(root: ClusterPath, days: Sequence[date]) -> DataFrame:
-    """The landed files that Spark's file sources do not return."""
-    empty = list_landing(root, days).where(F.col("n_bytes") == 0)
-    return empty.select(*FILE, "source", *_arrival(F.col("millis")), F.lit(b"").alias("content"))
+def is_beyond_spark() -> Column:
+    """Whether a listed file is one that Spark's file sources do not return."""
+    return (F.col("n_bytes") == 0) | F.col("on_disk").contains(":")
 
 
 def _named_by_path(binary_files: DataFrame) -> DataFrame:
     steps = F.split("path", "/")
-    return binary_files.select(
+    files = binary_files.where(~F.col("_metadata.file_name").contains(":")).select(
         F.to_date(F.element_at(steps, -2), "yyyy-MM-dd").alias("raw_day"),
-        F.element_at(steps, -1).alias("file_name"),
-        *_arrival(F.unix_millis("modificationTime")),
+        F.element_at(steps, -1).alias("on_disk"),
+        F.unix_millis("modificationTime").alias("millis"),
         "content",
     )
+    return _described(files).select(*RAW_FILES)
 
 
 def read_landing(root: ClusterPath, days: Sequence[date] | None = None) -> DataFrame:
@@ -153,7 +174,7 @@ def read_landing(root: ClusterPath, days: Sequence[date] | None = None) -> DataF
         raise FileNotFoundError(f"{root} has no folder for {min(missing)}")
     days = present if days is None else sorted(set(days))
     folders = [str(root / day.isoformat()) for day in days]
-    parts = [empty_files(root, days)]
+    parts = [read_listed(root, list_landing(root, days).where(is_beyond_spark()))]
     for feed in FEEDS if folders else ():
         reader = root.spark.read.format("binaryFile").option("pathGlobFilter", feed.file_glob)
         parts.append(_named_by_path(reader.load(folders)).withColumn("source", F.lit(feed.name)))
@@ -161,7 +182,7 @@ def read_landing(root: ClusterPath, days: Sequence[date] | None = None) -> DataF
 
 
 def stream_landing(root: ClusterPath) -> DataFrame:
-    """The non-empty landed files as a stream that yields each path once, however old it is."""
+    """The landed files that Spark can read, as a stream that yields each path once, however old."""
     globs = ",".join(feed.file_glob for feed in FEEDS)
     reader = (
         root.spark.readStream.format("binaryFile")

@@ -1,7 +1,7 @@
 """Writing to a partitioned Parquet table so that a failed job can simply be run again."""
 
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Iterable, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +10,14 @@ from forecourt.paths import ClusterPath
 from forecourt.schemas import Columns, ddl
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-STAGING = "_staging"
+STAGING, REPLACED, LAST_ID = "_staging", "_replaced", "_last_id"
 PENDING, PUBLISHED = "_PENDING", "_PUBLISHED"
+KEY_BUCKETS = 16
+
+
+def key_bucket(*key: str) -> Column:
+    """A partition by key, so that an upsert rewrites only the buckets that it changes."""
+    return F.pmod(F.xxhash64(*key), F.lit(KEY_BUCKETS)).cast("int")
 
 
 def no_rows(spark: SparkSession, columns: Columns) -> DataFrame:
@@ -25,7 +31,7 @@ class ParquetTable:
     """A table with one writer at a time. It has no rows until it is first written.
 
     A partition is named by its folder, such as ``source_id=1/month=2026-01-01``. Partition columns
-    hold dates, sources or fuels, so a list of partitions is short however many rows there are.
+    hold dates, sources or buckets, so a list of partitions is short however many rows there are.
     """
 
     path: ClusterPath
@@ -64,30 +70,57 @@ class ParquetTable:
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall in, when ``rows`` can be computed again."""
+        self._require_partitions()
         self._write(self._clustered(rows), "overwrite")
 
     def rewrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall in, when ``rows`` derive from these.
 
-        Spark drops a partition just before it moves the new one in, and a crash in between would
-        lose the only copy. So the rows are staged first, where ``recover`` can find them.
+        The new files are written once, to a staging folder where ``recover`` can find them, and
+        are then moved in. The partitions that they replace are kept under ``_replaced``.
         """
+        self._require_partitions()
         staged = (self.path / STAGING).new_subfolder("rows")
-        self._clustered(rows).write.mode("append").parquet(str(staged))
+        replace(self, path=staged).append(rows)
         (staged / PENDING).touch()
         self._publish(staged)
         staged.remove()
 
+    def upsert(self, rows: DataFrame, key: Sequence[str], partitions: Collection[str]) -> None:
+        """Store ``rows``, which fall in ``partitions``, in place of any with the same key."""
+        if partitions:
+            kept = self.read_partitions(partitions).join(rows, list(key), "left_anti")
+            self.rewrite_partitions(kept.unionByName(rows.select(*self.columns)))
+
     def recover(self) -> None:
         """Finish a rewrite that was cut off. Writers call this before they read the table."""
         staging = self.path / STAGING
-        for name in staging.folder_names() if staging.exists() else []:
+        for name in staging.folder_names():
             if (staging / name / PENDING).exists():
                 self._publish(staging / name)
 
+    def reserve_ids(self, count: int) -> int:
+        """The first of ``count`` ids that no row has and that will not be handed out again.
+
+        The last id in use is kept as the name of a folder, so only the first call scans for it.
+        """
+        marks = self.path / LAST_ID
+        if not marks.folder_names():
+            (marks / str(max(self.read().agg(F.max("id")).first()[0] or 0, 0))).make_folder()
+        last = max(map(int, marks.folder_names()))
+        if count:
+            (marks / str(last)).rename(marks / str(last + count))
+        return last + 1
+
     def _publish(self, staged: ClusterPath) -> None:
-        rows = self.path.spark.read.schema(ddl(self.columns)).parquet(str(staged))
-        self._write(rows, "overwrite")
+        partitions = [""]
+        for _ in self.partition_by:
+            below = ((above, (staged / above).folder_names()) for above in partitions)
+            partitions = [f"{above}{name}/" for above, names in below for name in names]
+        for partition in partitions:
+            if (self.path / partition).exists():
+                (self.path / partition).rename(self.path / REPLACED / staged.name / partition)
+            (staged / partition).rename(self.path / partition)
         (staged / PENDING).rename(staged / PUBLISHED)
 
     def _read_folders(self, folders: Iterable[ClusterPath]) -> DataFrame:
@@ -103,9 +136,11 @@ class ParquetTable:
         rows = rows.selectExpr(*typed)
         return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
 
-    def _write(self, rows: DataFrame, mode: str) -> None:
-        if mode == "overwrite" and not self.partition_by:
+    def _require_partitions(self) -> None:
+        if not self.partition_by:
             raise ValueError(f"{self.path} has no partitions to replace")
+
+    def _write(self, rows: DataFrame, mode: str) -> None:
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         writer = rows.write.mode(mode).option("partitionOverwriteMode", "dynamic")

@@ -1,11 +1,13 @@
 """The price store: a folder of Parquet tables that the loads keep current."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from forecourt import schemas
+from forecourt.functions.dates import month_of
 from forecourt.paths import ClusterPath
-from forecourt.schemas import FILE, PRICE
-from forecourt.sources.parquet_table import ParquetTable
+from forecourt.schemas import FETCH, FILE, PRICE
+from forecourt.sources.parquet_table import ParquetTable, key_bucket
 from forecourt.sources.tables import Tables
 
 STATUS = {
@@ -20,19 +22,32 @@ STATUS = {
     "g98": PRICE,
     "diesel": PRICE,
 }
-REJECTED_FILES = FILE | {
+REJECTED_FILES = FETCH | {
     "source": "string",
     "verdict": "string",
     "problem": "string",
     "content": "binary",
 }
+REFETCHES = FILE | {"n_fetches": "bigint", "last_fetch_id": "bigint"}
 WORKBOOK_COUNTERS = FILE | {"items_ok": "bigint", "items_failed": "bigint"}
 
 
+def filed_products(products: DataFrame) -> DataFrame:
+    """Add the partition of each product within its source."""
+    return products.withColumn("bucket", key_bucket("external_id"))
+
+
+def filed_snapshots(snapshots: DataFrame, station_source_id: Column) -> DataFrame:
+    """Add each snapshot's ``month`` and ``period``: the day for stations, otherwise the month."""
+    month, is_daily = month_of("collected_at"), F.col("source_id") == station_source_id
+    period = F.when(is_daily, F.col("collected_at")).otherwise(month)
+    return snapshots.withColumns({"month": month, "period": period})
+
+
 class PriceStore:
     """The tables under one root folder, on storage that all executors can reach.
 
-    Products and snapshots record the file that last set them, so that an older file arriving late
+    Products and snapshots record the fetch that last set them, so that an older file arriving late
     cannot undo a newer one. Imported rows have no such file and yield to any load.
     """
 
@@ -40,14 +55,20 @@ class PriceStore:
         self.spark = spark
         self.root = ClusterPath(spark, str(root))
         self.sources = self._table("sources", schemas.SOURCES)
-        self.products = self._table("products", schemas.PRODUCTS | FILE, partition_by=["source_id"])
+        self.products = self._table(
+            "products",
+            schemas.PRODUCTS | FETCH | {"bucket": "int"},
+            partition_by=["source_id", "bucket"],
+        )
         self.snapshots = self._table(
             "price_snapshots",
-            schemas.SNAPSHOTS | FILE | {"source_id": "bigint", "month": "date"},
-            partition_by=["source_id", "month"],
+            schemas.SNAPSHOTS | FETCH | {"source_id": "bigint", "month": "date", "period": "date"},
+            partition_by=["source_id", "month", "period"],
             sort_by=["collected_at"],
         )
-        self.runs = self._table("runs", schemas.RUNS | FILE | {"batch_id": "bigint"})
+        self.runs = self._table(
+            "runs", schemas.RUNS | FETCH | {"batch_id": "bigint"}, partition_by=["raw_day"]
+        )
         self.archive = self._table(
             "archive",
             schemas.RAW_FILES | {"source": "string"},
@@ -56,6 +77,7 @@ class PriceStore:
         self.status = self._table("status", STATUS, partition_by=["raw_day"])
         self.rejected_records = self._table("rejected_records", schemas.STATION_RECORDS)
         self.rejected_files = self._table("rejected_files", REJECTED_FILES)
+        self.refetched_files = self._table("refetched_files", REFETCHES, partition_by=["raw_day"])
         self.workbook_counters = self._table("workbook_counters", WORKBOOK_COUNTERS)
         self.orphan_snapshots = self._table("orphan_snapshots", schemas.SNAPSHOTS)
 

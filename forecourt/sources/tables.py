@@ -1,26 +1,13 @@
 """Reading a folder of input tables."""
 
-from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt import schemas
-from forecourt.concurrency import task_count
 from forecourt.paths import ClusterPath
 from forecourt.schemas import Columns
 
-SMALLEST_SPLIT_BYTES = 4 * 1024**2
-FEW_SPLITS = 2
-
-
-def _hardly_splits(path: ClusterPath) -> bool:
-    """Whether a table is one file with too few bytes or row groups to be shared out."""
-    size = path.file_size()
-    if size is None:
-        return False
-    return size <= FEW_SPLITS * SMALLEST_SPLIT_BYTES or path.row_group_count() <= FEW_SPLITS
-
 
 class Tables:
     """The tables in a folder, each a Parquet file or directory called ``<name>.parquet``.
@@ -50,7 +37,7 @@ class Tables:
 
     @cached_property
     def station_records(self) -> DataFrame:
-        return self._read("station_records", schemas.STATION_RECORDS, ["station_id", "raw_day"])
+        return self._read("station_records", schemas.STATION_RECORDS)
 
     @cached_property
     def bulletin_cells(self) -> DataFrame:
@@ -58,16 +45,14 @@ class Tables:
 
     @cached_property
     def raw_files(self) -> DataFrame:
-        return self._read("raw_files", schemas.RAW_FILES, ["fetch_id"])
+        return self._read("raw_files", schemas.RAW_FILES)
 
     @cached_property
     def bulletin_pages(self) -> DataFrame:
-        return self._read("bulletin_pages", schemas.BULLETIN_PAGES, ["page_id"])
-
-    def _read(self, name: str, columns: Columns, spread_by: Sequence[str] = ()) -> DataFrame:
-        """Open a table. One that is costly to parse is spread if its scan leaves cores idle."""
-        path = self.folder / f"{name}.parquet"
-        rows = self.spark.read.schema(schemas.ddl(columns)).parquet(str(path))
-        if spread_by and _hardly_splits(path):
-            return rows.repartition(task_count(self.spark), *spread_by)
-        return rows
+        return self._read("bulletin_pages", schemas.BULLETIN_PAGES)
+
+    def path(self, name: str) -> ClusterPath:
+        return self.folder / f"{name}.parquet"
+
+    def _read(self, name: str, columns: Columns) -> DataFrame:
+        return self.spark.read.schema(schemas.ddl(columns)).parquet(str(self.path(name)))

@@ -1,51 +1,139 @@
-"""Keeping the price store current from a landing folder."""
+"""Keeping the price store current as files land. A bad file is set aside and holds up no other."""
 
-from datetime import UTC, datetime
+from collections.abc import Sequence
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.jobs.delivery import Delivery
-from forecourt.jobs.journal import journal_runs
-from forecourt.jobs.load import register_sources, run_steps, upsert_steps
-from forecourt.schemas import FILE
-from forecourt.scratch import job_scratch
-from forecourt.sources.landing import empty_files, landing_days, stream_landing
+from forecourt.jobs.delivery import Delivery, is_bad_file
+from forecourt.jobs.journal import day_partitions, journalled, new_runs
+from forecourt.jobs.load import SourceIds, register_sources, run_steps, upsert_steps
+from forecourt.operators.prices import with_source_name
+from forecourt.schemas import FETCH, FILE, RAW_FILES
+from forecourt.scratch import job_scratch, materialize
+from forecourt.sources import landing
 from forecourt.sources.store import PriceStore
-from forecourt.streaming.base import FileStream
+from forecourt.streaming.base import FileStream, TableStream
+
+# The batch id of files that the stream itself cannot see.
+SWEEP = -1
+
+
+def _stream_runs(store: PriceStore, days: Sequence[date]) -> DataFrame:
+    store.runs.recover()
+    return store.runs.read_partitions(day_partitions(days)).where("batch_id IS NOT NULL")
+
+
+def _open_runs(
+    store: PriceStore, delivery: Delivery, source_ids: SourceIds, batch_id: int
+) -> DataFrame:
+    """One run per fetch. A batch that is repeated takes over the runs that it left unfinished."""
+    old = F.struct("id", "status").alias("old")
+    earlier = _stream_runs(store, delivery.days).select(*FETCH, old)
+    outcome = F.when(is_bad_file(), "failed").otherwise("ok")
+    fetches = delivery.audit.distinct().join(earlier, list(FETCH), "left")
+    unsettled = fetches.where(~F.col("old.status").eqNullSafe(outcome))
+    runs = new_runs(store, unsettled, source_ids, batch_id)
+    return runs.withColumn("id", F.coalesce("old.id", "id"))
+
+
+def _list_refetches(store: PriceStore, days: Sequence[date]) -> None:
+    store.refetched_files.replace_partitions(
+        _stream_runs(store, days)
+        .groupBy(*FILE)
+        .agg(F.count("*").alias("n_fetches"), F.max("fetch_id").alias("last_fetch_id"))
+        .where("n_fetches > 1")
+    )
+
+
+def ingest_fetches(store: PriceStore, files: DataFrame, batch_id: int) -> None:
+    """Quarantine the bad fetches, load the others, and journal each once. Safe to repeat.
+
+    Of the journal, only the days of these fetches are read.
+    """
+    with job_scratch(store.spark):
+        delivery = Delivery.decode(files)
+        if not delivery.feeds:
+            return
+        if delivery.first_bad_day:
+            rejected = files.drop("source").join(delivery.bad_files(), list(FETCH))
+            store.rejected_files.append_missing(rejected, list(FETCH))
+        source_ids = register_sources(store, delivery.feeds)
+        with journalled(store, _open_runs(store, delivery, source_ids, batch_id)):
+            updates = delivery.without_bad_files().updates()
+            run_steps(upsert_steps(store, updates, source_ids, datetime.now(UTC)))
+        _list_refetches(store, delivery.days)
 
 
 class Ingest(FileStream):
-    """Load each newly landed file once. A bad file is quarantined whole and holds up no other.
+    """Load each file that lands in a folder once, and again whenever it is fetched anew.
 
-    A path is read only once, so a correction needs a greater file name, or a replay of the folder.
+    Spark's file stream sees neither a rewritten path, nor an empty file, nor a name with a colon.
+    ``sweep`` finds those by comparing listings with the journal. Each batch sweeps its own days,
+    and ``catch_up`` ends with a sweep of all days.
     """
 
-    def __init__(self, spark: SparkSession, landing: str, store_root: str):
+    def __init__(self, spark: SparkSession, landing_root: str, store_root: str):
         self.store = PriceStore(spark, store_root)
-        super().__init__(spark, landing, str(self.store.root / "ingest"))
+        super().__init__(spark, landing_root, str(self.store.root / "ingest"))
 
     def rows(self) -> DataFrame:
-        return stream_landing(self.inbox)
+        return landing.stream_landing(self.inbox)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         with job_scratch(self.spark):
-            self._load(batch, batch_id)
-
-    def _load(self, batch: DataFrame, batch_id: int) -> None:
-        """The journal is written last, so a file that has a run from this stream is done with."""
-        started_at = datetime.now(UTC)
-        done = self.store.runs.read().where(F.col("batch_id").isNotNull()).select(*FILE)
-        empty = empty_files(self.inbox, landing_days(self.inbox))
-        files = empty.join(done, list(FILE), "left_anti").unionByName(batch)
-        delivery = Delivery.decode(files)
-        if not delivery.feeds:
-            return
-        if delivery.first_bad_day:
-            rejected = files.drop("source").join(delivery.bad_files(), list(FILE))
-            self.store.rejected_files.append_missing(rejected, list(FILE))
-        source_ids = register_sources(self.store, delivery.feeds)
-        updates = delivery.without_bad_files().updates()
-        run_steps(upsert_steps(self.store, updates, source_ids, started_at))
-        unjournalled = delivery.audit.join(done, list(FILE), "left_anti")
-        journal_runs(self.store, unjournalled, source_ids, started_at, batch_id)
+            files = materialize(batch)
+            days = [day for (day,) in files.select("raw_day").distinct().collect()]
+            missed = materialize(self._missed(days).join(files, list(FETCH), "left_anti"))
+            files = files.unionByName(landing.read_listed(self.inbox, missed))
+            ingest_fetches(self.store, files, batch_id)
+
+    def catch_up(self) -> None:
+        super().catch_up()
+        self.sweep(landing.landing_days(self.inbox))
+
+    def sweep(self, days: Sequence[date]) -> None:
+        """Load the files of some days that the stream cannot see."""
+        with job_scratch(self.spark):
+            if not (missed := materialize(self._missed(days))).isEmpty():
+                ingest_fetches(self.store, landing.read_listed(self.inbox, missed), SWEEP)
+
+    def _missed(self, days: Sequence[date]) -> DataFrame:
+        runs = _stream_runs(self.store, days)
+        names = runs.select(*FILE, F.lit(True).alias("is_known")).distinct()
+        done = runs.where("status = 'ok'").select(*FETCH)
+        return (
+            landing.list_landing(self.inbox, days)
+            .join(names, list(FILE), "left")
+            .where(landing.is_beyond_spark() | F.col("is_known"))
+            .join(done.union(self.store.rejected_files.read().select(*FETCH)), list(FETCH), "anti")
+        )
+
+
+class FetchIngest(TableStream):
+    """Load a stream of ``raw_files`` rows, each fetch as a file of its own.
+
+    A refetch corrects the prices that it has, and a price that it omits stays.
+    """
+
+    input_columns = RAW_FILES
+
+    def __init__(self, spark: SparkSession, inbox: str, store_root: str):
+        self.store = PriceStore(spark, store_root)
+        super().__init__(spark, inbox, str(self.store.root / "fetch_ingest"))
+
+    def rows(self) -> DataFrame:
+        return landing.feed_files(self.arrivals())
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        ingest_fetches(self.store, batch, batch_id)
+
+    def result(self) -> DataFrame:
+        """Every stored price with the fetch that set it."""
+        products = with_source_name(self.store.products.read(), self.store.sources.read())
+        names = products.select(F.col("id").alias("product_id"), "source", "external_id")
+        prices = self.store.snapshots.read().join(names, "product_id")
+        return prices.select(
+            "source", "external_id", "collected_at", "price_eur", "price_pre_tax_eur", "fetch_id"
+        )

@@ -28,8 +28,9 @@ def stored_prices(store: PriceStore) -> dict:
     return by_key
 
 
-def snapshot_files(store: PriceStore) -> set[Path]:
-    return set(Path(str(store.snapshots.path)).rglob("part-*"))
+def data_files(store: PriceStore) -> set[Path]:
+    tables = (Path(str(table.path)) for table in (store.products, store.snapshots))
+    return {file for table in tables for file in table.glob("source_id=*/**/part-*")}
 
 
 def test_reload_correction_and_next_day(store, tables_of):
@@ -38,18 +39,20 @@ def test_reload_correction_and_next_day(store, tables_of):
         return stored_prices(store)
 
     first = load_records(six_stations())
-    files, products = snapshot_files(store), rows(store.products.read(), "external_id", "id")
+    files, products = data_files(store), rows(store.products.read(), "external_id", "id")
     assert len(first) == len(products) == 13
     assert first["4375:g95", DAY] == (Decimal("1.489"), None)
     assert ("4375:g98", DAY) not in first
 
     assert load_records(six_stations()) == first
-    assert snapshot_files(store) == files, "a repeated load writes no snapshots"
+    assert data_files(store) == files, "a repeated load writes nothing"
 
     assert len(load_records(six_stations(day(1)))) == 26
-    assert snapshot_files(store) > files, "a new day is appended to its month"
+    assert not any("period=" in str(file) for file in files - data_files(store))
 
+    files = data_files(store)
     corrected = load_records([record("4375", price_g95="1,999")])
+    assert {file.parent.name for file in files ^ data_files(store)} == {f"period={DAY}"}
     assert len(corrected) == 26
     assert corrected["4375:g95", DAY] == (Decimal("1.999"), None)
     assert corrected["4375:diesel", DAY] == (Decimal("1.549"), None)
@@ -102,6 +105,16 @@ def test_new_products_do_not_adopt_orphaned_snapshots(store, tables_of):
     assert list(stored_prices(store)) == [("1:g95", DAY)]
 
 
+def test_snapshot_ids_stay_apart_whatever_the_product_ids(store, tables_of):
+    products = [build.station_product(5, "1", "g95"), build.station_product(5 + 2**42, "2", "g95")]
+    stored = [build.snapshot(5, day(-1), "1")]
+    migrate.import_tables(store, tables_of(products=products, price_snapshots=stored))
+    for on in (DAY, day(1)):
+        records = tables_of(station_records=[record("1", 0, on), record("2", 1, on)])
+        load.load_station_records(store, records.station_records, NOON)
+    assert len(set(rows(store.snapshots.read(), "id"))) == 5
+
+
 def test_bulletin_load_and_revision(store, tables_of):
     def load_workbook(sheets, raw_day):
         cells = tables_of(bulletin_cells=build.cells(sheets, raw_day)).bulletin_cells

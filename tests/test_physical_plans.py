@@ -1,6 +1,7 @@
 """The properties of the physical plans that decide whether they scale."""
 
 import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from forecourt.cli import plans
 from forecourt.jobs import migrate
 from forecourt.operators import groups
+from forecourt.operators.prices import newest_station_day
 from forecourt.plans import reporting
 from forecourt.sources.tables import Tables
 
@@ -64,8 +66,15 @@ def test_the_newest_day_is_pushed_into_a_stores_scan(spark, store, small_sample,
     plan = explain(reporting.latest_prices(spark, str(store.root)))
     (scan,) = (line for line in plan.splitlines() if "price_snapshots" in line)
     assert re.search(r"PartitionFilters: \[[^\]]*source_id", scan)
+    assert re.search(r"PartitionFilters: \[[^\]]*\(month#\d+ = [^\]]*\(period#\d+ = ", scan)
     assert "EqualTo(collected_at," in scan
 
+    # With every file emptied, the day can only come from the names of the partitions.
+    tables = store.tables()
+    for file in Path(str(store.snapshots.path)).rglob("part-*"):
+        file.write_bytes(b"")
+    assert newest_station_day(tables) == newest_station_day(Tables(spark, small_sample))
+
 
 def test_a_hot_group_is_split_when_its_summary_is_attached(spark, explain, set_conf, tmp_path):
     small_partitions = {

@@ -1,5 +1,6 @@
 """Parquet tables, and scratch space on shared storage."""
 
+from itertools import count
 from pathlib import Path
 from unittest import mock
 
@@ -33,7 +34,7 @@ def test_a_rewrite_cut_off_after_dropping_a_partition_is_recovered_once(table, t
         raise ConnectionError
 
     changed = table.read_partitions(["part=2"]).selectExpr("value * 10 AS value", "part")
-    with mock.patch.object(ParquetTable, "_write", drop_partition_and_crash):
+    with mock.patch.object(ParquetTable, "_publish", drop_partition_and_crash):
         with pytest.raises(ConnectionError):
             table.rewrite_partitions(changed)
 
@@ -43,6 +44,21 @@ def test_a_rewrite_cut_off_after_dropping_a_partition_is_recovered_once(table, t
     assert sorted(rows(table.read())) == [(1, 1), (3, None), (20, 2), (21, 2)]
 
 
+def test_a_rewrite_cut_off_between_two_moves_is_recovered(table):
+    rename, moves = ClusterPath.rename, count()
+
+    def crash_on_the_fourth_move(path, target):
+        if next(moves) == 3:
+            raise ConnectionError
+        rename(path, target)
+
+    with mock.patch.object(ClusterPath, "rename", crash_on_the_fourth_move):
+        with pytest.raises(ConnectionError):
+            table.rewrite_partitions(table.read().selectExpr("value * 10 AS value", "part"))
+    table.recover()
+    assert sorted(rows(table.read())) == [(10, 1), (20, 2), (30, None)]
+
+
 def test_a_table_without_partitions_is_never_overwritten(spark, tmp_path):
     table = ParquetTable(ClusterPath(spark, str(tmp_path)), {"id": "bigint"})
     with pytest.raises(ValueError, match="no partitions"):
