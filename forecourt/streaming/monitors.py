@@ -1,21 +1,34 @@
 """Streams that watch the deliveries and the loads themselves."""
 
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from forecourt.functions.dates import MICROSECOND, elapsed, slot_start, utc_date
+from forecourt.functions.dates import MICROSECOND, elapsed, month_of, slot_start, utc_date
 from forecourt.operators import stations
+from forecourt.operators.merge import changes
 from forecourt.operators.prices import with_source_name
-from forecourt.schemas import FILE, RUNS
+from forecourt.schemas import FILE, RUNS, ddl
+from forecourt.scratch import job_scratch, materialize
 from forecourt.sources.parquet_table import ParquetTable
 from forecourt.sources.tables import Tables
 from forecourt.streaming.base import DayLogStream, TableStream
 
 HOUR = {"landed_on": "date", "window_start": "timestamp"}
 ARRIVAL_COUNTS = ("n_rows", "n_records", "n_files", "n_late", "n_bad")
-SESSION_COUNTS = ("n_runs", "n_not_ok", "items_ok")
+# What is known of some runs, and how the figures of several groups of runs combine.
+RUN_FIGURES = {
+    "first_start": ("timestamp", F.min),
+    "last_start": ("timestamp", F.max),
+    "last_finish": ("timestamp", F.max),
+    "n_runs": ("bigint", F.sum),
+    "n_not_ok": ("bigint", F.sum),
+    "items_ok": ("bigint", F.sum),
+}
+FIGURES = f"struct<{ddl({name: kind for name, (kind, _) in RUN_FIGURES.items()})}>"
+SLOT_KEY = {"source_id": "bigint", "slot": "timestamp"}
+SLOTS = SLOT_KEY | {"own": FIGURES, "session": FIGURES, "is_last": "boolean", "month": "date"}
 
 
 class ArrivalMonitor(DayLogStream):
@@ -34,11 +47,14 @@ class ArrivalMonitor(DayLogStream):
         )
         return records.agg(F.count("*").alias("n_rows"))
 
+    def compact(self, logged: DataFrame) -> DataFrame:
+        return logged.groupBy(*HOUR, *stations.RECORD_KEY).agg(
+            F.sum("n_rows").alias("n_rows"), F.bool_or("is_bad").alias("is_bad")
+        )
+
     def refresh(self, days: set[date]) -> None:
         hours = (
             self.logged_on(days)
-            .groupBy(*HOUR, *stations.RECORD_KEY)
-            .agg(F.sum("n_rows").alias("n_rows"), F.bool_or("is_bad").alias("is_bad"))
             .groupBy(*HOUR, *FILE)
             .agg(
                 F.sum("n_rows").alias("n_rows"),
@@ -59,55 +75,64 @@ class ArrivalMonitor(DayLogStream):
 class LoadSessions(TableStream):
     """Each source's runs grouped into sessions, which end at a pause of more than ``max_pause``.
 
-    Runs that start within one clock slot of that length always share a session. The state is one
-    row per source and slot, whatever the number of runs, and a late run can still join two
-    sessions. Spark's session windows would need a watermark, or all of a source's runs in one task.
+    Runs that start within one clock slot of that length always share a session. There is one row
+    per source and slot, with its ``own`` figures and those of its ``session`` so far. A batch
+    carries them forward from just before its earliest slot, so a late run can still join two
+    sessions, and older slots are not read. Spark's session windows would need a watermark.
     """
 
     input_columns = RUNS
-    output_mode = "complete"
+    output_mode = "update"
     max_pause = timedelta(minutes=30)
 
     def __init__(self, spark: SparkSession, inbox: str, folder: str, store_root: str):
         super().__init__(spark, inbox, folder)
         self.store_root = store_root
-        columns = {
-            "source": "string",
-            **dict.fromkeys(["first_start", "last_start", "last_finish"], "timestamp"),
-            **dict.fromkeys([*SESSION_COUNTS, "source_id"], "bigint"),
-        }
-        self.table = ParquetTable(self.folder / "result", columns, partition_by=["source_id"])
+        self.table = ParquetTable(self.folder / "result", SLOTS, partition_by=["month"])
 
     def rows(self) -> DataFrame:
-        return (
-            self.arrivals()
-            .groupBy("source_id", slot_start("started_at", self.max_pause).alias("slot"))
-            .agg(
-                F.min("started_at").alias("first_start"),
-                F.max("started_at").alias("last_start"),
-                F.max("finished_at").alias("last_finish"),
-                F.count("*").alias("n_runs"),
-                F.count_if(F.col("status") != "ok").alias("n_not_ok"),
-                F.sum("items_ok").alias("items_ok"),
-            )
+        own = F.struct(
+            F.min("started_at"),
+            F.max("started_at"),
+            F.max("finished_at"),
+            F.count("*"),
+            F.count_if(F.col("status") != "ok"),
+            F.sum("items_ok"),
         )
+        slot = slot_start("started_at", self.max_pause).alias("slot")
+        return self.arrivals().groupBy("source_id", slot).agg(own.cast(FIGURES).alias("own"))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        slots = Window.partitionBy("source_id").orderBy("slot")
-        pause = elapsed(F.lag("last_start").over(slots), "first_start")
-        sessions = (
-            batch.withColumn("is_start", pause > self.max_pause // MICROSECOND)
-            .withColumn("session", F.count_if("is_start").over(slots))
-            .groupBy("source_id", "session")
-            .agg(
-                F.min("first_start").alias("first_start"),
-                F.max("last_start").alias("last_start"),
-                F.max("last_finish").alias("last_finish"),
-                *(F.sum(name).alias(name) for name in SESSION_COUNTS),
-            )
+        self.table.recover()
+        with job_scratch(self.spark):
+            batch = materialize(batch)
+            earliest = batch.agg(F.min(F.unix_seconds("slot"))).first()[0]
+            if earliest is None:
+                return
+            since = datetime.fromtimestamp(earliest, UTC) - self.max_pause
+            first_month = f"month={since.date().replace(day=1)}"
+            months = [name for name in self.table.path.folder_names() if name >= first_month]
+            stored = self.table.read_partitions(months).where(F.col("slot") >= since)
+            slots = stored.join(batch, list(SLOT_KEY), "left_anti").unionByName(batch, True)
+            changed = materialize(changes(stored, self._carried(slots, since), list(SLOT_KEY)))
+            self.table.upsert(changed, list(SLOT_KEY), self.table.partitions_of(changed))
+
+    def _carried(self, slots: DataFrame, since: datetime) -> DataFrame:
+        """Running figures per session. The slot at ``since`` stands for its session up to there."""
+        in_order = Window.partitionBy("source_id").orderBy("slot")
+        in_session = Window.partitionBy("source_id", "session_no").orderBy("slot")
+        pause = elapsed("own.last_start", F.lead("own.first_start").over(in_order))
+        part = F.when(F.col("slot") == since, F.col("session")).otherwise(F.col("own"))
+        so_far = (how(part[name]).over(in_session) for name, (_, how) in RUN_FIGURES.items())
+        ended = F.count_if("is_last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        return (
+            slots.withColumn("is_last", F.nvl(pause > self.max_pause // MICROSECOND, F.lit(True)))
+            .withColumn("session_no", ended)
+            .withColumn("session", F.struct(*so_far).cast(FIGURES))
+            .withColumn("month", month_of(utc_date("slot")))
         )
-        sources = Tables(self.spark, self.store_root).sources
-        self.table.replace_partitions(with_source_name(sessions, sources))
 
     def result(self) -> DataFrame:
-        return self.table.read().drop("source_id")
+        sources = Tables(self.spark, self.store_root).sources
+        ends = with_source_name(self.table.read().where("is_last"), sources)
+        return ends.select("source", "session.*")

@@ -11,10 +11,11 @@ from forecourt.functions.labels import product_key
 from forecourt.functions.money import mean_price, tax_share
 from forecourt.operators import bulletin, stations
 from forecourt.operators.groups import latest
-from forecourt.operators.merge import merge
+from forecourt.operators.merge import changes, merge
 from forecourt.operators.prices import station_products
 from forecourt.schemas import BULLETIN_CELLS, FILE, PRICE, SHARE, Columns
-from forecourt.sources.parquet_table import ParquetTable
+from forecourt.scratch import job_scratch, materialize
+from forecourt.sources.parquet_table import ParquetTable, key_bucket
 from forecourt.sources.tables import Tables
 from forecourt.streaming.base import DayLogStream, TableStream
 
@@ -24,7 +25,10 @@ DAY_PRICE = STATION_FUEL | FILE | {"pos": "int", "price_eur": PRICE}
 
 
 class _UpsertStream(TableStream):
-    """A stream that upserts each batch into a table with one row per ``key``."""
+    """A stream that upserts each batch into a table with one row per ``key``.
+
+    The table is divided into buckets of keys. Only those in which a row changes are rewritten.
+    """
 
     result_columns: Columns
     key: list[str] = list(STATION_FUEL)
@@ -32,14 +36,20 @@ class _UpsertStream(TableStream):
 
     @property
     def table(self) -> ParquetTable:
-        return ParquetTable(self.folder / "result", self.result_columns, partition_by=["category"])
+        columns = {**self.result_columns, "bucket": "int"}
+        return ParquetTable(self.folder / "result", columns, partition_by=["bucket"])
 
     def upsert(self, rows: DataFrame) -> None:
-        self.table.recover()
-        self.table.rewrite_partitions(merge(self.table.read(), rows, self.key, self.version))
+        table = self.table
+        table.recover()
+        with job_scratch(self.spark):
+            rows = materialize(rows.withColumn("bucket", key_bucket(*self.key)))
+            stored = table.read_partitions(table.partitions_of(rows))
+            changed = materialize(changes(stored, rows, self.key, self.version))
+            table.upsert(changed, self.key, table.partitions_of(changed))
 
     def result(self) -> DataFrame:
-        return self.table.read()
+        return self.table.read().drop("bucket")
 
 
 class PriceBoard(_UpsertStream):
@@ -122,12 +132,13 @@ class TaxShares(_UpsertStream):
         return super().result().drop("file_name")
 
 
-def _standing(logged_prices: DataFrame) -> DataFrame:
-    """Of the day prices that different batches logged, those that no correction has beaten."""
-    return latest(logged_prices.drop("month", "batch_id"), DAY_PRICE_KEY, ["file_name", "pos"])
+class _DayPriceStream(DayLogStream):
+    def compact(self, logged: DataFrame) -> DataFrame:
+        """Of the day prices that different batches logged, those that no correction has beaten."""
+        return latest(logged.drop("batch_id"), DAY_PRICE_KEY, ["file_name", "pos"])
 
 
-class DailyAverages(DayLogStream):
+class DailyAverages(_DayPriceStream):
     """Each province's daily mean prices. A correction may also move a station's province."""
 
     log_columns = DAY_PRICE | {"province": "string"}
@@ -144,7 +155,7 @@ class DailyAverages(DayLogStream):
 
     def refresh(self, days: set[date]) -> None:
         averages = (
-            _standing(self.logged_on(days))
+            self.logged_on(days)
             .groupBy("province", "category", "raw_day")
             .agg(F.count("*").alias("n_stations"), mean_price().alias("avg_price_eur"))
         )
@@ -154,7 +165,7 @@ class DailyAverages(DayLogStream):
         return self.table.read().drop("month")
 
 
-class PriceAlerts(DayLogStream):
+class PriceAlerts(_DayPriceStream):
     """Overnight price moves of at least ``threshold``, as a share of the earlier price.
 
     An alert that a correction undoes stays in the table as withdrawn, for those who acted on it.
@@ -175,7 +186,7 @@ class PriceAlerts(DayLogStream):
 
     def refresh(self, days: set[date]) -> None:
         affected = days | {day + DAY for day in days}
-        prices = _standing(self.logged_on(affected | {day - DAY for day in days}))
+        prices = self.logged_on(affected | {day - DAY for day in days})
         alerts = self._alerts(prices).where(self.is_on(affected))
         unconfirmed = self.results_around(affected).withColumn(
             "is_withdrawn", F.col("is_withdrawn") | self.is_on(affected)

@@ -2,7 +2,9 @@
 
 from datetime import date, timedelta
 from decimal import Decimal
+from functools import partial
 from itertools import count
+from pathlib import Path
 
 import pytest
 
@@ -71,3 +73,33 @@ def test_a_late_run_joins_two_sessions(feed, tables_of):
 
     assert sessions(0, 60, 91) == [1, 1, 1]
     assert sessions(30) == [3, 1]
+    assert sessions(121, 150) == [3, 3]
+    assert sessions(180) == [3, 4]
+    assert sessions(70) == [8]
+
+
+def replaced_partitions(state: Path, deliver) -> set[str]:
+    """The partitions of a stream's tables whose files a delivery replaces."""
+    before = set(state.glob("*/*=*/part-*"))
+    deliver()
+    return {str(file.parent.relative_to(state)) for file in before if not file.exists()}
+
+
+def test_one_record_rewrites_one_bucket_of_the_board(feed, tmp_path):
+    feed(PriceBoard, [record(str(n), n) for n in range(100)])
+    newer = partial(feed, PriceBoard, [record("1", 0, day(1))])
+    assert len(replaced_partitions(tmp_path / "state", newer)) == 1
+
+
+def test_one_record_rewrites_only_its_day_of_the_log(feed, tmp_path):
+    feed(DailyAverages, [record("1", 0, day(-offset)) for offset in range(0, 100, 9)])
+    another = partial(feed, DailyAverages, [record("2", 1)])
+    replaced = replaced_partitions(tmp_path / "state", another)
+    assert replaced == {f"log/raw_day={DAY}", "result/month=2026-07-01"}
+
+
+def test_one_run_leaves_the_sessions_of_earlier_months_alone(feed, tables_of, tmp_path):
+    deliver = partial(feed, LoadSessions, table="runs", store_root=str(tables_of().folder))
+    deliver([run(n, 1, NOON - timedelta(days=n)) for n in range(100)])
+    another = partial(deliver, [run(100, 1, NOON + timedelta(minutes=30))])
+    assert replaced_partitions(tmp_path / "state", another) == {"result/month=2026-07-01"}
