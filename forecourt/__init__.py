@@ -9,4 +9,4 @@
 ``plans``      every query as a function of a session and a data folder
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -66,7 +66,7 @@ def test_the_newest_day_is_pushed_into_a_stores_scan(spark, store, small_sample,
     plan = explain(reporting.latest_prices(spark, str(store.root)))
     (scan,) = (line for line in plan.splitlines() if "price_snapshots" in line)
     assert re.search(r"PartitionFilters: \[[^\]]*source_id", scan)
-    assert re.search(r"PartitionFilters: \[[^\]]*\(month#\d+ = [^\]]*\(period#\d+ = ", scan)
+    assert re.search(r"PartitionFilters: .*\(month#\d+ = .*\(period#\d+ = .*PushedFilters", scan)
     assert "EqualTo(collected_at," in scan
 
     # With every file emptied, the day can only come from the names of the partitions.
