@@ -15,7 +15,7 @@ RUDE, COPY, NEAR_COPY, QUOTING, ONLY_QUOTE, LEAK, NULL, EMPTY = range(200, 208)
 @pytest.fixture(scope="module")
 def folder(spark, tmp_path_factory):
     rng, folder = random.Random(0), tmp_path_factory.mktemp("corpus")
-    texts = [words(rng, 150) + ["you", "snerk"] * (n % 4 == 0) for n in range(200)]
+    texts = [words(rng, 150) + ["snerk"] * (n % 4 == 0) for n in range(200)]
     question = words(rng, 20)
     texts += [
         ["snerk", *words(rng, 150)],
