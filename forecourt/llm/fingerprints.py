@@ -13,7 +13,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.llm import arrays
@@ -124,15 +124,17 @@ def _tiles(rows: DataFrame, tables: BlockTables) -> DataFrame:
         for key in tables.keys()
     ]
     entries = distinct.select("*", F.posexplode(F.array(*keys)).alias("table", "key"))
-    buckets = materialize(entries.groupBy("table", "key").count().where("count > 1"))
-    sides = F.ceil(F.col("count") / tables.tile_size)
+    buckets = entries.groupBy("table", "key").count()
+    crowded = materialize(buckets.where(F.col("count") > tables.tile_size))
+    sides = F.ceil(F.nvl("count", F.lit(1)) / tables.tile_size)
     return (
-        entries.join(buckets, ["table", "key"])
+        entries.join(crowded, ["table", "key"], "left")
         .withColumn("side", F.pmod(F.xxhash64("fingerprint"), sides))
         .withColumn("other", F.explode(F.sequence(F.lit(0), sides - 1)))
         .withColumns({"low": F.least("side", "other"), "high": F.greatest("side", "other")})
         .select(*TILE, "side", "fingerprint", "copies")
-        .repartition(*TILE)
+        .withColumn("is_shared", F.count("*").over(Window.partitionBy(*TILE)) > 1)
+        .where("is_shared")
         .sortWithinPartitions(*TILE, "fingerprint")
     )
 
