@@ -254,26 +254,28 @@ class Template:
 
 
 def format_conversations(
-    records: DataFrame, template: Template = Template(), layouts: Sequence[Layout] = LAYOUTS
+    records: DataFrame,
+    template: Template = Template(),
+    layouts: Sequence[Layout] = LAYOUTS,
+    part_positions: int = 1024,
 ) -> DataFrame:
-    """One training example per ``conv_id``, from its JSON ``record``s in order of ``position``.
+    """Training examples from the JSON ``record``s of each ``conv_id``, in order of ``position``.
 
-    ``text`` is the formatted conversation, and ``segments`` the same text in pieces with the loss
-    mask. ``n_unrecognized`` counts the records that fit no layout and so gave no turn. An example
-    is one row, so a conversation must fit in a task.
+    An example is one row, so a conversation is cut into a ``part`` for every ``part_positions``
+    positions, and even a huge one is spread over many tasks. Its parts, joined in order, are the
+    whole conversation. ``text`` is the formatted part, and ``segments`` the same text in pieces
+    with the loss mask. ``n_unrecognized`` counts the records that fit no layout and gave no turn.
 
-    Records without a position come last, and ties are ordered by role and text. A repeated record
-    repeats its turns. Records without a ``conv_id`` form one conversation.
+    Records without a position form a last part, numbered null. Ties are ordered by role and text,
+    and a repeated record repeats its turns. Records without a ``conv_id`` are one conversation.
     """
-    placed = F.struct(F.col("position").isNull(), "position", "turns")
-    turns = F.flatten(F.sort_array(F.collect_list("placed"))["turns"])
+    part = F.floor(F.col("position") / part_positions).alias("part")
+    turns = F.flatten(F.sort_array(F.collect_list(F.struct("position", "turns")))["turns"])
+    text = F.array_join("segments.text", "").alias("text")
     return (
         recognize(records.select("conv_id", "position", "record"), layouts)
-        .select("conv_id", "layout", placed.alias("placed"))
-        .groupBy("conv_id")
+        .groupBy("conv_id", part)
         .agg(turns.alias("turns"), F.count_if(F.col("layout").isNull()).alias("n_unrecognized"))
         .withColumn("segments", F.flatten(F.transform("turns", template.segments)))
-        .select(
-            "conv_id", F.array_join("segments.text", "").alias("text"), "segments", "n_unrecognized"
-        )
+        .select("conv_id", "part", text, "segments", "n_unrecognized")
     )

@@ -72,7 +72,10 @@ def _keys(sets: list[np.ndarray], counters: int) -> np.ndarray:
 
 
 def _pack(block: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
-    """One row per run of keys with the same block and counter."""
+    """One row per run of keys with the same block and counter.
+
+    Counts only set the order of the keys, so they travel as floats, which cannot overflow.
+    """
     runs = arrays.run_bounds(arrays.opens_run(block, keys >> 32))
     return pa.table(
         {

@@ -88,7 +88,18 @@ def test_nulls_ties_and_repeats_without_python(spark):
     turns = [(1, None, "user", "z"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a")]
     records = turn_records(spark, [*turns, (None, 0, None, None)])
     formatted = format_conversations(records)
-    expected = {1: "".join(f"<|user|>\n{text}</s>\n" for text in "aabz"), None: "<||>\n</s>\n"}
-    assert dict(rows(formatted, "conv_id", "text")) == expected
+    assert sorted(rows(formatted, "conv_id", "part", "text"), key=repr) == [
+        (1, 0, "".join(f"<|user|>\n{text}</s>\n" for text in "aab")),
+        (1, None, "<|user|>\nz</s>\n"),
+        (None, 0, "<||>\n</s>\n"),
+    ]
     assert "EvalPython" not in formatted._jdf.queryExecution().executedPlan().toString()
     assert format_conversations(records.limit(0)).count() == 0
+
+
+def test_a_huge_conversation_is_cut_into_parts(spark):
+    turns = [(1, n, "user", str(n)) for n in range(3000)]
+    parts = format_conversations(turn_records(spark, turns)).orderBy("part")
+    parsed = [pairs(part) for (part,) in rows(parts.select(Template().parse("text")))]
+    assert list(map(len, parsed)) == [1024, 1024, 952]
+    assert sum(parsed, []) == [turn[2:] for turn in turns]
