@@ -11,7 +11,7 @@ from forecourt.jobs.delivery import Delivery, attempted_files
 from forecourt.jobs.journal import journalled, new_runs
 from forecourt.jobs.load import register_sources, run_steps, upsert_steps
 from forecourt.paths import ClusterPath
-from forecourt.scratch import job_scratch
+from forecourt.scratch import job_scratch, materialize_result
 from forecourt.sources.landing import read_landing
 from forecourt.sources.store import PriceStore
 
@@ -47,5 +47,10 @@ def load_delivery(store: PriceStore, delivery: Delivery) -> LoadOutcome:
 
 def replay_landing(spark: SparkSession, landing: str, store_root: str) -> LoadOutcome:
     """Build or repair the store at ``store_root`` from all day folders under ``landing``."""
-    delivery = Delivery.decode(read_landing(ClusterPath(spark, landing)))
-    return load_delivery(PriceStore(spark, store_root), delivery)
+
+    def load() -> DataFrame:
+        delivery = Delivery.decode(read_landing(ClusterPath(spark, landing)))
+        return load_delivery(PriceStore(spark, store_root), delivery).stopping_files
+
+    stopping = materialize_result(spark, load)
+    return LoadOutcome(stopping.agg(F.min("raw_day")).first()[0], stopping)

@@ -76,7 +76,9 @@ class PriceStore:
         )
         self.status = self._table("status", STATUS, partition_by=["raw_day"])
         self.rejected_records = self._table("rejected_records", schemas.STATION_RECORDS)
-        self.rejected_files = self._table("rejected_files", REJECTED_FILES)
+        self.rejected_files = self._table(
+            "rejected_files", REJECTED_FILES, partition_by=["raw_day"]
+        )
         self.refetched_files = self._table("refetched_files", REFETCHES, partition_by=["raw_day"])
         self.workbook_counters = self._table("workbook_counters", WORKBOOK_COUNTERS)
         self.orphan_snapshots = self._table("orphan_snapshots", schemas.SNAPSHOTS)

@@ -25,6 +25,10 @@ def _stream_runs(store: PriceStore, days: Sequence[date]) -> DataFrame:
     return store.runs.read_partitions(day_partitions(days)).where("batch_id IS NOT NULL")
 
 
+def _quarantined(store: PriceStore, days: Sequence[date]) -> DataFrame:
+    return store.rejected_files.read_partitions(day_partitions(days)).select(*FETCH)
+
+
 def _open_runs(
     store: PriceStore, delivery: Delivery, source_ids: SourceIds, batch_id: int
 ) -> DataFrame:
@@ -58,7 +62,8 @@ def ingest_fetches(store: PriceStore, files: DataFrame, batch_id: int) -> None:
             return
         if delivery.first_bad_day:
             rejected = files.drop("source").join(delivery.bad_files(), list(FETCH))
-            store.rejected_files.append_missing(rejected, list(FETCH))
+            known = _quarantined(store, delivery.days)
+            store.rejected_files.append(rejected.join(known, list(FETCH), "left_anti"))
         source_ids = register_sources(store, delivery.feeds)
         with journalled(store, _open_runs(store, delivery, source_ids, batch_id)):
             updates = delivery.without_bad_files().updates()
@@ -107,7 +112,7 @@ class Ingest(FileStream):
             landing.list_landing(self.inbox, days)
             .join(names, list(FILE), "left")
             .where(landing.is_beyond_spark() | F.col("is_known"))
-            .join(done.union(self.store.rejected_files.read().select(*FETCH)), list(FETCH), "anti")
+            .join(done.union(_quarantined(self.store, days)), list(FETCH), "left_anti")
         )
 
 
