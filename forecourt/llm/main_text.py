@@ -209,16 +209,23 @@ def _count_upwards(nodes: list[_Node]) -> None:
         node.parent.link_chars += node.link_chars
 
 
+def _with_ancestors(nodes: Iterable[_Node]) -> set[_Node]:
+    found = set()
+    for node in nodes:
+        while node and node not in found:
+            found.add(node)
+            node = node.parent
+    return found
+
+
 def _content(nodes: list[_Node]) -> list[_Node]:
     """The nodes outside furniture. A form or odd class around the whole article is harmless."""
     _count_upwards(nodes)
-    wrappers = set()
-    for node in reversed(nodes):
-        if node.has_headline or node in wrappers:
-            wrappers |= {node, node.parent}
+    headed = _with_ancestors(node for node in nodes if node.has_headline)
+    declared = _with_ancestors(node for node in headed if node.tag in ("article", "main"))
     kept = {nodes[0]: None}
     for node in nodes[1:]:
-        wraps_article = node in wrappers and 2 * node.chars > nodes[0].chars
+        wraps_article = node in declared or (node in headed and 2 * node.chars > nodes[0].chars)
         if node.parent in kept and not node.is_furniture and (wraps_article or not node.is_suspect):
             kept[node] = None
     nodes = list(kept)

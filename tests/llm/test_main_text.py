@@ -42,7 +42,8 @@ def test_only_the_story_is_kept(page):
 
 def test_a_form_or_odd_class_around_the_whole_article_is_harmless():
     page = f'<form><div class="has-sidebar"><h1>Title</h1><div>{STORY}</div></div></form>'
-    assert main_text(page) == f"Title\n{ONE}\n{TWO}"
+    short = f'<article class="has-comments"><h1>Title</h1>{STORY}</article><aside>{NOISE}</aside>'
+    assert main_text(page) == main_text(short) == f"Title\n{ONE}\n{TWO}"
 
 
 def test_blocks_references_and_white_space():
