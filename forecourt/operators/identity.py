@@ -123,22 +123,22 @@ def _handovers(lifetimes: DataFrame) -> DataFrame:
 def _accepted(handovers: DataFrame) -> DataFrame:
     """Match cohorts greedily, the surest first: ``n`` of the stations that both have ``left``.
 
-    A round accepts the handovers that are the best of both their cohorts. Whoever loses its first
-    choice takes part in the next round with its second.
+    A pass accepts the handovers that are the best of both their cohorts. Whoever loses its first
+    choice takes part in the next pass with its second.
     """
-    rounds, loop = [], LoopState()
+    passes, loop = [], LoopState()
     while True:
         handovers, figures = loop.advance(handovers, open=F.count("*"))
         best = handovers
         for side in SIDES:
             surest = handovers.groupBy(f"{side}_id").agg(F.min("doubt").alias("doubt"))
             best = best.join(surest, "doubt", "left_semi")
-        rounds.append(materialize(best.withColumn("n", F.least("old_left", "new_left"))))
-        if figures["open"] == rounds[-1].count():
-            return reduce(DataFrame.unionByName, rounds)
+        passes.append(materialize(best.withColumn("n", F.least("old_left", "new_left"))))
+        if figures["open"] == passes[-1].count():
+            return reduce(DataFrame.unionByName, passes)
         for side in SIDES:
             handovers = (
-                handovers.join(rounds[-1].select(f"{side}_id", "n"), f"{side}_id", "left")
+                handovers.join(passes[-1].select(f"{side}_id", "n"), f"{side}_id", "left")
                 .withColumn(f"{side}_left", F.col(f"{side}_left") - F.zeroifnull("n"))
                 .where(F.col(f"{side}_left") > 0)
                 .drop("n")
