@@ -78,10 +78,13 @@ def shard_assignments(spark: SparkSession, folder: str) -> DataFrame:
     The ``law`` of these shards is equal bytes. ``grown_shard`` is null: unlike shards chosen by
     key, they are all cut anew when one is added.
     """
-    return assign_shards(read_table(spark, folder, "documents"), SHARDS).select(
+    # The checksum comes first, so that no text has to be shuffled.
+    checksum = F.crc32(F.coalesce("text", F.lit("")))
+    docs = read_table(spark, folder, "documents").withColumn("text_crc32", checksum)
+    return assign_shards(docs, SHARDS).select(
         "doc_id",
         "size",
-        F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
+        "text_crc32",
         F.lit("bytes").alias("law"),
         "shard",
         "slot",
