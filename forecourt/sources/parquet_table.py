@@ -62,16 +62,19 @@ class ParquetTable:
         return any((self.path / partition).exists() for partition in partitions)
 
     def append(self, rows: DataFrame) -> None:
-        self._write(self._clustered(rows), "append")
+        rows = self._clustered(rows)
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
+        rows.write.mode("append").partitionBy(*self.partition_by).parquet(str(self.path))
 
     def append_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Append the rows whose key is not stored yet."""
         self.append(rows.join(self.read(), list(key), "left_anti"))
 
     def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that ``rows`` fall in, when ``rows`` can be computed again."""
-        self._require_partitions()
-        self._write(self._clustered(rows), "overwrite")
+        """Replace the partitions that ``rows`` fall in, when ``rows`` come from elsewhere."""
+        self.recover()
+        self.rewrite_partitions(rows)
 
     def rewrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall in, when ``rows`` derive from these.
@@ -79,7 +82,8 @@ class ParquetTable:
         The new files are written once, to a staging folder where ``recover`` can find them, and
         are then moved in. The partitions that they replace are kept under ``_replaced``.
         """
-        self._require_partitions()
+        if not self.partition_by:
+            raise ValueError(f"{self.path} has no partitions to replace")
         staged = (self.path / STAGING).new_subfolder("rows")
         replace(self, path=staged).append(rows)
         (staged / PENDING).touch()
@@ -113,16 +117,22 @@ class ParquetTable:
         return last + 1
 
     def _publish(self, staged: ClusterPath) -> None:
-        partitions = [""]
-        for _ in self.partition_by:
-            below = ((above, (staged / above).folder_names()) for above in partitions)
-            partitions = [f"{above}{name}/" for above, names in below for name in names]
-        for partition in partitions:
-            if (self.path / partition).exists():
-                (self.path / partition).rename(self.path / REPLACED / staged.name / partition)
-            (staged / partition).rename(self.path / partition)
+        self._move_in(staged, "", len(self.partition_by))
         (staged / PENDING).rename(staged / PUBLISHED)
 
+    def _move_in(self, staged: ClusterPath, above: str, levels: int) -> None:
+        """A folder that the table lacks moves as a whole, with all the partitions in it."""
+        for name in (staged / above).folder_names():
+            folder = f"{above}{name}/"
+            target = self.path / folder
+            if not target.exists():
+                (staged / folder).rename(target)
+            elif levels > 1:
+                self._move_in(staged, folder, levels - 1)
+            else:
+                target.rename(self.path / REPLACED / staged.name / folder)
+                (staged / folder).rename(target)
+
     def _read_folders(self, folders: Iterable[ClusterPath]) -> DataFrame:
         present = [str(folder) for folder in folders if folder.exists()]
         if not present:
@@ -135,13 +145,3 @@ class ParquetTable:
         typed = (f"CAST({name} AS {dtype}) AS {name}" for name, dtype in self.columns.items())
         rows = rows.selectExpr(*typed)
         return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
-
-    def _require_partitions(self) -> None:
-        if not self.partition_by:
-            raise ValueError(f"{self.path} has no partitions to replace")
-
-    def _write(self, rows: DataFrame, mode: str) -> None:
-        if self.sort_by:
-            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
-        writer = rows.write.mode(mode).option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*self.partition_by).parquet(str(self.path))

@@ -59,6 +59,17 @@ def test_a_rewrite_cut_off_between_two_moves_is_recovered(table):
     assert sorted(rows(table.read())) == [(10, 1), (20, 2), (30, None)]
 
 
+def test_replacing_partitions_keeps_their_old_files_and_their_neighbours(spark, tmp_path):
+    columns = dict.fromkeys(["value", "month", "day"], "bigint")
+    table = ParquetTable(ClusterPath(spark, str(tmp_path)), columns, ["month", "day"])
+    table.replace_partitions(spark.createDataFrame([(1, 1, 1), (2, 1, 2)], list(columns)))
+    before = {file.read_bytes() for file in tmp_path.rglob("*.parquet")}
+    newer = [(20, 1, 2), (30, 1, 3), (40, 2, 1)]
+    table.replace_partitions(spark.createDataFrame(newer, list(columns)))
+    assert sorted(rows(table.read())) == [(1, 1, 1), *newer]
+    assert before < {file.read_bytes() for file in tmp_path.rglob("*.parquet")}
+
+
 def test_a_table_without_partitions_is_never_overwritten(spark, tmp_path):
     table = ParquetTable(ClusterPath(spark, str(tmp_path)), {"id": "bigint"})
     with pytest.raises(ValueError, match="no partitions"):
