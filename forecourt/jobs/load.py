@@ -189,8 +189,13 @@ def run_steps(steps: Iterator[Step], stop_after: Step | None = None) -> None:
             return
 
 
+def parse_records(records: DataFrame) -> DataFrame:
+    """Parse raw station records once into a table that any number of loads can take."""
+    return records if stations.is_checked(records) else materialize(stations.trimmed(records))
+
+
 def _station_steps(store: PriceStore, records: DataFrame, loaded_at: datetime) -> Iterator[Step]:
-    records = materialize(stations.checked(records))
+    records = parse_records(records)
     quarantine_records(store, records)
     yield Step.REJECTS
     source_ids = register_sources(store, [STATIONS])

@@ -56,19 +56,30 @@ def _parsed(records: DataFrame) -> DataFrame:
     return records.withColumns(_texts()).withColumns(_values())
 
 
+def is_checked(records: DataFrame) -> bool:
+    return "is_bad" in records.columns
+
+
 def checked(records: DataFrame) -> DataFrame:
     """Add each numeric field's ``_value``, ``is_bad`` and ``n_prices``, unless they are there.
 
     Every function here takes checked records as well as raw ones, so a job that needs the records
     more than once can write them out checked and parse them only once.
     """
-    if "is_bad" in records.columns:
+    if is_checked(records):
         return records
     n_prices = " + ".join(f"nvl2({name}_text, 1, 0)" for name in PRICE_FIELDS.values())
     verdict = {"is_bad": F.coalesce(*_faults().values()).isNotNull(), "n_prices": F.expr(n_prices)}
     return _parsed(records).withColumns(verdict).drop(*_texts())
 
 
+def trimmed(records: DataFrame) -> DataFrame:
+    """The checked records, in which only the bad ones keep the raw texts that no load reads."""
+    unread = (*NUMERIC_FIELDS, "feed_stamp", "opening_hours")
+    if_bad = {name: F.when(F.col("is_bad"), F.col(name)) for name in unread}
+    return checked(records).withColumns(if_bad)
+
+
 def _keeping(records: DataFrame, condition: str) -> DataFrame:
     """The checked records that meet a condition, chosen by a generator and not by a filter.
 

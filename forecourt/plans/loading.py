@@ -8,6 +8,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.concurrency import side_by_side
 from forecourt.feeds import FEEDS
 from forecourt.functions.money import price_total
 from forecourt.jobs import archive, catalog, daily, journal, load, migrate, publish, replay
@@ -32,6 +33,16 @@ def _scratch_store(tables: Tables, imports: Sequence[migrate.Import] = ()) -> Pr
     return store
 
 
+def _store_and_records(tables: Tables) -> tuple[PriceStore, DataFrame]:
+    """A scratch store with the stored prices, and the station records, parsed meanwhile."""
+    store, records = side_by_side(
+        tables.spark,
+        lambda: _scratch_store(tables, migrate.PRICE_TABLES),
+        lambda: load.parse_records(tables.station_records),
+    )
+    return store, records
+
+
 def _with_products_upserted(tables: Tables, updates: load.Updates, loaded_at: datetime) -> Tables:
     store = _scratch_store(tables, migrate.PRODUCT_TABLES)
     load.upsert_products(store, [updates], load.register_sources(store, [updates.feed]), loaded_at)
@@ -100,9 +111,8 @@ def upsert_bulletin_products(
 
 def load_station_feed(spark: SparkSession, folder: str) -> DataFrame:
     """All station prices after loading the station records into the stored tables."""
-    tables = Tables(spark, folder)
-    store = _scratch_store(tables, migrate.PRICE_TABLES)
-    load.load_station_records(store, tables.station_records, LOADED_AT)
+    store, records = _store_and_records(Tables(spark, folder))
+    load.load_station_records(store, records, LOADED_AT)
     return prices.station_prices(store.tables()).select(
         "external_id", "collected_at", "price_eur", "price_pre_tax_eur", "is_available"
     )
@@ -123,11 +133,10 @@ def resume_stopped_load(
     spark: SparkSession, folder: str, stop_after: load.Step = load.Step.CORRECTED_PRICES
 ) -> DataFrame:
     """Daily totals of the station prices after a load that stopped halfway and was run again."""
-    tables = Tables(spark, folder)
-    stopped = _scratch_store(tables, migrate.PRICE_TABLES)
-    load.load_station_records(stopped, tables.station_records, LOADED_AT, stop_after)
+    stopped, records = _store_and_records(Tables(spark, folder))
+    load.load_station_records(stopped, records, LOADED_AT, stop_after)
     reopened = PriceStore(spark, stopped.root)
-    load.load_station_records(reopened, tables.station_records, LOADED_AT)
+    load.load_station_records(reopened, Tables(spark, folder).station_records, LOADED_AT)
     return (
         prices.station_prices(reopened.tables())
         .groupBy("collected_at", "category")
