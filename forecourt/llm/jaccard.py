@@ -328,15 +328,28 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
 
     Of rows that share that id, the one with the least text stays. Rows without an id all stay.
     """
-    classes = similarity_classes(docs, width, threshold)
-    key, dropped, place = map(unused_name, ("key", "dropped", "place"))
-    later = classes.where("doc_id != component_id").select(F.col("doc_id").alias(dropped))
-    others = F.to_json(F.struct(docs.drop("text")["*"]))
-    return (
-        # The text spreads the rows without an id over the tasks.
-        docs.withColumn(key, F.coalesce("doc_id", F.xxhash64("text")))
-        .join(later, (F.col(key) == F.col(dropped)) & F.col("doc_id").isNotNull(), "left_anti")
-        .withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy("text", others)))
-        .where((F.col(place) == 1) | F.col("doc_id").isNull())
-        .drop(key, place)
+    member, place = unused_name("member"), unused_name("place")
+    # Copies and repeated ids are listed, so that all other rows pass without being ranked.
+    listed = materialize(
+        similarity_classes(docs, width, threshold)
+        .dropna()
+        .groupBy(F.col("doc_id").alias(member))
+        .agg(F.expr("every(doc_id = component_id) AS is_first"), F.count("*").alias("rows"))
+        .where("NOT is_first OR rows > 1")
     )
+    repeated = materialize(listed.where("is_first").select(member))
+    # The text spreads the rows without an id over the tasks.
+    is_listed = (F.coalesce("doc_id", F.xxhash64("text")) == F.col(member)) & F.isnotnull("doc_id")
+    by_text = Window.partitionBy("doc_id").orderBy("text", _others_as_text(docs))
+    # Spark applies this limit before the shuffle too, so an id sends one row per task.
+    firsts = (
+        docs.join(repeated, is_listed, "left_semi")
+        .withColumn(place, F.row_number().over(by_text))
+        .where(F.col(place) == 1)
+        .drop(place)
+    )
+    return docs.join(listed.select(member), is_listed, "left_anti").union(firsts)
+
+
+def _others_as_text(docs: DataFrame) -> Column:
+    return F.to_json(F.struct(docs.drop("text")["*"]))

@@ -1,3 +1,4 @@
+import re
 from fractions import Fraction
 from itertools import combinations
 
@@ -6,6 +7,7 @@ from pyspark.sql import functions as F
 
 from forecourt.llm import plans
 from forecourt.llm.jaccard import TaskSizes, drop_near_duplicates, similar_pairs, similarity_classes
+from forecourt.scratch import materialize
 from tests.llm.corpora import ODD_TEXTS, documents, related_texts
 from tests.support.compare import rows
 
@@ -62,6 +64,14 @@ def test_one_row_of_each_class_stays(spark):
     assert sorted(rows(kept), key=repr) == [(*row, "mine", 0) for row in expected]
 
 
+def test_an_id_that_fills_the_table_is_thinned_before_the_shuffle(spark):
+    given = [(7, f"text {n % 50}") for n in range(300)] + [(8, "other")]
+    kept = drop_near_duplicates(materialize(documents(spark, given)))
+    assert sorted(rows(kept)) == [(7, "text 0"), (8, "other")]
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"WindowGroupLimit.*Partial", plan)
+
+
 def test_query_on_the_sample(spark, small_sample):
     texts = dict(rows(plans.read_table(spark, small_sample, "documents"), "doc_id", "text"))
     found = plans.near_duplicate_classes(spark, small_sample)
