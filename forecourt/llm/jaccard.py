@@ -51,6 +51,7 @@ class TaskSizes:
 
     block_bytes: int = 8 << 20
     slice_shingles: int = 1 << 18
+    slice_members: int = 128
     part_candidates: int = 256
 
 
@@ -225,7 +226,8 @@ class _Join:
         """The links between sets that are not of one ``kin``, or just enough to connect them."""
         candidates = materialize(self.candidates(families))
         members = families.withColumnRenamed("kin", "family_kin")
-        slices = F.ceil(F.sum("size") / self.sizes.slice_shingles).alias("slices")
+        loads = F.sum("size") / self.sizes.slice_shingles, F.count("*") / self.sizes.slice_members
+        slices = F.ceil(F.greatest(*loads)).alias("slices")
         parts = F.ceil(F.count("*") / self.sizes.part_candidates).alias("parts")
         grids = materialize(
             attach(
