@@ -36,6 +36,8 @@ from forecourt.scratch import materialize
 
 ANCHOR_SHARE = 0.4
 PART_WORDS = 1 << 14
+# A passage costs a row's handling besides its words, so many short ones also fill a part.
+ROW_WORDS = 64
 STREAMED_PER_INDEXED = 4
 WINDOWS_PER_PATTERN = 96
 
@@ -121,9 +123,10 @@ def _routed_passages(docs: DataFrame, window: int) -> DataFrame:
 
 def _sharded(passages: DataFrame) -> DataFrame:
     """Passages by ``home`` and ``part``, the indexed ones first and in every part of their home."""
-    indexed_words = F.sum(F.when(F.col("indexed"), F.col("size")))
+    load = F.col("size") + ROW_WORDS
+    indexed_words = F.sum(F.when(F.col("indexed"), load))
     part_words = F.greatest(F.lit(PART_WORDS), STREAMED_PER_INDEXED * indexed_words)
-    loads = passages.groupBy("home").agg(F.ceil(F.sum("size") / part_words).alias("parts"))
+    loads = passages.groupBy("home").agg(F.ceil(F.sum(load) / part_words).alias("parts"))
     parts = F.coalesce("parts", F.lit(1))
     one_part = F.array(F.pmod(F.xxhash64("doc_id", "start"), parts))
     dealt_to = F.when(F.col("indexed"), F.sequence(F.lit(0), parts - 1)).otherwise(one_part)
