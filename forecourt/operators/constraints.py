@@ -62,32 +62,35 @@ def _report(rows: DataFrame, *findings: Column) -> DataFrame:
     return rows.agg(F.array(*findings).alias("findings"))
 
 
-def _check_values(rows: DataFrame, rules: Constraints) -> DataFrame:
-    """All rules that look at one row at a time, in a single scan."""
-    nulls = [
-        _finding("not_null", [name], F.count_if(F.col(name).isNull()))
-        for name in rules.columns
-        if name not in rules.nullable
-    ]
-    lengths = [
-        _finding("max_length", [name], F.count_if(F.length(name) > limit))
-        for name, limit in rules.max_lengths.items()
-    ]
-    return _report(rows, *nulls, *lengths)
+def _check_rows(rows: DataFrame, rules: Constraints, stored: Mapping[str, DataFrame]) -> DataFrame:
+    """All rules but uniqueness, in a single scan.
+
+    Rows are counted per foreign key before the join, so a value that fills the table is looked up
+    only once.
+    """
+    required = (name for name in rules.columns if name not in rules.nullable)
+    faults = {("not_null", name): F.isnull(name) for name in required}
+    for name, limit in rules.max_lengths.items():
+        faults["max_length", name] = F.length(name) > limit
+    counts = rows.groupBy(*rules.foreign_keys).agg(
+        F.count("*").alias("n_rows"),
+        *(F.count_if(fault).alias(f"{rule}_{name}") for (rule, name), fault in faults.items()),
+    )
+    findings = [_finding(rule, [name], F.sum(f"{rule}_{name}")) for rule, name in faults]
+    for name, parent in rules.foreign_keys.items():
+        known = stored[parent].select(F.col("id").alias(f"known_{name}")).distinct()
+        counts = counts.join(known, F.col(name) == F.col(f"known_{name}"), "left")
+        orphans = F.when(F.isnotnull(name) & F.isnull(f"known_{name}"), F.col("n_rows"))
+        findings.append(_finding("foreign_key", [name], F.sum(orphans)))
+    return _report(counts, *findings)
 
 
 def _check_unique(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each key has a scan of its own, which reads and shuffles that key's columns alone."""
     per_value = rows.select(*key).dropna().groupBy(*key).count()
     return _report(per_value, _finding("unique", key, F.sum(F.col("count") - 1)))
 
 
-def _check_foreign_key(rows: DataFrame, column: str, parent: DataFrame) -> DataFrame:
-    """Values are counted before the join, so one that fills the table is looked up only once."""
-    per_value = rows.select(F.col(column).alias("id")).dropna().groupBy("id").count()
-    unmatched = per_value.join(parent.select("id"), "id", "left_anti")
-    return _report(unmatched, _finding("foreign_key", [column], F.sum("count")))
-
-
 def constraint_audit(tables: Tables) -> DataFrame:
     """One row per rule with its number of violating rows, also when that is 0."""
     stored = {
@@ -99,12 +102,8 @@ def constraint_audit(tables: Tables) -> DataFrame:
     findings = []
     for name, rules in CONSTRAINTS.items():
         rows = stored[name]
-        reports = [_check_values(rows, rules)]
+        reports = [_check_rows(rows, rules, stored)]
         reports += [_check_unique(rows, key) for key in rules.unique]
-        reports += [
-            _check_foreign_key(rows, column, stored[parent])
-            for column, parent in rules.foreign_keys.items()
-        ]
         table_name = F.lit(name).alias("table_name")
         findings += [report.select(table_name, F.inline("findings")) for report in reports]
     return reduce(DataFrame.unionByName, findings)

@@ -61,6 +61,12 @@ def test_the_spread_mart_reads_three_snapshot_columns_once(spark, small_sample,
     ]
 
 
+def test_the_audit_reads_the_snapshots_once_and_each_key_alone(spark, small_sample, explain):
+    plan = explain(reporting.constraint_audit(spark, small_sample))
+    scans = re.findall(r"price_snapshots.*ReadSchema: struct<(.*)>", plan)
+    assert scans[1:] == ["id:bigint", "product_id:bigint,collected_at:date"]
+
+
 def test_the_newest_day_is_pushed_into_a_stores_scan(spark, store, small_sample, explain):
     migrate.import_tables(store, Tables(spark, small_sample))
     plan = explain(reporting.latest_prices(spark, str(store.root)))
