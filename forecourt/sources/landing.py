@@ -5,8 +5,8 @@ modification time stands for both its arrival and its fetch number.
 
 Spark's file sources pass over empty files, but an empty download is a failed delivery that must be
 noticed. Listings therefore come from PyArrow in tasks, which reaches mounted folders, HDFS, S3 and
-GCS. Contents are read by Spark itself, but for names with a colon, which Hadoop cannot open. When
-files are laid out, ``:`` is therefore written as ``%3A``, and ``%`` as ``%25``.
+GCS. Whole folders are read by Spark itself, but for names with a colon, which Hadoop cannot open.
+When files are laid out, ``:`` is therefore written as ``%3A``, and ``%`` as ``%25``.
 """
 
 import re
@@ -181,17 +181,6 @@ def read_landing(root: ClusterPath, days: Sequence[date] | None = None) -> DataF
     return reduce(DataFrame.unionByName, parts)
 
 
-def stream_landing(root: ClusterPath) -> DataFrame:
-    """The landed files that Spark can read, as a stream that yields each path once, however old."""
-    globs = ",".join(feed.file_glob for feed in FEEDS)
-    reader = (
-        root.spark.readStream.format("binaryFile")
-        .schema(BINARY_FILE)
-        .options(pathGlobFilter=f"{{{globs}}}", maxFileAge=NO_AGE_LIMIT)
-    )
-    return feed_files(_named_by_path(reader.load(str(root / "????-??-??"))))
-
-
 def landing_inventory(root: ClusterPath) -> DataFrame:
     """Files and bytes per feed for every day from the first folder to the last, gaps included."""
     days = landing_days(root)

@@ -91,9 +91,12 @@ class ParquetTable:
         staged.remove()
 
     def upsert(self, rows: DataFrame, key: Sequence[str], partitions: Collection[str]) -> None:
-        """Store ``rows``, which fall in ``partitions``, in place of any with the same key."""
+        """Store ``rows``, which fall in ``partitions``, in place of any with the same key.
+
+        The keys are never broadcast: they compress so well that millions pass for a small table.
+        """
         if partitions:
-            kept = self.read_partitions(partitions).join(rows, list(key), "left_anti")
+            kept = self.read_partitions(partitions).join(rows.hint("merge"), list(key), "left_anti")
             self.rewrite_partitions(kept.unionByName(rows.select(*self.columns)))
 
     def recover(self) -> None:

@@ -5,19 +5,19 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from forecourt.jobs.delivery import Delivery, is_bad_file
 from forecourt.jobs.journal import day_partitions, journalled, new_runs
 from forecourt.jobs.load import SourceIds, register_sources, run_steps, upsert_steps
 from forecourt.operators.prices import with_source_name
-from forecourt.schemas import FETCH, FILE, RAW_FILES
+from forecourt.schemas import FETCH, FILE, RAW_FILES, ddl
 from forecourt.scratch import job_scratch, materialize
 from forecourt.sources import landing
 from forecourt.sources.store import PriceStore
 from forecourt.streaming.base import FileStream, TableStream
 
-# The batch id of files that the stream itself cannot see.
-SWEEP = -1
+BYTES_PER_TASK = 8 * 1024**2
 
 
 def _stream_runs(store: PriceStore, days: Sequence[date]) -> DataFrame:
@@ -74,46 +74,63 @@ def ingest_fetches(store: PriceStore, files: DataFrame, batch_id: int) -> None:
 class Ingest(FileStream):
     """Load each file that lands in a folder once, and again whenever it is fetched anew.
 
-    Spark's file stream sees neither a rewritten path, nor an empty file, nor a name with a colon.
-    ``sweep`` finds those by comparing listings with the journal. Each batch sweeps its own days,
-    and ``catch_up`` ends with a sweep of all days.
+    A file stream on the folder itself would hold every path in one process, and would see neither
+    a rewritten path, nor an empty file, nor a name with a colon. So tasks list the folder and write
+    a *notice*, a table of the fetches that are new. The stream reads the notices.
     """
 
     def __init__(self, spark: SparkSession, landing_root: str, store_root: str):
         self.store = PriceStore(spark, store_root)
-        super().__init__(spark, landing_root, str(self.store.root / "ingest"))
+        super().__init__(spark, landing_root, str(self.store.root / "landing_ingest"))
+        self.notices = self.folder / "notices"
+        self._keeps_watching = False
+
+    def start(self, **trigger) -> StreamingQuery:
+        self._keeps_watching = not trigger.keys() & {"availableNow", "once"}
+        self.announce()
+        return super().start(**trigger)
 
     def rows(self) -> DataFrame:
-        return landing.stream_landing(self.inbox)
+        """The announced fetches. The clock adds no rows, but gives every trigger a batch."""
+        reader = self.spark.readStream.schema(ddl(FETCH)).option("maxFileAge", landing.NO_AGE_LIMIT)
+        clock = self.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+        fetches = reader.parquet(str(self.notices / "*"))
+        return fetches.unionByName(clock.where("false").select(), allowMissingColumns=True)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with job_scratch(self.spark):
-            files = materialize(batch)
-            days = [day for (day,) in files.select("raw_day").distinct().collect()]
-            missed = materialize(self._missed(days).join(files, list(FETCH), "left_anti"))
-            files = files.unionByName(landing.read_listed(self.inbox, missed))
-            ingest_fetches(self.store, files, batch_id)
-
-    def catch_up(self) -> None:
-        super().catch_up()
-        self.sweep(landing.landing_days(self.inbox))
-
-    def sweep(self, days: Sequence[date]) -> None:
-        """Load the files of some days that the stream cannot see."""
-        with job_scratch(self.spark):
-            if not (missed := materialize(self._missed(days))).isEmpty():
-                ingest_fetches(self.store, landing.read_listed(self.inbox, missed), SWEEP)
-
-    def _missed(self, days: Sequence[date]) -> DataFrame:
-        runs = _stream_runs(self.store, days)
-        names = runs.select(*FILE, F.lit(True).alias("is_known")).distinct()
-        done = runs.where("status = 'ok'").select(*FETCH)
-        return (
-            landing.list_landing(self.inbox, days)
-            .join(names, list(FILE), "left")
-            .where(landing.is_beyond_spark() | F.col("is_known"))
-            .join(done.union(_quarantined(self.store, days)), list(FETCH), "left_anti")
+        if days := [day for (day,) in batch.select("raw_day").distinct().collect()]:
+            with job_scratch(self.spark):
+                ingest_fetches(self.store, self._contents(batch, days), batch_id)
+        if self._keeps_watching:
+            self.announce()
+
+    def announce(self) -> None:
+        """Write a notice of the fetches that are neither announced, nor loaded, nor set aside."""
+        days = landing.landing_days(self.inbox)
+        self.notices.make_folder()
+        reader = self.spark.read.schema(ddl(FETCH)).option("recursiveFileLookup", True)
+        known = (
+            reader.parquet(str(self.notices))
+            .union(_stream_runs(self.store, days).where("status = 'ok'").select(*FETCH))
+            .union(_quarantined(self.store, days))
         )
+        listed = landing.list_landing(self.inbox, days).select(*FETCH)
+        new = listed.join(known.hint("merge"), list(FETCH), "left_anti")
+        draft = self.folder.new_subfolder("notice")
+        new.write.mode("append").parquet(str(draft))
+        if reader.parquet(str(draft)).isEmpty():
+            draft.remove()
+        else:
+            draft.rename(self.notices / draft.name)
+
+    def _contents(self, fetches: DataFrame, days: Sequence[date]) -> DataFrame:
+        """The announced files, but for those that have since been removed or fetched anew."""
+        listed = landing.list_landing(self.inbox, days)
+        listed = materialize(listed.join(fetches.hint("merge"), list(FETCH), "left_semi"))
+        n_files, n_bytes = listed.agg(F.count("*"), F.zeroifnull(F.sum("n_bytes"))).first()
+        cores = self.spark.sparkContext.defaultParallelism
+        tasks = max(min(n_files, cores), n_bytes // BYTES_PER_TASK + 1)
+        return materialize(landing.read_listed(self.inbox, listed.repartition(tasks, *FILE)))
 
 
 class FetchIngest(TableStream):
