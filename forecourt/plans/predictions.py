@@ -10,6 +10,7 @@ from forecourt.operators.prices import (
     bulletin_prices,
     newest_station_day,
     newest_station_prices,
+    station_histories,
     station_prices,
 )
 from forecourt.sources.tables import Tables
@@ -25,7 +26,7 @@ def _reported(name: str, backtest: Backtest) -> DataFrame:
 def next_day_price_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Each station's price forecast one day ahead, over the last two weeks."""
     tables = Tables(spark, folder)
-    backtest = next_day.forecast_prices(station_prices(tables), newest_station_day(tables))
+    backtest = next_day.forecast_prices(station_histories(tables), newest_station_day(tables))
     return _reported("next-day price forecast", backtest)
 
 

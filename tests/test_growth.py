@@ -1,12 +1,51 @@
 """What keeps memory, shuffles and spills in proportion when the tables grow."""
 
+import re
 import time
 from pathlib import Path
 
+import pytest
+from pyspark.sql import DataFrameWriter
+
+from forecourt.cli import plans
 from forecourt.streaming.ingest import Ingest
 from tests.support.compare import rows
 from tests.support.payloads import land, station_file
-from tests.support.rows import DAY, record
+from tests.support.rows import DAY, day, record, snapshot, station_product
+
+
+@pytest.fixture
+def run_plan(spark, set_conf, monkeypatch, tmp_path):
+    """Run a plan with 20 rows to a task. Gives its result and the physical plan of each write."""
+    set_conf({"spark.forecourt.rowsPerTask": "20", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    written, write = [], DataFrameWriter.parquet
+
+    def recording(writer, path, **options):
+        written.append((path, writer._df._jdf.queryExecution().executedPlan().toString()))
+        write(writer, path, **options)
+
+    def run(name, tables):
+        plans()[name](spark, str(tables.folder)).write.parquet(str(tmp_path / "result"))
+        return spark.read.parquet(str(tmp_path / "result")), written
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return run
+
+
+@pytest.fixture
+def history(tables_of):
+    """400 prices: ten products on forty days."""
+    prices = [
+        snapshot(n, day(-back), f"1.{500 + back // n}") for n in range(1, 11) for back in range(40)
+    ]
+    products = [station_product(n, str(n)) for n in range(1, 11)]
+    return tables_of(products=products, price_snapshots=prices)
+
+
+def task_counts(written, key: str) -> set[int]:
+    """The numbers of tasks in the shuffles by one column."""
+    pattern = rf"Exchange hashpartitioning\({key}#\d+L?, (\d+)\)"
+    return {int(count) for _, plan in written for count in re.findall(pattern, plan)}
 
 
 def test_the_ingest_tracks_notices_and_not_each_landed_file(spark, store, tmp_path):
@@ -42,3 +81,9 @@ def test_a_running_ingest_finds_files_that_land_later(spark, store, tmp_path):
     finally:
         query.stop()
     assert rows(store.runs.read(), "status", "items_ok") == [("ok", 1)]
+
+
+def test_the_forecasts_windows_get_tasks_by_the_number_of_prices(run_plan, history):
+    forecasts, written = run_plan("next_day_price_forecast", history)
+    assert task_counts(written, "product_id") == {20}
+    assert forecasts.count() == 140
