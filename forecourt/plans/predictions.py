@@ -33,7 +33,7 @@ def next_day_price_forecast(spark: SparkSession, folder: str) -> DataFrame:
 def repricing_probability(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each station was to change a price on each of the last 14 days."""
     tables = Tables(spark, folder)
-    backtest = next_day.predict_repricing(station_prices(tables), newest_station_day(tables))
+    backtest = next_day.predict_repricing(station_histories(tables), newest_station_day(tables))
     return _reported("repricing probability", backtest)
 
 

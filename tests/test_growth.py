@@ -87,3 +87,9 @@ def test_the_forecasts_windows_get_tasks_by_the_number_of_prices(run_plan, histo
     forecasts, written = run_plan("next_day_price_forecast", history)
     assert task_counts(written, "product_id") == {20}
     assert forecasts.count() == 140
+
+
+def test_the_repricing_windows_get_tasks_by_the_number_of_prices(run_plan, history):
+    chances, written = run_plan("repricing_probability", history)
+    assert task_counts(written, "product_id") == {20}
+    assert chances.where("probability BETWEEN 0 AND 1").count() == 140
