@@ -10,13 +10,15 @@ from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from enum import Enum
-from functools import partial, reduce
+from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.concurrency import spread, spread_days, tasks_for
 from forecourt.feeds import BULLETIN, STATIONS, Feed
+from forecourt.functions.labels import owner_of
 from forecourt.operators import bulletin, stations
 from forecourt.operators.merge import INSERT, UPDATE, changes, fill_ids, greatest_id, task_row
 from forecourt.schemas import FETCH, FILE
@@ -47,7 +49,8 @@ class Step(Enum):
 class Updates:
     """What some files of one feed say: a row per product, and a row per product and date.
 
-    ``dates`` covers the dates in ``prices`` but is much cheaper to compute.
+    ``dates`` covers the dates in ``prices`` but is much cheaper to compute. Each of its rows
+    stands for at most one price per fuel.
     """
 
     feed: Feed
@@ -133,42 +136,91 @@ def upsert_products(
         store.products.upsert(changed.where(~is_new).unionByName(numbered), PRODUCT_KEY, touched)
 
 
-def _snapshot_changes(
-    store: PriceStore, updates: Sequence[Updates], source_ids: SourceIds
-) -> DataFrame:
-    """The snapshots to insert or update. Only the partitions of the incoming dates are read."""
-    filed = partial(filed_snapshots, station_source_id=F.lit(source_ids.get(STATIONS.name)))
-    dated = filed(_stacked({update.feed: update.dates for update in updates}, source_ids))
-    stored = store.snapshots.read_partitions(store.snapshots.partitions_of(dated))
-    product_ids = _products_of(store, updates, source_ids).select(
-        *PRODUCT_KEY, F.col("id").alias("product_id")
-    )
-    incoming = (
-        filed(_stacked({update.feed: update.prices for update in updates}, source_ids))
-        .join(product_ids, PRODUCT_KEY)
-        .withColumns({"id": F.lit(None), "is_available": F.lit(True)})
+def _filed(rows: DataFrame, source_ids: SourceIds) -> DataFrame:
+    return filed_snapshots(rows, station_source_id=F.lit(source_ids.get(STATIONS.name)))
+
+
+def _with_product_ids(store: PriceStore, update: Updates, source_ids: SourceIds) -> DataFrame:
+    products = _products_of(store, [update], source_ids).select(
+        owner_of().alias("owner"),
+        F.col("external_id").alias("product_key"),
+        F.col("id").alias("product_id"),
     )
-    changed = changes(stored, incoming, SNAPSHOT_KEY, list(FETCH), fixed=["id", "is_available"])
-    return materialize(changed.withColumn("place", task_row()))
+    # An equality would become a second join key, and the prices would be shuffled again by both.
+    is_its_product = F.col("external_id").between(F.col("product_key"), F.col("product_key"))
+    return update.prices.join(products.hint("shuffle_hash"), "owner").where(is_its_product)
 
 
-def _snapshot_steps(
+def _incoming_sizes(
     store: PriceStore, updates: Sequence[Updates], source_ids: SourceIds
-) -> Iterator[Step]:
-    """Rewrite only the partitions in which a stored row is superseded, and append the rest."""
+) -> dict[str, int]:
+    """For each partition of the snapshots, the most prices that the updates can have in it."""
+    dates = _stacked({update.feed: update.dates for update in updates}, source_ids)
+    counts = _filed(dates, source_ids).groupBy(*store.snapshots.partition_by).count()
+    most = F.col("count") * len(stations.FUELS)
+    return dict(counts.select(store.snapshots.partition(), most).collect())
+
+
+def _snapshot_changes(
+    store: PriceStore, incoming: DataFrame, sizes: Mapping[str, int]
+) -> tuple[DataFrame, list[str]]:
+    """The snapshots to insert or update in stored partitions, and the partitions with an update."""
     snapshots = store.snapshots
-    snapshots.recover()
-    changed = _snapshot_changes(store, updates, source_ids)
+    stored = snapshots.read_partitions(sizes)
+    incoming = incoming.where(snapshots.partition().isin(*sizes))
+    incoming = incoming.withColumns({"id": F.lit(None), "is_available": F.lit(True)})
+    n_rows = max(stored.count(), sum(sizes.values()))
+    sides = (spread(side, *SNAPSHOT_KEY, n_rows=n_rows) for side in (stored, incoming))
+    changed = changes(*sides, SNAPSHOT_KEY, list(FETCH), fixed=["id", "is_available"])
+    changed = materialize(changed.withColumn("place", task_row()))
     corrected, tasks, rows = changed.agg(
         F.collect_set(F.when(F.col("action") == UPDATE, snapshots.partition())),
         *(F.zeroifnull(F.max(f"place.{name}") + 1) for name in ("task", "row")),
     ).first()
-    new_id = snapshots.reserve_ids(tasks * rows) + F.col("place.row") * tasks + F.col("place.task")
-    changed = changed.withColumn("id", F.coalesce("id", new_id))
-    is_corrected = snapshots.partition().isin(corrected)
-    snapshots.upsert(changed.where(is_corrected), SNAPSHOT_KEY, corrected)
+    return changed.withColumn("id", F.coalesce("id", _new_id(store, tasks, rows))), corrected
+
+
+def _new_id(store: PriceStore, tasks: int, rows: int) -> Column:
+    """A snapshot id from a row's ``place`` in one of ``tasks`` that have at most ``rows`` each."""
+    first = store.snapshots.reserve_ids(tasks * rows)
+    return first + F.col("place.row") * tasks + F.col("place.task")
+
+
+def _add_partitions(
+    store: PriceStore, incoming: DataFrame, sizes: Mapping[str, int], source_ids: SourceIds
+) -> None:
+    """Write partitions that the store lacks. Their rows are numbered only after the shuffle."""
+    incoming = incoming.where(store.snapshots.partition().isin(*sizes))
+    placed = spread_days(incoming, "period", "product_id", sizes.values())
+    placed = _filed(placed, source_ids).withColumn("place", task_row())
+    n_rows = sum(sizes.values())
+    new_id = _new_id(store, tasks_for(store.spark, n_rows), n_rows)
+    numbered = placed.withColumns({"id": new_id, "is_available": F.lit(True)})
+    store.snapshots.append(numbered, is_clustered=True)
+
+
+def _snapshot_steps(
+    store: PriceStore, updates: Sequence[Updates], source_ids: SourceIds
+) -> Iterator[Step]:
+    """Rewrite only the partitions in which a stored row is superseded, and append the rest.
+
+    Prices are compared with the store only where it has their partition.
+    """
+    snapshots = store.snapshots
+    snapshots.recover()
+    sizes = _incoming_sizes(store, updates, source_ids)
+    stored = {name: size for name, size in sizes.items() if snapshots.has_any([name])}
+    prices = {update.feed: _with_product_ids(store, update, source_ids) for update in updates}
+    incoming = _filed(_stacked(prices, source_ids), source_ids)
+    if stored:
+        changed, corrected = _snapshot_changes(store, incoming, stored)
+        is_corrected = snapshots.partition().isin(corrected)
+        snapshots.upsert(changed.where(is_corrected), SNAPSHOT_KEY, corrected)
     yield Step.CORRECTED_PRICES
-    snapshots.append(changed.where(~is_corrected))
+    if stored:
+        snapshots.append(changed.where(~is_corrected))
+    if lacking := {name: size for name, size in sizes.items() if name not in stored}:
+        _add_partitions(store, incoming, lacking, source_ids)
     yield Step.NEW_PRICES
 
 
@@ -191,7 +243,9 @@ def run_steps(steps: Iterator[Step], stop_after: Step | None = None) -> None:
 
 def parse_records(records: DataFrame) -> DataFrame:
     """Parse raw station records once into a table that any number of loads can take."""
-    return records if stations.is_checked(records) else materialize(stations.trimmed(records))
+    if stations.is_checked(records):
+        return records
+    return materialize(stations.trimmed(records), compression="zstd")
 
 
 def _station_steps(store: PriceStore, records: DataFrame, loaded_at: datetime) -> Iterator[Step]:

@@ -114,6 +114,7 @@ def product_updates(stated: DataFrame) -> DataFrame:
 def price_updates(stated: DataFrame) -> DataFrame:
     """What the workbooks say about prices, keyed like the store's snapshots."""
     return current_prices(stated).select(
+        F.col("country").alias("owner"),
         product_key("country").alias("external_id"),
         F.col("week").alias("collected_at"),
         "price_eur",

@@ -11,13 +11,15 @@ from functools import cache
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from forecourt.concurrency import spread
 from forecourt.functions.dates import utc_date
 from forecourt.functions.labels import product_key, station_title
 from forecourt.functions.money import rounded_mean
 from forecourt.functions.numbers import has_content, number_text, to_price
-from forecourt.schemas import FILE, PRICE, PRICE_DIFFERENCE, STATION_ATTRS, STATION_RECORDS
+from forecourt.schemas import FILE, PRICE, PRICE_DIFFERENCE, STATION_ATTRS
 
 RECORD_KEY = (*FILE, "pos")
+STATION_DAY, ORDER_IN_DAY = ("raw_day", "station_id"), ("file_name", "pos")
 REQUIRED_TEXTS = ("station_id", "brand", "province", "municipality", "address")
 COORDINATES = ("lat", "lon")
 PRICE_FIELDS = {"g95": "price_g95", "g98": "price_g98", "diesel": "price_diesel"}
@@ -120,8 +122,18 @@ def offers(records: DataFrame) -> DataFrame:
     return priced.where(F.col("price_eur").isNotNull())
 
 
+def _by_fuel(winners: DataFrame, key: Sequence[str]) -> DataFrame:
+    """A row for each fuel's offer. Unlike ``unpivot``, a generator keeps the partitioning."""
+    fuels = ", ".join(f"'{fuel}', {fuel}" for fuel in FUELS)
+    return (
+        winners.selectExpr(*key, f"stack({len(FUELS)}, {fuels}) AS (category, offer)")
+        .where(F.col("offer").isNotNull())
+        .select(*key, "category", "offer.*")
+    )
+
+
 def _winning_offers(
-    records: DataFrame, key: Sequence[str], order: Sequence[str], carry: Sequence[str]
+    good: DataFrame, key: Sequence[str], order: Sequence[str], carry: Sequence[str]
 ) -> DataFrame:
     """Per ``key`` and fuel, the offer with the greatest ``order`` and its record's ``carry``.
 
@@ -133,30 +145,24 @@ def _winning_offers(
         offer = ", ".join([*order, f"{price} AS price_eur", *carry])
         return F.expr(f"max(IF({price} IS NULL, NULL, struct({offer})))")
 
-    return (
-        good_records(records, [name for name in key if name not in STATION_RECORDS])
-        .groupBy(*key)
-        .agg(*(winner(name).alias(fuel) for fuel, name in PRICE_FIELDS.items()))
-        .unpivot(list(key), list(FUELS), "category", "offer")
-        .where(F.col("offer").isNotNull())
-        .select(*key, "category", "offer.*")
-    )
+    winners = (winner(name).alias(fuel) for fuel, name in PRICE_FIELDS.items())
+    return _by_fuel(good.groupBy(*key).agg(*winners), key)
 
 
 def day_prices(records: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """The price per station, fuel and ``raw_day``. A blank in a correction withdraws nothing."""
-    return _winning_offers(records, ["station_id", "raw_day"], ["file_name", "pos"], carry)
+    return _winning_offers(good_records(records), STATION_DAY, ORDER_IN_DAY, carry)
 
 
 def newest_offers(records: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Each station and fuel's price on the last day it was offered."""
-    return _winning_offers(records, ["station_id"], RECORD_KEY, carry)
+    return _winning_offers(good_records(records), ["station_id"], RECORD_KEY, carry)
 
 
 def first_offers(records: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Each station and fuel's price on the first day it was offered."""
     order = ["-unix_date(raw_day) AS earliness", *RECORD_KEY]
-    return _winning_offers(records, ["station_id"], order, carry).drop("earliness")
+    return _winning_offers(good_records(records), ["station_id"], order, carry).drop("earliness")
 
 
 def product_updates(records: DataFrame) -> DataFrame:
@@ -172,8 +178,13 @@ def product_updates(records: DataFrame) -> DataFrame:
 
 
 def price_updates(records: DataFrame) -> DataFrame:
-    """What the records say about prices, dated by collection day and never by the feed's clock."""
-    return day_prices(records).select(
+    """What the records say about prices, dated by collection day and never by the feed's clock.
+
+    The rows stay divided by their ``owner``, so they meet its products without another shuffle.
+    """
+    good = spread(good_records(records), "station_id", n_rows=records.count())
+    return _winning_offers(good, STATION_DAY, ORDER_IN_DAY, carry=()).select(
+        F.col("station_id").alias("owner"),
         product_key("station_id").alias("external_id"),
         F.col("raw_day").alias("collected_at"),
         "price_eur",
@@ -217,7 +228,7 @@ def price_vintages(records: DataFrame) -> DataFrame:
     """
     arrivals = records.withColumn("known_on", utc_date("landed_at"))
     key = ["station_id", "raw_day", "known_on"]
-    best = _winning_offers(arrivals, key, order=["file_name", "pos"], carry=())
+    best = _winning_offers(good_records(arrivals, ["known_on"]), key, ORDER_IN_DAY, carry=())
     station = Window.partitionBy("station_id", "raw_day", "category").orderBy("known_on")
     market = Window.partitionBy("category", "raw_day").orderBy("known_on")
     standing = F.max(F.struct("file_name", "pos", "price_eur")).over(station)["price_eur"]

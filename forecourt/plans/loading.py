@@ -137,15 +137,7 @@ def resume_stopped_load(
     load.load_station_records(stopped, records, LOADED_AT, stop_after)
     reopened = PriceStore(spark, stopped.root)
     load.load_station_records(reopened, Tables(spark, folder).station_records, LOADED_AT)
-    return (
-        prices.station_prices(reopened.tables())
-        .groupBy("collected_at", "category")
-        .agg(
-            F.count("*").alias("n_snapshots"),
-            F.count_distinct("external_id").alias("n_products"),
-            price_total().alias("price_sum"),
-        )
-    )
+    return prices.station_day_totals(reopened.tables())
 
 
 def replay_landing_zone(spark: SparkSession, folder: str) -> DataFrame:
@@ -169,7 +161,7 @@ def run_journal(spark: SparkSession, folder: str) -> DataFrame:
 
 
 class _UnwritableTable(ParquetTable):
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, is_clustered: bool = False) -> None:
         raise _DrillError(f"the write to {self.path} was made to fail")
 
 

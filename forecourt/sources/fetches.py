@@ -20,5 +20,7 @@ def named_by_fetch(files: DataFrame) -> DataFrame:
 def with_fetch_ids(rows: DataFrame) -> DataFrame:
     """The reverse: the plain ``file_name`` and the ``fetch_id``, null for a name without one."""
     name, fetch_id = (F.split_part("file_name", F.lit(SEPARATOR), F.lit(n)) for n in (1, 3))
-    fetch_id = F.nullif(fetch_id, F.lit("")).cast("bigint")
+    has_id = F.col("file_name").contains(SEPARATOR)
+    name = F.when(has_id, name).otherwise(F.col("file_name"))
+    fetch_id = F.when(has_id, F.nullif(fetch_id, F.lit("")).cast("bigint"))
     return rows.withColumns({"file_name": name, "fetch_id": fetch_id})

@@ -61,8 +61,9 @@ class ParquetTable:
     def has_any(self, partitions: Iterable[str]) -> bool:
         return any((self.path / partition).exists() for partition in partitions)
 
-    def append(self, rows: DataFrame) -> None:
-        rows = self._clustered(rows)
+    def append(self, rows: DataFrame, is_clustered: bool = False) -> None:
+        """Add rows. They are not shuffled if each task already holds only a few partitions."""
+        rows = self._typed(rows) if is_clustered else self._clustered(self._typed(rows))
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         rows.write.mode("append").partitionBy(*self.partition_by).parquet(str(self.path))
@@ -143,8 +144,10 @@ class ParquetTable:
         reader = self.path.spark.read.schema(ddl(self.columns)).option("basePath", str(self.path))
         return reader.parquet(*present).select(*self.columns)
 
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        typed = (f"CAST({name} AS {dtype}) AS {name}" for name, dtype in self.columns.items())
+        return rows.selectExpr(*typed)
+
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Gather each partition's rows. Rebalancing splits the large ones over many tasks."""
-        typed = (f"CAST({name} AS {dtype}) AS {name}" for name, dtype in self.columns.items())
-        rows = rows.selectExpr(*typed)
         return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows

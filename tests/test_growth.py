@@ -2,16 +2,19 @@
 
 import re
 import time
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from forecourt.cli import plans
+from forecourt.jobs import load
+from forecourt.operators.prices import station_day_totals
 from forecourt.streaming.ingest import Ingest
-from tests.support.compare import rows
+from tests.support.compare import assert_matches_sql, rows
 from tests.support.payloads import land, station_file
-from tests.support.rows import DAY, day, record, snapshot, station_product
+from tests.support.rows import DAY, NOON, day, record, snapshot, station_product
 
 
 @pytest.fixture
@@ -42,6 +45,23 @@ def history(tables_of):
     return tables_of(products=products, price_snapshots=prices)
 
 
+@pytest.fixture
+def deliveries(tables_of):
+    """Twenty stations on nine days, with repeated rows, a late file and a late correction."""
+    records = [
+        record(str(n), n * 7, day(on), price_g95=f"1,{n + on * on:02}", price_diesel="1,3")
+        | {"landed_at": NOON + timedelta(days=on + 5 * (on == 0))}
+        for on in range(9)
+        for n in range(20)
+    ]
+    late = {"file_name": "fuel_es_r1.json.gz", "landed_at": NOON + timedelta(days=9)}
+    return tables_of(
+        products=[station_product(1, "1", "g95")],
+        price_snapshots=[snapshot(1, day(-1), "1.1"), snapshot(1, DAY, "1.2")],
+        station_records=[*records, *records[:5], record("2", 0, province="SUR", **late)],
+    )
+
+
 def task_counts(written, key: str) -> set[int]:
     """The numbers of tasks in the shuffles by one column."""
     pattern = rf"Exchange hashpartitioning\({key}#\d+L?, (\d+)\)"
@@ -93,3 +113,26 @@ def test_the_repricing_windows_get_tasks_by_the_number_of_prices(run_plan, histo
     chances, written = run_plan("repricing_probability", history)
     assert task_counts(written, "product_id") == {20}
     assert chances.where("probability BETWEEN 0 AND 1").count() == 140
+
+
+def test_prices_of_new_days_go_straight_from_the_records_to_the_store(run_plan, deliveries):
+    totals, written = run_plan("resume_stopped_load", deliveries)
+    assert_matches_sql(totals, "resume_stopped_load", deliveries.folder)
+    *_, plan = (plan for path, plan in written if path.endswith("price_snapshots.parquet"))
+    shuffles = re.findall(r"Exchange hashpartitioning\((\w+)", plan)
+    assert shuffles == ["period", "station_id", "owner"]
+
+
+def test_new_days_in_many_tasks_get_distinct_ids(store, tables_of, set_conf):
+    set_conf({"spark.forecourt.rowsPerTask": "20"})
+    records = [record(f"a:{n}", n, day(on)) for n in range(50) for on in range(2)]
+    load.load_station_records(store, tables_of(station_records=records).station_records, NOON)
+    ids = rows(store.snapshots.read(), "id")
+    assert len(ids) == len(set(ids)) == 100
+
+
+def test_day_totals_show_doubled_products_and_snapshots(tables_of):
+    products = [station_product(1, "1"), station_product(2, "1"), station_product(3, "3")]
+    prices = [snapshot(n, DAY, "1") for n in (1, 2, 3, 3)]
+    totals = station_day_totals(tables_of(products=products, price_snapshots=prices))
+    assert rows(totals) == [(DAY, "diesel", 4, 2, 4)]
