@@ -11,7 +11,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.concurrency import spread
+from forecourt.concurrency import spread, spread_days
 from forecourt.functions.dates import utc_date
 from forecourt.functions.labels import product_key, station_title
 from forecourt.functions.money import rounded_mean
@@ -154,6 +154,25 @@ def day_prices(records: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     return _winning_offers(good_records(records), STATION_DAY, ORDER_IN_DAY, carry)
 
 
+def revised_day_prices(
+    earlier: DataFrame, records: DataFrame, day_sizes: Sequence[int], carry: Sequence[str] = ()
+) -> DataFrame:
+    """Earlier ``day_prices`` after more records, in one shuffle that also gathers them by day.
+
+    ``day_sizes`` are the numbers of rows that both have together on each day.
+    """
+    as_fields = {
+        name: F.when(F.col("category") == fuel, F.col("price_eur"))
+        for fuel, name in PRICE_FIELDS.items()
+    }
+    columns = [*STATION_DAY, *ORDER_IN_DAY, *as_fields, *carry]
+    good = good_records(records).select(*columns)
+    good = good.union(earlier.withColumns(as_fields).select(*columns))
+    good = spread_days(good, "raw_day", "station_id", day_sizes)
+    key = ["raw_day", "station_id", "slice"]
+    return _winning_offers(good, key, ORDER_IN_DAY, carry).drop("slice")
+
+
 def newest_offers(records: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Each station and fuel's price on the last day it was offered."""
     return _winning_offers(good_records(records), ["station_id"], RECORD_KEY, carry)

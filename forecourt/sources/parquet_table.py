@@ -77,7 +77,7 @@ class ParquetTable:
         self.recover()
         self.rewrite_partitions(rows)
 
-    def rewrite_partitions(self, rows: DataFrame) -> None:
+    def rewrite_partitions(self, rows: DataFrame, is_clustered: bool = False) -> None:
         """Replace the partitions that ``rows`` fall in, when ``rows`` derive from these.
 
         The new files are written once, to a staging folder where ``recover`` can find them, and
@@ -86,7 +86,7 @@ class ParquetTable:
         if not self.partition_by:
             raise ValueError(f"{self.path} has no partitions to replace")
         staged = (self.path / STAGING).new_subfolder("rows")
-        replace(self, path=staged).append(rows)
+        replace(self, path=staged).append(rows, is_clustered)
         (staged / PENDING).touch()
         self._publish(staged)
         staged.remove()

@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.concurrency import rows_per_task
 from forecourt.operators.groups import attach
+from forecourt.scratch import materialize
 from forecourt.sources.landing import write_landing
 from forecourt.streaming.base import TableStream
 from forecourt.streaming.ingest import Ingest
@@ -14,11 +16,14 @@ DELIVERIES = 3
 
 
 def _with_delivery(rows: DataFrame, arrived_at: str, count: int) -> DataFrame:
-    """Number the rows' ``delivery`` from 0, cutting them into about equal parts by arrival."""
+    """Number the rows' ``delivery`` from 0, cutting them into about equal parts by arrival.
+
+    The cuts are approximate, so they are written out: every delivery must see the same ones.
+    """
     if count < 2:
         raise ValueError("a backfill needs at least two deliveries")
     shares = [part / count for part in range(1, count)]
-    cuts = rows.agg(F.percentile_approx(arrived_at, shares, 100)).scalar()
+    cuts = materialize(rows.agg(F.percentile_approx(arrived_at, shares, 100).alias("at"))).scalar()
     cuts_passed = (F.col(arrived_at) > F.col("cuts")[index] for index in range(count - 1))
     delivery = sum(passed.cast("int") for passed in cuts_passed)
     return rows.withColumn("cuts", cuts).withColumn("delivery", delivery).drop("cuts")
@@ -39,17 +44,18 @@ def backfill(
     if keep_together:
         groups = rows.groupBy(*keep_together).agg(F.max(arrived_at).alias(arrived_at))
         numbers = _with_delivery(groups, arrived_at, deliveries).drop(arrived_at)
-        numbered = attach(rows, numbers, keep_together)
+        numbered = materialize(attach(rows, numbers, keep_together))
     else:
         numbered = _with_delivery(rows, arrived_at, deliveries)
-    outbox = stream.folder.new_subfolder("outbox")
-    numbered.write.mode("append").partitionBy("delivery").parquet(str(outbox))
     stream.inbox.make_folder()
-    for number in range(deliveries):
-        delivery = outbox / f"delivery={number}"
-        if delivery.exists():
-            delivery.rename(stream.inbox / f"{outbox.name}-{number}")
-            stream.catch_up()
+    # One pass per delivery: a write partitioned by delivery would sort and spill all the rows.
+    for (number,) in sorted(numbered.select("delivery").dropna().distinct().collect()):
+        outbox = stream.folder.new_subfolder("delivery")
+        writer = numbered.where(F.col("delivery") == number).drop("delivery").write.mode("append")
+        writer.option("maxRecordsPerFile", rows_per_task(stream.spark))
+        writer.parquet(str(outbox), compression="zstd")
+        outbox.rename(stream.inbox / outbox.name)
+        stream.catch_up()
     return stream.result()
 
 

@@ -36,8 +36,18 @@ class ArrivalMonitor(DayLogStream):
 
     day_column = "landed_on"
     log_columns = HOUR | FILE | {"pos": "int", "is_bad": "boolean", "n_rows": "bigint"}
+    log_columns |= {"batch_id": "bigint"}
     result_columns = HOUR | dict.fromkeys(ARRIVAL_COUNTS, "bigint")
 
+    def log_batch(self, batch: DataFrame, batch_id: int) -> set[date]:
+        """A batch's rows stay apart from the compacted earlier ones, so a repeat replaces them."""
+        with job_scratch(self.spark):
+            entries = materialize(self.condense(batch).withColumn("batch_id", F.lit(batch_id)))
+            if days := {day for (day,) in entries.select(self.day_column).distinct().collect()}:
+                earlier = self.logged_on(days).where(~F.col("batch_id").eqNullSafe(batch_id))
+                self.log.rewrite_partitions(self.compact(earlier).unionByName(entries, True))
+        return days
+
     def condense(self, batch: DataFrame) -> DataFrame:
         records = stations.checked(batch).groupBy(
             utc_date("landed_at").alias("landed_on"),
@@ -54,7 +64,7 @@ class ArrivalMonitor(DayLogStream):
 
     def refresh(self, days: set[date]) -> None:
         hours = (
-            self.logged_on(days)
+            self.compact(self.logged_on(days))
             .groupBy(*HOUR, *FILE)
             .agg(
                 F.sum("n_rows").alias("n_rows"),

@@ -1,5 +1,6 @@
 """Streams that follow station and country prices."""
 
+from collections import Counter
 from datetime import date
 from decimal import Decimal
 
@@ -10,7 +11,6 @@ from forecourt.functions.dates import DAY
 from forecourt.functions.labels import product_key
 from forecourt.functions.money import mean_price, tax_share
 from forecourt.operators import bulletin, stations
-from forecourt.operators.groups import latest
 from forecourt.operators.merge import changes, merge
 from forecourt.operators.prices import station_products
 from forecourt.schemas import BULLETIN_CELLS, FILE, PRICE, SHARE, Columns
@@ -133,14 +133,28 @@ class TaxShares(_UpsertStream):
 
 
 class _DayPriceStream(DayLogStream):
-    def compact(self, logged: DataFrame) -> DataFrame:
-        """Of the day prices that different batches logged, those that no correction has beaten."""
-        return latest(logged.drop("batch_id"), DAY_PRICE_KEY, ["file_name", "pos"])
+    """The log holds the day prices that no correction has beaten, with their records' ``carry``."""
+
+    carry: tuple[str, ...] = ()
+
+    def log_batch(self, batch: DataFrame, batch_id: int) -> set[date]:
+        arrived = self._day_sizes(batch)
+        if arrived:
+            earlier = self.logged_on(arrived)
+            sizes = list((arrived + self._day_sizes(earlier)).values())
+            prices = stations.revised_day_prices(earlier, batch, sizes, self.carry)
+            self.log.rewrite_partitions(prices, is_clustered=True)
+        return set(arrived)
+
+    @staticmethod
+    def _day_sizes(rows: DataFrame) -> Counter[date]:
+        return Counter(dict(rows.groupBy("raw_day").count().collect()))
 
 
 class DailyAverages(_DayPriceStream):
     """Each province's daily mean prices. A correction may also move a station's province."""
 
+    carry = ("province",)
     log_columns = DAY_PRICE | {"province": "string"}
     result_columns = {
         "province": "string",
@@ -150,9 +164,6 @@ class DailyAverages(_DayPriceStream):
         "avg_price_eur": PRICE,
     }
 
-    def condense(self, batch: DataFrame) -> DataFrame:
-        return stations.day_prices(batch, carry=["province"])
-
     def refresh(self, days: set[date]) -> None:
         averages = (
             self.logged_on(days)
@@ -181,9 +192,6 @@ class PriceAlerts(_DayPriceStream):
         "is_withdrawn": "boolean",
     }
 
-    def condense(self, batch: DataFrame) -> DataFrame:
-        return stations.day_prices(batch)
-
     def refresh(self, days: set[date]) -> None:
         affected = days | {day + DAY for day in days}
         prices = self.logged_on(affected | {day - DAY for day in days})

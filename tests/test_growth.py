@@ -136,3 +136,11 @@ def test_day_totals_show_doubled_products_and_snapshots(tables_of):
     prices = [snapshot(n, DAY, "1") for n in (1, 2, 3, 3)]
     totals = station_day_totals(tables_of(products=products, price_snapshots=prices))
     assert rows(totals) == [(DAY, "diesel", 4, 2, 4)]
+
+
+def test_a_batch_of_records_is_shuffled_once_for_the_daily_averages(run_plan, deliveries):
+    averages, written = run_plan("stream_daily_average", deliveries)
+    assert_matches_sql(averages, "stream_daily_average", deliveries.folder)
+    assert sum("/delivery-" in path for path, _ in written) == 3
+    assert [plan.count("Exchange") for path, plan in written if "/log/" in path] == [1, 1, 1]
+    assert not any("hashpartitioning(station_id" in plan for _, plan in written)
