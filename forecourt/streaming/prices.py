@@ -7,6 +7,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from forecourt.concurrency import spread
 from forecourt.functions.dates import DAY
 from forecourt.functions.labels import product_key
 from forecourt.functions.money import mean_price, tax_share
@@ -209,7 +210,8 @@ class PriceAlerts(_DayPriceStream):
         is_next_day = F.datediff("raw_day", F.lag("raw_day").over(days)) == 1
         old, new = F.col("old_price"), F.col("new_price")
         return (
-            prices.withColumnRenamed("price_eur", "new_price")
+            spread(prices, "station_id")
+            .withColumnRenamed("price_eur", "new_price")
             .withColumn("old_price", F.when(is_next_day, F.lag(new).over(days)))
             .where((old > 0) & (F.abs(new - old) >= old * self.threshold))
             .withColumn("direction", F.when(new > old, "up").otherwise("down"))

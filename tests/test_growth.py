@@ -144,3 +144,10 @@ def test_a_batch_of_records_is_shuffled_once_for_the_daily_averages(run_plan, de
     assert sum("/delivery-" in path for path, _ in written) == 3
     assert [plan.count("Exchange") for path, plan in written if "/log/" in path] == [1, 1, 1]
     assert not any("hashpartitioning(station_id" in plan for _, plan in written)
+
+
+def test_the_alerts_window_gets_tasks_by_the_number_of_prices(run_plan, deliveries, set_conf):
+    set_conf({"spark.forecourt.rowsPerTask": "4"})
+    alerts, written = run_plan("stream_price_alerts", deliveries)
+    assert_matches_sql(alerts, "stream_price_alerts", deliveries.folder)
+    assert max(task_counts(written, "station_id"), default=0) >= 30
