@@ -56,8 +56,9 @@ def _by_path(table: ParquetTable) -> str:
 
 
 def _prices_of(feed: Feed, attrs: schemas.Columns) -> str:
+    """A hash join, because a merge join would sort the whole history for every query."""
     return f"""
-        SELECT category, parsed.*, collected_at, price_eur, price_pre_tax_eur
+        SELECT /*+ SHUFFLE_HASH(p) */ category, parsed.*, collected_at, price_eur, price_pre_tax_eur
         FROM snapshots s
         JOIN (SELECT *, from_json(attrs, '{schemas.ddl(attrs)}') AS parsed FROM products) p
           ON p.id = s.product_id

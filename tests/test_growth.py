@@ -151,3 +151,11 @@ def test_the_alerts_window_gets_tasks_by_the_number_of_prices(run_plan, deliveri
     alerts, written = run_plan("stream_price_alerts", deliveries)
     assert_matches_sql(alerts, "stream_price_alerts", deliveries.folder)
     assert max(task_counts(written, "station_id"), default=0) >= 30
+
+
+def test_the_catalogs_marts_do_not_sort_the_history(run_plan, deliveries):
+    summary, written = run_plan("serve_catalog_marts", deliveries)
+    petrol = summary.where("mart = 'mart_price_history' AND category = 'g95'")
+    assert dict(rows(petrol, "stage", "n_rows")) == {"published": 2, "loaded": 10}
+    answers = [plan for _, plan in written if "Expand" in plan]
+    assert answers and not any(re.search(r"SortMergeJoin \[product_id", plan) for plan in answers)
