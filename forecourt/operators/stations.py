@@ -20,6 +20,7 @@ from forecourt.schemas import FILE, PRICE, PRICE_DIFFERENCE, STATION_ATTRS
 
 RECORD_KEY = (*FILE, "pos")
 STATION_DAY, ORDER_IN_DAY = ("raw_day", "station_id"), ("file_name", "pos")
+FIRST, LAST = -1, 1
 REQUIRED_TEXTS = ("station_id", "brand", "province", "municipality", "address")
 COORDINATES = ("lat", "lon")
 PRICE_FIELDS = {"g95": "price_g95", "g98": "price_g98", "diesel": "price_diesel"}
@@ -173,6 +174,40 @@ def revised_day_prices(
     return _winning_offers(good, key, ORDER_IN_DAY, carry).drop("slice")
 
 
+def _offers_at_end(records: DataFrame, direction: int, carry: Sequence[str]) -> DataFrame:
+    """Each station and fuel's price on its ``FIRST`` or ``LAST`` day: the greatest ``day_rank``.
+
+    An aggregate that holds texts sorts its input. So the records that agree in all their texts are
+    first decided by numbers alone, in a hash table, and only the winners among those are sorted.
+    """
+    rank = f"nvl({direction}L * unix_date(raw_day), {-(2**29)})"
+    place = f"shiftleft({rank}, 33) + nvl(pos, {-(2**31) - 1})"
+    texts = [name for name in carry if name in REQUIRED_TEXTS]
+
+    def winner(price: str) -> Column:
+        def best(name: str) -> str:
+            return name if name in texts else f"max_by({name}, IF({price} IS NULL, NULL, place))"
+
+        fields = [
+            f"{direction} * unix_date({best('raw_day')}) AS day_rank",
+            "file_name",
+            *(f"{best(name)} AS {name}" for name in ("pos", "raw_day")),
+            f"{best(price)} AS price_eur",
+            *(f"{best(name)} AS {name}" for name in carry),
+        ]
+        return F.expr(f"IF({best(price)} IS NULL, NULL, struct({', '.join(fields)}))")
+
+    winners = (
+        good_records(records)
+        .withColumn("place", F.expr(place))
+        .groupBy("station_id", "file_name", *texts)
+        .agg(*(winner(name).alias(fuel) for fuel, name in PRICE_FIELDS.items()))
+        .groupBy("station_id")
+        .agg(*(F.max(fuel).alias(fuel) for fuel in FUELS))
+    )
+    return _by_fuel(winners, ["station_id"])
+
+
 def newest_offers(records: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Each station and fuel's price on the last day it was offered."""
     return _winning_offers(good_records(records), ["station_id"], RECORD_KEY, carry)
@@ -187,7 +222,7 @@ def first_offers(records: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
 def product_updates(records: DataFrame) -> DataFrame:
     """What the records say about products: title and attributes from each one's last offer."""
     attrs = F.to_json(F.struct(*STATION_ATTRS), {"ignoreNullFields": "false"})
-    return newest_offers(records, carry=list(STATION_ATTRS)).select(
+    return _offers_at_end(records, LAST, carry=list(STATION_ATTRS)).select(
         product_key("station_id").alias("external_id"),
         "category",
         station_title().alias("title"),

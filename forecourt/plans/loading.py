@@ -113,7 +113,7 @@ def load_station_feed(spark: SparkSession, folder: str) -> DataFrame:
     """All station prices after loading the station records into the stored tables."""
     store, records = _store_and_records(Tables(spark, folder))
     load.load_station_records(store, records, LOADED_AT)
-    return prices.station_prices(store.tables()).select(
+    return prices.station_histories(store.tables()).select(
         "external_id", "collected_at", "price_eur", "price_pre_tax_eur", "is_available"
     )
 

@@ -68,6 +68,13 @@ def task_counts(written, key: str) -> set[int]:
     return {int(count) for _, plan in written for count in re.findall(pattern, plan)}
 
 
+def thins_out_before_sorting(written) -> bool:
+    """Whether records go through a hash table before a station's offers are sorted."""
+    deciding = [plan for _, plan in written if re.search(r"key=\[station_id#\d+\]", plan)]
+    hashed = r"HashAggregate\(keys=\[station_id#\d+, file_name.*partial_max_by"
+    return bool(deciding) and all(re.search(hashed, plan) for plan in deciding)
+
+
 def test_the_ingest_tracks_notices_and_not_each_landed_file(spark, store, tmp_path):
     for n in range(30):
         land(tmp_path / "landing", DAY, station_file([record(str(n))]), f"fuel_es_{n}.json.gz")
@@ -159,3 +166,9 @@ def test_the_catalogs_marts_do_not_sort_the_history(run_plan, deliveries):
     assert dict(rows(petrol, "stage", "n_rows")) == {"published": 2, "loaded": 10}
     answers = [plan for _, plan in written if "Expand" in plan]
     assert answers and not any(re.search(r"SortMergeJoin \[product_id", plan) for plan in answers)
+
+
+def test_a_load_does_not_sort_all_records_for_its_products(run_plan, deliveries):
+    prices, written = run_plan("load_station_feed", deliveries)
+    assert_matches_sql(prices, "load_station_feed", deliveries.folder)
+    assert thins_out_before_sorting(written)
