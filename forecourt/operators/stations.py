@@ -215,8 +215,7 @@ def newest_offers(records: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
 
 def first_offers(records: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Each station and fuel's price on the first day it was offered."""
-    order = ["-unix_date(raw_day) AS earliness", *RECORD_KEY]
-    return _winning_offers(good_records(records), ["station_id"], order, carry).drop("earliness")
+    return _offers_at_end(records, FIRST, carry)
 
 
 def product_updates(records: DataFrame) -> DataFrame:

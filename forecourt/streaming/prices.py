@@ -23,21 +23,23 @@ from forecourt.streaming.base import DayLogStream, TableStream
 STATION_FUEL = {"station_id": "string", "category": "string"}
 DAY_PRICE_KEY = [*STATION_FUEL, "raw_day"]
 DAY_PRICE = STATION_FUEL | FILE | {"pos": "int", "price_eur": PRICE}
+OFFER_RANK = {"day_rank": "int", "file_name": "string", "pos": "int"}
 
 
 class _UpsertStream(TableStream):
     """A stream that upserts each batch into a table with one row per ``key``.
 
     The table is divided into buckets of keys. Only those in which a row changes are rewritten.
+    Each row is stored with its ``version``, and yields to none with a lesser one.
     """
 
     result_columns: Columns
     key: list[str] = list(STATION_FUEL)
-    version: tuple[str, ...] = ()
+    version: Columns = {}
 
     @property
     def table(self) -> ParquetTable:
-        columns = {**self.result_columns, "bucket": "int"}
+        columns = {**self.result_columns, **self.version, "bucket": "int"}
         return ParquetTable(self.folder / "result", columns, partition_by=["bucket"])
 
     def upsert(self, rows: DataFrame) -> None:
@@ -46,11 +48,11 @@ class _UpsertStream(TableStream):
         with job_scratch(self.spark):
             rows = materialize(rows.withColumn("bucket", key_bucket(*self.key)))
             stored = table.read_partitions(table.partitions_of(rows))
-            changed = materialize(changes(stored, rows, self.key, self.version))
+            changed = materialize(changes(stored, rows, self.key, list(self.version)))
             table.upsert(changed, self.key, table.partitions_of(changed))
 
     def result(self) -> DataFrame:
-        return self.table.read().drop("bucket")
+        return self.table.read().select(*self.result_columns)
 
 
 class PriceBoard(_UpsertStream):
@@ -78,7 +80,7 @@ class NewProducts(_UpsertStream):
     station and fuel however many records arrive.
     """
 
-    output_mode = "update"
+    version = OFFER_RANK
     result_columns = STATION_FUEL | {
         "first_day": "date",
         "first_price": PRICE,
@@ -90,14 +92,12 @@ class NewProducts(_UpsertStream):
         super().__init__(spark, inbox, folder)
         self.store_root = store_root
 
-    def rows(self) -> DataFrame:
-        return stations.first_offers(self.arrivals(), carry=["brand"])
-
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         products = station_products(Tables(self.spark, self.store_root))
         known = products.select("station_id", F.lit("new_fuel").alias("kind")).distinct()
         self.upsert(
-            batch.withColumn("external_id", product_key("station_id"))
+            stations.first_offers(batch, carry=["brand"])
+            .withColumn("external_id", product_key("station_id"))
             .join(products, "external_id", "left_anti")
             .join(known, "station_id", "left")
             .fillna({"kind": "new_station"})
@@ -113,7 +113,7 @@ class TaxShares(_UpsertStream):
 
     input_columns = BULLETIN_CELLS
     key = list(bulletin.SERIES_WEEK)
-    version = tuple(FILE)
+    version = FILE
     result_columns = {
         "country": "string",
         "category": "string",

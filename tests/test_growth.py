@@ -172,3 +172,9 @@ def test_a_load_does_not_sort_all_records_for_its_products(run_plan, deliveries)
     prices, written = run_plan("load_station_feed", deliveries)
     assert_matches_sql(prices, "load_station_feed", deliveries.folder)
     assert thins_out_before_sorting(written)
+
+
+def test_new_products_are_found_without_sorting_all_records(run_plan, deliveries):
+    products, written = run_plan("stream_new_products", deliveries)
+    assert_matches_sql(products, "stream_new_products", deliveries.folder)
+    assert thins_out_before_sorting(written)
