@@ -139,7 +139,7 @@ def _winning_offers(
     """Per ``key`` and fuel, the offer with the greatest ``order`` and its record's ``carry``.
 
     The three fuels are decided side by side and only then turned into rows, so a record is sorted
-    and shuffled once and not once per fuel. This also works as a streaming aggregation.
+    and shuffled once and not once per fuel.
     """
 
     def winner(price: str) -> Column:
@@ -210,7 +210,7 @@ def _offers_at_end(records: DataFrame, direction: int, carry: Sequence[str]) ->
 
 def newest_offers(records: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Each station and fuel's price on the last day it was offered."""
-    return _winning_offers(good_records(records), ["station_id"], RECORD_KEY, carry)
+    return _offers_at_end(records, LAST, carry)
 
 
 def first_offers(records: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
@@ -221,7 +221,7 @@ def first_offers(records: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
 def product_updates(records: DataFrame) -> DataFrame:
     """What the records say about products: title and attributes from each one's last offer."""
     attrs = F.to_json(F.struct(*STATION_ATTRS), {"ignoreNullFields": "false"})
-    return _offers_at_end(records, LAST, carry=list(STATION_ATTRS)).select(
+    return newest_offers(records, carry=list(STATION_ATTRS)).select(
         product_key("station_id").alias("external_id"),
         "category",
         station_title().alias("title"),

@@ -56,9 +56,9 @@ class _UpsertStream(TableStream):
 
 
 class PriceBoard(_UpsertStream):
-    """The current price of every station and fuel. The state holds one row per station."""
+    """The current price of every station and fuel. The board itself is the only state."""
 
-    output_mode = "update"
+    version = OFFER_RANK
     result_columns = STATION_FUEL | {
         "raw_day": "date",
         "price_eur": PRICE,
@@ -66,11 +66,8 @@ class PriceBoard(_UpsertStream):
         "province": "string",
     }
 
-    def rows(self) -> DataFrame:
-        return stations.newest_offers(self.arrivals(), carry=["brand", "province"])
-
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.upsert(batch)
+        self.upsert(stations.newest_offers(batch, carry=["brand", "province"]))
 
 
 class NewProducts(_UpsertStream):

@@ -178,3 +178,9 @@ def test_new_products_are_found_without_sorting_all_records(run_plan, deliveries
     products, written = run_plan("stream_new_products", deliveries)
     assert_matches_sql(products, "stream_new_products", deliveries.folder)
     assert thins_out_before_sorting(written)
+
+
+def test_the_board_is_kept_without_sorting_all_records(run_plan, deliveries):
+    board, written = run_plan("stream_price_board", deliveries)
+    assert_matches_sql(board, "stream_price_board", deliveries.folder)
+    assert thins_out_before_sorting(written)
