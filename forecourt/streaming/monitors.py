@@ -16,6 +16,7 @@ from forecourt.sources.tables import Tables
 from forecourt.streaming.base import DayLogStream, TableStream
 
 HOUR = {"landed_on": "date", "window_start": "timestamp"}
+BLOCK = HOUR | FILE | {"block": "int"}
 ARRIVAL_COUNTS = ("n_rows", "n_records", "n_files", "n_late", "n_bad")
 # What is known of some runs, and how the figures of several groups of runs combine.
 RUN_FIGURES = {
@@ -32,11 +33,14 @@ SLOTS = SLOT_KEY | {"own": FIGURES, "session": FIGURES, "is_last": "boolean", "m
 
 
 class ArrivalMonitor(DayLogStream):
-    """Exact counts of rows, records, files, late records and bad records per UTC hour."""
+    """Exact counts of rows, records, files, late records and bad records per UTC hour.
+
+    The log has a row per hour, file and block of 64 positions, with a bit for each position that
+    was ``seen`` and for each that was ``bad``.
+    """
 
     day_column = "landed_on"
-    log_columns = HOUR | FILE | {"pos": "int", "is_bad": "boolean", "n_rows": "bigint"}
-    log_columns |= {"batch_id": "bigint"}
+    log_columns = BLOCK | dict.fromkeys(["seen", "bad", "n_rows", "batch_id"], "bigint")
     result_columns = HOUR | dict.fromkeys(ARRIVAL_COUNTS, "bigint")
 
     def log_batch(self, batch: DataFrame, batch_id: int) -> set[date]:
@@ -49,29 +53,33 @@ class ArrivalMonitor(DayLogStream):
         return days
 
     def condense(self, batch: DataFrame) -> DataFrame:
-        records = stations.checked(batch).groupBy(
+        bit = F.expr("shiftleft(1L, zeroifnull(pos) & 63)")
+        records = stations.checked(batch).select(
             utc_date("landed_at").alias("landed_on"),
             slot_start("landed_at", timedelta(hours=1)).alias("window_start"),
-            *stations.RECORD_KEY,
-            "is_bad",
+            *FILE,
+            F.shiftright("pos", 6).alias("block"),
+            bit.alias("seen"),
+            F.when(F.col("is_bad"), bit).otherwise(0).alias("bad"),
+            F.lit(1).alias("n_rows"),
         )
-        return records.agg(F.count("*").alias("n_rows"))
+        return self.compact(records)
 
     def compact(self, logged: DataFrame) -> DataFrame:
-        return logged.groupBy(*HOUR, *stations.RECORD_KEY).agg(
-            F.sum("n_rows").alias("n_rows"), F.bool_or("is_bad").alias("is_bad")
-        )
+        bits = (F.bit_or(name).alias(name) for name in ("seen", "bad"))
+        return logged.groupBy(*BLOCK).agg(*bits, F.sum("n_rows").alias("n_rows"))
 
     def refresh(self, days: set[date]) -> None:
+        n_seen, is_late = F.bit_count("seen"), F.col("landed_on") > F.col("raw_day")
         hours = (
             self.compact(self.logged_on(days))
             .groupBy(*HOUR, *FILE)
             .agg(
                 F.sum("n_rows").alias("n_rows"),
-                F.count("*").alias("n_records"),
+                F.sum(n_seen).alias("n_records"),
                 F.lit(1).alias("n_files"),
-                F.count_if(F.col("landed_on") > F.col("raw_day")).alias("n_late"),
-                F.count_if("is_bad").alias("n_bad"),
+                F.sum(F.when(is_late, n_seen).otherwise(0)).alias("n_late"),
+                F.sum(F.bit_count("bad")).alias("n_bad"),
             )
             .groupBy(*HOUR)
             .agg(*(F.sum(name).alias(name) for name in ARRIVAL_COUNTS))

@@ -11,7 +11,9 @@ from pyspark.sql import DataFrameWriter
 from forecourt.cli import plans
 from forecourt.jobs import load
 from forecourt.operators.prices import station_day_totals
+from forecourt.streaming.backfill import backfill
 from forecourt.streaming.ingest import Ingest
+from forecourt.streaming.monitors import ArrivalMonitor
 from tests.support.compare import assert_matches_sql, rows
 from tests.support.payloads import land, station_file
 from tests.support.rows import DAY, NOON, day, record, snapshot, station_product
@@ -184,3 +186,11 @@ def test_the_board_is_kept_without_sorting_all_records(run_plan, deliveries):
     board, written = run_plan("stream_price_board", deliveries)
     assert_matches_sql(board, "stream_price_board", deliveries.folder)
     assert thins_out_before_sorting(written)
+
+
+def test_the_arrival_log_has_a_row_for_64_records(spark, tables_of, tmp_path):
+    records = [record(None if pos % 64 == 63 else "1", pos, day(-1)) for pos in range(640)]
+    monitor = ArrivalMonitor(spark, str(tmp_path / "inbox"), str(tmp_path / "state"))
+    hours = backfill(monitor, tables_of(station_records=records + records[:70]).station_records)
+    assert rows(hours) == [(NOON, 710, 640, 1, 640, 10)]
+    assert monitor.log.read().count() == 10
