@@ -112,15 +112,15 @@ def test_a_running_ingest_finds_files_that_land_later(spark, store, tmp_path):
     assert rows(store.runs.read(), "status", "items_ok") == [("ok", 1)]
 
 
-def test_the_forecasts_windows_get_tasks_by_the_number_of_prices(run_plan, history):
+def test_the_forecasts_windows_get_tasks_by_the_number_of_prices(spark, run_plan, history):
     forecasts, written = run_plan("next_day_price_forecast", history)
-    assert task_counts(written, "product_id") == {20}
+    assert task_counts(written, "product_id") == {max(20, spark.sparkContext.defaultParallelism)}
     assert forecasts.count() == 140
 
 
-def test_the_repricing_windows_get_tasks_by_the_number_of_prices(run_plan, history):
+def test_the_repricing_windows_get_tasks_by_the_number_of_prices(spark, run_plan, history):
     chances, written = run_plan("repricing_probability", history)
-    assert task_counts(written, "product_id") == {20}
+    assert task_counts(written, "product_id") == {max(20, spark.sparkContext.defaultParallelism)}
     assert chances.where("probability BETWEEN 0 AND 1").count() == 140
 
 
@@ -194,3 +194,9 @@ def test_the_arrival_log_has_a_row_for_64_records(spark, tables_of, tmp_path):
     hours = backfill(monitor, tables_of(station_records=records + records[:70]).station_records)
     assert rows(hours) == [(NOON, 710, 640, 1, 640, 10)]
     assert monitor.log.read().count() == 10
+
+
+def test_the_spells_windows_get_tasks_by_the_number_of_prices(spark, run_plan, history):
+    spells, written = run_plan("price_spells", history)
+    assert_matches_sql(spells, "price_spells", history.folder)
+    assert task_counts(written, "product_id") == {max(20, spark.sparkContext.defaultParallelism)}
