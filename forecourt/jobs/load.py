@@ -6,11 +6,13 @@ running a finished one again changes nothing.
 """
 
 import logging
-from collections.abc import Iterator, Mapping, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from enum import Enum
-from functools import reduce
+from functools import partial, reduce
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -49,26 +51,38 @@ class Step(Enum):
 class Updates:
     """What some files of one feed say: a row per product, and a row per product and date.
 
-    ``dates`` covers the dates in ``prices`` but is much cheaper to compute. Each of its rows
-    stands for at most one price per fuel.
+    ``dates`` covers the dates in ``prices`` but is much cheaper to compute. Its ``n_rows`` counts
+    records or statements, which have at most one price per fuel. ``prices`` takes their total, so
+    that it need not count them again to size its tasks.
     """
 
     feed: Feed
     products: DataFrame
-    prices: DataFrame
+    prices: Callable[[int], DataFrame]
     dates: DataFrame
 
     @classmethod
-    def from_records(cls, records: DataFrame) -> "Updates":
-        dates = records.select("file_name", F.col("raw_day").alias("collected_at"))
-        products, prices = stations.product_updates(records), stations.price_updates(records)
-        return cls(STATIONS, products, prices, dates)
+    def from_records(cls, records: DataFrame, tally: DataFrame | None = None) -> "Updates":
+        """The dates come from the records' ``stations.tally``, if one is at hand."""
+        counted = records.withColumn("n_rows", F.lit(1)) if tally is None else tally
+        dates = counted.selectExpr("file_name", "raw_day AS collected_at", "n_rows")
+        prices = partial(stations.price_updates, records)
+        return cls(STATIONS, stations.product_updates(records), prices, dates)
 
     @classmethod
     def from_statements(cls, stated: DataFrame) -> "Updates":
-        dates = stated.select("file_name", F.col("week").alias("collected_at"))
+        dates = stated.selectExpr("file_name", "week AS collected_at", "1 AS n_rows")
         products, prices = bulletin.product_updates(stated), bulletin.price_updates(stated)
-        return cls(BULLETIN, products, prices, dates)
+        return cls(BULLETIN, products, lambda _: prices, dates)
+
+
+class _IncomingDate(NamedTuple):
+    """A source's rows on one date. The ``day`` is text, as Python's dates end with year 9999."""
+
+    source_id: int
+    day: str | None
+    partition: str
+    n_rows: int
 
 
 def _stacked(parts: Mapping[Feed, DataFrame], source_ids: SourceIds) -> DataFrame:
@@ -140,7 +154,9 @@ def _filed(rows: DataFrame, source_ids: SourceIds) -> DataFrame:
     return filed_snapshots(rows, station_source_id=F.lit(source_ids.get(STATIONS.name)))
 
 
-def _with_product_ids(store: PriceStore, update: Updates, source_ids: SourceIds) -> DataFrame:
+def _with_product_ids(
+    store: PriceStore, update: Updates, source_ids: SourceIds, n_rows: int
+) -> DataFrame:
     products = _products_of(store, [update], source_ids).select(
         owner_of().alias("owner"),
         F.col("external_id").alias("product_key"),
@@ -148,36 +164,62 @@ def _with_product_ids(store: PriceStore, update: Updates, source_ids: SourceIds)
     )
     # An equality would become a second join key, and the prices would be shuffled again by both.
     is_its_product = F.col("external_id").between(F.col("product_key"), F.col("product_key"))
-    return update.prices.join(products.hint("shuffle_hash"), "owner").where(is_its_product)
+    return update.prices(n_rows).join(products.hint("shuffle_hash"), "owner").where(is_its_product)
 
 
 def _incoming_sizes(
     store: PriceStore, updates: Sequence[Updates], source_ids: SourceIds
-) -> dict[str, int]:
-    """For each partition of the snapshots, the most prices that the updates can have in it."""
+) -> list[_IncomingDate]:
+    """The updates' rows per source and date, with the partition of the snapshots they fall in."""
     dates = _stacked({update.feed: update.dates for update in updates}, source_ids)
-    counts = _filed(dates, source_ids).groupBy(*store.snapshots.partition_by).count()
-    most = F.col("count") * len(stations.FUELS)
-    return dict(counts.select(store.snapshots.partition(), most).collect())
+    counts = dates.groupBy("source_id", "collected_at").agg(F.sum("n_rows").alias("n_rows"))
+    placed = _filed(counts, source_ids).select(
+        "source_id", F.col("collected_at").cast("string"), store.snapshots.partition(), "n_rows"
+    )
+    return [_IncomingDate(*row) for row in placed.collect()]
+
+
+def _most_prices(dates: Sequence[_IncomingDate]) -> Mapping[str, int]:
+    """For each partition of the snapshots, the most prices that these dates can have in it."""
+    sizes = Counter()
+    for date in dates:
+        sizes[date.partition] += date.n_rows * len(stations.FUELS)
+    return sizes
+
+
+def _prices_on(
+    prices: Mapping[Feed, DataFrame], dates: Sequence[_IncomingDate], source_ids: SourceIds
+) -> DataFrame:
+    """The prices of some dates. Unlike a filter on partition names, this one reaches the scans."""
+
+    def is_chosen(feed: Feed) -> Column:
+        days = [date.day for date in dates if date.source_id == source_ids[feed.name]]
+        listed = ", ".join(f"DATE '{day}'" for day in days if day)
+        is_listed = F.expr(f"collected_at IN ({listed})") if listed else F.lit(False)
+        return is_listed | F.isnull("collected_at") if None in days else is_listed
+
+    chosen = {feed: rows.where(is_chosen(feed)) for feed, rows in prices.items()}
+    return _filed(_stacked(chosen, source_ids), source_ids)
 
 
 def _snapshot_changes(
     store: PriceStore, incoming: DataFrame, sizes: Mapping[str, int]
-) -> tuple[DataFrame, list[str]]:
-    """The snapshots to insert or update in stored partitions, and the partitions with an update."""
+) -> tuple[DataFrame, list[str], set[str]]:
+    """The changes to stored partitions, the partitions with an update, and those that only grow."""
     snapshots = store.snapshots
     stored = snapshots.read_partitions(sizes)
-    incoming = incoming.where(snapshots.partition().isin(*sizes))
     incoming = incoming.withColumns({"id": F.lit(None), "is_available": F.lit(True)})
     n_rows = max(stored.count(), sum(sizes.values()))
     sides = (spread(side, *SNAPSHOT_KEY, n_rows=n_rows) for side in (stored, incoming))
     changed = changes(*sides, SNAPSHOT_KEY, list(FETCH), fixed=["id", "is_available"])
     changed = materialize(changed.withColumn("place", task_row()))
-    corrected, tasks, rows = changed.agg(
+    corrected, grown, tasks, rows = changed.agg(
         F.collect_set(F.when(F.col("action") == UPDATE, snapshots.partition())),
+        F.collect_set(F.when(F.col("action") == INSERT, snapshots.partition())),
         *(F.zeroifnull(F.max(f"place.{name}") + 1) for name in ("task", "row")),
     ).first()
-    return changed.withColumn("id", F.coalesce("id", _new_id(store, tasks, rows))), corrected
+    numbered = changed.withColumn("id", F.coalesce("id", _new_id(store, tasks, rows)))
+    return numbered, corrected, set(grown) - set(corrected)
 
 
 def _new_id(store: PriceStore, tasks: int, rows: int) -> Column:
@@ -190,7 +232,6 @@ def _add_partitions(
     store: PriceStore, incoming: DataFrame, sizes: Mapping[str, int], source_ids: SourceIds
 ) -> None:
     """Write partitions that the store lacks. Their rows are numbered only after the shuffle."""
-    incoming = incoming.where(store.snapshots.partition().isin(*sizes))
     placed = spread_days(incoming, "period", "product_id", sizes.values())
     placed = _filed(placed, source_ids).withColumn("place", task_row())
     n_rows = sum(sizes.values())
@@ -208,19 +249,25 @@ def _snapshot_steps(
     """
     snapshots = store.snapshots
     snapshots.recover()
-    sizes = _incoming_sizes(store, updates, source_ids)
-    stored = {name: size for name, size in sizes.items() if snapshots.has_any([name])}
-    prices = {update.feed: _with_product_ids(store, update, source_ids) for update in updates}
-    incoming = _filed(_stacked(prices, source_ids), source_ids)
+    dates = _incoming_sizes(store, updates, source_ids)
+    present = {name for name in _most_prices(dates) if snapshots.has_any([name])}
+    stored = [date for date in dates if date.partition in present]
+    lacking = [date for date in dates if date.partition not in present]
+    prices = {}
+    for update in updates:
+        n_rows = sum(on.n_rows for on in dates if on.source_id == source_ids[update.feed.name])
+        prices[update.feed] = _with_product_ids(store, update, source_ids, n_rows)
     if stored:
-        changed, corrected = _snapshot_changes(store, incoming, stored)
+        incoming = _prices_on(prices, stored, source_ids)
+        changed, corrected, only_grown = _snapshot_changes(store, incoming, _most_prices(stored))
         is_corrected = snapshots.partition().isin(corrected)
         snapshots.upsert(changed.where(is_corrected), SNAPSHOT_KEY, corrected)
     yield Step.CORRECTED_PRICES
-    if stored:
+    if stored and only_grown:
         snapshots.append(changed.where(~is_corrected))
-    if lacking := {name: size for name, size in sizes.items() if name not in stored}:
-        _add_partitions(store, incoming, lacking, source_ids)
+    if lacking:
+        incoming = _prices_on(prices, lacking, source_ids)
+        _add_partitions(store, incoming, _most_prices(lacking), source_ids)
     yield Step.NEW_PRICES
 
 
@@ -250,11 +297,12 @@ def parse_records(records: DataFrame) -> DataFrame:
 
 def _station_steps(store: PriceStore, records: DataFrame, loaded_at: datetime) -> Iterator[Step]:
     records = parse_records(records)
-    quarantine_records(store, records)
+    tally = materialize(stations.tally(records))
+    quarantine_records(store, tally.drop("n_rows"))
     yield Step.REJECTS
     source_ids = register_sources(store, [STATIONS])
     yield Step.SOURCES
-    yield from upsert_steps(store, [Updates.from_records(records)], source_ids, loaded_at)
+    yield from upsert_steps(store, [Updates.from_records(records, tally)], source_ids, loaded_at)
 
 
 def quarantine_records(store: PriceStore, records: DataFrame) -> None:

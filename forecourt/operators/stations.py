@@ -83,6 +83,17 @@ def trimmed(records: DataFrame) -> DataFrame:
     return checked(records).withColumns(if_bad)
 
 
+def tally(records: DataFrame) -> DataFrame:
+    """Each bad record whole and one blank record for a day's good ones, with their ``n_rows``.
+
+    That is enough to set the bad ones aside and to size a load, without reading all records again.
+    """
+    records = checked(records).drop(*_values(), "n_prices")
+    details = (name for name in records.columns if name not in ("raw_day", "is_bad"))
+    if_bad = {name: F.when(F.col("is_bad"), F.col(name)) for name in details}
+    return records.withColumns(if_bad).groupBy(*records.columns).agg(F.count("*").alias("n_rows"))
+
+
 def _keeping(records: DataFrame, condition: str) -> DataFrame:
     """The checked records that meet a condition, chosen by a generator and not by a filter.
 
@@ -230,12 +241,14 @@ def product_updates(records: DataFrame) -> DataFrame:
     )
 
 
-def price_updates(records: DataFrame) -> DataFrame:
+def price_updates(records: DataFrame, n_rows: int | None = None) -> DataFrame:
     """What the records say about prices, dated by collection day and never by the feed's clock.
 
     The rows stay divided by their ``owner``, so they meet its products without another shuffle.
+    The records are counted unless ``n_rows`` is given.
     """
-    good = spread(good_records(records), "station_id", n_rows=records.count())
+    n_rows = records.count() if n_rows is None else n_rows
+    good = spread(good_records(records), "station_id", n_rows=n_rows)
     return _winning_offers(good, STATION_DAY, ORDER_IN_DAY, carry=()).select(
         F.col("station_id").alias("owner"),
         product_key("station_id").alias("external_id"),

@@ -4,12 +4,13 @@ import re
 import time
 from datetime import timedelta
 from pathlib import Path
+from uuid import uuid4
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from forecourt.cli import plans
-from forecourt.jobs import load
+from forecourt.jobs import load, migrate
 from forecourt.operators.prices import station_day_totals
 from forecourt.streaming.backfill import backfill
 from forecourt.streaming.ingest import Ingest
@@ -64,6 +65,21 @@ def deliveries(tables_of):
     )
 
 
+def rows_read(spark, action) -> list[int]:
+    """Run an action, and give the number of rows that each of its stages read from files."""
+    context, tag = spark.sparkContext, uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    jvm_context, tracker = context._jsc.sc(), context.statusTracker()
+    jvm_context.listenerBus().waitUntilEmpty()
+    jobs = jvm_context.statusTracker().getJobIdsForTag(tag)
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    return [jvm_context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages]
+
+
 def task_counts(written, key: str) -> set[int]:
     """The numbers of tasks in the shuffles by one column."""
     pattern = rf"Exchange hashpartitioning\({key}#\d+L?, (\d+)\)"
@@ -132,6 +148,14 @@ def test_prices_of_new_days_go_straight_from_the_records_to_the_store(run_plan,
     assert shuffles == ["period", "station_id", "owner"]
 
 
+def test_a_load_stopped_after_its_corrections_has_read_all_records_twice(spark, store, deliveries):
+    migrate.import_tables(store, deliveries)
+    records = load.parse_records(deliveries.station_records.repartitionByRange(9, "raw_day"))
+    stop_after = load.Step.CORRECTED_PRICES
+    read = rows_read(spark, lambda: load.load_station_records(store, records, NOON, stop_after))
+    assert read.count(records.count()) == 2
+
+
 def test_new_days_in_many_tasks_get_distinct_ids(store, tables_of, set_conf):
     set_conf({"spark.forecourt.rowsPerTask": "20"})
     records = [record(f"a:{n}", n, day(on)) for n in range(50) for on in range(2)]

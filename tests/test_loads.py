@@ -97,6 +97,34 @@ def test_a_stopped_load_is_completed_by_running_it_again(spark, store, tables_of
     assert rows(reopened.rejected_records.read(), "station_id", "lat") == [("3", "norte")]
 
 
+def test_a_resumed_load_keeps_undated_repeated_and_bad_records(spark, store, tables_of):
+    # Made-up records: a correction, an addition to a stored day, a new day, and damaged ones.
+    good = [record("1"), record("2", 0, day(-1)), record("1", 0, day(1)), record("1", 0, None)]
+    bad = [record(None, 1), record("3", 0, day(2), lat="norte")]
+    tables = tables_of(
+        products=[build.station_product(1, "1", "g95")],
+        price_snapshots=[build.snapshot(1, day(-1), "1.1"), build.snapshot(1, DAY, "1.2")],
+        station_records=[*good, *bad] * 2,
+    )
+    migrate.import_tables(store, tables)
+    load.load_station_records(store, tables.station_records, NOON, load.Step.CORRECTED_PRICES)
+    corrected = {("1:g95", day(-1)): (Decimal("1.1"), None), ("1:g95", DAY): (Decimal("1.5"), None)}
+    assert stored_prices(store) == corrected
+
+    added = [("2:g95", day(-1)), ("1:g95", day(1)), ("1:g95", None)]
+    for records in (tables.station_records, tables_of().station_records):
+        load.load_station_records(PriceStore(spark, store.root), records, NOON)
+        assert stored_prices(store) == corrected | dict.fromkeys(added, (Decimal("1.5"), None))
+    rejected = rows(store.rejected_records.read(), *bad[0])
+    assert_same_rows(rejected, [tuple(fields.values()) for fields in bad])
+
+
+def test_a_date_beyond_year_9999_is_loaded(store, tables_of):
+    records = tables_of(station_records=[record("1")]).station_records
+    load.load_station_records(store, records.withColumn("raw_day", F.expr("DATE '20260'")), NOON)
+    assert rows(store.snapshots.read().select(F.year("collected_at"))) == [(20260,)]
+
+
 def test_new_products_do_not_adopt_orphaned_snapshots(store, tables_of):
     orphans = [build.snapshot(product_id, day(-1), "9") for product_id in range(1, 10_000)]
     tables = tables_of(price_snapshots=orphans, station_records=[record("1")])
