@@ -321,9 +321,11 @@ def load_station_records(
 def load_bulletin_cells(store: PriceStore, cells: DataFrame, loaded_at: datetime) -> None:
     """Load products and weekly prices, and record each workbook's accepted and skipped keys."""
     with job_scratch(store.spark):
-        stated = materialize(bulletin.statements(cells))
+        headings = materialize(bulletin.sheet_headings(cells))
+        # Never broadcast: headings compress so well that millions pass for a small table.
+        stated = materialize(bulletin.statements(cells, headings.hint("shuffle_hash")))
         source_ids = register_sources(store, [BULLETIN])
         run_steps(upsert_steps(store, [Updates.from_statements(stated)], source_ids, loaded_at))
-        workbooks = cells.select(*FILE).distinct()
+        workbooks = headings.select(*FILE).distinct()
         counters = workbooks.join(bulletin.workbook_counters(stated), list(FILE), "left").fillna(0)
         store.workbook_counters.append_missing(counters, list(store.workbook_counters.columns))

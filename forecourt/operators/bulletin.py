@@ -23,29 +23,48 @@ FIRST_WEEK_ROW = 3
 SERIES_WEEK = ("country", "category", "week")
 
 
-def _melted(cells: DataFrame) -> DataFrame:
-    """Joining on single columns and rows spreads even one very large workbook over the cluster."""
-    sheet = [*FILE, "price_kind"]
-    cells = cells.where(F.col("sheet").isin(*SHEET_KINDS)).withColumn(
+def sheet_headings(cells: DataFrame) -> DataFrame:
+    """Each sheet's price columns (``is_column``) and week rows (``is_week``), each once.
+
+    Its other cells shrink to blank rows, so that a workbook without prices is listed too.
+    """
+    is_column = (F.col("row_no") == 0) & F.col("text_value").rlike(PRICE_HEADER)
+    starts_row = (F.col("row_no") >= FIRST_WEEK_ROW) & (F.col("col_no") == 0)
+    is_week = starts_row & F.col("date_value").isNotNull()
+    header = F.when(is_column, F.col("text_value"))
+    return cells.select(
+        *FILE,
+        "sheet",
+        is_column.alias("is_column"),
+        F.when(is_column, F.col("col_no")).alias("col_no"),
+        F.regexp_extract(header, PRICE_HEADER, 1).alias("country"),
+        look_up(F.regexp_extract(header, PRICE_HEADER, 3), HEADER_FUELS).alias("category"),
+        is_week.alias("is_week"),
+        F.when(is_week, F.col("row_no")).alias("row_no"),
+        F.when(is_week, F.col("date_value")).alias("week"),
+    ).distinct()
+
+
+def _on_price_sheets(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("sheet").isin(*SHEET_KINDS)).withColumn(
         "price_kind", look_up(F.col("sheet"), SHEET_KINDS)
     )
-    columns = cells.where((F.col("row_no") == 0) & F.col("text_value").rlike(PRICE_HEADER)).select(
-        *sheet,
-        "col_no",
-        F.regexp_extract("text_value", PRICE_HEADER, 1).alias("country"),
-        look_up(F.regexp_extract("text_value", PRICE_HEADER, 3), HEADER_FUELS).alias("category"),
-    )
-    body = cells.where(F.col("row_no") >= FIRST_WEEK_ROW)
-    weeks = body.where((F.col("col_no") == 0) & F.col("date_value").isNotNull()).select(
-        *sheet, "row_no", F.col("date_value").alias("week")
-    )
+
+
+def _melted(cells: DataFrame, headings: DataFrame | None = None) -> DataFrame:
+    """Joining on single columns and rows spreads even one very large workbook over the cluster."""
+    sheet = [*FILE, "price_kind"]
+    headings = _on_price_sheets(sheet_headings(cells) if headings is None else headings)
+    columns = headings.where("is_column").select(*sheet, "col_no", "country", "category")
+    weeks = headings.where("is_week").select(*sheet, "row_no", "week")
+    body = _on_price_sheets(cells).where(F.col("row_no") >= FIRST_WEEK_ROW)
     numbers = body.where(F.col("number_value").isNotNull()).select(
         *sheet, "row_no", "col_no", per_litre(F.col("number_value")).alias("price_per_litre")
     )
     return (
         numbers.where(F.col("price_per_litre").isNotNull())
-        .join(columns.distinct(), [*sheet, "col_no"])
-        .join(weeks.distinct(), [*sheet, "row_no"])
+        .join(columns, [*sheet, "col_no"])
+        .join(weeks, [*sheet, "row_no"])
         .select(*sheet, "row_no", "col_no", *SERIES_WEEK, "price_per_litre")
     )
 
@@ -58,11 +77,12 @@ def price_cells(cells: DataFrame) -> DataFrame:
     return _melted(cells).distinct()
 
 
-def statements(cells: DataFrame) -> DataFrame:
+def statements(cells: DataFrame, headings: DataFrame | None = None) -> DataFrame:
     """Both prices side by side per workbook, country, fuel and week; either may be null.
 
     Where a workbook lists a week or a header twice, its last cell counts. ``n_cells`` is the
-    number of input rows behind a statement.
+    number of input rows behind a statement. Given their ``sheet_headings``, the cells are read
+    only once.
     """
 
     def last_cell(kind: str) -> Column:
@@ -70,7 +90,7 @@ def statements(cells: DataFrame) -> DataFrame:
         return F.max_by("price_per_litre", F.when(F.col("price_kind") == kind, place))
 
     return (
-        _melted(cells)
+        _melted(cells, headings)
         .groupBy(*FILE, *SERIES_WEEK)
         .agg(
             last_cell("with_tax").alias("price_eur"),

@@ -17,7 +17,17 @@ from forecourt.streaming.ingest import Ingest
 from forecourt.streaming.monitors import ArrivalMonitor
 from tests.support.compare import assert_matches_sql, rows
 from tests.support.payloads import land, station_file
-from tests.support.rows import DAY, NOON, day, record, snapshot, station_product
+from tests.support.rows import (
+    DAY,
+    NOON,
+    TAXED,
+    cells,
+    day,
+    record,
+    sheet,
+    snapshot,
+    station_product,
+)
 
 
 @pytest.fixture
@@ -194,6 +204,14 @@ def test_the_catalogs_marts_do_not_sort_the_history(run_plan, deliveries):
     assert answers and not any(re.search(r"SortMergeJoin \[product_id", plan) for plan in answers)
 
 
+def test_a_bulletin_load_reads_the_cells_twice(spark, store, tables_of):
+    taxed = sheet(["ES_price_with_tax_euro95"], *([day(-7 * n), 1500.0] for n in range(5)))
+    delivered = tables_of(bulletin_cells=cells({TAXED: taxed}, DAY) * 3).bulletin_cells
+    read = rows_read(spark, lambda: load.load_bulletin_cells(store, delivered, NOON))
+    assert read.count(delivered.count()) == 2
+    assert store.snapshots.read().count() == 5
+
+
 def test_a_load_does_not_sort_all_records_for_its_products(run_plan, deliveries):
     prices, written = run_plan("load_station_feed", deliveries)
     assert_matches_sql(prices, "load_station_feed", deliveries.folder)

@@ -165,6 +165,22 @@ def test_bulletin_load_and_revision(store, tables_of):
     }
 
 
+def test_a_bulletin_load_counts_workbooks_with_odd_cells_or_no_prices(store, tables_of):
+    # Made-up workbooks: one delivered twice and with damaged cells, and two without any price.
+    taxed = sheet(["ES_price_with_tax_euro95", "EUR_price_with_tax_euro95"], [WEEK, 1500.0, 9.0])
+    priced = build.cells({TAXED: taxed}, DAY)
+    damaged = [cell | {name: None} for cell in priced for name in ("sheet", "row_no", "col_no")]
+    other_sheet = build.cells({"Notes": taxed}, day(1))
+    only_numbers = [cell | {"raw_day": day(2)} for cell in priced if cell.get("number_value")]
+    for cells in ([], [*priced, *priced, *damaged, *other_sheet, *only_numbers]):
+        load.load_bulletin_cells(store, tables_of(bulletin_cells=cells).bulletin_cells, NOON)
+    assert stored_prices(store) == {("ES:g95", WEEK): (Decimal("1.5"), None)}
+    assert_same_rows(
+        rows(store.workbook_counters.read(), "raw_day", "items_ok", "items_failed"),
+        [(DAY, 1, 0), (day(1), 0, 0), (day(2), 0, 0)],
+    )
+
+
 def test_registering_keeps_stored_sources_and_avoids_ids_in_use(store, tables_of):
     tables = tables_of(sources=build.SOURCES[:1], runs=[build.run(1, 7, NOON)])
     migrate.import_tables(store, tables)
