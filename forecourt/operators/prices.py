load_station_feed: read the stored history back once

Symptom: Reading a store's station prices went through every file of the history twice.
Evidence: A count of all 13,643,465 snapshots, in 83 tasks, served only to choose the number of tasks for the join with the products.
Fix: A store's tasks are sized by its station products times its day folders, which bounds the number of prices and needs no snapshot to be read.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2205 -> 2173 s, shuffle 4.95 -> 4.98 GB, spill 0.00 -> 0.00 GB, read 4.32 -> 4.05 GB, longest task 50 -> 51 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 10827 -> 8152 s, shuffle 36.32 -> 36.49 GB, spill 0.00 -> 0.00 GB, read 26.48 -> 24.89 GB, longest task 60 -> 52 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 2394 -> 2012 s, shuffle 5.17 -> 5.27 GB, spill 0.00 -> 0.00 GB, read 4.31 -> 4.04 GB, longest task 55 -> 46 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -96,8 +96,20 @@ def station_histories(tables: Tables) -> DataFrame:
     return _histories(tables, station_products(tables))
 
 
+def _most_station_prices(tables: Tables) -> int:
+    """The most station prices that a store can hold: one for each product and day folder."""
+    most = 0
+    for (source_id,) in tables.sources.where(F.col("name") == STATIONS.name).select("id").collect():
+        source = tables.path("price_snapshots") / f"source_id={source_id}"
+        n_days = sum(len((source / month).folder_names()) for month in source.folder_names())
+        most += n_days * tables.products.where(F.col("source_id") == source_id).count()
+    return most
+
+
 def _histories(tables: Tables, products: DataFrame) -> DataFrame:
-    snapshots = spread(_snapshots(tables, STATIONS), "product_id")
+    """A store's tasks are sized without a pass over its snapshots; a plain export's are counted."""
+    n_rows = _most_station_prices(tables) if _is_store(tables) else None
+    snapshots = spread(_snapshots(tables, STATIONS), "product_id", n_rows=n_rows)
     return snapshots.join(products.hint("shuffle_hash"), "product_id")
 
 

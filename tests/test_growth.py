@@ -11,11 +11,11 @@ from pyspark.sql import DataFrameWriter
 
 from forecourt.cli import plans
 from forecourt.jobs import load, migrate
-from forecourt.operators.prices import station_day_totals
+from forecourt.operators.prices import station_day_totals, station_histories
 from forecourt.streaming.backfill import backfill
 from forecourt.streaming.ingest import Ingest
 from forecourt.streaming.monitors import ArrivalMonitor
-from tests.support.compare import assert_matches_sql, rows
+from tests.support.compare import assert_matches_sql, assert_same_rows, rows
 from tests.support.payloads import land, station_file
 from tests.support.rows import (
     DAY,
@@ -218,6 +218,26 @@ def test_a_load_does_not_sort_all_records_for_its_products(run_plan, deliveries)
     assert thins_out_before_sorting(written)
 
 
+def test_a_stores_history_is_read_once_in_tasks_sized_for_it(spark, store, history, set_conf):
+    set_conf({"spark.forecourt.rowsPerTask": "20"})
+    migrate.import_tables(store, history)
+    assert rows_read(spark, lambda: station_histories(store.tables()).collect()).count(400) == 1
+    tasks = station_histories(store.tables()).rdd.getNumPartitions()
+    assert tasks == max(20, spark.sparkContext.defaultParallelism)
+
+
+def test_a_stores_history_keeps_undated_and_repeated_prices(store, tables_of):
+    assert rows(station_histories(store.tables())) == []
+    # Made-up damage: a price stored twice, one without a date, and two without a product.
+    price = snapshot(1, DAY, "1")
+    damage = [{}, {}, {"collected_at": None}, {"product_id": None}, {"product_id": 9}]
+    products = [station_product(1, "1"), station_product(2, "2")]
+    tables = tables_of(products=products, price_snapshots=[price | fields for fields in damage])
+    migrate.import_tables(store, tables)
+    found = rows(station_histories(store.tables()), "product_id", "collected_at")
+    assert_same_rows(found, [(1, DAY), (1, DAY), (1, None)])
+
+
 def test_new_products_are_found_without_sorting_all_records(run_plan, deliveries):
     products, written = run_plan("stream_new_products", deliveries)
     assert_matches_sql(products, "stream_new_products", deliveries.folder)
